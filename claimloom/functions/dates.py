@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from claimloom.functions.logic import literal, one_of, recode
+from claimloom.functions.logic import let, literal, one_of, recode
 
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
@@ -25,7 +25,8 @@ _MONTH_SPELLINGS = ",".join(
         *MONTH_NAMES,
     ]
 )
-_DAY_FIRST = r"^ *(\d\d?)[-/. ](\d\d?|[A-Za-z]+)[-/. ]((?!0000)\d{4}|\d\d) *\z"
+_SEPARATOR = "[-/. ]"
+_DAY_FIRST = rf"^ *\d\d?{_SEPARATOR}(?:\d\d?|[A-Za-z]+){_SEPARATOR}(?!0000)\d\d(?:\d\d)? *\z"
 _USUAL_DAY_FIRST = r"^\d\d?/\d\d/[12]\d\d\d\z"
 _ISO = r"^ *(?!0000)\d{4}-\d\d?-\d\d? *\z"
 
@@ -39,12 +40,13 @@ def day_first(text: str) -> str:
 
     Nearly all dates come as '7/06/2019'; those are cut by position, at a third of the cost.
     """
-    usual = f"concat_ws('-', substr({text}, -4), substr({text}, -7, 2), substring_index({text}, '/', 1))"
-    day, month, year = (f"regexp_extract({text}, r'{_DAY_FIRST}', {part})" for part in (1, 2, 3))
-    month_number = f"(find_in_set(lower({month}), '{_MONTH_SPELLINGS}') - 1) % 12 + 1"
-    full_year = f"lpad({year}, 4, if({year} >= '69', '19', '20'))"
-    other = f"concat_ws('-', {full_year}, string({month_number}), {day})"
-    return f"try_cast(if({text} RLIKE r'{_USUAL_DAY_FIRST}', {usual}, {other}) AS date)"
+    usual = f"concat(substr({text}, -4), '-', substr({text}, -7, 2), '-', substring_index({text}, '/', 1))"
+    month = f"(find_in_set(lower(part[1]), '{_MONTH_SPELLINGS}') - 1) % 12 + 1"
+    year = "lpad(part[2], 4, if(part[2] >= '69', '19', '20'))"
+    other = let("part", f"split(trim({text}), '{_SEPARATOR}')", f"concat_ws('-', {year}, string({month}), part[0])")
+    # A cast that fails is slow, so texts of any other form reach it as null.
+    forms = f"WHEN {text} RLIKE r'{_USUAL_DAY_FIRST}' THEN {usual} WHEN {text} RLIKE r'{_DAY_FIRST}' THEN {other}"
+    return f"try_cast(CASE {forms} END AS date)"
 
 
 def day_first_columns(*columns: str) -> dict[str, str]:
@@ -74,7 +76,7 @@ def plus_months(day: str, months: str) -> str:
     """``day`` moved by ``months``; null if that month has no such day, or outside the years 1 to 9999."""
     ordinal = f"(year({day}) - 1) * 12 + month({day}) + bigint({months})"
     moved = f"add_months({day}, try_cast({months} AS int))"
-    existing = f"if(day({moved}) = day({day}), {moved}, NULL)"
+    existing = let("moved", moved, f"if(day(moved) = day({day}), moved, NULL)")
     return f"CASE WHEN {ordinal} BETWEEN 1 AND {date.max.year * 12} THEN {existing} END"
 
 

@@ -35,6 +35,15 @@ def recode(value: str, codes: Mapping[str, str | int | None], otherwise: str | N
     return first_label(rules, otherwise or value)
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once.
+
+    Spark interprets the lambda and compiles the rest of its projection into small methods. Fused into one
+    method, a projection with several dates outgrows what the JVM will compile, and runs at half the speed.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def by_priority(sources: Sequence[str], columns: Iterable[str]) -> dict[str, str]:
     """For each column, its first non-null value among ``sources``, as named by ``from_source``."""
     return {

@@ -5,32 +5,22 @@ from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from claimloom.periods import DEFAULT_DATES, ReportingDates
-from claimloom.plans.current.system import CURRENT_TABLES, CurrentSystem
-from claimloom.plans.legacy.system import LEGACY_TABLES, LegacySystem
 from claimloom.plans.linking.binding import Binding, bind
 from claimloom.plans.linking.key_map import clean_links
+from claimloom.plans.linking.system import build_binding
 from claimloom.plans.lookups import on_scheme_list
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import CLAIM_LINKS, CURRENT_CLAIMS, LEGACY_CLAIMS
-from claimloom.sources.storage import materialize
-from claimloom.sources.tables import publish, read_csv, read_table, write_csv
+from claimloom.sources.tables import publish, read_published, write_csv
 
 BOUND_OUTPUT = "bound_claims"
-BOUND_TABLES = tuple(dict.fromkeys([*LEGACY_TABLES, *CURRENT_TABLES, "claim_links"]))
 
 log = logging.getLogger(__name__)
 
 
-def read_stage(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a table that an earlier stage wrote: as CSV if ``location`` ends in '.csv', else as Parquet."""
-    read = read_csv if location.rstrip("/").endswith(".csv") else read_table
-    return read(spark, location, schema)
-
-
 def run_bind_job(
     spark: SparkSession,
     legacy_table: str,
@@ -45,9 +35,9 @@ def run_bind_job(
     rows means that repeated links multiplied claims. Migrated rows are stamped with ``run_date``, by
     default that of the current claims. Returns the stored table.
     """
-    legacy = read_stage(spark, legacy_table, LEGACY_CLAIMS)
-    current = read_stage(spark, current_table, CURRENT_CLAIMS)
-    links = clean_links(read_stage(spark, key_map, CLAIM_LINKS) if isinstance(key_map, str) else key_map)
+    legacy = read_published(spark, legacy_table, LEGACY_CLAIMS)
+    current = read_published(spark, current_table, CURRENT_CLAIMS)
+    links = clean_links(read_published(spark, key_map, CLAIM_LINKS) if isinstance(key_map, str) else key_map)
     binding = Binding(legacy, current, links)
     migrated = binding.migrated(run_date or current.selectExpr("max(run_date)").first()[0])
     current_only = binding.current_only()
@@ -73,13 +63,7 @@ def run_scheme_list_job(
     The current claims are built for all schemes, so a listed legacy claim finds its benefit even if that
     has moved to another scheme. Writes ``list=<name>/bound_claims.parquet`` and ``.csv``, and returns it.
     """
-    extracts.check(BOUND_TABLES)
-    legacy, current = run_together(
-        extracts.spark,
-        lambda: materialize(LegacySystem(extracts, dates, list_name).claims()),
-        lambda: materialize(CurrentSystem(extracts, dates).claims()),
-    )
-    binding = Binding(legacy, current, clean_links(extracts["claim_links"]))
+    binding = build_binding(extracts, dates, list_name)
     current_only = on_scheme_list(binding.current_only(), extracts["lookup_sheets"], list_name)
     folder = f"{output}/list={quote(list_name, safe='')}"
     return publish(bind(binding.migrated(dates.run), current_only), folder, BOUND_OUTPUT)

@@ -51,6 +51,4 @@ def run_tender_job(
     recent = with_exceptions(claims).where(f"decision_date >= {since} OR {undecided}")
     columns = [name for name in TENDER_COLUMNS if name != "row_no" or name in claims.columns]
     rows = project(recent, [*columns, "scheme"], scheme=folder_name("scheme_number"))
-    # Rebalancing gathers a small scheme in one file and splits a large one over many tasks.
-    stored = write_table(rows.hint("rebalance", "scheme"), f"{output}/tender_claims.parquet", "scheme")
-    return stored.drop("scheme")
+    return write_table(rows, f"{output}/tender_claims.parquet", folder_per="scheme").drop("scheme")

@@ -3,17 +3,20 @@
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs.bind import BOUND_OUTPUT, BOUND_TABLES, run_bind_job
+from claimloom.jobs.bind import BOUND_OUTPUT, run_bind_job
 from claimloom.jobs.current import CURRENT_OUTPUT, run_current_job
 from claimloom.jobs.legacy import LEGACY_OUTPUT, run_legacy_job
 from claimloom.jobs.quality import CHECKED_OUTPUT, run_quality_job
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CURRENT_TABLES
 from claimloom.plans.legacy.system import LEGACY_TABLES
+from claimloom.plans.linking.system import BOUND_TABLES
+from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import BOUND_CLAIMS, CHECKED_CLAIMS
 from claimloom.sources.storage import exists, files_digest, touch
@@ -45,23 +48,23 @@ def run_refresh(
     def table(stage: str, name: str) -> str:
         return f"{output}/{stage}/{name}.parquet"
 
-    legacy = _run_once(
-        spark,
-        f"{output}/legacy",
-        [dates.legacy_start, dates.legacy_end, drop_excluded, inputs(LEGACY_TABLES)],
-        lambda folder: run_legacy_job(extracts, folder, dates, drop_excluded),
-    )
-    current = _run_once(
-        spark,
-        f"{output}/current",
-        [dates.cutover, dates.end, run_date, external_payments, inputs(CURRENT_TABLES)],
-        lambda folder: run_current_job(extracts, folder, dates, external_payments),
-    )
+    def legacy_stage() -> str:
+        depends_on = [dates.legacy_start, dates.legacy_end, drop_excluded, inputs(LEGACY_TABLES)]
+        job = partial(run_legacy_job, extracts, dates=dates, drop_excluded=drop_excluded)
+        return _run_once(spark, f"{output}/legacy", depends_on, job)
+
+    def current_stage() -> str:
+        depends_on = [dates.cutover, dates.end, run_date, external_payments, inputs(CURRENT_TABLES)]
+        job = partial(run_current_job, extracts, dates=dates, external_payments=external_payments)
+        return _run_once(spark, f"{output}/current", depends_on, job)
+
+    # Neither of the first two stages reads the other's output.
+    bind_inputs = run_together(spark, legacy_stage, current_stage, lambda: inputs(["claim_links"]))
     stage_tables = table("legacy", LEGACY_OUTPUT), table("current", CURRENT_OUTPUT)
     bound = _run_once(
         spark,
         f"{output}/bind",
-        [legacy, current, inputs(["claim_links"])],
+        bind_inputs,
         lambda folder: run_bind_job(spark, *stage_tables, extracts["claim_links"], folder, run_date),
     )
     _run_once(

@@ -1,5 +1,7 @@
 """Claims whose amounts, dates and durations are unusual together, though each may pass the fixed rules."""
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,28 +60,24 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
         )
     )
     deviations = _deviations(measured)
-    weighted = extend(deviations, _weights=_per_peer_type(_inverse_covariances(deviations)))
-    shares = {}
-    for row, name in enumerate(MEASURES):
-        terms = (f"_weights[{row * len(MEASURES) + column}] * {other}" for column, other in enumerate(MEASURES))
-        shares[f"_share_{name}"] = f"{name} * ({' + '.join(terms)})"
-    largest = ", ".join(f"struct(_share_{name} AS share, '{name}' AS name)" for name in MEASURES)
+    vectors = extend(
+        deviations, _vector=f"array({', '.join(MEASURES)})", _weights=_per_peer_type(_inverse_covariances(deviations))
+    )
+    weighed = "aggregate(zip_with(weights, _vector, (weight, other) -> weight * other), 0D, (sum, term) -> sum + term)"
+    names = f"array({', '.join(map(literal, MEASURES))})"
     scored = project(
-        extend(weighted, **shares),
+        extend(vectors, _shares=f"zip_with(_vector, _weights, (deviation, weights) -> deviation * {weighed})"),
         [*_IDENTITY, "score", "main_measure", "passes_rules"],
-        score=f"sqrt(greatest(0D, {' + '.join(shares)}))",
-        main_measure=f"if(greatest({', '.join(shares)}) > 0, greatest({largest}).name, NULL)",
+        score="sqrt(greatest(0D, aggregate(_shares, 0D, (sum, share) -> sum + share)))",
+        main_measure=f"{names}[int(array_position(_shares, nullif(array_max(_shares), 0))) - 1]",
     )
     return numbered(scored, [F.desc("score"), "row_no"], "rank")
 
 
-def _per_peer_type(numbers: dict[str, np.ndarray]) -> str:
-    """SQL for the flat array of ``numbers`` that belongs to a row's peer type."""
-    arrays = (
-        f"{literal(peers)}, array({', '.join(f'{number!r}D' for number in values.ravel().tolist())})"
-        for peers, values in numbers.items()
-    )
-    return f"CAST(map({', '.join(arrays)}) AS map<string, array<double>>)[peers]"
+def _per_peer_type(matrices: dict[str, np.ndarray]) -> str:
+    """SQL for the matrix that belongs to a row's peer type."""
+    listed = json.dumps({peers: matrix.tolist() for peers, matrix in matrices.items()})
+    return f"from_json({literal(listed)}, 'map<string, array<array<double>>>')[peers]"
 
 
 def _deviations(measured: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def _deviations(measured: DataFrame) -> DataFrame:
         low, median, high = np.array([values or [0.0, 0.0, 0.0] for values in found]).T
         scales[peers] = np.column_stack([median, np.maximum((high - low) / _NORMAL_IQR, _LEAST_SPREAD)])
     scaled = {
-        name: f"coalesce(({name} - _scale[{2 * place}]) / _scale[{2 * place + 1}], 0D)"
+        name: f"coalesce(({name} - _scale[{place}][0]) / _scale[{place}][1], 0D)"
         for place, name in enumerate(MEASURES)
     }
     return extend(extend(measured, _scale=_per_peer_type(scales)), **scaled)

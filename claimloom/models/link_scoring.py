@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from claimloom.functions.numbers import MONEY
 from claimloom.models.training import Scored, fit_and_save, with_probability
 from claimloom.operators.columns import aggregate, extend, project
-from claimloom.operators.joins import join_on, matching, with_match_flag
+from claimloom.operators.joins import join_on, with_match_flag
 from claimloom.operators.picking import first_per, top_per
 from claimloom.plans.current.cases import CASE, claimants, policies
 from claimloom.plans.linking.key_map import LINK, complete_links
 from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.sources.storage import materialize
 
-FIELDS = ("claim_number", "first_name", "last_name", "birth_date", "event_date", "amount")
+FIELDS = ("claim_number", "name", "birth_date", "event_date", "amount")
 
 # The sets of fields on which agreeing makes a pair worth scoring: the claim number, or any two.
 # Each is known by a number that has one bit per field.
@@ -48,8 +48,12 @@ _IS_HELD_OUT = f"pmod(xxhash64({', '.join(CLAIM_KEY)}), 5) = 0"
 
 def _profiles(rows: DataFrame, identity: tuple[str, ...], claim_number: str, amount: str) -> DataFrame:
     """``identity`` and the compared fields as text; an empty text and an amount of 0 agree with nothing."""
-    values = {field: field for field in FIELDS}
-    values |= {"claim_number": claim_number, "amount": f"nullif(try_cast({amount} AS {MONEY}), 0)"}
+    values = {
+        **{field: field for field in FIELDS},
+        "claim_number": claim_number,
+        "name": "trim(first_name || ' ' || last_name)",
+        "amount": f"nullif(try_cast({amount} AS {MONEY}), 0)",
+    }
     texts = {field: f"nullif(string({value}), '')" for field, value in values.items()}
     return project(rows, [*identity, *FIELDS], **texts)
 
@@ -78,9 +82,9 @@ def _blocks(profiles: DataFrame, *identity: str) -> DataFrame:
 
 def candidate_pairs(claims: DataFrame, benefits: DataFrame, best: int) -> DataFrame:
     """Pairs of profiles that include each claim's ``best`` benefits, with the bits of their ``agreement``."""
-    sought = materialize(_blocks(claims, *CLAIM_KEY, f"xxhash64(to_json(struct({', '.join(FIELDS)}))) AS listing"))
-    offered = matching(_blocks(benefits, *_BENEFIT), sought, _BLOCK)
-    pairs = join_on(sought, top_per(offered, _BLOCK, _TIE_ORDER, best, "_place"), _BLOCK, "inner")
+    sought = _blocks(claims, *CLAIM_KEY, f"xxhash64(to_json(struct({', '.join(FIELDS)}))) AS listing")
+    offered = top_per(_blocks(benefits, *_BENEFIT), _BLOCK, _TIE_ORDER, best, "_place")
+    pairs = join_on(sought, offered, _BLOCK, "inner")
     return aggregate(pairs, [*CLAIM_KEY, "listing", *_BENEFIT], agreement="bit_or(agreement)").drop("listing")
 
 
@@ -98,6 +102,7 @@ def likely_links(
     unseen = _scored(pairs, model_location).where(f"NOT has_link OR {_IS_HELD_OUT}")
     distinct = first_per(unseen, LINK, "probability DESC, agreement DESC")
     ranked = top_per(distinct, CLAIM_KEY, f"probability DESC, {_TIE_ORDER}", best, "rank")
+    ranked = materialize(ranked.selectExpr(*pairs.columns, "probability", "rank"))
     tested = aggregate(ranked.where("has_link"), CLAIM_KEY, found_at="min(if(is_link, rank, NULL))")
     quality = tested.selectExpr(
         "count(*) AS test_claims",

@@ -22,7 +22,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
     A null-safe join gives both sides a shuffle of their own, which is what adaptive execution needs
     to split a hot key. It can do so on either side of an inner join and on the left side of a
-    left, semi or anti join. For the right side of an outer join use ``fan_out_join``.
+    left, semi or anti join. For the right side of a left join use ``fan_out_join``, and use a full
+    join only where both sides hold each key once.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {their}" for key, their in theirs.items())
@@ -48,18 +49,18 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], fla
     return extend(join_on(rows, found, keys), **{flag: f"{flag} IS NOT NULL"})
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or full ``join_on`` whose right side may hold any number of rows for one key.
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_on`` whose right side may hold any number of rows for one key.
 
     Adaptive execution cannot split that side. So the right rows of a crowded key are dealt out to
     slices here, and its left rows are sent to every slice. Without crowded keys this is a plain join.
     """
     crowded = crowded_keys(right, keys)
     if crowded is None:
-        return join_on(left, right, keys, how)
+        return join_on(left, right, keys)
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     sent = join_on(left, crowded, keys).selectExpr("*", every_slice)
-    joined = join_on(sent, _dealt_to_slices(right, crowded, keys), [*keys, "_slice"], how)
+    joined = join_on(sent, _dealt_to_slices(right, crowded, keys), [*keys, "_slice"])
     # A crowded key has matches somewhere, so an empty slice must not add an unmatched row.
     joined = joined.where("_slices IS NULL OR _copies IS NOT NULL")
     return repeat_rows(joined, "coalesce(_copies, 1)").drop("_slice", "_slices", "_copies")

@@ -7,6 +7,7 @@ from claimloom.functions.logic import first_label, literal, recode
 from claimloom.functions.numbers import add_up
 from claimloom.functions.text import contains, mentions
 from claimloom.operators.columns import aggregate, extend
+from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import join_on
 from claimloom.operators.ordering import joined_in_order
 from claimloom.plans.vocabulary import INCOME, NEEDS_INVESTIGATION, UNDER_ASSESSMENT
@@ -50,6 +51,8 @@ UNDECIDED_STATUSES = (
 STATUS_OUTCOMES = {"Approved": "Admit", "Denied": "Decline", **dict.fromkeys(UNDECIDED_STATUSES, UNDER_ASSESSMENT)}
 CLOSED_OUTCOMES = {"None": "Withdraw", "Approved": "Admit", "Denied": "Decline"}
 
+_COVER = ["policy_number", "claim_type"]
+
 
 def group_benefits(benefits: DataFrame) -> DataFrame:
     """The benefits of Group business with typed dates, ``claim_type`` and their part in the case.
@@ -85,8 +88,15 @@ def reportable(benefits: DataFrame, day: str) -> DataFrame:
 
 def possible_duplicates(benefits: DataFrame) -> DataFrame:
     """The policies with several benefits of one claim type, and their cases in delivery order."""
-    keys = ["policy_number", "claim_type"]
-    counts = aggregate(benefits, keys, benefit_count="count(*)", case_count="count(DISTINCT case_number)")
+    counts = aggregate(benefits, _COVER, benefit_count="count(*)", case_count="count(DISTINCT case_number)")
     repeated = counts.where("benefit_count > 1")
-    members = join_on(benefits.selectExpr(*keys, "row_no", "case_number"), repeated, keys, "inner")
+    members = join_on(benefits.selectExpr(*_COVER, "row_no", "case_number"), repeated, _COVER, "inner")
     return joined_in_order(members, repeated.columns, "case_number", "row_no", "case_numbers")
+
+
+def duplicate_flags(benefits: DataFrame) -> DataFrame:
+    """``possible_duplicates`` benefit by benefit, a form that holds groups of any size."""
+    narrow = benefits.selectExpr("row_no", "benefit_id", "case_number", *_COVER)
+    facts = {"benefit_count": "count(*)", "first_benefit_id": "min_by(benefit_id, row_no)"}
+    flagged = extend(with_group_facts(narrow, _COVER, {(): facts}), possible_duplicate="benefit_count > 1")
+    return flagged.drop("row_no")

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import first_label
-from claimloom.functions.numbers import add_up
+from claimloom.functions.numbers import add_up, total
 from claimloom.operators.columns import aggregate, as_source, extend, project
 from claimloom.operators.joins import join_on
 from claimloom.operators.ordering import joined_in_order
 
 EXTERNAL_CLAIM = ["external_claim"]
 
+# The columns of a claim that ``with_external_payments`` needs.
+PAYMENT_INPUTS = ("external_claim", "amount_paid", "sheet_paid", "first_paid", "last_paid", "processed_date")
+
 
 def _candidate_counts(claims: DataFrame) -> DataFrame:
     return aggregate(claims.where("external_claim IS NOT NULL"), EXTERNAL_CLAIM, candidates="count(*)")
@@ -32,6 +35,19 @@ def with_external_payments(claims: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def paid_differences(claims: DataFrame, totals: DataFrame) -> DataFrame:
+    """The claims and their money before and after ``with_external_payments``, by type and ``change``."""
+    switched = with_external_payments(extend(claims, paid_before="amount_paid"), totals)
+    changes = [("amount_paid = paid_before", "same"), ("amount_paid > paid_before", "higher")]
+    return aggregate(
+        extend(switched, change=first_label(changes, "'lower'")),
+        ["claim_type", "change"],
+        claims="count(*)",
+        paid_before=total("paid_before"),
+        paid_after=total("amount_paid"),
+    )
+
+
 def with_membership(claims: DataFrame, memberships: DataFrame) -> DataFrame:
     """Prefer the fund's word on joining date, birth date and gender, and add its ``occupation_class``."""
     policy = ["policy_number"]

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from claimloom.functions.dates import day_first, sheet_date
+from claimloom.functions.dates import day_first, day_first_columns, sheet_date
 from claimloom.functions.logic import first_label, literal, one_of
 from claimloom.functions.numbers import add_up, money, strict, total
 from claimloom.functions.text import without_white_space
@@ -157,6 +157,17 @@ def unmatched_sheet_lines(lines: DataFrame, benefits: DataFrame) -> DataFrame:
     return meant.join(known, "benefit_id", "left_anti").selectExpr(*SHEET_LINE_COLUMNS)
 
 
+def uncounted_sheet_totals(lines: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Per Group benefit, the hand-typed payments that reach it only once white space is taken from their id.
+
+    They are not reported as unmatched, yet by default they are in no benefit's total.
+    """
+    stripped = extend(sheet_lines(lines), benefit_id=without_white_space("benefit_id"), typed_id="benefit_id")
+    mistyped = stripped.where("benefit_id != typed_id")
+    totals = aggregate(mistyped, ["benefit_id"], lines="count(*)", amount=total("amount"))
+    return totals.join(benefits.where(IS_GROUP).selectExpr("benefit_id", "case_number"), "benefit_id")
+
+
 def with_paid_to_date(benefits: DataFrame, totals: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add what each benefit was paid by ``system_totals`` and ``sheet_lines``; unknown amounts are 0."""
     paid = aggregate(
@@ -190,11 +201,12 @@ def external_totals(lines: DataFrame, dates: ReportingDates) -> DataFrame:
         f"source = 'external' AND status = {literal(EXTERNAL_PAID_STATUS)} AND external_claim IS NOT NULL"
     )
     dated = extend_once(paid, "processed_date", day_first("processed_date"))
+    in_period = dated.where(f"processed_date <= {literal(dates.end)}")
     return aggregate(
-        dated.where(f"processed_date <= {literal(dates.end)}"),
+        extend(in_period, **day_first_columns("start_date", "end_date")),
         ["external_claim"],
         amount_paid=add_up("sum(amount)", "sum(tax)"),
-        first_paid=f"min({day_first('start_date')})",
-        last_paid=f"max({day_first('end_date')})",
+        first_paid="min(start_date)",
+        last_paid="max(end_date)",
         processed_date="max(processed_date)",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.periods import EXTERNAL_DATES
 from claimloom.plans.current import cases, external, payments, rollups
-from claimloom.plans.current.benefits import possible_duplicates
+from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.storage import materialize
@@ -28,6 +28,12 @@ def benefit_paid_to_date(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def uncounted_sheet_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Group benefit, the hand-typed money that is lost only to white space in the typed id."""
+    extracts = Extracts(spark, folder)
+    return payments.uncounted_sheet_totals(extracts["payment_lines"], extracts["benefits"])
+
+
 def payment_line_disposition(spark: SparkSession, folder: str) -> DataFrame:
     """Every system payment line accounted for: counted for a Group benefit, or left out and why."""
     current = CurrentSystem(Extracts(spark, folder))
@@ -42,10 +48,17 @@ def external_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
 def external_payment_links(spark: SparkSession, folder: str) -> DataFrame:
     """Which external totals attach to exactly one claim, and which have to be linked by hand."""
     current = CurrentSystem(Extracts(spark, folder), EXTERNAL_DATES)
-    claims = materialize(current.claims(columns=["benefit_id", "external_claim"]))
+    claims = materialize(current.claims(current.unpaid_benefits(), ["benefit_id", "external_claim"]))
     return external.link_states(claims, current.external_totals())
 
 
+def external_payment_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """By claim type, how the amounts paid change when the external system is the source of money."""
+    current = CurrentSystem(Extracts(spark, folder), EXTERNAL_DATES)
+    claims = materialize(current.claims(columns=["claim_type", *external.PAYMENT_INPUTS]))
+    return external.paid_differences(claims, current.external_totals())
+
+
 def benefit_claim_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each Group benefit's standard claim type, and whether it is an additional benefit."""
     benefits = CurrentSystem(Extracts(spark, folder)).benefits()
@@ -65,6 +78,11 @@ def possible_duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return possible_duplicates(CurrentSystem(Extracts(spark, folder)).benefits())
 
 
+def duplicate_benefit_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Group benefit with whether its policy has others of its claim type, and the first of these."""
+    return duplicate_flags(CurrentSystem(Extracts(spark, folder)).benefits())
+
+
 def latest_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Each case's cause of claim, from its latest primary diagnosis or cause of death."""
     return cases.latest_diagnoses(Extracts(spark, folder)["case_records"])
@@ -107,6 +125,12 @@ def rollup_additional(spark: SparkSession, folder: str) -> DataFrame:
     return folded.selectExpr("benefit_id", "additional_id", "case_number", "outcome", *rollups.AMOUNTS)
 
 
+def lossless_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The benefits folded so that every benefit's money lands on exactly one row."""
+    current = CurrentSystem(Extracts(spark, folder))
+    return rollups.fold_losslessly(current.at_end(current.paid_benefits()))
+
+
 def additional_review_list(spark: SparkSession, folder: str) -> DataFrame:
     """The core benefits that absorbed an additional amount, for claims staff to check case by case."""
     return CurrentSystem(Extracts(spark, folder)).review_list()

@@ -44,8 +44,13 @@ FOLDING_INPUTS = (
 # The columns of ``with_siblings`` that ``with_rollup_notes`` needs.
 NOTE_FACTS = ("contribution", "category", "like_benefits", "equal_amounts", "has_dollar", "has_real_amount")
 
+# Within a case, what ties a contribution to a benefit, and an additional benefit to a core.
+_SAME_COVER = ("category", "event_date", "additional")
+_DECIDED_ALIKE = ("category", "event_date", "outcome", "decision_date")
+_IS_CORE = "NOT additional AND NOT contribution"
+
 _NOTE_GROUPINGS = {
-    ("category", "event_date", "additional"): {"like_benefits": "count(*)"},
+    _SAME_COVER: {"like_benefits": "count(*)"},
     ("benefit_amount",): {"equal_amounts": "count(*)"},
     ("event_date",): {
         "has_dollar": "bool_or(NOT contribution AND benefit_amount = 1)",
@@ -57,13 +62,12 @@ _FOLD_KEY = ["case_number", "category", "event_date", "outcome", "additional"]
 
 def with_siblings(benefits: DataFrame) -> DataFrame:
     """Add all that folding and its notes need to know about the other benefits of the same case."""
-    offer = f"struct(benefit_id, category, event_date, additional, {', '.join(AMOUNTS)})"
+    offer = f"struct(benefit_id, {', '.join([*_SAME_COVER, *AMOUNTS])})"
     offers = {
         f"offered_{kind}": f"min_by({offer}, if(startswith(benefit_name, {literal(start)}), row_no, NULL))"
         for kind, start in CONTRIBUTION_KINDS.items()
     }
-    decided_alike = ("category", "event_date", "outcome", "decision_date")
-    folding = {(): offers, decided_alike: {"has_core": "bool_or(NOT additional AND NOT contribution)"}}
+    folding = {(): offers, _DECIDED_ALIKE: {"has_core": f"bool_or({_IS_CORE})"}}
     return with_group_facts(benefits, CASE, {**folding, **_NOTE_GROUPINGS})
 
 
@@ -98,19 +102,16 @@ def fold_contributions(siblings: DataFrame) -> DataFrame:
     A case offers only its first contribution of each kind; the others are lost. Every benefit of the
     same category, event date and standing takes it. The amounts before are kept as ``own_<amount>``.
     """
-    same_cover = "struct({0}.category, {0}.event_date, {0}.additional) = struct(category, event_date, additional)"
-    taking = extend(
-        siblings.where("NOT contribution"),
-        **{
-            f"taken_{kind}": f"if({same_cover.format(f'offered_{kind}')}, offered_{kind}, NULL)"
-            for kind in CONTRIBUTION_KINDS
-        },
-    )
+
+    def taken(kind: str, column: str) -> str:
+        fits = " AND ".join(f"offered_{kind}.{name} <=> {name}" for name in _SAME_COVER)
+        return f"if({fits}, offered_{kind}.{column}, NULL)"
+
     return extend(
-        taking,
-        **{f"{kind}_id": f"taken_{kind}.benefit_id" for kind in CONTRIBUTION_KINDS},
+        siblings.where("NOT contribution"),
+        **{f"{kind}_id": taken(kind, "benefit_id") for kind in CONTRIBUTION_KINDS},
         **{f"own_{amount}": amount for amount in AMOUNTS},
-        **{amount: add_up(amount, *(f"taken_{kind}.{amount}" for kind in CONTRIBUTION_KINDS)) for amount in AMOUNTS},
+        **{amount: add_up(amount, *(taken(kind, amount) for kind in CONTRIBUTION_KINDS)) for amount in AMOUNTS},
     )
 
 
@@ -134,6 +135,27 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
     )
 
 
+def fold_losslessly(benefits: DataFrame) -> DataFrame:
+    """Fold by the same ties, but so that each benefit is counted in exactly one row.
+
+    Every contribution goes to the first benefit that it fits. Every additional benefit then goes, with its
+    contributions, to the first core that it was decided along with. What fits nowhere keeps its own row.
+    """
+    hosts = {
+        _SAME_COVER: {"first_benefit": "min_by(benefit_id, if(contribution, NULL, row_no))"},
+        _DECIDED_ALIKE: {"first_core": f"min_by(benefit_id, if({_IS_CORE}, row_no, NULL))"},
+    }
+    placed = extend(
+        with_group_facts(benefits, CASE, hosts),
+        benefit_id="coalesce(if(contribution, first_benefit, NULL), benefit_id)",
+        core_id=f"if(additional AND NOT contribution AND {one_of('outcome', FOLDED_OUTCOMES)}, first_core, NULL)",
+    )
+    keys, sums = ["benefit_id", *CASE], {amount: total(amount) for amount in AMOUNTS}
+    with_contributions = aggregate(placed, keys, core_id="max(core_id)", benefits="count(*)", **sums)
+    moved = extend(with_contributions, benefit_id="coalesce(core_id, benefit_id)")
+    return aggregate(moved, keys, benefits="sum(benefits)", **sums)
+
+
 def money_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cases whose payments or benefit amounts add up differently ``before`` and ``after`` folding."""
     sides = {"before": before, "after": after}

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import literal
-from claimloom.operators.columns import project, repeat_rows
+from claimloom.functions.numbers import money
+from claimloom.operators.columns import extend, project, repeat_rows
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current import cases, external, payments, rollups
 from claimloom.plans.current.benefits import as_at, group_benefits, reportable
@@ -55,6 +56,10 @@ class CurrentSystem:
         sheets = payments.sheet_lines(self.extracts["payment_lines"], self.strip_sheet_ids)
         return payments.with_paid_to_date(self.benefits(), self.system_totals(), sheets)
 
+    def unpaid_benefits(self) -> DataFrame:
+        """``benefits`` with nothing paid. They fold into the same rows, and no payment has to be read."""
+        return extend(self.benefits(), amount_paid=money("0"))
+
     def at_end(self, benefits: DataFrame) -> DataFrame:
         """``benefits`` as they stood on the end date, with their outcome."""
         return as_at(benefits, literal(self.dates.end))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import days_covered
-from claimloom.functions.logic import first_label, literal
+from claimloom.functions.logic import first_label, from_source, literal
 from claimloom.functions.numbers import add_up, total
-from claimloom.operators.columns import aggregate, extend, project, stack_rows
+from claimloom.operators.columns import aggregate, project
 from claimloom.operators.intervals import merge_periods
-from claimloom.plans.legacy.merging import OUTCOME_CODES, SET_UP_IN_ERROR, with_mapped_outcome
+from claimloom.operators.joins import join_on
+from claimloom.plans.legacy.merging import OUTCOME_CODES, SET_UP_IN_ERROR, SOURCE_PRIORITY, with_mapped_outcome
 from claimloom.plans.legacy.returns import SOURCES
 from claimloom.plans.vocabulary import CLAIM_KEY, INCOME
 
@@ -40,6 +41,31 @@ def unclassified_codes(merged: DataFrame, lookups: DataFrame) -> DataFrame:
     return aggregate(lost, OUTCOME_CODES, reason=reason, claims="count(*)", amount_paid=total("amount_paid"))
 
 
+def field_sources(claims: DataFrame) -> DataFrame:
+    """How merging settles each field that two reports can supply, counted over the rows of ``side_by_side``.
+
+    A row takes the ``preferred`` report's value, is ``filled`` from the other or is left ``missing``.
+    ``overruled`` counts the preferred values that hide a different one.
+    """
+    contested = [
+        f"'{field}', '{sources[0]}', '{sources[1]}', "
+        + ", ".join(f"string({from_source(source, field)})" for source in sources)
+        for sources, fields in SOURCE_PRIORITY.items()
+        for field in fields
+        if len(sources) == 2
+    ]
+    labels = ["field", "first_source", "second_source"]
+    stacked = f"stack({len(contested)}, {', '.join(contested)}) AS ({', '.join(labels)}, one, other)"
+    return aggregate(
+        claims.selectExpr(stacked),
+        labels,
+        preferred="count(one)",
+        filled="count_if(one IS NULL AND other IS NOT NULL)",
+        missing="count_if(one IS NULL AND other IS NULL)",
+        overruled="count_if(one != other)",
+    )
+
+
 def conflicting_returns(returns: DataFrame) -> DataFrame:
     """The fields of a claim for which the standardised returns give more than one value."""
     fields = ", ".join(f"'{field}', string({field})" for field in CONTESTED_FIELDS)
@@ -60,24 +86,18 @@ def conflicting_returns(returns: DataFrame) -> DataFrame:
 
 def reconcile_paid(closed: DataFrame, payments: DataFrame) -> DataFrame:
     """Each claim's total on the cleaned closed report against its total in the ledger."""
-    sides = stack_rows(
-        [
-            closed.selectExpr(*CLAIM_KEY, "amount_paid AS report_paid", "true AS on_report"),
-            payments.selectExpr(*CLAIM_KEY, "amount_paid AS ledger_paid", "false AS on_report"),
-        ]
-    )
+    report = closed.selectExpr(*CLAIM_KEY, "amount_paid AS report_paid", "true AS on_report")
+    ledger = payments.selectExpr(*CLAIM_KEY, "amount_paid AS ledger_paid", "true AS in_ledger")
     states = [
-        ("bool_and(on_report)", "report_only"),
-        ("NOT bool_or(on_report)", "ledger_only"),
-        ("max(report_paid) = max(ledger_paid)", "equal"),
-        ("max(report_paid) != max(ledger_paid)", "different"),
+        ("in_ledger IS NULL", "report_only"),
+        ("on_report IS NULL", "ledger_only"),
+        ("report_paid = ledger_paid", "equal"),
+        ("report_paid != ledger_paid", "different"),
     ]
-    return aggregate(
-        sides,
-        CLAIM_KEY,
-        report_paid="max(report_paid)",
-        ledger_paid="max(ledger_paid)",
-        difference=add_up("max(report_paid)", "-max(ledger_paid)"),
+    return project(
+        join_on(report, ledger, CLAIM_KEY, "full"),
+        [*CLAIM_KEY, "report_paid", "ledger_paid", "difference", "state"],
+        difference=add_up("report_paid", "-ledger_paid"),
         state=first_label(states, "'unknown'"),
     )
 

@@ -101,12 +101,9 @@ def clean_closed(finalised: DataFrame) -> DataFrame:
 def ledger_rows(legacy_payments: DataFrame, lookups: DataFrame, dates: ReportingDates) -> DataFrame:
     """The payments processed within the legacy period, keyed like the claims and with typed dates."""
     dated = extend_once(legacy_payments, "processed_date", day_first("processed_date"))
-    cleaned = extend(
-        dated.where(f"processed_date < {literal(dates.legacy_end)}"),
-        member_number=whole_number_text("member_number"),
-        **day_first_columns("start_date", "end_date"),
-    )
-    return with_standard_type(cleaned, lookups, "payment_type")
+    in_period = dated.where(f"processed_date < {literal(dates.legacy_end)}")
+    keyed = extend(in_period, member_number=whole_number_text("member_number"))
+    return extend(with_standard_type(keyed, lookups, "payment_type"), **day_first_columns("start_date", "end_date"))
 
 
 def consolidate_payments(ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.logic import by_priority, literal, one_of
 from claimloom.functions.text import is_blank
 from claimloom.operators.columns import as_source, extend, project, stack_rows
-from claimloom.operators.joins import fan_out_join, join_on, not_matching
+from claimloom.operators.joins import join_on, not_matching
 from claimloom.plans.lookups import sheet
 from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.sources.schemas import LEGACY_CLAIMS
@@ -46,6 +46,10 @@ class CleanReports(NamedTuple):
     closed: DataFrame
     payments: DataFrame
 
+    def unpaid(self) -> "CleanReports":
+        """The same claims without the ledger, by far the largest extract, for uses that need no money."""
+        return self._replace(payments=self.payments.limit(0))
+
 
 def combine_open(open_claims: DataFrame, old_claims: DataFrame) -> DataFrame:
     """The open claims, and as 'Closed' those that were once listed as open and no longer are."""
@@ -54,11 +58,17 @@ def combine_open(open_claims: DataFrame, old_claims: DataFrame) -> DataFrame:
 
 
 def side_by_side(reports: CleanReports) -> DataFrame:
-    """Every listed or closed claim beside what each source says of it. Payments alone make no claim."""
+    """Every listed or closed claim beside what each source says of it. Payments alone make no claim.
+
+    The claims are gathered first and every source is looked up. Unlike a full join this can be split on
+    a hot key, and all lookups share one shuffle of the claims.
+    """
     listed = as_source(combine_open(reports.open, reports.old), "open", CLAIM_KEY)
-    claims = fan_out_join(as_source(reports.closed, "closed", CLAIM_KEY), listed, CLAIM_KEY, "full")
-    claims = join_on(claims, as_source(reports.payments, "ledger", CLAIM_KEY), CLAIM_KEY)
-    return join_on(claims, as_source(reports.old, "old", CLAIM_KEY), CLAIM_KEY)
+    never_listed = not_matching(reports.closed, stack_rows([reports.open, reports.old]), CLAIM_KEY)
+    claims = stack_rows([listed, never_listed.selectExpr(*CLAIM_KEY)])
+    for source, rows in {"closed": reports.closed, "ledger": reports.payments, "old": reports.old}.items():
+        claims = join_on(claims, as_source(rows, source, CLAIM_KEY), CLAIM_KEY)
+    return claims
 
 
 def merge_reports(reports: CleanReports) -> DataFrame:

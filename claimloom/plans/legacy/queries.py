@@ -43,8 +43,12 @@ def classify_legacy_claims(spark: SparkSession, folder: str, drop_excluded: bool
 
     ``drop_excluded`` drops the claims mapped to 'Exclude' and keeps the unmapped ones instead.
     """
-    legacy = LegacySystem(Extracts(spark, folder))
-    return merging.classify(merging.merge_reports(legacy.reports()), legacy.lookups, drop_excluded)
+    return LegacySystem(Extracts(spark, folder)).classified(drop_excluded=drop_excluded)
+
+
+def reportable_legacy_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified claims without those mapped to 'Exclude', and with those that the map does not know."""
+    return classify_legacy_claims(spark, folder, drop_excluded=True)
 
 
 def standardise_claim_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +67,11 @@ def unclassified_legacy_claims(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unclassified_codes(merging.merge_reports(legacy.reports()), legacy.lookups)
 
 
+def legacy_field_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each merged field, how often each report supplies it and how often they disagree."""
+    return audits.field_sources(merging.side_by_side(LegacySystem(Extracts(spark, folder)).reports().unpaid()))
+
+
 def return_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The dates and outcomes on which the outside returns contradict each other or themselves."""
     return audits.conflicting_returns(LegacySystem(Extracts(spark, folder)).returns())

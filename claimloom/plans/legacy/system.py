@@ -61,10 +61,13 @@ class LegacySystem:
         """The standardised outside returns."""
         return returns.standardise(self.extracts["claim_returns"])
 
+    def classified(self, reports: merging.CleanReports | None = None, drop_excluded: bool = False) -> DataFrame:
+        """The merged claims with their outcomes, from ``reports`` if these have been cleaned already."""
+        return merging.classify(merging.merge_reports(reports or self.reports()), self.lookups, drop_excluded)
+
     def claims(self, reports: merging.CleanReports | None = None, drop_excluded: bool = False) -> DataFrame:
-        """The finished legacy claims table, from ``reports`` if these have been cleaned already."""
-        merged = merging.merge_reports(reports or self.reports())
-        return returns.apply_returns(merging.classify(merged, self.lookups, drop_excluded), self.returns())
+        """The finished legacy claims table: the ``classified`` claims, corrected by the returns."""
+        return returns.apply_returns(self.classified(reports, drop_excluded), self.returns())
 
     def _in_scope(self, table: str) -> DataFrame:
         rows = self.extracts[table]

@@ -26,10 +26,10 @@ def candidate_cases(claims: DataFrame, benefits: DataFrame, records: DataFrame)
 
     ``distance`` is the number of edits between the names, and ``best`` marks each claim's closest case.
     """
-    sought = claims.selectExpr(*CLAIM_KEY, *_DATES, _FULL_NAME).distinct().dropna()
+    sought = materialize(claims.selectExpr(*CLAIM_KEY, *_DATES, _FULL_NAME).distinct())
     events = benefits.selectExpr("case_number", "event_date").distinct()
     people = claimants(records).selectExpr("case_number", "birth_date", _FULL_NAME).distinct()
-    sought, offered = materialize(sought), materialize(join_on(events, people, ["case_number"], "inner"))
+    offered = materialize(join_on(events, people, ["case_number"], "inner"))
     pairs = (
         similar_texts(sought, offered, _DATES, MAX_NAME_EDITS)
         .join(sought.withColumnRenamed("text", "probe_text"), [*_DATES, "probe_text"])

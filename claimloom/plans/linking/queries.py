@@ -8,19 +8,14 @@ from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.system import LegacySystem
 from claimloom.plans.linking import comparisons, key_map, people
 from claimloom.plans.linking.binding import Binding
+from claimloom.plans.linking.system import build_binding
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize
 
 
 def _links(extracts: Extracts) -> DataFrame:
     return key_map.clean_links(extracts["claim_links"])
 
 
-def _binding(extracts: Extracts) -> Binding:
-    current = materialize(CurrentSystem(extracts).claims())
-    return Binding(LegacySystem(extracts).claims(), current, _links(extracts))
-
-
 def clean_claim_links(spark: SparkSession, folder: str) -> DataFrame:
     """The key map as member, standard claim type and benefit id."""
     return _links(Extracts(spark, folder))
@@ -44,19 +39,27 @@ def benefit_renumbering(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_legacy_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Each legacy claim merged with its migrated benefit, with what both systems paid added up."""
-    return _binding(Extracts(spark, folder)).migrated(DEFAULT_DATES.run)
+    return build_binding(Extracts(spark, folder)).migrated(DEFAULT_DATES.run)
 
 
 def current_only_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The current claims that no legacy claim links to, in the shape of the bound table."""
-    return _binding(Extracts(spark, folder)).current_only()
+    extracts = Extracts(spark, folder)
+    legacy = LegacySystem(extracts)
+    # Only which legacy claims exist matters here, and neither payments nor returns change that.
+    existing = legacy.classified(legacy.reports().unpaid())
+    return Binding(existing, CurrentSystem(extracts).claims(), _links(extracts)).current_only()
 
 
 def cross_system_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The fields on which the two systems disagree about a migrated claim."""
     extracts = Extracts(spark, folder)
-    current = CurrentSystem(extracts).claims(columns=["benefit_id", *comparisons.COMPARED_FIELDS])
-    return comparisons.field_conflicts(LegacySystem(extracts).claims(), current, _links(extracts))
+    legacy, current = LegacySystem(extracts), CurrentSystem(extracts)
+    return comparisons.field_conflicts(
+        legacy.claims(legacy.reports().unpaid()),
+        current.claims(current.unpaid_benefits(), ["benefit_id", *comparisons.COMPARED_FIELDS]),
+        _links(extracts),
+    )
 
 
 def cutover_double_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def with_benefit_period(claims: DataFrame) -> DataFrame:
     rows = extend(
         claims,
         period_start=plus_period("event_date", "waiting_period", "waiting_units"),
-        _term=f"12L * try_cast(regexp_extract(benefit_period, r'{_YEARS}', 1) AS int)",
+        _term=f"12L * try_cast(nullif(regexp_extract(benefit_period, r'{_YEARS}', 1), '') AS int)",
     )
     term_from = "if(contains(benefit_period, 'to age'), birth_date, period_start)"
     rows = extend(rows, period_end=plus_months(term_from, "_term"))

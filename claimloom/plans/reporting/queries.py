@@ -19,7 +19,8 @@ def scheme_claims_experience(spark: SparkSession, folder: str) -> DataFrame:
 def paid_development_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """The cumulative paid triangle of legacy claims, by claim type, year incurred and development year."""
     legacy = LegacySystem(Extracts(spark, folder))
-    return experience.paid_triangle(legacy.ledger(), merge_reports(legacy.reports()), legacy.dates.legacy_end.year)
+    claims = merge_reports(legacy.reports().unpaid())
+    return experience.paid_triangle(legacy.ledger(), claims, legacy.dates.legacy_end.year)
 
 
 def month_end_outcomes(spark: SparkSession, folder: str) -> DataFrame:

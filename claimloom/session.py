@@ -7,11 +7,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Lets adaptive execution split a hot partition even where the next join could have reused its partitioning.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # No result depends on these settings; they matter for speed on large or skewed data.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot partition even where the next join could have reused its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
+    # One refresh compiles several hundred classes, and the default cache of 100 makes it compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep state for every key they have seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +31,12 @@ def build_session(name: str = "claimloom", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Turn on the one setting that chains of joins on a hot key rely on, unless the session has chosen."""
+    if spark.conf.get(SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(SPLIT_HOT_JOINS, "true")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

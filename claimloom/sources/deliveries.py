@@ -15,11 +15,12 @@ from claimloom.functions.dates import day_first
 from claimloom.functions.logic import first_label, literal, one_of, recode
 from claimloom.functions.numbers import read_amount, read_integer
 from claimloom.functions.text import missing_as_null, without_white_space
-from claimloom.operators.columns import aggregate, extend, extend_once, project
+from claimloom.operators.columns import aggregate, extend, extend_once, project, stack_rows
 from claimloom.operators.picking import top_per
 from claimloom.sources.reports import DELIVERED_REPORTS, FOOTER_LINES, Report
 from claimloom.sources.schemas import DATE, INT, MONEY, REJECTED_LINES
-from claimloom.sources.storage import materialize
+from claimloom.sources.storage import exists, materialize
+from claimloom.sources.tables import require_location
 
 FOLDER = "substring_index(file_name, '/', 1)"
 
@@ -63,6 +64,7 @@ def read_lines(spark: SparkSession, location: str, folder: str) -> DataFrame:
 
     Each split of a file numbers its own lines; a running total over the file's splits does the rest.
     """
+    require_location(spark, location)
     split = ["file_name", "_split"]
     lines = materialize(
         spark.read.text(location).selectExpr(
@@ -78,6 +80,12 @@ def read_lines(spark: SparkSession, location: str, folder: str) -> DataFrame:
     return lines.join(shifts, split).selectExpr("file_name", "_serial + _shift AS line_no", "line")
 
 
+def read_delivered_lines(spark: SparkSession, location: str, folders: Sequence[str]) -> DataFrame:
+    """The lines of those of ``folders`` that were delivered to ``location``; at least one must have been."""
+    delivered = [folder for folder in folders if exists(spark, f"{location}/{folder}")] or folders
+    return stack_rows(read_lines(spark, f"{location}/{folder}", folder) for folder in delivered)
+
+
 class Delivery:
     """Delivered files, separated into preamble, header, data lines and footer."""
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from claimloom.functions.dates import iso_date
 from claimloom.functions.logic import literal
 from claimloom.operators.columns import project, stack_rows
 from claimloom.operators.ordering import numbered
+from claimloom.session import run_together, split_hot_joins
 from claimloom.sources.deliveries import Delivery, read_lines
 from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import (
@@ -49,6 +51,7 @@ class Extracts:
             database_claims: a table written by the database import, which takes the place of the stored
                 claim returns of source 'database'.
         """
+        split_hot_joins(spark)
         self.spark = spark
         self._tables = {name: f"{folder}/{name}.parquet" for name in EXTRACT_SCHEMAS} | dict(tables or {})
         self._csv_reports = dict(csv_reports or {})
@@ -64,9 +67,9 @@ class Extracts:
             self._frames[table] = self._read(table)
         return self._frames[table]
 
-    def check(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+    def check(self, tables: Iterable[str]) -> None:
         """Open ``tables`` now, so that a missing table or column stops a job before it writes anything."""
-        return {table: self[table] for table in tables}
+        run_together(self.spark, *(partial(self.__getitem__, table) for table in tables))
 
     def locations(self, tables: Iterable[str]) -> list[str]:
         """Every existing location from which ``tables`` are read."""
@@ -109,8 +112,6 @@ class Extracts:
     def _delivery(self, name: str) -> Delivery:
         if name not in self._deliveries:
             location = self._csv_reports[name]
-            if not exists(self.spark, location):
-                raise InputError(f"{location}: there is no such file or folder")
             delivery = Delivery(read_lines(self.spark, location, name), {name: REPORTS[name]})
             lacking = delivery.missing_columns(REPORTS[name]).first()
             if lacking:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from claimloom.operators.columns import extend, missing_texts_as_null, project
 from claimloom.sources.schemas import TEXT, declare, types_of
-from claimloom.sources.storage import exists, names_in
+from claimloom.sources.storage import exists, names_in, reads_at_most
 
 # RFC 4180 with a header. Nothing is trimmed, and null is an empty field.
 CSV_OPTIONS = {
@@ -26,11 +26,19 @@ CSV_ROWS_PER_FILE = 1_000_000
 # File systems refuse long names, so a longer value names its folder by its digest.
 _LONGEST_FOLDER_VALUE = 120
 
+_SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
 
 class InputError(ValueError):
     """An input is absent, or lacks a column of the needed name and type."""
 
 
+def require_location(spark: SparkSession, location: str) -> None:
+    """Raise an ``InputError`` if there is nothing at ``location``."""
+    if not exists(spark, location):
+        raise InputError(f"{location}: there is no such file or folder")
+
+
 def require_columns(what: str, found: StructType, needed: StructType, optional: Collection[str] = ()) -> None:
     """Raise an ``InputError`` that names every needed column that ``found`` lacks or types differently."""
     present = types_of(found)
@@ -48,8 +56,7 @@ def read_table(
     spark: SparkSession, location: str, schema: StructType, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read Parquet with a declared schema, after checking it: Spark reads an absent column as nulls."""
-    if not exists(spark, location):
-        raise InputError(f"{location}: there is no such table")
+    require_location(spark, location)
     require_columns(location, spark.read.parquet(location).schema, schema, optional)
     return spark.read.schema(schema).parquet(location)
 
@@ -59,7 +66,10 @@ def write_table(rows: DataFrame, location: str, folder_per: str | None = None) -
 
     With ``folder_per``, each value of that column gets a folder of its own.
     """
-    _replacing(rows, location, [folder_per] if folder_per else []).parquet(location)
+    if folder_per is None:
+        _replacing(rows, location, []).parquet(location)
+    else:
+        _replacing(_gathered(rows, folder_per), location, [folder_per]).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -82,6 +92,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
 
     Empty text and 'NA' come back null. A value that is not of its declared type fails the read.
     """
+    require_location(spark, location)
     options = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     declared = types_of(schema)
     header = spark.read.options(**options).csv(location).columns
@@ -103,6 +114,16 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return stored
 
 
+def is_csv(location: str) -> bool:
+    """Whether ``location`` names the CSV form of a table."""
+    return location.rstrip("/").endswith(".csv")
+
+
+def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read a table in either of its two forms."""
+    return (read_csv if is_csv(location) else read_table)(spark, location, schema)
+
+
 def folder_name(value: str) -> str:
     """SQL for a short ASCII folder name that is different for every ``value``, null and empty included."""
     encoded = f"url_encode({value})"
@@ -113,6 +134,17 @@ def folder_name(value: str) -> str:
         ELSE {encoded} END"""
 
 
+def _gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows together, so that not every task writes a file into every folder.
+
+    Rebalancing splits a frequent value over many tasks. It would give a small table to a single task,
+    though, where the time goes into opening the files; such a table is dealt out to all cores.
+    """
+    if reads_at_most(rows, _SMALL_TABLE_BYTES):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def _replacing(rows: DataFrame, location: str, folders: list[str]) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``location``, and refuses to replace anything else."""
     written = ("part-", "_", ".", *(f"{folder}=" for folder in folders))
