@@ -69,7 +69,7 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
         extend(vectors, _shares=f"zip_with(_vector, _weights, (deviation, weights) -> deviation * {weighed})"),
         [*_IDENTITY, "score", "main_measure", "passes_rules"],
         score="sqrt(greatest(0D, aggregate(_shares, 0D, (sum, share) -> sum + share)))",
-        main_measure=f"{names}[int(array_position(_shares, nullif(array_max(_shares), 0))) - 1]",
+        main_measure=f"if(array_max(_shares) > 0, {names}[int(array_position(_shares, array_max(_shares))) - 1], NULL)",
     )
     return numbered(scored, [F.desc("score"), "row_no"], "rank")
 

@@ -88,7 +88,7 @@ def write_csv(rows: DataFrame, location: str, folders: Mapping[str, str] | None
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema``, found by name, from CSV as ``write_csv`` writes it.
+    """Read the columns of ``schema``, found by name, from what ``write_csv`` or a spreadsheet wrote.
 
     Empty text and 'NA' come back null. A value that is not of its declared type fails the read.
     """
@@ -96,6 +96,10 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
     options = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     declared = types_of(schema)
     header = spark.read.options(**options).csv(location).columns
+    # A spreadsheet saves with CRLF. Spark's own guess at line ends would also alter those inside values.
+    if header and header[-1].endswith("\r"):
+        options["lineSep"] = "\r\n"
+        header = spark.read.options(**options).csv(location).columns
     found = declare(**{name: declared.get(name, TEXT) for name in header})
     require_columns(location, found, schema)
     rows = spark.read.schema(found).options(**options).csv(location)

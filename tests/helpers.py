@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import EXTRACT_SCHEMAS
 
 
@@ -42,6 +43,23 @@ def write_extracts(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_report(folder: Path, extracts: str, name: str) -> str:
+    """Write the stored rows of one report as the CSV file that its system would deliver.
+
+    Rows with a line break are left out, since a delivered line stands alone.
+    """
+    report, path = REPORTS[name], folder / f"{name}.csv"
+    stored = sorted(pq.read_table(f"{extracts}/{report.table}.parquet").to_pylist(), key=lambda row: row.get("row_no", 0))
+    rows = [[row[column] for column in report.columns] for row in stored if report.tag.items() <= row.items()]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file)
+        writer.writerows([["Title"]] * report.preamble)
+        writer.writerow(column.replace("_", " ").title() for column in report.columns)
+        writer.writerows(row for row in rows if not any("\n" in str(cell) or "\r" in str(cell) for cell in row))
+        writer.writerows([[], ["a"], ["b"], ["c"], ["Run on 20/12/2019 9:00"], ["end"]] if report.footer else [])
+    return str(path)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the extracts in ``folder``."""
     with duckdb.connect() as connection:
