@@ -2,10 +2,12 @@
 
 import logging
 import os
+import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +45,8 @@ STREAMS = {
 
 
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
-    return Extracts(spark, args.input, dict(args.table), dict(args.csv), args.database_claims)
+    wordings = tomllib.loads(args.wordings.read_text(encoding="utf-8")) if args.wordings else None
+    return Extracts(spark, args.input, dict(args.table), dict(args.csv), args.database_claims, wordings)
 
 
 def _dates(args: Namespace) -> ReportingDates:
@@ -152,6 +155,7 @@ def _add_extracts(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder that holds the extracts as <table>.parquet")
     _add_pairs(parser, "--table", "a table that is stored elsewhere")
     _add_pairs(parser, "--csv", f"a report to read from CSV files instead: {', '.join(REPORTS)}")
+    parser.add_argument("--wordings", type=Path, help="TOML file: per report, the column that a header means")
     parser.add_argument("--database-claims", help="a table written by import-database")
 
 

@@ -2,12 +2,13 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom import __version__
 from claimloom.jobs.bind import BOUND_OUTPUT, run_bind_job
 from claimloom.jobs.current import CURRENT_OUTPUT, run_current_job
 from claimloom.jobs.legacy import LEGACY_OUTPUT, run_legacy_job
@@ -42,24 +43,21 @@ def run_refresh(
     extracts.check(BOUND_TABLES)
     run_date = extracts.footer_run_date() or dates.run
 
-    def inputs(tables: Sequence[str]) -> str:
-        return files_digest(spark, extracts.locations(tables))
-
     def table(stage: str, name: str) -> str:
         return f"{output}/{stage}/{name}.parquet"
 
     def legacy_stage() -> str:
-        depends_on = [dates.legacy_start, dates.legacy_end, drop_excluded, inputs(LEGACY_TABLES)]
+        depends_on = [dates.legacy_start, dates.legacy_end, drop_excluded, extracts.fingerprint(LEGACY_TABLES)]
         job = partial(run_legacy_job, extracts, dates=dates, drop_excluded=drop_excluded)
         return _run_once(spark, f"{output}/legacy", depends_on, job)
 
     def current_stage() -> str:
-        depends_on = [dates.cutover, dates.end, run_date, external_payments, inputs(CURRENT_TABLES)]
+        depends_on = [dates.cutover, dates.end, run_date, external_payments, extracts.fingerprint(CURRENT_TABLES)]
         job = partial(run_current_job, extracts, dates=dates, external_payments=external_payments)
         return _run_once(spark, f"{output}/current", depends_on, job)
 
     # Neither of the first two stages reads the other's output.
-    bind_inputs = run_together(spark, legacy_stage, current_stage, lambda: inputs(["claim_links"]))
+    bind_inputs = run_together(spark, legacy_stage, current_stage, lambda: extracts.fingerprint(["claim_links"]))
     stage_tables = table("legacy", LEGACY_OUTPUT), table("current", CURRENT_OUTPUT)
     bound = _run_once(
         spark,
@@ -83,7 +81,7 @@ def _run_once(spark: SparkSession, folder: str, depends_on: list[Any], job: Call
     """
 
     def seal() -> str:
-        state = repr([depends_on, files_digest(spark, [folder])])
+        state = repr([__version__, depends_on, files_digest(spark, [folder])])
         return f"{folder}/_FINISHED-{hashlib.sha256(state.encode()).hexdigest()}"
 
     if exists(spark, folder) and exists(spark, earlier := seal()):

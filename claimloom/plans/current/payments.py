@@ -71,15 +71,15 @@ def _candidates(lines: DataFrame, dates: ReportingDates) -> DataFrame:
     return lines.where(f"valid AND (NOT dated OR {_in_period(dates)})")
 
 
-def total_per_benefit(rows: DataFrame, *more_keys: str, lines: str = "count(*)") -> DataFrame:
-    """Total lines, or partial totals of them. The amount is null if that of any line is."""
+def add_totals(totals: DataFrame, *more_keys: str) -> DataFrame:
+    """Add up partial totals of the same benefit. The amount is null if that of any part is."""
     return aggregate(
-        rows,
+        totals,
         ["benefit_id", *more_keys],
-        lines=lines,
-        amount_paid=money(strict("sum", "amount")),
-        first_paid="min(start_date)",
-        last_paid="max(end_date)",
+        lines="sum(lines)",
+        amount_paid=money(strict("sum", "amount_paid")),
+        first_paid="min(first_paid)",
+        last_paid="max(last_paid)",
         processed_date="max(processed_date)",
     )
 
@@ -90,10 +90,9 @@ def system_totals(lines: DataFrame, benefits: DataFrame, dates: ReportingDates)
     A benefit's undated lines stand or fall together, so lines are totalled before they meet their
     benefit. The join then sees at most two rows for an id, however many lines it has.
     """
-    partial = total_per_benefit(_candidates(lines, dates), "dated").withColumnsRenamed(
-        {"amount_paid": "amount", "first_paid": "start_date", "last_paid": "end_date"}
-    )
-    return total_per_benefit(_with_benefit(partial, benefits).where(_in_period(dates)), lines="sum(lines)")
+    as_total = {"lines": "1L", "amount_paid": "amount", "first_paid": "start_date", "last_paid": "end_date"}
+    partial = add_totals(extend(_candidates(lines, dates), **as_total), "dated")
+    return add_totals(_with_benefit(partial, benefits).where(_in_period(dates)))
 
 
 def line_dispositions(lines: DataFrame, benefits: DataFrame, dates: ReportingDates) -> DataFrame:

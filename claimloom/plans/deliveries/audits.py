@@ -29,12 +29,10 @@ def header_drift(delivery: Delivery) -> DataFrame:
     """The columns that a file lacks, adds or repeats, against those that most files of its folder have."""
     files = materialize(delivery.headers().where("names IS NOT NULL"))
     column = ["folder", "column_name"]
-    present = aggregate(
-        files.selectExpr("file_name", "folder", "explode(names) AS column_name"), ["file_name", *column], times="count(*)"
-    )
-    census = aggregate(present, column, files_with="count(*)").join(
-        aggregate(files, ["folder"], files="count(*)"), "folder"
-    )
+    named = files.selectExpr("file_name", "folder", "explode(names) AS column_name")
+    present = aggregate(named, ["file_name", *column], times="count(*)")
+    folders = aggregate(files, ["folder"], files="count(*)")
+    census = aggregate(present, column, files_with="count(*)").join(folders, "folder")
     # A usual name is in over half of the files, so fewer rows are expected here than twice those present.
     is_usual = "files_with * 2 > files"
     expected = files.selectExpr("file_name", "folder").join(census.where(is_usual).selectExpr(*column), "folder")

@@ -8,7 +8,9 @@ WITH reports AS (
         AND coalesce(o.claim_type, c.claim_type) IS NOT DISTINCT FROM e.claim_type
 ), contests AS (
     SELECT 'open' AS first_source, 'closed' AS second_source, open_row AS first_row, closed_row AS second_row,
-        unnest(['scheme_number', 'scheme_name', 'gender', 'birth_date', 'event_date', 'notified_date', 'cause']) AS field
+        unnest([
+            'scheme_number', 'scheme_name', 'gender', 'birth_date', 'event_date', 'notified_date', 'cause'
+        ]) AS field
     FROM reports
     UNION ALL
     SELECT 'closed', 'open', closed_row, open_row, 'sum_insured' FROM reports

@@ -89,8 +89,18 @@ def read_delivered_lines(spark: SparkSession, location: str, folders: Sequence[s
 class Delivery:
     """Delivered files, separated into preamble, header, data lines and footer."""
 
-    def __init__(self, lines: DataFrame, reports: Mapping[str, Report] = DELIVERED_REPORTS):
-        """``reports`` gives the layout of each folder; files in other folders are plain CSV."""
+    def __init__(
+        self,
+        lines: DataFrame,
+        reports: Mapping[str, Report] = DELIVERED_REPORTS,
+        wordings: Mapping[str, str] | None = None,
+    ):
+        """``reports`` gives the layout of each folder; files in other folders are plain CSV.
+
+        A header names the column that it spells, in any case and spacing: 'Gross Amount' is gross_amount.
+        ``wordings`` gives the column for headers that say something else.
+        """
+        self._wordings = {"".join(header.lower().split()): column for header, column in (wordings or {}).items()}
         preambles = {name: report.preamble for name, report in reports.items() if report.preamble}
         self._lines = lines
         self._is_content = f"line != '' AND (line_no <= {recode(FOLDER, preambles, 'NULL')}) IS NOT TRUE"
@@ -182,5 +192,7 @@ class Delivery:
 
     def _position(self, column: str, columns: Sequence[str]) -> str:
         """SQL over a layout for the index of the field that holds ``column``, or -1."""
-        named = f"array_position(transform(names, name -> lower(name)), '{column.replace('_', '')}') - 1"
+        meanings = {column.replace("_", ""): column, **self._wordings}
+        names_it = one_of("lower(name)", [header for header, meant in meanings.items() if meant == column])
+        named = f"array_position(transform(names, name -> {names_it}), true) - 1"
         return f"if({one_of('folder', self._positional_folders)}, {columns.index(column)}, int({named}))"

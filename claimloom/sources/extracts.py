@@ -23,7 +23,7 @@ from claimloom.sources.schemas import (
     declare,
     types_of,
 )
-from claimloom.sources.storage import exists, materialize
+from claimloom.sources.storage import exists, files_digest, materialize
 from claimloom.sources.tables import InputError, empty_table, read_table
 
 # A CSV row's row_no is its file's number times this, plus its line number.
@@ -40,6 +40,7 @@ class Extracts:
         tables: Mapping[str, str] | None = None,
         csv_reports: Mapping[str, str] | None = None,
         database_claims: str | None = None,
+        wordings: Mapping[str, Mapping[str, str]] | None = None,
     ):
         """Describe where the extracts are. Nothing is read yet.
 
@@ -50,12 +51,15 @@ class Extracts:
                 report's stored rows. Files count as delivered in the order of their names.
             database_claims: a table written by the database import, which takes the place of the stored
                 claim returns of source 'database'.
+            wordings: for a CSV report whose headers are worded differently, the column that each means,
+                as in ``{"closed": {"Total Paid": "amount_paid"}}``.
         """
         split_hot_joins(spark)
         self.spark = spark
         self._tables = {name: f"{folder}/{name}.parquet" for name in EXTRACT_SCHEMAS} | dict(tables or {})
         self._csv_reports = dict(csv_reports or {})
         self._database_claims = database_claims
+        self._wordings = dict(wordings or {})
         self._frames: dict[str, DataFrame] = {}
         self._deliveries: dict[str, Delivery] = {}
         unknown = (self._tables.keys() - EXTRACT_SCHEMAS.keys()) | (self._csv_reports.keys() - REPORTS.keys())
@@ -71,14 +75,16 @@ class Extracts:
         """Open ``tables`` now, so that a missing table or column stops a job before it writes anything."""
         run_together(self.spark, *(partial(self.__getitem__, table) for table in tables))
 
-    def locations(self, tables: Iterable[str]) -> list[str]:
-        """Every existing location from which ``tables`` are read."""
-        named = []
+    def fingerprint(self, tables: Iterable[str]) -> str:
+        """A text that changes when any source of ``tables`` moves, or any of its files changes."""
+        sources = []
         for table in tables:
-            named += [self._tables[table], *(self._csv_reports[name] for name in self._reports_of(table))]
+            sources += [(table, self._tables[table])]
+            sources += [(name, self._csv_reports[name]) for name in self._reports_of(table)]
             if table == "claim_returns" and self._database_claims:
-                named.append(self._database_claims)
-        return [location for location in named if exists(self.spark, location)]
+                sources += [("database", self._database_claims)]
+        present = [location for _, location in sources if exists(self.spark, location)]
+        return repr([sources, files_digest(self.spark, present)])
 
     def footer_run_date(self) -> date | None:
         """The latest run date in the footers of the benefit exports, if these are CSV files."""
@@ -112,7 +118,8 @@ class Extracts:
     def _delivery(self, name: str) -> Delivery:
         if name not in self._deliveries:
             location = self._csv_reports[name]
-            delivery = Delivery(read_lines(self.spark, location, name), {name: REPORTS[name]})
+            lines = read_lines(self.spark, location, name)
+            delivery = Delivery(lines, {name: REPORTS[name]}, self._wordings.get(name))
             lacking = delivery.missing_columns(REPORTS[name]).first()
             if lacking:
                 raise InputError(f"{lacking.file_name} in {location}: missing columns {lacking.missing}")
@@ -120,13 +127,18 @@ class Extracts:
         return self._deliveries[name]
 
     def _csv_rows(self, name: str) -> DataFrame:
-        """A report's good lines, parsed once. Only the regulator returns have typed dates, written as ISO."""
+        """A report's good lines, parsed once.
+
+        Only the regulator returns have typed dates, written as ISO. A payment sheet that was saved as a file
+        of its own is named after that file.
+        """
         delivery, types = self._delivery(name), types_of(REPORTS[name].schema)
-        dates = {column: iso_date(column) for column, kind in types.items() if kind == DATE}
+        computed = {column: iso_date(column) for column, kind in types.items() if kind == DATE}
+        rows = delivery.rows(declare(**{**types, **dict.fromkeys(computed, TEXT)}))
         files = numbered(delivery.layouts.selectExpr("file_name"), ["file_name"], "file_no")
-        rows = delivery.rows(declare(**{**types, **dict.fromkeys(dates, TEXT)})).join(files, "file_name")
-        row_no = f"file_no * {_LINES_PER_FILE} + line_no"
-        return materialize(project(rows, ["row_no", *types], row_no=row_no, **dates))
+        computed["row_no"] = f"file_no * {_LINES_PER_FILE} + line_no"
+        computed["sheet_name"] = "coalesce(sheet_name, substring_index(file_name, '/', -1))"
+        return materialize(project(rows.join(files, "file_name"), ["row_no", *types], **computed))
 
 
 def _as_extract(rows: DataFrame, table: str, tag: Mapping[str, str]) -> DataFrame:

@@ -46,7 +46,8 @@ class Report:
     @property
     def needed_columns(self) -> list[str]:
         """The columns without which a job cannot use the report."""
-        return [name for name in self.columns if name not in OPTIONAL_COLUMNS.get(self.table, ())]
+        dispensable = ("sheet_name", *OPTIONAL_COLUMNS.get(self.table, ()))
+        return [name for name in self.columns if name not in dispensable]
 
 
 def _all_but(table: str, *absent: str) -> tuple[str, ...]:

@@ -5,11 +5,20 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import day_first
 from claimloom.functions.logic import first_label
 from claimloom.functions.numbers import total
-from claimloom.operators.columns import aggregate, extend_once, stack_rows
+from claimloom.operators.columns import aggregate, extend, extend_once, stack_rows
+from claimloom.operators.joins import matching
 from claimloom.periods import DEFAULT_DATES, ReportingDates
-from claimloom.plans.current.payments import counted_lines, lines_with_headers, total_per_benefit
+from claimloom.plans.current.payments import add_totals, lines_with_headers, system_totals
+from claimloom.sources.batches import UpsertTable
+from claimloom.sources.schemas import BIGINT, DATE, MONEY, TEXT, declare
 from claimloom.streaming.runner import StreamJob, upserting
 
+BENEFIT_TOTALS = declare(
+    benefit_id=TEXT, lines=BIGINT, amount_paid=MONEY, first_paid=DATE, last_paid=DATE, processed_date=DATE
+)
+MONTHLY_TOTALS = declare(scheme_number=TEXT, month_start=DATE, payments=BIGINT, amount_paid=MONEY)
+_MONTH = ["scheme_number", "month_start"]
+
 
 def benefit_payments(
     lines: DataFrame,
@@ -19,19 +28,36 @@ def benefit_payments(
     dates: ReportingDates = DEFAULT_DATES,
 ) -> StreamJob:
     """Keep ``benefit_totals``: the period's valid system payments per benefit, from a stream of ``lines``."""
-    counted = counted_lines(lines_with_headers(lines, headers), benefits, dates)
-    return upserting(total_per_benefit(counted), ["benefit_id"], output, "benefit_totals")
+    totals = UpsertTable(lines.sparkSession, f"{output}/benefit_totals", BENEFIT_TOTALS, ["benefit_id"])
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        paid = matching(benefits, arrived, ["benefit_id"])
+        totals.merge(batch, system_totals(lines_with_headers(arrived, headers), paid, dates), add_totals)
+
+    return StreamJob(lines.where("source = 'system'"), "append", store, totals.read, output)
+
+
+def _add_months(totals: DataFrame) -> DataFrame:
+    return aggregate(totals, _MONTH, payments="sum(payments)", amount_paid=total("amount_paid"))
 
 
 def monthly_payments(legacy_payments: DataFrame, output: str) -> StreamJob:
-    """Keep ``monthly_totals`` per scheme and month processed; a row that is sent again counts once."""
-    keys = ["scheme_number", "month_start"]
-    payments = legacy_payments.drop("row_no").dropDuplicates()
-    dated = extend_once(payments, "month_start", f"trunc({day_first('processed_date')}, 'month')")
-    totals = aggregate(
-        dated.where("month_start IS NOT NULL"), keys, payments="count(*)", amount_paid=total("gross_amount")
-    )
-    return upserting(totals, keys, output, "monthly_totals")
+    """Keep ``monthly_totals`` per scheme and month processed; a row that is sent again counts once.
+
+    The state holds the times of the first and last batch that had each payment, and a payment is new while
+    the two are equal. Unlike ``dropDuplicates``, this merges a task's copies before they are shuffled.
+    """
+    totals = UpsertTable(legacy_payments.sparkSession, f"{output}/monthly_totals", MONTHLY_TOTALS, _MONTH)
+    content = legacy_payments.drop("row_no")
+    stamped = extend(content, batch_time="current_timestamp()")
+    seen = aggregate(stamped, content.columns, is_new="min(batch_time) = max(batch_time)")
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        dated = extend_once(arrived, "month_start", f"trunc({day_first('processed_date')}, 'month')")
+        singly = extend(dated.where("month_start IS NOT NULL"), payments="1L", amount_paid="gross_amount")
+        totals.merge(batch, _add_months(singly), _add_months)
+
+    return StreamJob(seen.where("is_new"), "update", store, totals.read, output)
 
 
 def payment_matching(headers: DataFrame, lines: DataFrame, output: str) -> StreamJob:

@@ -11,7 +11,7 @@ from random import Random
 from claimloom.sources.reports import DELIVERED_REPORTS
 
 TEXTS = [None, "", "NA", " ", "plain", " padded\t", 'say "so", twice', "two\nlines", "crlf\r\nhere", "lone\rreturn",
-         "back\\slash\\", '\\"', "Émile 😀", "#hash", '"', "007", "﻿mark", "nul\0byte", "long " * 3000]
+         "back\\slash\\", '\\"', "Émile 😀", "#hash", '"', "007", "\ufeffmark", "nul\0byte", "long " * 3000]
 MEMBERS = [None, "", "NA", "0", *map(str, range(1, 40))]
 TYPED_MEMBERS = [*MEMBERS[:16], "001", " 2 ", "3.0", "04.75", "5.", ".5", "-6", "six", "000", "7\n", "9" * 25]
 SCHEMES = [None, "", "NA", "S1", "S1", "S2", "s2", "007", "7", "a/b=c%", "Süd", "x" * 300]
@@ -41,8 +41,8 @@ DAYS = [None, date(2016, 2, 29), date(2015, 1, 31), date(2014, 11, 12), date(201
         date(1960, 2, 29), date(1955, 3, 30), date.min, date.max, date(1582, 10, 10)]
 
 BENEFIT_IDS = [f"B{number}" for number in range(400)]
-NAMED_BENEFITS = [None, "", "NA", "N/A", "B999", "b1", " B1", "B 2", "B3\n", " \t", *BENEFIT_IDS[:120]]
-CASES = [f"{number:03}" for number in range(45)] + ["", "É", "😀", "￮"]
+NAMED_BENEFITS = [None, "", "NA", "N/A", "B999", "b1", " B1", "B\u00a02", "B3\n", " \t", *BENEFIT_IDS[:120]]
+CASES = [f"{number:03}" for number in range(45)] + ["", "É", "😀", "\uffee"]
 POLICIES = [None, "", *(f"P{number}" for number in range(40))]
 EXTERNAL_CLAIMS = [None, None, "", *(f"X{number}" for number in range(150))]
 BENEFIT_NAMES = [None, "", "NA", *["Income Protection", "Additional Income Protection"] * 4, "Super Contribution",
@@ -56,7 +56,7 @@ STATUSES = [None, "", "NA", "Undetermined", "undetermined, declined", "SETTLED",
 NOTES = [None, "", "", "", "Note - ", "Note - Note - ", " - ", "open end", "dash - - ", "Missing Claim Type - ", "NA"]
 FIELDS = ["", "NA", " NA\t", '""', "plain", " 007 ", '"a, ""b"""', '""""', "ÉMILE", "7/06/2019", '"1 jan 69"',
           "12.345", "-0.005", "1.", "2147483648", "-2147483648.9", "9" * 15 + ".995", "9" * 16, "0." + "4" * 60,
-          '"$1,250.00"', "1e3", " x"]
+          '"$1,250.00"', "1e3", "\u00a0x"]
 BROKEN_FIELDS = ['a"b', '"open', '"a"b', ' "a"', '"a" ']
 
 
@@ -77,7 +77,9 @@ def _lookup_sheets(random: Random) -> list[dict]:
 
 
 def _legacy_tables(random: Random) -> dict[str, list[dict]]:
-    claim = {"scheme_number": SCHEMES, "scheme_name": TEXTS, "member_number": MEMBERS, "gender": GENDERS, "cause": TEXTS}
+    claim = {
+        "scheme_number": SCHEMES, "scheme_name": TEXTS, "member_number": MEMBERS, "gender": GENDERS, "cause": TEXTS,
+    }
     listing = {
         **claim, "first_name": FIRST_NAMES, "last_name": LAST_NAMES, "waiting_period": [None, 0, 30, -1],
         "benefit_period": [None, "", "NA", "2", "to age 65"],
@@ -86,8 +88,10 @@ def _legacy_tables(random: Random) -> dict[str, list[dict]]:
         **dict.fromkeys(["income_sum", "death_sum", "tpd_sum", "trauma_sum"], AMOUNTS),
     }
     own_dates = ["birth_date", "event_date", "notified_date"]
-    ledger = _draw(random, 500, scheme_number=SCHEMES, member_number=TYPED_MEMBERS, payment_type=RAW_TYPES,
-                   gross_amount=KNOWN_AMOUNTS, **dict.fromkeys(["processed_date", "start_date", "end_date"], LEGACY_DATES))
+    ledger = _draw(
+        random, 500, scheme_number=SCHEMES, member_number=TYPED_MEMBERS, payment_type=RAW_TYPES,
+        gross_amount=KNOWN_AMOUNTS, **dict.fromkeys(["processed_date", "start_date", "end_date"], LEGACY_DATES),
+    )
     return {
         "open_claims": [
             *_draw(random, 260, **listing, layout=["current"], claim_type=RAW_TYPES,
@@ -96,7 +100,8 @@ def _legacy_tables(random: Random) -> dict[str, list[dict]]:
                    **dict.fromkeys(own_dates, ISO_DATES)),
         ],
         "closed_claims": _draw(
-            random, 260, **claim, customer_name=TEXTS, claim_type=RAW_TYPES, insured_amount=AMOUNTS, amount_paid=AMOUNTS,
+            random, 260, **claim, customer_name=TEXTS, claim_type=RAW_TYPES,
+            insured_amount=AMOUNTS, amount_paid=AMOUNTS,
             closed_reason=[None, "", "NA", "Paid", "Set up in error"], decision=[None, "", "Yes", "No"],
             **dict.fromkeys([*own_dates, "decision_date", "finalised_date"], LEGACY_DATES),
         ),
@@ -183,7 +188,7 @@ def _report_lines(random: Random) -> list[dict]:
         columns = [name for name in report.columns if random.random() < 0.85]
         columns += random.choices(["", "team_code", *report.columns], k=random.randrange(3))
         random.shuffle(columns)
-        spaced = [name.replace("_", random.choice([" ", "", " ", "\t "])).title() for name in columns]
+        spaced = [name.replace("_", random.choice([" ", "", "\u00a0", "\t "])).title() for name in columns]
         header = ",".join(random.choice([name] * 8 + [f'"{name}"', name.upper()]) for name in spaced)
         lines = random.choices(["", "Title", '"open'], k=report.preamble) + [""] * random.randrange(2)
         lines.append(header + random.choice([""] * 12 + ['"']))

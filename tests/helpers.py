@@ -49,7 +49,8 @@ def write_report(folder: Path, extracts: str, name: str) -> str:
     Rows with a line break are left out, since a delivered line stands alone.
     """
     report, path = REPORTS[name], folder / f"{name}.csv"
-    stored = sorted(pq.read_table(f"{extracts}/{report.table}.parquet").to_pylist(), key=lambda row: row.get("row_no", 0))
+    stored = pq.read_table(f"{extracts}/{report.table}.parquet").to_pylist()
+    stored.sort(key=lambda row: row.get("row_no", 0))
     rows = [[row[column] for column in report.columns] for row in stored if report.tag.items() <= row.items()]
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file)

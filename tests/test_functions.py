@@ -82,8 +82,9 @@ def test_whole_months_is_the_last_mark_not_after_the_end(spark):
 
 
 def test_amounts_are_plain_numbers_rounded_away_from_zero(spark):
-    readable = {"12": Decimal(12), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 50: Decimal("0.44")}
-    assert_reads(spark, numbers.read_amount, {**readable, **dict.fromkeys(["$1", "1,250", "1.", ".5", "1e3", "1" * 16])})
+    readable = {"12": "12", "1.005": "1.01", "-1.005": "-1.01", "0." + "4" * 50: "0.44"}
+    assert_reads(spark, numbers.read_amount, {value: Decimal(amount) for value, amount in readable.items()})
+    assert_reads(spark, numbers.read_amount, dict.fromkeys(["$1", "1,250", "1.", ".5", "1e3", "1" * 16]))
 
 
 def test_integers_lose_their_fraction(spark):
@@ -113,7 +114,7 @@ def test_recode_keeps_other_values_and_can_give_null(spark):
 
 
 def test_text_clean_ups(spark):
-    assert_reads(spark, text.without_white_space, {" B\t1\r\n  2 ": "B12", None: None})
+    assert_reads(spark, text.without_white_space, {" B\t1\r\n\u00a0\u20032 ": "B12", None: None})
     assert_reads(spark, text.missing_as_null, {"": None, "NA": None, " NA": " NA", "na": "na"})
 
 

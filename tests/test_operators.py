@@ -165,7 +165,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     random = Random(5)
     nodes = [f"{random.choice('aé😀')}{number}" for number in random.sample(range(9_999), 900)]
     chain, hub, tangle = nodes[:400], nodes[400:600], nodes[600:]
-    edges = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *(random.sample(tangle, 2) for _ in range(170))]
+    edges = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub)]
+    edges += [random.sample(tangle, 2) for _ in range(170)]
     neighbours = defaultdict(set)
     for one, other in edges:
         neighbours[one].add(other)

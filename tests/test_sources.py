@@ -72,6 +72,16 @@ def test_csv_rows_are_ordered_by_file_name_and_line(spark, tmp_path):
     assert [row.raw_type for row in sheets.orderBy("row_no").collect()] == ["a", "b", "c"]
 
 
+def test_sheets_with_their_own_wording_are_named_after_their_files(spark, tmp_path):
+    (tmp_path / "July.csv").write_text("Benefit Id,From,To,Amount,GROSS\nB1,43623,,1,2\n")
+    (tmp_path / "August.csv").write_text("Our  Ref,Start Date,To,Gross\nB2,,,3\n")
+    wordings = {"our ref": "benefit_id", "From": "start_date", "To": "end_date", "Gross": "amount"}
+    sources = {"csv_reports": {"sheet_payments": str(tmp_path)}}
+    extracts = Extracts(spark, "nowhere", **sources, wordings={"sheet_payments": {**wordings, "Amount": "net"}})
+    lines = extracts["payment_lines"].select("source", "sheet_name", "benefit_id", "start_date", "amount")
+    assert_rows(lines, [("sheet", "July.csv", "B1", "43623", 2), ("sheet", "August.csv", "B2", None, 3)])
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     folder = write_extracts(tmp_path)
     location = tmp_path / "closed_claims.parquet"

@@ -88,8 +88,9 @@ def folder(tmp_path_factory):
 
 def test_each_legacy_field_comes_from_its_best_source(spark, folder):
     claims = LegacySystem(Extracts(spark, folder)).claims()
+    fields = ["name", "gender", "sum_insured", "waiting_period", "amount_paid", "status", "outcome"]
     assert_rows(
-        claims.select("member_number", "name", "gender", "sum_insured", "waiting_period", "amount_paid", "status", "outcome"),
+        claims.select("member_number", *fields),
         [
             ("1", "éva, NA", "Female", 1000.0, 30, 70, "Open", "Admitted"),
             ("3", None, None, 200.0, None, None, "Closed", "Decline"),
@@ -135,8 +136,9 @@ def test_external_payments_replace_the_system_s_own(spark, folder):
 
 def test_binding_adds_up_both_systems_and_aligns_their_words(spark, folder):
     bound = QUERIES["bind_claims_job"](spark, folder)
+    fields = ["claim_type", "event_date", "benefit_amount", "amount_paid", "outcome"]
     assert_rows(
-        bound.select("member_number", "benefit_id", "claim_type", "event_date", "benefit_amount", "amount_paid", "outcome"),
+        bound.select("member_number", "benefit_id", *fields),
         [
             ("1", "core", "DII", date(2019, 1, 1), 1101.0, 374, "Admit"),
             ("3", None, "DII", None, 200.0, 0, "Decline"),
