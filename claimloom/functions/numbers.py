@@ -39,4 +39,5 @@ def read_integer(text: str) -> str:
 
 def whole_number_text(text: str) -> str:
     """An id that a spreadsheet may have padded or given decimals, as bare digits: ' 0012.7' is '12'."""
-    return rf"nullif(regexp_extract({text}, r'^ *+(?>0*(?=\d))(\d++)(?:\.\d+)? *\z', 1), '')"
+    digits = rf"nullif(regexp_extract({text}, r'^ *+(?>0*(?=\d))(\d++)(?:\.\d+)? *\z', 1), '')"
+    return rf"if({text} RLIKE r'^[1-9]\d*\z', {text}, {digits})"

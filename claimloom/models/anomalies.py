@@ -17,16 +17,20 @@ from claimloom.sources.storage import materialize
 # A claim is compared with the claims of its own type; all further types are compared with each other.
 PEER_TYPES = (INCOME, "TPD", "Death with TI", "TI", "Trauma")
 
+_PAID_DAYS = days_covered("first_paid", "last_paid")
+_BENEFITS_DUE = f"if(claim_type = {literal(INCOME)}, {_PAID_DAYS} / 30.44D, 1)"
+
 # asinh is a logarithm that also takes zero and negative numbers.
 MEASURES = {
     "sum_insured": "asinh(benefit_amount)",
     "total_paid": "asinh(nullif(amount_paid, 0))",
+    "paid_against_due": f"ln(try_divide(double(amount_paid), benefit_amount * {_BENEFITS_DUE}))",
     "age": "datediff(event_date, birth_date) / 365.25D",
     "membership": "asinh(datediff(event_date, joined_date))",
     "notice_delay": "asinh(datediff(notified_date, event_date))",
     "decision_delay": "asinh(datediff(decision_date, notified_date))",
     "payment_delay": "asinh(datediff(first_paid, event_date))",
-    "paid_period": f"asinh({days_covered('first_paid', 'last_paid')})",
+    "paid_period": f"asinh({_PAID_DAYS})",
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -34,8 +38,9 @@ _NORMAL_IQR = 1.349
 # The least spread of a measure, and the least variance in any direction, so that no score is infinite.
 _LEAST_SPREAD = 0.05
 _LEAST_VARIANCE = 0.02
-# Claims with a measure further out than this many deviations are not learned from.
-_USUAL_DEVIATIONS = 4
+# Deviations are damped from about this size on, so that one gross slip, which the rules catch anyway, does
+# not outrank an odd combination. Claims with a larger deviation are not learned from.
+_USUAL_DEVIATIONS = 3
 
 _IDENTITY = ("row_no", "member_number", "benefit_id", "claim_type")
 
@@ -61,7 +66,7 @@ def anomaly_scores(register: DataFrame) -> DataFrame:
     )
     deviations = _deviations(measured)
     vectors = extend(
-        deviations, _vector=f"array({', '.join(MEASURES)})", _weights=_per_peer_type(_inverse_covariances(deviations))
+        deviations, _vector=f"array({', '.join(MEASURES)})", _weights=_per_peer_type(_inverse_correlations(deviations))
     )
     weighed = "aggregate(zip_with(weights, _vector, (weight, other) -> weight * other), 0D, (sum, term) -> sum + term)"
     names = f"array({', '.join(map(literal, MEASURES))})"
@@ -81,21 +86,21 @@ def _per_peer_type(matrices: dict[str, np.ndarray]) -> str:
 
 
 def _deviations(measured: DataFrame) -> DataFrame:
-    """Each measure as its distance from the peers' median, in robust standard deviations."""
+    """Each measure as its distance from the peers' median, in robust standard deviations, damped."""
     quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in MEASURES}
     scales = {}
     for peers, *found in aggregate(measured, ["peers"], **quartiles).collect():
         low, median, high = np.array([values or [0.0, 0.0, 0.0] for values in found]).T
         scales[peers] = np.column_stack([median, np.maximum((high - low) / _NORMAL_IQR, _LEAST_SPREAD)])
-    scaled = {
-        name: f"coalesce(({name} - _scale[{place}][0]) / _scale[{place}][1], 0D)"
-        for place, name in enumerate(MEASURES)
-    }
+    scaled = {}
+    for place, name in enumerate(MEASURES):
+        deviation = f"coalesce(({name} - _scale[{place}][0]) / _scale[{place}][1], 0D)"
+        scaled[name] = f"{_USUAL_DEVIATIONS} * asinh({deviation} / {_USUAL_DEVIATIONS})"
     return extend(extend(measured, _scale=_per_peer_type(scales)), **scaled)
 
 
-def _inverse_covariances(deviations: DataFrame) -> dict[str, np.ndarray]:
-    """For each peer type, the inverse of the covariance of its usual claims' deviations."""
+def _inverse_correlations(deviations: DataFrame) -> dict[str, np.ndarray]:
+    """For each peer type, the inverse of the correlations between its usual claims' deviations."""
     names = list(MEASURES)
     upper = np.triu_indices(len(names))
     is_usual = f"greatest({', '.join(f'abs({name})' for name in names)}) <= {_USUAL_DEVIATIONS}"
@@ -107,5 +112,8 @@ def _inverse_covariances(deviations: DataFrame) -> dict[str, np.ndarray]:
     for peers, *found in aggregate(extend(deviations, _usual=is_usual), ["peers"], **moments).collect():
         covariance = np.zeros((len(names), len(names)))
         covariance[upper] = covariance.T[upper] = found
-        inverses[peers] = np.linalg.inv(covariance + _LEAST_VARIANCE * np.eye(len(names)))
+        spread = np.sqrt(np.maximum(covariance.diagonal(), _LEAST_VARIANCE))
+        correlation = covariance / np.outer(spread, spread)
+        np.fill_diagonal(correlation, 1 + _LEAST_VARIANCE)
+        inverses[peers] = np.linalg.inv(correlation)
     return inverses

@@ -20,9 +20,9 @@ def extend_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Add or replace a costly column that is then filtered on.
 
     Catalyst pushes a filter below a projection by copying the expression into it, which computes
-    it twice. It does not push one below a generator.
+    it twice. It does not push one below a generator, so the value is passed through one.
     """
-    return rows.withColumn(name, F.expr(f"explode(array({sql}))"))
+    return extend(extend(rows, **{name: sql}), **{name: f"explode(array({name}))"})
 
 
 def project(rows: DataFrame, names: Iterable[str], /, **computed: str) -> DataFrame:

@@ -99,8 +99,9 @@ def with_rollup_notes(rows: DataFrame, repeated_cases: DataFrame) -> DataFrame:
 def fold_contributions(siblings: DataFrame) -> DataFrame:
     """Drop the contributions of ``with_siblings`` and add their amounts to the benefits they go with.
 
-    A case offers only its first contribution of each kind; the others are lost. Every benefit of the
-    same category, event date and standing takes it. The amounts before are kept as ``own_<amount>``.
+    A case offers only its first contribution of each kind; the others are lost. It is taken by every benefit
+    with its category and event date that is likewise core or additional. The amounts before are kept as
+    ``own_<amount>``.
     """
 
     def taken(kind: str, column: str) -> str:
@@ -125,6 +126,7 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
     columns = dict.fromkeys(["benefit_id", *_FOLD_KEY, *AMOUNTS, *own, *carried, "folded"])
     folded = f"additional AND has_core AND {one_of('outcome', FOLDED_OUTCOMES)}"
     rows = materialize(project(benefits, columns, folded=folded))
+    # Keyed as not additional, a folded benefit meets only the cores.
     for_cores = project(rows.where("folded"), [*_FOLD_KEY, "benefit_id", *own], additional="false")
     joined = fan_out_join(rows.where("NOT folded"), as_source(for_cores, "added", _FOLD_KEY), _FOLD_KEY)
     return extend(

@@ -1,5 +1,6 @@
 """Where a run finds its extracts: stored tables, CSV reports, an imported database table or a mix."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -29,6 +30,8 @@ from claimloom.sources.tables import InputError, empty_table, read_table
 # A CSV row's row_no is its file's number times this, plus its line number.
 _LINES_PER_FILE = 1 << 38
 
+log = logging.getLogger(__name__)
+
 
 class Extracts:
     """The input tables of a run, each read once with its declared schema: ``extracts["benefits"]``."""
@@ -76,15 +79,16 @@ class Extracts:
         run_together(self.spark, *(partial(self.__getitem__, table) for table in tables))
 
     def fingerprint(self, tables: Iterable[str]) -> str:
-        """A text that changes when any source of ``tables`` moves, or any of its files changes."""
-        sources = []
+        """A text that changes when a source of ``tables`` moves, is read differently or has a changed file."""
+        locations, wordings = {}, {}
         for table in tables:
-            sources += [(table, self._tables[table])]
-            sources += [(name, self._csv_reports[name]) for name in self._reports_of(table)]
+            locations[table, None] = self._tables[table]
+            for name in self._reports_of(table):
+                locations[table, name], wordings[name] = self._csv_reports[name], self._wordings.get(name)
             if table == "claim_returns" and self._database_claims:
-                sources += [("database", self._database_claims)]
-        present = [location for _, location in sources if exists(self.spark, location)]
-        return repr([sources, files_digest(self.spark, present)])
+                locations[table, "database"] = self._database_claims
+        present = [location for location in locations.values() if exists(self.spark, location)]
+        return repr([locations, wordings, files_digest(self.spark, present)])
 
     def footer_run_date(self) -> date | None:
         """The latest run date in the footers of the benefit exports, if these are CSV files."""
@@ -113,6 +117,8 @@ class Extracts:
             stored = read_table(self.spark, location, schema, OPTIONAL_COLUMNS.get(table, ()))
             others = [f"{column} != {literal(value)}" for tag in tags for column, value in tag.items()]
             parts.append(stored.where(" AND ".join(others)) if others else stored)
+        elif all(tags):
+            log.warning("There is no %s, so %s holds only the rows of %s", location, table, tags)
         return stack_rows(parts)
 
     def _delivery(self, name: str) -> Delivery:

@@ -1,6 +1,9 @@
 """Small file operations on any Hadoop file system, and the scratch folder that executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -11,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Asking for the sizes of more files than this costs more than it can save.
 _MOST_FILES_MEASURED = 64
 
+_made_in_scope: ContextVar[list] = ContextVar("scratch folders made in scope")
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -62,9 +67,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append((file_system, path))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+
+    A stream never ends, and would otherwise leave some behind with every batch.
+    """
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for file_system, path in made:
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

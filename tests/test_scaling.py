@@ -13,7 +13,7 @@ from claimloom.plans.current.rollups import with_siblings
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.quality.checking import with_exceptions
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import CHECKPOINT_SETTING, materialize, scratch_folder
+from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
 from tests.helpers import settings
 
 ROWS = 30_000
@@ -111,6 +111,14 @@ def test_steps_are_stored_in_the_session_s_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        within = scratch_folder(spark, "within")
+        assert exists(spark, within)
+    assert exists(spark, before) and not exists(spark, within)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
