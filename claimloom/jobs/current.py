@@ -45,7 +45,7 @@ def run_current_job(
     extracts.check(CURRENT_TABLES)
     dates = replace(dates, run=extracts.footer_run_date() or dates.run)
     current = CurrentSystem(extracts, dates, strip_sheet_ids)
-    paid = materialize(current.paid_benefits())
+    paid = current.paid_benefits(materialize(current.paid_totals()))
     unmatched = unmatched_sheet_lines(extracts["payment_lines"], extracts["benefits"])
 
     def claims() -> DataFrame:
@@ -55,7 +55,7 @@ def run_current_job(
     stored, *_ = run_together(
         extracts.spark,
         lambda: publish(claims(), output, CURRENT_OUTPUT),
-        lambda: write_csv(possible_duplicates(paid), f"{output}/possible_duplicate_claims.csv"),
+        lambda: write_csv(possible_duplicates(current.benefits()), f"{output}/possible_duplicate_claims.csv"),
         lambda: write_unmatched(unmatched, output),
         lambda: write_descoped(descoped_with_payment(paid, excluded_statuses), output, dates.end),
         lambda: write_rejected_lines(extracts.rejected_lines(CURRENT_TABLES), output, CURRENT_OUTPUT),

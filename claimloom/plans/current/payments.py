@@ -167,9 +167,9 @@ def uncounted_sheet_totals(lines: DataFrame, benefits: DataFrame) -> DataFrame:
     return totals.join(benefits.where(IS_GROUP).selectExpr("benefit_id", "case_number"), "benefit_id")
 
 
-def with_paid_to_date(benefits: DataFrame, totals: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add what each benefit was paid by ``system_totals`` and ``sheet_lines``; unknown amounts are 0."""
-    paid = aggregate(
+def paid_totals(totals: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Per benefit id, what ``system_totals`` and ``sheet_lines`` paid, and for which period together."""
+    return aggregate(
         stack_rows([totals, _dated_sheet_lines(sheets)]),
         ["benefit_id"],
         system_paid="sum(amount_paid)",
@@ -178,6 +178,10 @@ def with_paid_to_date(benefits: DataFrame, totals: DataFrame, sheets: DataFrame)
         last_paid="max(last_paid)",
         processed_date="max(processed_date)",
     )
+
+
+def with_paid_to_date(benefits: DataFrame, paid: DataFrame) -> DataFrame:
+    """Add each benefit's ``paid_totals`` and their sum ``amount_paid``; absent and unknown amounts are 0."""
     return extend(
         benefits.join(paid, "benefit_id", "left"),
         system_paid=add_up("system_paid"),

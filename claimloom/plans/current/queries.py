@@ -139,5 +139,6 @@ def additional_review_list(spark: SparkSession, folder: str) -> DataFrame:
 def rollup_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The cases in which folding loses money or counts it twice."""
     current = CurrentSystem(Extracts(spark, folder))
-    paid = materialize(current.paid_benefits().selectExpr(*rollups.FOLDING_INPUTS))
+    totals = materialize(current.paid_totals().selectExpr("benefit_id", "system_paid", "sheet_paid"))
+    paid = current.paid_benefits(totals)
     return rollups.money_differences(paid, current.folded(paid))

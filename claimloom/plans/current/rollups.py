@@ -35,12 +35,6 @@ ROLLUP_NOTES = {
     "dollar_pair": "<Additional Benefit, Core Benefit> pair with $1 Sum Insured - ",
 }
 
-# The columns of a paid benefit from which its outcome and its folding follow.
-FOLDING_INPUTS = (
-    "row_no", "benefit_id", "case_number", "benefit_name", "category", "event_date", "additional",
-    "contribution", "status", "closed_reason", "closed_category", "decision_date", *AMOUNTS,
-)
-
 # The columns of ``with_siblings`` that ``with_rollup_notes`` needs.
 NOTE_FACTS = ("contribution", "category", "like_benefits", "equal_amounts", "has_dollar", "has_real_amount")
 

@@ -51,10 +51,14 @@ class CurrentSystem:
         """The external system's payments per its own claim number."""
         return payments.external_totals(self.extracts["payment_lines"], self.dates)
 
-    def paid_benefits(self) -> DataFrame:
-        """``benefits`` with their system and sheet payments."""
+    def paid_totals(self) -> DataFrame:
+        """The system and sheet payments together per benefit id."""
         sheets = payments.sheet_lines(self.extracts["payment_lines"], self.strip_sheet_ids)
-        return payments.with_paid_to_date(self.benefits(), self.system_totals(), sheets)
+        return payments.paid_totals(self.system_totals(), sheets)
+
+    def paid_benefits(self, totals: DataFrame | None = None) -> DataFrame:
+        """``benefits`` with their payments, from ``totals`` if the ``paid_totals`` have been stored already."""
+        return payments.with_paid_to_date(self.benefits(), self.paid_totals() if totals is None else totals)
 
     def unpaid_benefits(self) -> DataFrame:
         """``benefits`` with nothing paid. They fold into the same rows, and no payment has to be read."""

@@ -13,6 +13,8 @@ from claimloom.sources.storage import exists, names_in, reads_at_most
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # The default is the NUL character, which would then be dropped from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",

@@ -1,5 +1,7 @@
 """Every query with an exact result returns the columns, types and rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimloom.catalog import QUERIES
@@ -21,11 +23,24 @@ def test_only_estimates_and_models_lack_a_definition():
     }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected comparison. They are mostly planning, so several run at a time."""
+
+    def compare(name, folder):
+        return assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["name"], case["extracts"]) for case in selected]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {(name, data): pool.submit(compare, name, request.getfixturevalue(data)) for name, data in cases}
+
+
 @pytest.mark.parametrize("extracts", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, request, name, extracts):
-    folder = request.getfixturevalue(extracts)
-    assert assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name)) > 0
+def test_query_matches_its_definition(comparisons, name, extracts):
+    matching_rows = comparisons[name, extracts].result()
+    assert matching_rows > 0
 
 
 @pytest.mark.parametrize(

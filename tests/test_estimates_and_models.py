@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 
 from claimloom.catalog import QUERIES
 from claimloom.definitions import definition
-from claimloom.models import link_scoring
+from claimloom.models import anomalies, link_scoring
 from claimloom.models.anomalies import anomaly_scores
 from claimloom.models.decline_risk import decline_risk, score_claims
 from claimloom.models.income_duration import income_duration
@@ -143,3 +143,20 @@ def test_a_claim_that_is_unusual_only_in_combination_ranks_first(spark):
     assert (scores[0].row_no, scores[0].main_measure) == (1, "paid_period")
     assert scores[0].score > 2 * scores[1].score
     assert [row["rank"] for row in scores] == list(range(1, 303))
+
+
+def test_anomaly_scores_equal_those_worked_out_in_memory(spark, awkward):
+    register = Extracts(spark, awkward)["claim_register"]
+    measured = extend(register, **anomalies.MEASURES).select("row_no", "claim_type", *anomalies.MEASURES)
+    claims = measured.toPandas().set_index("row_no")
+    expected = {}
+    for _, peers in claims.groupby(claims.claim_type.where(claims.claim_type.isin(anomalies.PEER_TYPES), "other")):
+        values = peers.drop(columns="claim_type")
+        low, median, high = np.nanquantile(values, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+        deviations = 3 * np.arcsinh(((values - median) / np.maximum((high - low) / 1.349, 0.05)).fillna(0) / 3)
+        usual = deviations[deviations.abs().max(axis=1) <= 3].to_numpy()
+        usual = usual / np.sqrt(np.maximum((usual**2).mean(axis=0), 0.02))
+        correlation = usual.T @ usual / len(usual)
+        np.fill_diagonal(correlation, 1.02)
+        expected |= {row_no: np.sqrt(row @ np.linalg.solve(correlation, row)) for row_no, row in deviations.iterrows()}
+    assert dict(anomaly_scores(register).select("row_no", "score").collect()) == pytest.approx(expected)
