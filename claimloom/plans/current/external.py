@@ -7,6 +7,7 @@ from claimloom.functions.numbers import add_up, total
 from claimloom.operators.columns import aggregate, as_source, extend, project
 from claimloom.operators.joins import join_on
 from claimloom.operators.ordering import joined_in_order
+from claimloom.sources.storage import materialize
 
 EXTERNAL_CLAIM = ["external_claim"]
 
@@ -14,16 +15,12 @@ EXTERNAL_CLAIM = ["external_claim"]
 PAYMENT_INPUTS = ("external_claim", "amount_paid", "sheet_paid", "first_paid", "last_paid", "processed_date")
 
 
-def _candidate_counts(claims: DataFrame) -> DataFrame:
-    return aggregate(claims.where("external_claim IS NOT NULL"), EXTERNAL_CLAIM, candidates="count(*)")
-
-
 def with_external_payments(claims: DataFrame, totals: DataFrame) -> DataFrame:
     """Replace every claim's ``amount_paid`` by its external total plus its hand-typed payments.
 
     A total attaches only where a single row has its claim number, so that none is counted twice.
     """
-    sole = _candidate_counts(claims).where("candidates = 1")
+    sole = aggregate(claims, EXTERNAL_CLAIM, candidates="count(*)").where("candidates = 1")
     linked = as_source(totals.join(sole, EXTERNAL_CLAIM, "left_semi"), "external", EXTERNAL_CLAIM)
     return project(
         join_on(claims, linked, EXTERNAL_CLAIM),
@@ -59,11 +56,11 @@ def with_membership(claims: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def link_states(claims: DataFrame, totals: DataFrame) -> DataFrame:
-    """For each external total, the rows of ``claims`` that it could belong to."""
-    named = claims.selectExpr("external_claim", "benefit_id").dropna().distinct()
+def link_states(row_counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each external total, the claims that it could belong to, from each benefit's number of ``rows``."""
+    named = materialize(row_counts.join(totals, EXTERNAL_CLAIM, "left_semi"))
     benefit_ids = joined_in_order(named, EXTERNAL_CLAIM, "benefit_id", "benefit_id", "benefit_ids")
-    candidates = _candidate_counts(claims).join(benefit_ids, EXTERNAL_CLAIM)
+    candidates = aggregate(named, EXTERNAL_CLAIM, candidates="sum(rows)").join(benefit_ids, EXTERNAL_CLAIM)
     counted = extend(totals.join(candidates, EXTERNAL_CLAIM, "left"), candidates="coalesce(candidates, 0)")
     return project(
         counted,

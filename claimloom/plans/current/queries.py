@@ -48,8 +48,7 @@ def external_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
 def external_payment_links(spark: SparkSession, folder: str) -> DataFrame:
     """Which external totals attach to exactly one claim, and which have to be linked by hand."""
     current = CurrentSystem(Extracts(spark, folder), EXTERNAL_DATES)
-    claims = materialize(current.claims(current.unpaid_benefits(), ["benefit_id", "external_claim"]))
-    return external.link_states(claims, current.external_totals())
+    return external.link_states(current.claim_row_counts(), current.external_totals())
 
 
 def external_payment_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +138,4 @@ def additional_review_list(spark: SparkSession, folder: str) -> DataFrame:
 def rollup_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The cases in which folding loses money or counts it twice."""
     current = CurrentSystem(Extracts(spark, folder))
-    totals = materialize(current.paid_totals().selectExpr("benefit_id", "system_paid", "sheet_paid"))
-    paid = current.paid_benefits(totals)
-    return rollups.money_differences(paid, current.folded(paid))
+    return rollups.money_differences(rollups.with_siblings(current.at_end(current.paid_benefits())))

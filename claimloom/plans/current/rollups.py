@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import from_source, literal, one_of
 from claimloom.functions.numbers import add_up, total
-from claimloom.operators.columns import aggregate, as_source, extend, project, stack_rows
+from claimloom.operators.columns import aggregate, as_source, extend, project
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import fan_out_join, join_on
 from claimloom.plans.current.benefits import ADDITIONAL, CONTRIBUTION
@@ -42,6 +42,7 @@ NOTE_FACTS = ("contribution", "category", "like_benefits", "equal_amounts", "has
 _SAME_COVER = ("category", "event_date", "additional")
 _DECIDED_ALIKE = ("category", "event_date", "outcome", "decision_date")
 _IS_CORE = "NOT additional AND NOT contribution"
+_IS_FOLDABLE = f"additional AND NOT contribution AND {one_of('outcome', FOLDED_OUTCOMES)}"
 
 _NOTE_GROUPINGS = {
     _SAME_COVER: {"like_benefits": "count(*)"},
@@ -51,18 +52,25 @@ _NOTE_GROUPINGS = {
         "has_real_amount": "bool_or(NOT contribution AND benefit_amount != 1)",
     },
 }
-_FOLD_KEY = ["case_number", "category", "event_date", "outcome", "additional"]
+
+# The cores and folded benefits of one such group are matched with each other.
+_FOLD_GROUP = [*CASE, "category", "event_date", "outcome"]
+_FOLD_KEY = [*_FOLD_GROUP, "additional"]
 
 
 def with_siblings(benefits: DataFrame) -> DataFrame:
-    """Add all that folding and its notes need to know about the other benefits of the same case."""
+    """Add all that folding and its notes need to know about the other benefits of the same case.
+
+    An additional benefit is ``folded`` if it was decided along with a core benefit.
+    """
     offer = f"struct(benefit_id, {', '.join([*_SAME_COVER, *AMOUNTS])})"
     offers = {
         f"offered_{kind}": f"min_by({offer}, if(startswith(benefit_name, {literal(start)}), row_no, NULL))"
         for kind, start in CONTRIBUTION_KINDS.items()
     }
     folding = {(): offers, _DECIDED_ALIKE: {"has_core": f"bool_or({_IS_CORE})"}}
-    return with_group_facts(benefits, CASE, {**folding, **_NOTE_GROUPINGS})
+    described = with_group_facts(benefits, CASE, {**folding, **_NOTE_GROUPINGS})
+    return extend(described, folded=f"{_IS_FOLDABLE} AND has_core")
 
 
 def with_note_facts(benefits: DataFrame) -> DataFrame:
@@ -97,13 +105,16 @@ def fold_contributions(siblings: DataFrame) -> DataFrame:
     with its category and event date that is likewise core or additional. The amounts before are kept as
     ``own_<amount>``.
     """
+    return _taking_contributions(siblings).where("NOT contribution")
 
+
+def _taking_contributions(siblings: DataFrame) -> DataFrame:
     def taken(kind: str, column: str) -> str:
         fits = " AND ".join(f"offered_{kind}.{name} <=> {name}" for name in _SAME_COVER)
         return f"if({fits}, offered_{kind}.{column}, NULL)"
 
     return extend(
-        siblings.where("NOT contribution"),
+        siblings,
         **{f"{kind}_id": taken(kind, "benefit_id") for kind in CONTRIBUTION_KINDS},
         **{f"own_{amount}": amount for amount in AMOUNTS},
         **{amount: add_up(amount, *(taken(kind, amount) for kind in CONTRIBUTION_KINDS)) for amount in AMOUNTS},
@@ -111,15 +122,14 @@ def fold_contributions(siblings: DataFrame) -> DataFrame:
 
 
 def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
-    """Fold the additional benefits of ``fold_contributions`` that were decided along with a core benefit.
+    """Drop the ``folded`` benefits of ``fold_contributions`` and add their amounts to the core benefits.
 
     A core takes every folded benefit with its category, event date and outcome, one row for each, named
     in ``additional_id`` and adding that benefit's own amounts. ``carried`` names further columns to keep.
     """
     own = [f"own_{amount}" for amount in AMOUNTS]
     columns = dict.fromkeys(["benefit_id", *_FOLD_KEY, *AMOUNTS, *own, *carried, "folded"])
-    folded = f"additional AND has_core AND {one_of('outcome', FOLDED_OUTCOMES)}"
-    rows = materialize(project(benefits, columns, folded=folded))
+    rows = materialize(benefits.selectExpr(*columns))
     # Keyed as not additional, a folded benefit meets only the cores.
     for_cores = project(rows.where("folded"), [*_FOLD_KEY, "benefit_id", *own], additional="false")
     joined = fan_out_join(rows.where("NOT folded"), as_source(for_cores, "added", _FOLD_KEY), _FOLD_KEY)
@@ -131,6 +141,14 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
     )
 
 
+def with_match_counts(benefits: DataFrame, carried: Iterable[str]) -> DataFrame:
+    """The benefits that ``fold_additional`` keeps, each once, with the number of folded ones that it ``takes``."""
+    rows = materialize(benefits.selectExpr(*_FOLD_KEY, "folded", *carried))
+    offered = aggregate(rows.where("folded"), _FOLD_GROUP, takes="count(*)")
+    kept = join_on(rows.where("NOT folded"), offered, _FOLD_GROUP)
+    return extend(kept, takes="if(additional, 0, coalesce(takes, 0))")
+
+
 def fold_losslessly(benefits: DataFrame) -> DataFrame:
     """Fold by the same ties, but so that each benefit is counted in exactly one row.
 
@@ -144,7 +162,7 @@ def fold_losslessly(benefits: DataFrame) -> DataFrame:
     placed = extend(
         with_group_facts(benefits, CASE, hosts),
         benefit_id="coalesce(if(contribution, first_benefit, NULL), benefit_id)",
-        core_id=f"if(additional AND NOT contribution AND {one_of('outcome', FOLDED_OUTCOMES)}, first_core, NULL)",
+        core_id=f"if({_IS_FOLDABLE}, first_core, NULL)",
     )
     keys, sums = ["benefit_id", *CASE], {amount: total(amount) for amount in AMOUNTS}
     with_contributions = aggregate(placed, keys, core_id="max(core_id)", benefits="count(*)", **sums)
@@ -152,17 +170,26 @@ def fold_losslessly(benefits: DataFrame) -> DataFrame:
     return aggregate(moved, keys, benefits="sum(benefits)", **sums)
 
 
-def money_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The cases whose payments or benefit amounts add up differently ``before`` and ``after`` folding."""
-    sides = {"before": before, "after": after}
-    both = stack_rows(
-        rows.selectExpr(*CASE, f"amount_paid AS paid_{side}", f"benefit_amount AS amount_{side}")
-        for side, rows in sides.items()
-    )
-    cases = aggregate(
-        both,
-        CASE,
-        **{f"rows_{side}": f"count(paid_{side})" for side in sides},
-        **{f"{measure}_{side}": total(f"{measure}_{side}") for measure in ("paid", "amount") for side in sides},
-    )
-    return cases.where("paid_before != paid_after OR amount_before != amount_after")
+def money_differences(siblings: DataFrame) -> DataFrame:
+    """The cases of ``with_siblings`` whose payments or benefit amounts add up differently after both folds.
+
+    The folded rows are not built. In a group, every core is counted once for each folded benefit, or once
+    if there is none, and every folded benefit once for each core.
+    """
+    # What a benefit counts for before folding, in a row of its own, and when added to a core's row.
+    measures = {
+        "rows": ("1", "1", "0"),
+        "paid": ("own_amount_paid", "amount_paid", "own_amount_paid"),
+        "amount": ("own_benefit_amount", "benefit_amount", "own_benefit_amount"),
+    }
+    sums = {}
+    for name, (before, whole, added) in measures.items():
+        sums[f"{name}_before"] = f"sum({before})"
+        sums[f"{name}_after"] = (
+            f"sum(if({_IS_CORE}, {whole}, 0)) * greatest(count_if(folded), 1)"
+            f" + sum(if(folded, {added}, 0)) * count_if({_IS_CORE})"
+            f" + sum(if(additional AND NOT contribution AND NOT folded, {whole}, 0))"
+        )
+    groups = aggregate(_taking_contributions(siblings), _FOLD_GROUP, **sums)
+    per_case = {name: f"sum({name})" if name.startswith("rows") else total(name) for name in sums}
+    return aggregate(groups, CASE, **per_case).where("paid_before != paid_after OR amount_before != amount_after")

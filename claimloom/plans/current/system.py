@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.logic import literal
 from claimloom.functions.numbers import money
 from claimloom.operators.columns import extend, project, repeat_rows
+from claimloom.operators.joins import join_on
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current import cases, external, payments, rollups
 from claimloom.plans.current.benefits import as_at, group_benefits, reportable
@@ -22,6 +23,8 @@ REVIEW_COLUMNS = (
     "additional_amount", "total_amount", "status", "closed_reason", "outcome", "rollup_notes",
 )
 
+_SCOPE_COLUMNS = ("case_type", "case_status", "notified_date")
+
 
 @dataclass(frozen=True)
 class CurrentSystem:
@@ -97,17 +100,32 @@ class CurrentSystem:
         Benefits are folded before the reportable ones are picked, since any sibling can contribute.
         """
         paid = self.paid_benefits() if paid is None else paid
-        wanted = [*columns, "case_type", "case_status", "notified_date"]
+        wanted = [*columns, *_SCOPE_COLUMNS]
         carried = [*(name for name in wanted if name in paid.columns), *rollups.NOTE_FACTS]
-        rows = self._detailed(self.noted(reportable(self.folded(paid, carried), literal(self.dates.end))))
+        rows = self._detailed(self.noted(self._reportable(self.folded(paid, carried))))
         # Repeated case details copy the additional benefit too, and each copy of the core takes them all.
         repeated = repeat_rows(rows, "if(additional_id IS NULL, 1, copies)")
         return project(repeated, columns, run_date=literal(self.dates.run))
 
+    def claim_row_counts(self) -> DataFrame:
+        """Each benefit of ``claims`` with its external claim number and its ``rows`` there, which are not built."""
+        carried = ["benefit_id", "external_claim", *_SCOPE_COLUMNS]
+        kept = self._reportable(rollups.with_match_counts(self.with_contributions(self.unpaid_benefits()), carried))
+        copied = join_on(kept, cases.repeated_cases(self.extracts["case_records"]), cases.CASE)
+        rows = "coalesce(copies, 1) * greatest(takes * coalesce(copies, 1), 1)"
+        return copied.selectExpr("benefit_id", "external_claim", f"{rows} AS rows")
+
+    def reported_benefits(self) -> DataFrame:
+        """The benefits that ``claims`` has rows for, each once, without payments or case details."""
+        return self._reportable(self.with_contributions(self.unpaid_benefits()).where("NOT folded"))
+
     def externally_paid(self, claims: DataFrame) -> DataFrame:
         """``claims`` with the external system's money and the fund's member details."""
         paid = external.with_external_payments(materialize(claims), self.external_totals())
         return external.with_membership(paid, cases.latest_memberships(self.extracts["case_records"]))
 
+    def _reportable(self, benefits: DataFrame) -> DataFrame:
+        return reportable(benefits, literal(self.dates.end))
+
     def _detailed(self, benefits: DataFrame) -> DataFrame:
         return cases.with_case_details(benefits, self.extracts["case_records"], self.extracts["lookup_sheets"])

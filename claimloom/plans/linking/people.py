@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.graph import tie_edges, with_cluster_id
-from claimloom.operators.joins import join_on, not_matching
+from claimloom.operators.joins import join_on, matching, not_matching
 from claimloom.operators.similarity import similar_texts
-from claimloom.plans.current.cases import claimants, policies
+from claimloom.plans.current.cases import CASE, claimants, policies
 from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.sources.storage import materialize
 
 MAX_NAME_EDITS = 2
 
-_DATES = ["event_date", "birth_date"]
+# Names are compared among people with the same birth date and event date. A case with more event dates than
+# this is not multiplied out: its people are compared by birth date alone, and the event is checked after.
+FEW_EVENT_DATES = 8
+
+_BLOCK = ["event", "birth_date"]
 _FULL_NAME = "first_name || ' ' || last_name AS text"
 
 
@@ -26,14 +30,18 @@ def candidate_cases(claims: DataFrame, benefits: DataFrame, records: DataFrame)
 
     ``distance`` is the number of edits between the names, and ``best`` marks each claim's closest case.
     """
-    sought = materialize(claims.selectExpr(*CLAIM_KEY, *_DATES, _FULL_NAME).distinct())
-    events = benefits.selectExpr("case_number", "event_date").distinct()
-    people = claimants(records).selectExpr("case_number", "birth_date", _FULL_NAME).distinct()
-    offered = materialize(join_on(events, people, ["case_number"], "inner"))
+    events = benefits.selectExpr(*CASE, "event_date").distinct()
+    counted = join_on(events, aggregate(events, CASE, dates="count(*)"), CASE)
+    blocks = counted.selectExpr(*CASE, f"if(dates > {FEW_EVENT_DATES}, 'any', string(event_date)) AS event").distinct()
+    people = join_on(claimants(records).selectExpr(*CASE, "birth_date", _FULL_NAME), blocks, CASE, "inner")
+    both_blocks = "explode(array(string(event_date), 'any')) AS event"
+    sought = materialize(claims.selectExpr(*CLAIM_KEY, "event_date", "birth_date", _FULL_NAME, both_blocks)).dropna()
+    offered = materialize(matching(people, sought, _BLOCK).distinct())
     pairs = (
-        similar_texts(sought, offered, _DATES, MAX_NAME_EDITS)
-        .join(sought.withColumnRenamed("text", "probe_text"), [*_DATES, "probe_text"])
-        .join(offered.withColumnRenamed("text", "target_text"), [*_DATES, "target_text"])
+        similar_texts(matching(sought, offered, _BLOCK), offered, _BLOCK, MAX_NAME_EDITS)
+        .join(sought.distinct().withColumnRenamed("text", "probe_text"), [*_BLOCK, "probe_text"])
+        .join(offered.withColumnRenamed("text", "target_text"), [*_BLOCK, "target_text"])
+        .join(events, [*CASE, "event_date"], "left_semi")
     )
     matches = aggregate(pairs, [*CLAIM_KEY, "case_number"], distance="min(distance)")
     closest = aggregate(matches, CLAIM_KEY, best="min(struct(distance, case_number)).case_number")

@@ -54,12 +54,9 @@ def current_only_claims(spark: SparkSession, folder: str) -> DataFrame:
 def cross_system_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The fields on which the two systems disagree about a migrated claim."""
     extracts = Extracts(spark, folder)
-    legacy, current = LegacySystem(extracts), CurrentSystem(extracts)
-    return comparisons.field_conflicts(
-        legacy.claims(legacy.reports().unpaid()),
-        current.claims(current.unpaid_benefits(), ["benefit_id", *comparisons.COMPARED_FIELDS]),
-        _links(extracts),
-    )
+    legacy, benefits = LegacySystem(extracts), CurrentSystem(extracts).reported_benefits()
+    claims = legacy.claims(legacy.reports().unpaid())
+    return comparisons.field_conflicts(claims, benefits, extracts["case_records"], _links(extracts))
 
 
 def cutover_double_payments(spark: SparkSession, folder: str) -> DataFrame:

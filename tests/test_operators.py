@@ -126,15 +126,20 @@ def test_overlap_join_finds_each_pair_once(spark, around):
         [(*period, number) for number, period in enumerate(random_periods(40, seed, [-2, 0, 13, 90]) + endless)]
         for seed in (3, 4)
     )
+    links = [("a", "a"), ("a", "b"), ("b", "b"), ("c", "a"), (None, None)]
     expected = [
-        (key, ours, theirs, (min(end, other_end) - max(start, other_start)).days + 1)
+        (ours, theirs, (min(end, other_end) - max(start, other_start)).days + 1)
         for key, start, end, ours in left
         for other_key, other_start, other_end, theirs in right
-        if key and key == other_key and max(start, other_start) <= min(end, other_end)
+        if key and (key, other_key) in links and max(start, other_start) <= min(end, other_end)
     ]
-    columns = "key string, start_date date, end_date date"
-    sides = frame(spark, f"{columns}, ours int", left), frame(spark, f"{columns}, theirs int", right)
-    assert_rows(intervals.overlap_join(*sides, ["key"], around), expected)
+    pairs = intervals.overlap_join(
+        frame(spark, "our_key string, start_date date, end_date date, ours int", left),
+        frame(spark, "our_key string, their_key string", links),
+        frame(spark, "their_key string, start_date date, end_date date, theirs int", right),
+        around,
+    )
+    assert_rows(pairs.select("ours", "theirs", "overlap_days"), expected)
 
 
 @cache

@@ -1,6 +1,7 @@
 """What keeps the plans fast on large data: narrow scans, few shuffles, and hot keys that are spread."""
 
 import re
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.quality.checking import with_exceptions
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
-from tests.helpers import settings
+from tests.helpers import assert_rows, settings, write_extracts
 
 ROWS = 30_000
 
@@ -123,3 +124,52 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+@pytest.fixture(scope="module")
+def one_huge_case(tmp_path_factory):
+    """A made-up case, benefit and claim that hold nearly every row, so that their pairs number billions."""
+    size = 50_000
+    days = [f"{date(1900, 1, 1) + timedelta(number):%d/%m/%Y}" for number in range(size)]
+    benefit = {
+        "business_type": "Group", "case_number": "C", "status": "Approved", "case_type": "Claim", "case_status": "Open",
+        "notified_date": days[0], "event_date": days[0], "external_claim": "X", "benefit_amount": 1,
+    }
+    person = {"first_name": "Ann", "last_name": "Lee"}
+    claim = {"layout": "current", "claim_type": "Income", "run_date": "1/06/2019", "birth_date": days[7], **person}
+    line = {"source": "system", "payment_name": "P", "benefit_id": "core 0", "amount": 1, "end_date": "1/11/2019"}
+    payment = {"payment_type": "Income", "gross_amount": 1, "processed_date": "1/06/2019", "start_date": "1/06/2019"}
+    return size, write_extracts(
+        tmp_path_factory.mktemp("huge"),
+        lookup_sheets=[{"sheet": "claim_type", "raw_type": "Income", "claim_type": "DII"}],
+        benefits=[
+            *({**benefit, "benefit_id": f"core {number}"} for number in range(size)),
+            *({**benefit, "benefit_id": f"extra {number}", "benefit_name": "Additional"} for number in range(size)),
+            *({**benefit, "benefit_id": day, "event_date": day, "external_claim": None} for day in days[1:]),
+        ],
+        case_records=[{"kind": "claimant", "case_number": "C", "birth_date": day, **person} for day in days],
+        open_claims=[
+            {**claim, "member_number": "found", "event_date": days[9]},
+            {**claim, "member_number": "other event", "event_date": "1/01/1899"},
+        ],
+        payment_headers=[{"payment_name": "P", "status": "Released", "processed_date": "1/11/2019"}],
+        payment_lines=[
+            {**line, "start_date": "2/06/2019"},
+            *[{**line, "start_date": "1/11/2019"}] * size,
+            {"source": "external", "external_claim": "X", "status": "PAID", "processed_date": "1/07/2019"},
+        ],
+        legacy_payments=[{**payment, "member_number": str(number), "end_date": "3/06/2019"} for number in range(size)],
+        claim_links=[{"legacy_key": f"{number},DII", "benefit_id": "core 0"} for number in range(size)],
+    )
+
+
+def test_small_results_on_a_huge_group_do_not_build_its_pairs(spark, one_huge_case):
+    size, folder = one_huge_case
+
+    def result(name, *columns):
+        return QUERIES[name](spark, folder).selectExpr(*columns)
+
+    assert_rows(result("rollup_money_reconciliation", "rows_after"), [(size**2 + size - 1,)])
+    assert_rows(result("external_payment_links", "candidates"), [(size**4,)])
+    assert_rows(result("unlinked_claim_matches", "member_number", "case_number"), [("found", "C")])
+    assert_rows(result("cutover_double_payments", "line_row", "overlap_days"), [(1, 2)] * size)
