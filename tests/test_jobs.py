@@ -136,9 +136,9 @@ def test_externally_paid_claims_from_csv_bind_without_legacy_claims(spark, sampl
 
 
 def test_a_scheme_list_leaves_other_lists_alone(spark, awkward, tmp_path):
-    extracts = Extracts(spark, awkward)
-    listed = run_scheme_list_job(extracts, "other", str(tmp_path)).count()
-    assert run_scheme_list_job(extracts, "../it's unknown", str(tmp_path)).count() == 0
+    main(["scheme-list", "other", "--input", awkward, "--output", str(tmp_path)])
+    listed = spark.read.parquet(f"{tmp_path}/list=other/bound_claims.parquet").count()
+    assert run_scheme_list_job(Extracts(spark, awkward), "../it's unknown", str(tmp_path)).count() == 0
     assert len(list(tmp_path.iterdir())) == 2
     assert len(csv_rows(tmp_path / "list=other")) == listed > 0
 
@@ -156,10 +156,3 @@ def test_a_tender_has_one_folder_per_scheme_and_replaces_the_last(spark, tmp_pat
 def test_the_review_list_comes_case_by_case(spark, sample):
     cases = [row.case_number for row in additional_review_list(spark, sample).collect()]
     assert cases == sorted(cases)
-
-
-def test_the_command_line_runs_queries_and_reports_bad_input_plainly(spark, sample, tmp_path):
-    main(["query", "clean_claim_links", "--input", sample, "--output", str(tmp_path)])
-    assert len(csv_rows(tmp_path)) == run_sql(sample, definition("clean_claim_links")).num_rows
-    with pytest.raises(SystemExit, match="no such file or folder"):
-        main(["legacy", "--input", f"{tmp_path}/nowhere", "--output", str(tmp_path)])

@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from claimloom.cli import main
 from claimloom.jobs.loads import run_database_import, run_load_job
 from claimloom.sources.database import DatabaseTable, read_database_table
 from claimloom.sources.deliveries import read_delivered_lines, read_lines
@@ -150,7 +151,7 @@ def test_every_database_row_arrives_once_and_unaltered(spark, database, tmp_path
 
 def test_an_import_takes_the_place_of_the_stored_database_rows(spark, database, awkward, tmp_path):
     url, rows = database
-    run_database_import(spark, DatabaseTable(url, "analytics"), str(tmp_path))
+    main(["import-database", "--url", url, "--table", "analytics", "--output", str(tmp_path)])
     returns = Extracts(spark, awkward, database_claims=f"{tmp_path}/database_claims.parquet")["claim_returns"]
     assert_rows(returns.where("source = 'database'").select(*rows.columns), rows)
     others = "source != 'database'"
