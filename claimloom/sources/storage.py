@@ -71,6 +71,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a new file that all executors can reach and return its URI. It stays until the application ends."""
+    file_system, path = _resolve(spark, f"{_shared_root(spark).rstrip('/')}/claimloom-{uuid4().hex}{suffix}")
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that this thread makes within the block as soon as it ends.
