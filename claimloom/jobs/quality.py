@@ -11,6 +11,7 @@ from claimloom.plans.quality.checking import with_exceptions
 from claimloom.plans.quality.summaries import ranked_messages
 from claimloom.plans.vocabulary import NEEDS_INVESTIGATION, UNDER_ASSESSMENT
 from claimloom.session import run_together
+from claimloom.sources.storage import scratch_scope
 from claimloom.sources.tables import folder_name, write_csv, write_table
 
 CHECKED_OUTPUT = "checked_claims"
@@ -30,11 +31,12 @@ def run_quality_job(claims: DataFrame, output: str) -> DataFrame:
     """
     checked = extend(with_exceptions(claims), reviewed_flag="string(NULL)")
     stored = write_table(checked, f"{output}/{CHECKED_OUTPUT}.parquet")
-    run_together(
-        claims.sparkSession,
-        lambda: write_csv(stored, f"{output}/{CHECKED_OUTPUT}.csv"),
-        lambda: write_csv(ranked_messages(stored), f"{output}/exception_counts.csv"),
-    )
+    with scratch_scope():
+        run_together(
+            claims.sparkSession,
+            lambda: write_csv(stored, f"{output}/{CHECKED_OUTPUT}.csv"),
+            lambda: write_csv(ranked_messages(stored), f"{output}/exception_counts.csv"),
+        )
     return stored
 
 

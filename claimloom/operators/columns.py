@@ -27,7 +27,12 @@ def extend_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
 
 def project(rows: DataFrame, names: Iterable[str], /, **computed: str) -> DataFrame:
     """Select ``names`` in order: those in ``computed`` by their expression, the others as they are."""
-    return rows.selectExpr(*(f"{computed[name]} AS {name}" if name in computed else name for name in names))
+    return rows.selectExpr(*(f"{computed[n]} AS {quoted(n)}" if n in computed else quoted(n) for n in names))
+
+
+def quoted(name: str) -> str:
+    """SQL for the column of this name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -45,6 +50,12 @@ def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def field_values(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+    """One row per row and ``field``, with ``keys`` and that field's value as text in the column ``name``."""
+    listed = ", ".join(f"'{field}', string({field})" for field in fields)
+    return rows.selectExpr(*keys, f"stack({len(fields)}, {listed}) AS (field, {name})")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as the positive expression ``times`` says."""
     return rows.selectExpr("*", f"explode(sequence(1, {times})) AS _repeat").drop("_repeat")
@@ -53,4 +64,4 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 def missing_texts_as_null(rows: DataFrame) -> DataFrame:
     """Make empty text and 'NA' null in every text column."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return project(rows, rows.columns, **{name: missing_as_null(name) for name in texts})
+    return project(rows, rows.columns, **{name: missing_as_null(quoted(name)) for name in texts})

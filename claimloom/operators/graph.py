@@ -1,7 +1,7 @@
 """Following ties and chains of any length in a logarithmic number of passes.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-at most the pass that was running.
+at most the pass that was running. The passes are removed once the result is stored.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.operators.columns import aggregate, stack_rows
 from claimloom.operators.joins import join_on, matching, not_matching
-from claimloom.sources.storage import materialize
+from claimloom.sources.storage import materialize, materialize_result
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CONTRACTION = 200
@@ -42,6 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shortcut with joins (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019). The number of
     edges never grows, and finished stars leave the loop, so long chains don't hold up the rest.
     """
+    return materialize_result(edges.sparkSession, lambda: _stars(edges))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
     finished = []
     while True:
         forest = materialize(_contract_within_tasks(edges))
@@ -99,6 +103,10 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     Returns ``node``, the ``target`` at the end of its chain and the number of ``hops`` to it. Both are
     null if the chain is a loop or runs into one.
     """
+    return materialize_result(steps.sparkSession, lambda: _chain_ends(steps))
+
+
+def _chain_ends(steps: DataFrame) -> DataFrame:
     ended = []
     moving = materialize(steps.selectExpr("node", "target", "1L AS hops"))
     reach = 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.columns import aggregate, stack_rows
 from claimloom.operators.joins import join_on
 from claimloom.operators.skew import crowded_keys
+from claimloom.sources.storage import materialize
 
 # The further key columns of each grouping, and its aggregate calls by name.
 Groupings = Mapping[tuple[str, ...], Mapping[str, str]]
@@ -18,10 +19,12 @@ def with_group_facts(rows: DataFrame, parent: Sequence[str], groupings: Grouping
 
     Ordinary parents are shuffled once, and every grouping is a window on that shuffle. A window
     would put a crowded parent into one task, so its rows are aggregated and joined back instead.
+    That reads ``rows`` once per grouping, so they are then stored first.
     """
     crowded = crowded_keys(rows, parent)
     if crowded is None:
         return _facts_by_window(rows, parent, groupings)
+    rows = materialize(rows)
     calm = _facts_by_window(join_on(rows, crowded, parent, "left_anti"), parent, groupings)
     return calm.unionByName(_facts_by_join(join_on(rows, crowded, parent, "left_semi"), parent, groupings))
 

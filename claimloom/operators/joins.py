@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.columns import aggregate, extend, project, repeat_rows
-from claimloom.operators.skew import crowded_keys, crowded_rows
-from claimloom.sources.storage import reads_at_most
+from claimloom.operators.skew import crowded_in_joins, crowded_rows
+from claimloom.sources.storage import materialize, reads_at_most
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -38,6 +38,12 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return join_on(rows, others.selectExpr(*keys).distinct(), keys, "left_semi")
 
 
+def matching_batch(standing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matching`` for a large table and a stored ``batch``. If the batch is small, the table is not shuffled."""
+    wanted = batch.selectExpr(*keys).distinct()
+    return join_on(standing, broadcast_if_small(wanted), keys, "left_semi")
+
+
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` do not occur in ``others``."""
     return join_on(rows, others.selectExpr(*keys).distinct(), keys, "left_anti")
@@ -55,12 +61,22 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     Adaptive execution cannot split that side. So the right rows of a crowded key are dealt out to
     slices here, and its left rows are sent to every slice. Without crowded keys this is a plain join.
     """
-    crowded = crowded_keys(right, keys)
+    return fan_out_joins(left, [right], keys)
+
+
+def fan_out_joins(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One ``fan_out_join`` after another on the same ``keys``, which are counted once for all of them."""
+    for right, crowded in zip(rights, crowded_in_joins(rights, keys)):
+        left = _sliced_join(left, right, crowded, keys)
+    return left
+
+
+def _sliced_join(left: DataFrame, right: DataFrame, crowded: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     if crowded is None:
         return join_on(left, right, keys)
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     sent = join_on(left, crowded, keys).selectExpr("*", every_slice)
-    joined = join_on(sent, _dealt_to_slices(right, crowded, keys), [*keys, "_slice"])
+    joined = join_on(sent, _dealt_to_slices(materialize(right), crowded, keys), [*keys, "_slice"])
     # A crowded key has matches somewhere, so an empty slice must not add an unmatched row.
     joined = joined.where("_slices IS NULL OR _copies IS NOT NULL")
     return repeat_rows(joined, "coalesce(_copies, 1)").drop("_slice", "_slices", "_copies")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 
 from claimloom.functions.logic import literal
-from claimloom.operators.columns import aggregate
+from claimloom.operators.columns import aggregate, extend, stack_rows
 from claimloom.sources.storage import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -27,6 +27,23 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return ranges.selectExpr(*rows.columns, f"{number} AS {name}")
 
 
+def with_running(rows: DataFrame, keys: Sequence[str], order: str, step: int, how: str, /, **values: str) -> DataFrame:
+    """Add the running ``how`` ('sum' or 'max') of ``values`` per key, by its unique, non-null ``order``.
+
+    A key is cut into stretches in which ``order`` advances by ``step``. Each is a window of its own, and only
+    one row per stretch passes through the window that carries the result on.
+    """
+    group = ", ".join([*keys, "_stretch"])
+    cut = materialize(extend(rows, _stretch=f"floor({order} / {step})", **values))
+    totals = aggregate(cut, [*keys, "_stretch"], **{name: f"{how}({name})" for name in values})
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY _stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = extend(totals, **{name: f"{how}({name}) OVER ({earlier})" for name in values})
+    # What is carried over enters its stretch as a first row, whose order is null.
+    so_far = f"PARTITION BY {group} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    running = extend(stack_rows([cut, carried]), **{name: f"{how}({name}) OVER ({so_far})" for name in values})
+    return running.where(f"{order} IS NOT NULL").drop("_stretch")
+
+
 def joined_in_order(
     rows: DataFrame, keys: Sequence[str], value: str, order: str, name: str, separator: str = ","
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Finding the keys that hold more rows than one task should."""
 
+import logging
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.columns import aggregate
-from claimloom.sources.storage import reads_at_most
+from claimloom.operators.columns import aggregate, extend, stack_rows
 
 # Session setting: a key with more rows than this is spread over several tasks.
 CROWDED_ROWS_SETTING = "spark.claimloom.crowdedRows"
@@ -17,8 +19,7 @@ DEFAULT_CROWDED_ROWS = 100_000
 MOST_CROWDED_KEYS = 10_000
 MOST_SLICES = 10_000
 
-# About the least that a row of any extract takes up in Parquet.
-_STORED_BYTES_PER_ROW = 24
+log = logging.getLogger(__name__)
 
 
 def crowded_rows(spark: SparkSession) -> int:
@@ -29,20 +30,27 @@ def crowded_rows(spark: SparkSession) -> int:
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The crowded values of ``keys``, each with the number of ``_slices`` to spread it over.
 
-    Returns None if there are none, so that the usual plan pays nothing for skew. Runs one
-    pre-aggregated count over the key columns, unless the files behind them are too small to matter.
+    Returns None if there are none, so that the usual plan pays for skew with one pre-aggregated count.
     """
-    spark = rows.sparkSession
-    limit = crowded_rows(spark)
-    narrow = rows.selectExpr(*keys)
-    if reads_at_most(narrow, limit * _STORED_BYTES_PER_ROW):
-        return None
-    heaviest = (
-        aggregate(narrow, keys, _rows="count(*)")
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"))
-        .limit(MOST_CROWDED_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(_rows / {limit}), {MOST_SLICES})) AS _slices")
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(heaviest)) if heaviest.num_rows else None
+    return crowded_in_joins([rows], keys)[0]
+
+
+def crowded_in_joins(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame | None]:
+    """The ``crowded_keys`` for each of ``sides`` that are joined one after another, from a single count.
+
+    A key's rows multiply from join to join, so it is their product so far that makes it crowded.
+    """
+    spark = sides[0].sparkSession
+    limit, names = crowded_rows(spark), [f"_side_{number}" for number in range(len(sides))]
+    tagged = stack_rows(side.selectExpr(*keys, f"{number} AS _side") for number, side in enumerate(sides))
+    counts = {name: f"greatest(count_if(_side = {number}), 1)" for number, name in enumerate(names)}
+    products = list(accumulate((f"double({name})" for name in names), "{} * {}".format))
+    slices = {name: f"int(least(ceil({rows} / {limit}), {name}, {MOST_SLICES}))" for name, rows in zip(names, products)}
+    crowded = aggregate(tagged, keys, **counts).where(f"{products[-1]} > {limit}").orderBy(F.expr(products[-1]).desc())
+    heaviest = extend(crowded.limit(MOST_CROWDED_KEYS), **slices).toArrow()
+    if heaviest.num_rows == MOST_CROWDED_KEYS:
+        log.warning("Only the %d heaviest values of %s are spread over several tasks", MOST_CROWDED_KEYS, list(keys))
+    if any(pc.max(heaviest[name]).as_py() == MOST_SLICES for name in names):
+        log.warning("A value of %s is spread over no more than %d tasks", list(keys), MOST_SLICES)
+    spread = (heaviest.filter(pc.field(name) > 1).select([*keys, name]) for name in names)
+    return [F.broadcast(spark.createDataFrame(own).toDF(*keys, "_slices")) if own.num_rows else None for own in spread]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import day_first, day_first_columns
 from claimloom.functions.logic import one_of, recode
 from claimloom.operators.columns import aggregate, extend_once, project
-from claimloom.operators.joins import fan_out_join, join_on
+from claimloom.operators.joins import fan_out_joins, join_on
 from claimloom.operators.picking import first_per, last_per
 from claimloom.plans.lookups import with_scheme_name
 
@@ -70,6 +70,5 @@ def repeated_cases(records: DataFrame) -> DataFrame:
 def with_case_details(benefits: DataFrame, records: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add cause, claimant, policy and scheme: one copy of a benefit per claimant row and policy row."""
     rows = join_on(benefits, latest_diagnoses(records).drop("diagnosis_date"), CASE)
-    rows = fan_out_join(rows, claimants(records), CASE)
-    rows = fan_out_join(rows, policies(records).drop("policy_number"), CASE)
+    rows = fan_out_joins(rows, [claimants(records), policies(records).drop("policy_number")], CASE)
     return with_scheme_name(rows, lookups)

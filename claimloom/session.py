@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,8 +42,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     The tail of one write then overlaps with the others instead of leaving executors idle.
-    All actions have ended by the time the first failure is raised.
+    They stay within the caller's scratch scope, and all have ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

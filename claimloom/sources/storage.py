@@ -1,7 +1,7 @@
 """Small file operations on any Hadoop file system, and the scratch folder that executors share."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -85,9 +85,9 @@ def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+    """Remove the scratch folders that are made within the block as soon as it ends.
 
-    A stream never ends, and would otherwise leave some behind with every batch.
+    Otherwise every stage of a job, and every batch of a stream, would leave some behind until the application ends.
     """
     made = []
     outer = _made_in_scope.set(made)
@@ -117,6 +117,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     It outlives any executor, later steps read only the columns they need, and Spark knows its true
     size when it decides whether to broadcast it.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope():
+        rows = build()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
