@@ -13,6 +13,7 @@ from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.system import LegacySystem
 from claimloom.plans.linking.key_map import clean_links
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.storage import materialize
 from claimloom.sources.tables import write_csv
 
 
@@ -33,7 +34,7 @@ def run_income_duration(extracts: Extracts, output: str) -> DataFrame:
 
 def run_link_scoring(extracts: Extracts, output: str) -> DataFrame:
     """Train the link model on the key map and rank benefits for the open claims that it misses."""
-    claims = claim_profiles(LegacySystem(extracts).open())
-    benefits = benefit_profiles(CurrentSystem(extracts).benefits(), extracts["case_records"])
+    claims = materialize(claim_profiles(LegacySystem(extracts).open(), extracts["case_records"]))
+    benefits = benefit_profiles(CurrentSystem(extracts).benefits(), extracts["case_records"], claims)
     links = clean_links(extracts["claim_links"])
     return _reported(likely_links(claims, benefits, links, f"{output}/model"), output)

@@ -13,10 +13,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 
+from claimloom.functions.logic import recode
 from claimloom.functions.numbers import MONEY
 from claimloom.models.training import Scored, fit_and_save, with_probability
-from claimloom.operators.columns import aggregate, extend, project
-from claimloom.operators.joins import join_on, with_match_flag
+from claimloom.operators.columns import aggregate, extend, project, stack_rows
+from claimloom.operators.joins import fan_out_join, matching, with_match_flag
 from claimloom.operators.picking import first_per, top_per
 from claimloom.plans.current.cases import CASE, claimants, policies
 from claimloom.plans.linking.key_map import LINK, complete_links
@@ -25,15 +26,19 @@ from claimloom.sources.storage import materialize
 
 FIELDS = ("claim_number", "name", "birth_date", "event_date", "amount")
 
-# The sets of fields on which agreeing makes a pair worth scoring: the claim number, or any two.
-# Each is known by a number that has one bit per field.
+# What the current system calls the legacy claim types that it names differently.
+LEGACY_TYPES = {"Death with TI": "Death", "TI": "Death", "Trauma": "Critical Illness"}
+
+# The sets of fields on which a pair can agree. Each is known by a number that has one bit per field.
 AGREEMENTS = {
     sum(1 << FIELDS.index(field) for field in fields): fields
     for size in range(1, len(FIELDS) + 1)
     for fields in combinations(FIELDS, size)
-    if size > 1 or fields == ("claim_number",)
 }
 
+# Every known link is a right pair to learn from. The wrong ones are a claim's first so many benefits per set of fields.
+TRAINING_RIVALS = 3
+
 FEATURES = {
     **{f"same_{field}": f"double(getbit(agreement, {place}))" for place, field in enumerate(FIELDS)},
     "is_core": "double(core)",
@@ -43,32 +48,49 @@ FEATURES = {
 _TIE_ORDER = "core DESC, benefit_id"
 _BENEFIT = ("benefit_id", "case_number", "core")
 _BLOCK = ("agreement", "shared")
+_NAME = "trim(first_name || ' ' || last_name) AS name"
 _IS_HELD_OUT = f"pmod(xxhash64({', '.join(CLAIM_KEY)}), 5) = 0"
 
 
-def _profiles(rows: DataFrame, identity: tuple[str, ...], claim_number: str, amount: str) -> DataFrame:
-    """``identity`` and the compared fields as text; an empty text and an amount of 0 agree with nothing."""
+def _profiles(rows: DataFrame, identity: tuple[str, ...], amount: str) -> DataFrame:
+    """``identity`` and the compared fields as text; an empty text and an amount of 0 agree with nothing.
+
+    An amount agrees only for the same type of cover, since a case often insures several for the same sum.
+    """
     values = {
         **{field: field for field in FIELDS},
-        "claim_number": claim_number,
-        "name": "trim(first_name || ' ' || last_name)",
-        "amount": f"nullif(try_cast({amount} AS {MONEY}), 0)",
+        "claim_number": "case_number",
+        "amount": f"{recode('claim_type', LEGACY_TYPES)} || ' ' || nullif(try_cast({amount} AS {MONEY}), 0)",
     }
     texts = {field: f"nullif(string({value}), '')" for field, value in values.items()}
     return project(rows, [*identity, *FIELDS], **texts)
 
 
-def claim_profiles(open_claims: DataFrame) -> DataFrame:
-    """Each distinct listing of a cleaned open claim that has a member and a type."""
-    return _profiles(open_claims.dropna(subset=CLAIM_KEY), CLAIM_KEY, "member_number", "sum_insured").distinct()
+def claim_profiles(open_claims: DataFrame, records: DataFrame) -> DataFrame:
+    """Each distinct listing of a cleaned open claim that has a member and a type.
 
+    Its ``claim_number`` is given as the case on whose policy rows that number stands, and a benefit's as its own
+    case. That way a case's policy rows need not be multiplied by its claimant rows.
+    """
+    naming = policies(records).where("legacy_claim_number != ''")
+    naming = naming.selectExpr("legacy_claim_number AS member_number", *CASE).distinct()
+    listed = open_claims.dropna(subset=CLAIM_KEY)
+    listings = listed.selectExpr(*CLAIM_KEY, _NAME, "birth_date", "event_date", "sum_insured").distinct()
+    return _profiles(fan_out_join(listings, naming, ["member_number"]), CLAIM_KEY, "sum_insured")
 
-def benefit_profiles(benefits: DataFrame, records: DataFrame) -> DataFrame:
-    """Each Group benefit with its case's last claimant row and last policy row."""
-    latest = first_per(records, ["kind", *CASE], "row_no DESC")
-    rows = join_on(join_on(benefits, claimants(latest), CASE), policies(latest).drop("policy_number"), CASE)
-    described = extend(rows, core="NOT additional AND NOT contribution")
-    return _profiles(described, _BENEFIT, "legacy_claim_number", "benefit_amount")
+
+def benefit_profiles(benefits: DataFrame, records: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each Group benefit with each of its case's claimants.
+
+    A name or birth date that none of the profiles ``claims`` has is blanked first, which leaves a case with
+    many claimant rows only those that make a difference.
+    """
+    people = claimants(records).selectExpr(*CASE, _NAME, "string(birth_date) AS birth_date")
+    for field in ("name", "birth_date"):
+        people = extend(with_match_flag(people, claims, [field], "sought"), **{field: f"if(sought, {field}, NULL)"})
+        people = people.drop("sought")
+    rows = fan_out_join(benefits, materialize(people.distinct()), CASE)
+    return _profiles(extend(rows, core="NOT additional AND NOT contribution"), _BENEFIT, "benefit_amount")
 
 
 def _blocks(profiles: DataFrame, *identity: str) -> DataFrame:
@@ -80,50 +102,55 @@ def _blocks(profiles: DataFrame, *identity: str) -> DataFrame:
     return stacked.where("shared IS NOT NULL")
 
 
-def candidate_pairs(claims: DataFrame, benefits: DataFrame, best: int) -> DataFrame:
-    """Pairs of profiles that include each claim's ``best`` benefits, with the bits of their ``agreement``."""
-    sought = _blocks(claims, *CLAIM_KEY, f"xxhash64(to_json(struct({', '.join(FIELDS)}))) AS listing")
-    offered = top_per(_blocks(benefits, *_BENEFIT), _BLOCK, _TIE_ORDER, best, "_place")
-    pairs = join_on(sought, offered, _BLOCK, "inner")
-    return aggregate(pairs, [*CLAIM_KEY, "listing", *_BENEFIT], agreement="bit_or(agreement)").drop("listing")
-
-
 def likely_links(
     claims: DataFrame, benefits: DataFrame, links: DataFrame, model_location: str, best: int = 3
 ) -> Scored:
     """Rank the ``best`` benefits for each claim without a link, from claim and benefit profiles.
 
-    A fifth of the linked claims is held out. Quality is the share of those with any candidate whose linked
-    benefit is ranked first, and ranked at all.
+    A benefit must agree on at least one field. A fifth of the linked claims is held out. Quality is the share of
+    all of those whose linked benefit is ranked first, and ranked at all. ``best`` has no part in the training.
     """
     known = complete_links(links)
-    pairs = with_match_flag(candidate_pairs(claims, benefits, best), known, CLAIM_KEY, "has_link")
-    pairs = materialize(extend(with_match_flag(pairs, known, LINK, "is_link"), **FEATURES))
-    unseen = _scored(pairs, model_location).where(f"NOT has_link OR {_IS_HELD_OUT}")
+    claims = materialize(with_match_flag(claims, known, CLAIM_KEY, "has_link"))
+    sought = _blocks(claims, *CLAIM_KEY, "has_link")
+    offered = materialize(matching(_blocks(benefits, *_BENEFIT), sought, _BLOCK).distinct())
+    foremost = top_per(offered, _BLOCK, _TIE_ORDER, max(best, TRAINING_RIVALS), "place")
+    pairs = materialize(with_match_flag(sought.join(foremost, list(_BLOCK)).drop("shared"), known, LINK, "is_link"))
+
+    taught = matching(known, claims, CLAIM_KEY).where(f"NOT {_IS_HELD_OUT}")
+    examples = [
+        taught.join(benefits, "benefit_id").selectExpr(*LINK, "core", "0 AS agreement", "true AS is_link"),
+        extend(taught.join(sought, list(CLAIM_KEY)).join(offered, ["benefit_id", *_BLOCK]), is_link="true"),
+        pairs.where(f"has_link AND NOT {_IS_HELD_OUT} AND NOT is_link AND place <= {TRAINING_RIVALS}"),
+    ]
+    train = first_per(stack_rows(examples), LINK, "bit_count(agreement) DESC, agreement")
+    unseen = _scored(train, pairs.where(f"(NOT has_link OR {_IS_HELD_OUT}) AND place <= {best}"), model_location)
     distinct = first_per(unseen, LINK, "probability DESC, agreement DESC")
     ranked = top_per(distinct, CLAIM_KEY, f"probability DESC, {_TIE_ORDER}", best, "rank")
     ranked = materialize(ranked.selectExpr(*pairs.columns, "probability", "rank"))
-    tested = aggregate(ranked.where("has_link"), CLAIM_KEY, found_at="min(if(is_link, rank, NULL))")
+
+    held_out = claims.where(f"has_link AND {_IS_HELD_OUT}").selectExpr(*CLAIM_KEY)
+    tested = aggregate(stack_rows([held_out, ranked.where("is_link")]), CLAIM_KEY, found_at="min(rank)")
     quality = tested.selectExpr(
         "count(*) AS test_claims",
         "try_divide(count_if(found_at = 1), count(*)) AS ranked_first",
         "try_divide(count(found_at), count(*)) AS ranked_at_all",
     )
-    agreeing = ", ".join(f"if(same_{field} = 1, '{field}', NULL)" for field in FIELDS)
+    agreeing = ", ".join(f"if(getbit(agreement, {place}) = 1, '{field}', NULL)" for place, field in enumerate(FIELDS))
     proposals = ranked.where("NOT has_link").selectExpr(
         *CLAIM_KEY, "rank", "benefit_id", "case_number", "probability", f"concat_ws(',', {agreeing}) AS agrees_on"
     )
     return Scored(proposals, quality)
 
 
-def _scored(pairs: DataFrame, model_location: str) -> DataFrame:
-    """Add each pair's ``probability`` of being a link.
+def _scored(train: DataFrame, pairs: DataFrame, model_location: str) -> DataFrame:
+    """Learn from ``train`` and add each pair's ``probability`` of being a link.
 
     There are only so many patterns of agreement, so the model learns from their counts. If the key map
     gives no right and wrong pairs, no model is saved and the share of agreeing fields stands in.
     """
-    train = extend(pairs.where(f"has_link AND NOT {_IS_HELD_OUT}"), label="double(is_link)")
-    patterns = materialize(aggregate(train, [*FEATURES, "label"], pairs="count(*)"))
+    labelled = extend(train, **FEATURES, label="double(is_link)")
+    patterns = materialize(aggregate(labelled, [*FEATURES, "label"], pairs="count(*)"))
     labels, size = patterns.selectExpr("count(DISTINCT label)", "sum(pairs)").first()
     if labels < 2:
         return extend(pairs, probability=f"bit_count(agreement) / {len(FIELDS)}")
@@ -135,4 +162,4 @@ def _scored(pairs: DataFrame, model_location: str) -> DataFrame:
         tol=1e-4,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return with_probability(fit_and_save([assembler, learner], patterns, model_location), pairs)
+    return with_probability(fit_and_save([assembler, learner], patterns, model_location), extend(pairs, **FEATURES))

@@ -98,7 +98,9 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark, empty, tmp_path)
 def test_link_scoring_finds_held_out_links(spark, large_sample, tmp_path):
     assert run_link_scoring(Extracts(spark, large_sample), str(tmp_path)).count() > 0
     quality = csv_rows(tmp_path / "quality.csv")[0]
-    assert int(quality["test_claims"]) > 300 and float(quality["ranked_first"]) >= 0.85
+    # An eighth of the sample's links name a benefit that does not exist, and so can never be ranked.
+    assert int(quality["test_claims"]) > 450 and float(quality["ranked_at_all"]) >= 0.85
+    assert float(quality["ranked_first"]) >= 0.97 * float(quality["ranked_at_all"])
 
 
 def test_link_scoring_gives_the_best_of_all_pairs(spark, tmp_path):
@@ -109,24 +111,28 @@ def test_link_scoring_gives_the_best_of_all_pairs(spark, tmp_path):
 
     benefits = [(f"B{number:03}", "case", random.random() < 0.5, *profile()) for number in range(150)]
     linked = [(f"linked {number}", "DII", *benefit[3:]) for number, benefit in enumerate(benefits[:60])]
+    linked += [(f"blank {number}", "DII", *[None] * len(fields)) for number in range(20)]
     unlinked = [(f"{number // 2}", "DII", *profile()) for number in range(40)]
     compared = ", ".join(f"{field} string" for field in fields)
     links = [(*claim[:2], benefit[0]) for claim, benefit in zip(linked, benefits)]
-    found = link_scoring.likely_links(
+    tables = (
         frame(spark, f"member_number string, claim_type string, {compared}", linked + unlinked),
         frame(spark, f"benefit_id string, case_number string, core boolean, {compared}", benefits),
         frame(spark, "member_number string, claim_type string, benefit_id string", links),
-        f"{tmp_path}/model",
-    ).rows
-    weights = PipelineModel.load(f"{tmp_path}/model").stages[-1].coefficients.toArray()
+    )
+    found, quality = link_scoring.likely_links(*tables, f"{tmp_path}/model")
+    link_scoring.likely_links(*tables, f"{tmp_path}/other", best=9)
+    weights, other = (PipelineModel.load(f"{tmp_path}/{name}").stages[-1].coefficients for name in ("model", "other"))
+    assert weights.toArray() == pytest.approx(other.toArray())
+    assert quality.first().test_claims == tables[2].where("pmod(xxhash64(member_number, claim_type), 5) = 0").count()
     expected = []
     for member in {claim[0] for claim in unlinked}:
         pairs = []
         for claim in (claim for claim in unlinked if claim[0] == member):
             for benefit_id, _, core, *values in benefits:
                 same = [ours is not None and ours == theirs for ours, theirs in zip(claim[2:], values)]
-                if same[0] or sum(same) > 1:
-                    pairs.append((-round(weights @ [*same, core], 9), not core, benefit_id))
+                if any(same):
+                    pairs.append((-round(weights.dot([*same, core]), 9), not core, benefit_id))
         best = list(dict.fromkeys(benefit_id for *_, benefit_id in sorted(pairs)))[:3]
         expected += [(member, rank, benefit_id) for rank, benefit_id in enumerate(best, 1)]
     assert_rows(found.select("member_number", "rank", "benefit_id"), expected)
