@@ -6,6 +6,7 @@ from claimloom.plans.register import HAS_CLAIM_NUMBER, combine_versions, latest_
 from claimloom.plans.vocabulary import REGISTER_KEY
 from claimloom.sources.batches import BatchLog, UpsertTable
 from claimloom.sources.schemas import BIGINT, CLAIM_REGISTER, declare, types_of
+from claimloom.sources.storage import scratch_scope
 from claimloom.sources.tables import require_columns
 
 
@@ -26,13 +27,13 @@ class ClaimRegister:
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new claims and update known ones, after finishing any merge that stopped."""
         require_columns("delivery", delivery.schema, CLAIM_REGISTER)
-        earlier = self._received.finished()
-        unseen = delivery.join(self._received.read(earlier).selectExpr("row_no"), "row_no", "left_anti")
-        self._received.append(len(earlier), unseen)
-        for batch in range(self._claims.last_batch() + 1, len(earlier) + 1):
-            rows = self._received.read([batch])
-            self._quarantine.append(batch, rows.where(f"NOT {HAS_CLAIM_NUMBER}"))
-            self._claims.merge(batch, latest_versions(rows), combine_versions)
+        latest = len(self._received.finished())
+        with scratch_scope():
+            self._received.append_unseen(latest, delivery, ["row_no"])
+            for batch in range(self._claims.last_batch() + 1, latest + 1):
+                rows = self._received.read([batch])
+                self._quarantine.append(batch, rows.where(f"NOT {HAS_CLAIM_NUMBER}"))
+                self._claims.merge(batch, latest_versions(rows), combine_versions)
 
     def claims(self) -> DataFrame:
         """One row per claim as of the last finished merge, with the number of ``versions`` received."""

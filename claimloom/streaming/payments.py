@@ -6,11 +6,12 @@ from claimloom.functions.dates import day_first
 from claimloom.functions.logic import first_label
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import aggregate, extend, extend_once, stack_rows
-from claimloom.operators.joins import matching
+from claimloom.operators.joins import matching_batch
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.payments import add_totals, lines_with_headers, system_totals
-from claimloom.sources.batches import UpsertTable
+from claimloom.sources.batches import BatchLog, UpsertTable
 from claimloom.sources.schemas import BIGINT, DATE, MONEY, TEXT, declare
+from claimloom.sources.storage import materialize
 from claimloom.streaming.runner import StreamJob, upserting
 
 BENEFIT_TOTALS = declare(
@@ -31,12 +32,17 @@ def benefit_payments(
     totals = UpsertTable(lines.sparkSession, f"{output}/benefit_totals", BENEFIT_TOTALS, ["benefit_id"])
 
     def store(arrived: DataFrame, batch: int) -> None:
-        paid = matching(benefits, arrived, ["benefit_id"])
-        totals.merge(batch, system_totals(lines_with_headers(arrived, headers), paid, dates), add_totals)
+        totals.merge(batch, batch_totals(materialize(arrived), headers, benefits, dates), add_totals)
 
     return StreamJob(lines.where("source = 'system'"), "append", store, totals.read, output)
 
 
+def batch_totals(lines: DataFrame, headers: DataFrame, benefits: DataFrame, dates: ReportingDates) -> DataFrame:
+    """The totals of one stored batch of ``lines``, for which the standing tables are first cut to its keys."""
+    headed = lines_with_headers(lines, matching_batch(headers, lines, ["payment_name"]))
+    return system_totals(headed, matching_batch(benefits, lines, ["benefit_id"]), dates)
+
+
 def _add_months(totals: DataFrame) -> DataFrame:
     return aggregate(totals, _MONTH, payments="sum(payments)", amount_paid=total("amount_paid"))
 
@@ -44,20 +50,20 @@ def _add_months(totals: DataFrame) -> DataFrame:
 def monthly_payments(legacy_payments: DataFrame, output: str) -> StreamJob:
     """Keep ``monthly_totals`` per scheme and month processed; a row that is sent again counts once.
 
-    The state holds the times of the first and last batch that had each payment, and a payment is new while
-    the two are equal. Unlike ``dropDuplicates``, this merges a task's copies before they are shuffled.
+    Each batch adds the payments that no earlier one had to the table ``payments``, and is totalled from there.
+    The stream itself holds no state.
     """
-    totals = UpsertTable(legacy_payments.sparkSession, f"{output}/monthly_totals", MONTHLY_TOTALS, _MONTH)
-    content = legacy_payments.drop("row_no")
-    stamped = extend(content, batch_time="current_timestamp()")
-    seen = aggregate(stamped, content.columns, is_new="min(batch_time) = max(batch_time)")
+    spark = legacy_payments.sparkSession
+    dated = extend_once(legacy_payments.drop("row_no"), "month_start", f"trunc({day_first('processed_date')}, 'month')")
+    content = list(dict.fromkeys(["month_start", *dated.columns]))
+    seen = BatchLog(spark, f"{output}/payments", dated.schema)
+    totals = UpsertTable(spark, f"{output}/monthly_totals", MONTHLY_TOTALS, _MONTH)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        dated = extend_once(arrived, "month_start", f"trunc({day_first('processed_date')}, 'month')")
-        singly = extend(dated.where("month_start IS NOT NULL"), payments="1L", amount_paid="gross_amount")
-        totals.merge(batch, _add_months(singly), _add_months)
+        new = seen.append_unseen(batch, arrived.distinct(), content)
+        totals.merge(batch, _add_months(extend(new, payments="1L", amount_paid="gross_amount")), _add_months)
 
-    return StreamJob(seen.where("is_new"), "update", store, totals.read, output)
+    return StreamJob(dated.where("month_start IS NOT NULL"), "append", store, totals.read, output)
 
 
 def payment_matching(headers: DataFrame, lines: DataFrame, output: str) -> StreamJob:
