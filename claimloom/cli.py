@@ -2,6 +2,7 @@
 
 import logging
 import os
+import shlex
 import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -9,25 +10,27 @@ from dataclasses import fields, replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from claimloom.catalog import QUERIES
+from claimloom.jobs.audits import RunSettings, run_lineage_job, run_restatement_job
 from claimloom.jobs.bind import run_bind_job, run_scheme_list_job
-from claimloom.jobs.current import run_current_job
+from claimloom.jobs.current import run_claims_review_job, run_current_job
 from claimloom.jobs.legacy import run_legacy_job
 from claimloom.jobs.loads import LOADS, run_database_import, run_load_job
 from claimloom.jobs.quality import run_quality_job, run_tender_job
 from claimloom.jobs.refresh import run_refresh
 from claimloom.jobs.register import ClaimRegister
 from claimloom.models.jobs import run_decline_risk, run_income_duration, run_link_scoring
+from claimloom.options import StageOptions
 from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES, ReportingDates
 from claimloom.session import build_session
 from claimloom.sources.database import DatabaseTable
 from claimloom.sources.deliveries import read_delivered_lines
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.reports import REPORTS
-from claimloom.sources.schemas import BOUND_CLAIMS, CLAIM_REGISTER
-from claimloom.sources.tables import InputError, is_csv, publish, read_csv, read_published
+from claimloom.sources.schemas import CLAIM_REGISTER
+from claimloom.sources.tables import InputError, publish, read_claims, read_published
 from claimloom.streaming import cases, payments, quality
 from claimloom.streaming.runner import read_inbox
 
@@ -43,6 +46,18 @@ STREAMS = {
     "exception_counts": (quality.exception_counts, ["claim_register"]),
 }
 
+LEGACY_SETTINGS = ("legacy-start", "legacy-end", "drop-excluded")
+CURRENT_SETTINGS = ("cutover", "end", "run", "external-payments", "excluded-status", "strip-sheet-ids")
+ALL_SETTINGS = (*LEGACY_SETTINGS, *CURRENT_SETTINGS)
+
+# The settings that are not dates.
+_OPTIONS = {
+    "drop-excluded": {"action": "store_true", "help": "drop 'Exclude', keep unmapped claims"},
+    "external-payments": {"action": "store_true", "help": "use the external system's money"},
+    "excluded-status": {"action": "append", "default": [], "help": "a status that should carry no money"},
+    "strip-sheet-ids": {"action": "store_true", "help": "ignore white space in hand-typed ids"},
+}
+
 
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
     wordings = tomllib.loads(args.wordings.read_text(encoding="utf-8")) if args.wordings else None
@@ -55,19 +70,24 @@ def _dates(args: Namespace) -> ReportingDates:
     return replace(defaults, **{name: day for name, day in given.items() if day})
 
 
-def _claims(spark: SparkSession, location: str) -> DataFrame:
-    return read_csv(spark, location, BOUND_CLAIMS) if is_csv(location) else spark.read.parquet(location)
+def _options(args: Namespace) -> StageOptions:
+    flags = {name: getattr(args, name, False) for name in ("drop_excluded", "external_payments", "strip_sheet_ids")}
+    return StageOptions(**flags, excluded_statuses=tuple(getattr(args, "excluded_status", ())))
 
 
 def _legacy(spark: SparkSession, args: Namespace) -> None:
     """Build the legacy claims table."""
-    run_legacy_job(_extracts(spark, args), args.output, _dates(args), args.drop_excluded)
+    run_legacy_job(_extracts(spark, args), args.output, _dates(args), _options(args))
 
 
 def _current(spark: SparkSession, args: Namespace) -> None:
-    """Build the current claims table."""
-    options = args.external_payments, args.excluded_status, args.strip_sheet_ids
-    run_current_job(_extracts(spark, args), args.output, _dates(args), *options)
+    """Build the current claims table and its review reports."""
+    run_current_job(_extracts(spark, args), args.output, _dates(args), _options(args))
+
+
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Write each current claim's duplicate flag and the parts of its amounts."""
+    run_claims_review_job(_extracts(spark, args), args.output, _dates(args))
 
 
 def _bind(spark: SparkSession, args: Namespace) -> None:
@@ -77,22 +97,32 @@ def _bind(spark: SparkSession, args: Namespace) -> None:
 
 def _quality(spark: SparkSession, args: Namespace) -> None:
     """Check a claims table against all rules."""
-    run_quality_job(_claims(spark, args.claims), args.output)
+    run_quality_job(read_claims(spark, args.claims), args.output)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run all four stages, reusing those that are up to date."""
-    run_refresh(_extracts(spark, args), args.output, _dates(args), args.external_payments, args.drop_excluded)
+    run_refresh(_extracts(spark, args), args.output, _dates(args), _options(args))
 
 
 def _scheme_list(spark: SparkSession, args: Namespace) -> None:
     """Build the bound table for one list of schemes."""
-    run_scheme_list_job(_extracts(spark, args), args.name, args.output, _dates(args))
+    run_scheme_list_job(_extracts(spark, args), args.name, args.output, _dates(args), _options(args))
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Show claim by claim what the given settings change against earlier ones."""
+    run_restatement_job(_extracts(spark, args), args.output, args.before, (_dates(args), _options(args)), args.list)
+
+
+def _lineage(spark: SparkSession, args: Namespace) -> None:
+    """Trace every benefit from the extract to the bound table."""
+    run_lineage_job(_extracts(spark, args), args.output, _dates(args))
 
 
 def _tender(spark: SparkSession, args: Namespace) -> None:
     """Write each scheme's recent claims with their tender exceptions."""
-    run_tender_job(_claims(spark, args.claims), args.output, _dates(args).end, args.years)
+    run_tender_job(read_claims(spark, args.claims), args.output, _dates(args).end, args.years)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +181,18 @@ def _add_pairs(parser: ArgumentParser, option: str, purpose: str) -> None:
     parser.add_argument(option, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=purpose)
 
 
+def _add_settings(parser: ArgumentParser, names: Sequence[str]) -> None:
+    for name in names:
+        parser.add_argument(f"--{name}", **_OPTIONS.get(name, {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}))
+
+
+def _settings(text: str) -> RunSettings:
+    parser = ArgumentParser(prog="--before", add_help=False)
+    _add_settings(parser, ALL_SETTINGS)
+    args = parser.parse_args(shlex.split(text))
+    return _dates(args), _options(args)
+
+
 def _add_extracts(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder that holds the extracts as <table>.parquet")
     _add_pairs(parser, "--table", "a table that is stored elsewhere")
@@ -163,28 +205,26 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``action`` to the function that carries it out."""
     parser = ArgumentParser(prog="claimloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    legacy_dates, current_dates = ["legacy_start", "legacy_end"], ["cutover", "end", "run"]
 
-    def command(name: str, action: Callable, dates: Sequence[str] = (), extracts: bool = False) -> ArgumentParser:
+    def command(name: str, action: Callable, settings: Sequence[str] = (), extracts: bool = False) -> ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--output", required=True, help="folder to write to")
         _add_pairs(options, "--conf", "a Spark setting")
-        for day in dates:
-            options.add_argument(f"--{day.replace('_', '-')}", type=date.fromisoformat, metavar="YYYY-MM-DD")
+        _add_settings(options, settings)
         if extracts:
             _add_extracts(options)
         return options
 
-    refresh = command("refresh", _refresh, legacy_dates + current_dates, extracts=True)
-    legacy = command("legacy", _legacy, legacy_dates, extracts=True)
-    current = command("current", _current, current_dates, extracts=True)
-    for options in (refresh, legacy):
-        options.add_argument("--drop-excluded", action="store_true", help="drop 'Exclude', keep unmapped claims")
-    for options in (refresh, current):
-        options.add_argument("--external-payments", action="store_true", help="use the external system's money")
-    current.add_argument("--excluded-status", action="append", default=[], help="a status that should carry no money")
-    current.add_argument("--strip-sheet-ids", action="store_true", help="ignore white space in hand-typed ids")
+    command("refresh", _refresh, ALL_SETTINGS, extracts=True)
+    command("legacy", _legacy, LEGACY_SETTINGS, extracts=True)
+    command("current", _current, CURRENT_SETTINGS, extracts=True)
+    command("review", _review, ["cutover", "end"], extracts=True)
+    command("lineage", _lineage, ["legacy-start", "legacy-end", "cutover", "end"], extracts=True)
+
+    restate = command("restate", _restate, ALL_SETTINGS, extracts=True)
+    restate.add_argument("--list", help="the name of a list of schemes; by default all schemes")
+    restate.add_argument("--before", type=_settings, default="", help="earlier settings: --before='--end 2019-10-31'")
 
     bind = command("bind", _bind, ["run"])
     for table in ("--legacy-table", "--current-table", "--key-map"):
@@ -195,7 +235,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--claims", required=True, help="a bound table or a register")
     tender.add_argument("--years", type=int, default=5, help="how far back decided claims are included")
 
-    schemes = command("scheme-list", _scheme_list, legacy_dates + current_dates, extracts=True)
+    schemes = command("scheme-list", _scheme_list, ALL_SETTINGS, extracts=True)
     schemes.add_argument("name", help="the list's name in the lookup sheets")
 
     load = command("load", _load)

@@ -2,18 +2,26 @@
 
 import logging
 from datetime import date
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.jobs.current import write_descoped
+from claimloom.operators.joins import matching
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
+from claimloom.plans.current.cases import CASE, policies
+from claimloom.plans.current.payments import descoped_with_payment
+from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.linking.binding import Binding, bind
 from claimloom.plans.linking.key_map import clean_links
-from claimloom.plans.linking.system import build_binding
+from claimloom.plans.linking.system import BOUND_TABLES, build_binding
 from claimloom.plans.lookups import on_scheme_list
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import CLAIM_LINKS, CURRENT_CLAIMS, LEGACY_CLAIMS
+from claimloom.sources.storage import materialize, scratch_scope
 from claimloom.sources.tables import publish, read_published, write_csv
 
 BOUND_OUTPUT = "bound_claims"
@@ -32,21 +40,24 @@ def run_bind_job(
     """Bind the stored legacy and current claims through the key map.
 
     Writes ``bound_claims.parquet`` and ``.csv``, and ``row_counts.csv``: more migrated rows than legacy
-    rows means that repeated links multiplied claims. Migrated rows are stamped with ``run_date``, by
-    default that of the current claims. Returns the stored table.
+    rows means that repeated links multiplied claims. A benefit whose id is empty or 'NA' is merged into every
+    claim without a link; such benefits are listed in ``exceptions/benefits_without_id``. Migrated rows are
+    stamped with ``run_date``, by default that of the current claims. Returns the stored table.
     """
     legacy = read_published(spark, legacy_table, LEGACY_CLAIMS)
     current = read_published(spark, current_table, CURRENT_CLAIMS)
     links = clean_links(read_published(spark, key_map, CLAIM_LINKS) if isinstance(key_map, str) else key_map)
     binding = Binding(legacy, current, links)
-    migrated = binding.migrated(run_date or current.selectExpr("max(run_date)").first()[0])
     current_only = binding.current_only()
     counted = {"legacy": legacy, "current": current, "link": links, "current_only": current_only}
-    bound, *sizes = run_together(
-        spark,
-        lambda: publish(bind(migrated, current_only), output, BOUND_OUTPUT),
-        *(rows.count for rows in counted.values()),
-    )
+    stamp = run_date or current.selectExpr("max(run_date)").first()[0]
+    with scratch_scope():
+        bound, _, *sizes = run_together(
+            spark,
+            lambda: publish(bind(binding.migrated(stamp), current_only), output, BOUND_OUTPUT),
+            lambda: _write_without_id(binding, output),
+            *(rows.count for rows in counted.values()),
+        )
     counts = dict(zip(counted, sizes), bound=bound.count())
     counts["migrated"] = counts["bound"] - counts["current_only"]
     log.info("Rows before and after linking: %s", counts)
@@ -56,14 +67,47 @@ def run_bind_job(
 
 
 def run_scheme_list_job(
-    extracts: Extracts, list_name: str, output: str, dates: ReportingDates = DEFAULT_DATES
+    extracts: Extracts,
+    list_name: str,
+    output: str,
+    dates: ReportingDates = DEFAULT_DATES,
+    options: StageOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Build the bound table for one list of schemes, as a trustee or a tender asks for it.
 
-    The current claims are built for all schemes, so a listed legacy claim finds its benefit even if that
-    has moved to another scheme. Writes ``list=<name>/bound_claims.parquet`` and ``.csv``, and returns it.
+    Runs ``write_bound_claims`` into the folder ``list=<name>`` of ``output``, and returns the table.
     """
-    binding = build_binding(extracts, dates, list_name)
-    current_only = on_scheme_list(binding.current_only(), extracts["lookup_sheets"], list_name)
-    folder = f"{output}/list={quote(list_name, safe='')}"
-    return publish(bind(binding.migrated(dates.run), current_only), folder, BOUND_OUTPUT)
+    return write_bound_claims(extracts, list_name, f"{output}/list={quote(list_name, safe='')}", dates, options)
+
+
+def write_bound_claims(
+    extracts: Extracts, list_name: str | None, output: str, dates: ReportingDates, options: StageOptions
+) -> DataFrame:
+    """Build the bound table straight from the extracts, for a list of schemes or, with None, for all.
+
+    The current claims are built for all schemes, so a listed legacy claim finds its benefit even if that has
+    moved to another scheme. Writes ``bound_claims.parquet`` and ``.csv``, and under ``exceptions`` the listed
+    schemes' benefits that should carry no money. Returns the stored table.
+    """
+    extracts.check(BOUND_TABLES)
+    dates = extracts.with_run_date(dates)
+    current = CurrentSystem(extracts, dates, options.strip_sheet_ids)
+    with scratch_scope():
+        paid = current.paid_benefits(materialize(current.paid_totals()))
+        binding = build_binding(extracts, dates, options, list_name, paid)
+        current_only, descoped = binding.current_only(), descoped_with_payment(paid, options.excluded_statuses)
+        if list_name is not None:
+            listed = partial(on_scheme_list, lookups=extracts["lookup_sheets"], list_name=list_name)
+            current_only = listed(current_only)
+            descoped = matching(descoped, listed(policies(extracts["case_records"])), CASE)
+        bound, _ = run_together(
+            extracts.spark,
+            lambda: publish(bind(binding.migrated(dates.run_date), current_only), output, BOUND_OUTPUT),
+            lambda: write_descoped(descoped, output, dates.end),
+        )
+    return bound
+
+
+def _write_without_id(binding: Binding, output: str) -> None:
+    rows = binding.without_id().select("benefit_id", "case_number", "policy_number", "benefit_name", "amount_paid")
+    write_csv(rows, f"{output}/exceptions/benefits_without_id", {"fault": "'missing_id'"})

@@ -1,68 +1,107 @@
 """Stage 2: the current claims table, and the exceptions that need correcting at the source."""
 
-from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import literal
 from claimloom.jobs.loads import write_rejected_lines
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
-from claimloom.plans.current.benefits import possible_duplicates
+from claimloom.plans.current import review
+from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates
 from claimloom.plans.current.payments import descoped_with_payment, unmatched_sheet_lines
 from claimloom.plans.current.system import CURRENT_TABLES, CurrentSystem
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize
-from claimloom.sources.tables import publish, write_csv
+from claimloom.sources.schemas import FOLDED_BENEFITS
+from claimloom.sources.storage import materialize, scratch_scope
+from claimloom.sources.tables import publish, write_csv, write_table
 
 CURRENT_OUTPUT = "current_claims"
+FOLDED_OUTPUT = "folded_benefits"
+REVIEW_OUTPUT = "claims_review"
+
+
+class ReviewError(RuntimeError):
+    """The review reports could not be written. The claims tables are complete."""
 
 
 def run_current_job(
-    extracts: Extracts,
-    output: str,
-    dates: ReportingDates = DEFAULT_DATES,
-    external_payments: bool = False,
-    excluded_statuses: Collection[str] = (),
-    strip_sheet_ids: bool = False,
+    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
+    """Run ``write_current_claims`` and then ``write_review_reports`` into one folder; return the claims table."""
+    claims = write_current_claims(extracts, output, dates, options)
+    write_review_reports(extracts, output, output, dates)
+    return claims
+
+
+def write_current_claims(extracts: Extracts, output: str, dates: ReportingDates, options: StageOptions) -> DataFrame:
     """Build the current claims table: Group benefits with payments and case details, folded together.
 
-    Writes ``current_claims.parquet`` and ``.csv``, ``possible_duplicate_claims.csv``, both reports under
-    ``exceptions``, and the malformed lines of any CSV input to ``rejected_lines``. Returns the stored table.
-
-    Args:
-        extracts: the inputs. If the benefits come as CSV, their footer gives the run date.
-        output: the folder to write to.
-        dates: the cut-over, end and run dates.
-        external_payments: take the money from the external payment system instead of the system's own
-            payments, and correct member details from fund membership.
-        excluded_statuses: statuses, besides two closed reasons, with which a benefit should carry no money.
-        strip_sheet_ids: let hand-typed payments count whose benefit id has stray white space.
+    Writes ``current_claims.parquet`` and ``.csv``, ``folded_benefits.parquet``, both reports under ``exceptions``,
+    and the malformed lines of any CSV input to ``rejected_lines``. If the benefits come as CSV, their footer
+    gives the run date. Returns the stored claims table.
     """
     extracts.check(CURRENT_TABLES)
-    dates = replace(dates, run=extracts.footer_run_date() or dates.run)
-    current = CurrentSystem(extracts, dates, strip_sheet_ids)
-    paid = current.paid_benefits(materialize(current.paid_totals()))
-    unmatched = unmatched_sheet_lines(extracts["payment_lines"], extracts["benefits"])
-
-    def claims() -> DataFrame:
-        rows = current.claims(paid)
-        return current.externally_paid(rows) if external_payments else rows
-
-    stored, *_ = run_together(
-        extracts.spark,
-        lambda: publish(claims(), output, CURRENT_OUTPUT),
-        lambda: write_csv(possible_duplicates(current.benefits()), f"{output}/possible_duplicate_claims.csv"),
-        lambda: write_unmatched(unmatched, output),
-        lambda: write_descoped(descoped_with_payment(paid, excluded_statuses), output, dates.end),
-        lambda: write_rejected_lines(extracts.rejected_lines(CURRENT_TABLES), output, CURRENT_OUTPUT),
-    )
+    current = CurrentSystem(extracts, extracts.with_run_date(dates), options.strip_sheet_ids)
+
+    def claims(paid: DataFrame) -> DataFrame:
+        rows = current.claims(write_table(current.noted_folds(paid), f"{output}/{FOLDED_OUTPUT}.parquet"))
+        return current.externally_paid(rows) if options.external_payments else rows
+
+    with scratch_scope():
+        paid = current.paid_benefits(materialize(current.paid_totals()))
+        stored, *_ = run_together(
+            extracts.spark,
+            lambda: publish(claims(paid), output, CURRENT_OUTPUT),
+            lambda: write_unmatched(unmatched_sheet_lines(extracts["payment_lines"], extracts["benefits"]), output),
+            lambda: write_descoped(descoped_with_payment(paid, options.excluded_statuses), output, dates.end),
+            lambda: write_rejected_lines(extracts.rejected_lines(CURRENT_TABLES), output, CURRENT_OUTPUT),
+        )
     return stored
 
 
+def write_review_reports(extracts: Extracts, claims_folder: str, output: str, dates: ReportingDates) -> None:
+    """Write what staff need to review the claims that were built into ``claims_folder`` with the same ``dates``.
+
+    These are ``possible_duplicate_claims.csv`` and ``additional_review_list.csv``, and ``duplicate_benefit_flags``
+    and ``claims_review`` in both forms. The first lists a whole group in one text, which Spark limits to 2 GB.
+    If one report fails, the others are still written, and a ``ReviewError`` is raised.
+    """
+    spark, current = extracts.spark, CurrentSystem(extracts, dates)
+    benefits = current.benefits()
+    folds = spark.read.schema(FOLDED_BENEFITS).parquet(f"{claims_folder}/{FOLDED_OUTPUT}.parquet")
+
+    def flagged() -> None:
+        flags = write_table(duplicate_flags(benefits), f"{output}/duplicate_benefit_flags.parquet")
+        run_together(
+            spark,
+            lambda: write_csv(flags, f"{output}/duplicate_benefit_flags.csv"),
+            lambda: publish(review.amounts_by_part(current.reportable(folds), flags), output, REVIEW_OUTPUT),
+        )
+
+    try:
+        with scratch_scope():
+            run_together(
+                spark,
+                flagged,
+                lambda: write_csv(possible_duplicates(benefits), f"{output}/possible_duplicate_claims.csv"),
+                lambda: write_csv(review.absorbing_cores(folds), f"{output}/additional_review_list.csv"),
+            )
+    except Exception as error:
+        raise ReviewError(f"a review report in {output} failed; the claims tables do not depend on it") from error
+
+
+def run_claims_review_job(extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES) -> DataFrame:
+    """Write only ``claims_review``: each current claim's duplicate flag, and the parts that its amounts are made of."""
+    extracts.check(CURRENT_TABLES)
+    current = CurrentSystem(extracts, dates)
+    with scratch_scope():
+        rows = review.amounts_by_part(current.reportable(current.noted_folds()), duplicate_flags(current.benefits()))
+        return publish(rows, output, REVIEW_OUTPUT)
+
+
 def write_unmatched(lines: DataFrame, output: str) -> None:
     """Write the unmatched hand-typed payments, with one folder for each sheet that has any."""
     write_csv(lines, f"{output}/exceptions/unmatched_sheet_payments", {"sheet": "sheet_name"})

@@ -5,19 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from claimloom.jobs.loads import write_rejected_lines
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
-from claimloom.plans.legacy.merging import CleanReports
 from claimloom.plans.legacy.system import LEGACY_TABLES, LegacySystem
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize
+from claimloom.sources.storage import materialize, scratch_scope
 from claimloom.sources.tables import publish, write_csv
 
 LEGACY_OUTPUT = "legacy_claims"
 
 
 def run_legacy_job(
-    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, drop_excluded: bool = False
+    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Build the legacy claims table from the reports and the ledger, corrected by the outside returns.
 
@@ -27,11 +27,13 @@ def run_legacy_job(
     spark = extracts.spark
     extracts.check(LEGACY_TABLES)
     legacy = LegacySystem(extracts, dates)
-    reports = CleanReports(*run_together(spark, *(partial(materialize, rows) for rows in legacy.reports())))
-    claims, *_ = run_together(
-        spark,
-        lambda: publish(legacy.claims(reports, drop_excluded), output, LEGACY_OUTPUT),
-        lambda: write_rejected_lines(extracts.rejected_lines(LEGACY_TABLES), output, LEGACY_OUTPUT),
-        *(partial(write_csv, rows, f"{output}/clean_{name}.csv") for name, rows in reports._asdict().items()),
-    )
+    with scratch_scope():
+        cleaned, payments = run_together(spark, legacy.reports, lambda: materialize(legacy.payments()))
+        reports = cleaned._replace(payments=payments)
+        claims, *_ = run_together(
+            spark,
+            lambda: publish(legacy.claims(reports, options.drop_excluded), output, LEGACY_OUTPUT),
+            lambda: write_rejected_lines(extracts.rejected_lines(LEGACY_TABLES), output, LEGACY_OUTPUT),
+            *(partial(write_csv, rows, f"{output}/clean_{name}.csv") for name, rows in reports._asdict().items()),
+        )
     return claims

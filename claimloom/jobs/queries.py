@@ -1,14 +1,18 @@
 """The jobs as queries: each runs with default parameters into a scratch folder and returns its main table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.jobs.audits import run_lineage_job, run_restatement_job
 from claimloom.jobs.bind import run_bind_job, run_scheme_list_job
-from claimloom.jobs.current import run_current_job, write_descoped, write_unmatched
+from claimloom.jobs.current import run_claims_review_job, run_current_job, write_descoped, write_unmatched
 from claimloom.jobs.legacy import run_legacy_job
 from claimloom.jobs.loads import hand_off, run_load_job, write_rejected_lines
 from claimloom.jobs.quality import run_quality_job, run_tender_job
 from claimloom.jobs.refresh import run_refresh
-from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
+from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES, ReportingDates
 from claimloom.plans.current.payments import descoped_with_payment, unmatched_sheet_lines
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.system import LegacySystem
@@ -62,6 +66,23 @@ def scheme_list_extract_job(spark: SparkSession, folder: str, list_name: str = "
     return run_scheme_list_job(Extracts(spark, folder), list_name, scratch_folder(spark, "schemes"))
 
 
+def restatement_job(spark: SparkSession, folder: str, list_name: str = "trustee_review") -> DataFrame:
+    """What changes for a list's claims with external payments, stripped sheet ids and 'Exclude' dropped."""
+    restated = EXTERNAL_DATES, StageOptions(drop_excluded=True, external_payments=True, strip_sheet_ids=True)
+    output = scratch_folder(spark, "restatement")
+    return run_restatement_job(Extracts(spark, folder), output, (DEFAULT_DATES, DEFAULT_OPTIONS), restated, list_name)
+
+
+def benefit_lineage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each benefit drops out on its way to the bound table, or how often its money is counted there."""
+    return run_lineage_job(Extracts(spark, folder), scratch_folder(spark, "lineage"))
+
+
+def claims_review_job(spark: SparkSession, folder: str, end: date = date(2019, 10, 16)) -> DataFrame:
+    """Each current claim as at ``end`` with its duplicate flag, and its amounts beside their parts."""
+    return run_claims_review_job(Extracts(spark, folder), scratch_folder(spark, "review"), ReportingDates(end=end))
+
+
 def tender_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     """The register's claims of the last five years with their tender exceptions, stored scheme by scheme."""
     return run_tender_job(Extracts(spark, folder)["claim_register"], scratch_folder(spark, "tender"))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom import __version__
 from claimloom.jobs.bind import BOUND_OUTPUT, run_bind_job
-from claimloom.jobs.current import CURRENT_OUTPUT, run_current_job
+from claimloom.jobs.current import CURRENT_OUTPUT, write_current_claims, write_review_reports
 from claimloom.jobs.legacy import LEGACY_OUTPUT, run_legacy_job
 from claimloom.jobs.quality import CHECKED_OUTPUT, run_quality_job
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CURRENT_TABLES
 from claimloom.plans.legacy.system import LEGACY_TABLES
@@ -27,50 +28,51 @@ log = logging.getLogger(__name__)
 
 
 def run_refresh(
-    extracts: Extracts,
-    output: str,
-    dates: ReportingDates = DEFAULT_DATES,
-    external_payments: bool = False,
-    drop_excluded: bool = False,
+    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Bring the folders ``legacy``, ``current``, ``bind`` and ``quality`` of ``output`` up to date.
+    """Bring the folders ``legacy``, ``current``, ``bind``, ``quality`` and ``review`` of ``output`` up to date.
 
     A stage is skipped if it once finished with the same parameters and input files, and its output files
     are still the ones it left. So a restart reuses finished stages, a half-written stage is never read,
-    and a changed date or extract redoes just the stages it affects. Returns the checked claims.
+    and a changed date, option or extract redoes just the stages it affects. No stage waits for the review
+    reports: if they fail, the claims are still checked before the error is raised. Returns the checked claims.
     """
     spark = extracts.spark
     extracts.check(BOUND_TABLES)
-    run_date = extracts.footer_run_date() or dates.run
+    dates = extracts.with_run_date(dates)
 
     def table(stage: str, name: str) -> str:
         return f"{output}/{stage}/{name}.parquet"
 
     def legacy_stage() -> str:
-        depends_on = [dates.legacy_start, dates.legacy_end, drop_excluded, extracts.fingerprint(LEGACY_TABLES)]
-        job = partial(run_legacy_job, extracts, dates=dates, drop_excluded=drop_excluded)
+        depends_on = [dates.legacy_start, dates.legacy_end, options.drop_excluded, extracts.fingerprint(LEGACY_TABLES)]
+        job = partial(run_legacy_job, extracts, dates=dates, options=options)
         return _run_once(spark, f"{output}/legacy", depends_on, job)
 
     def current_stage() -> str:
-        depends_on = [dates.cutover, dates.end, run_date, external_payments, extracts.fingerprint(CURRENT_TABLES)]
-        job = partial(run_current_job, extracts, dates=dates, external_payments=external_payments)
+        chosen = [options.external_payments, sorted(options.excluded_statuses), options.strip_sheet_ids]
+        depends_on = [dates.cutover, dates.end, dates.run_date, *chosen, extracts.fingerprint(CURRENT_TABLES)]
+        job = partial(write_current_claims, extracts, dates=dates, options=options)
         return _run_once(spark, f"{output}/current", depends_on, job)
 
     # Neither of the first two stages reads the other's output.
-    bind_inputs = run_together(spark, legacy_stage, current_stage, lambda: extracts.fingerprint(["claim_links"]))
-    stage_tables = table("legacy", LEGACY_OUTPUT), table("current", CURRENT_OUTPUT)
-    bound = _run_once(
-        spark,
-        f"{output}/bind",
-        bind_inputs,
-        lambda folder: run_bind_job(spark, *stage_tables, extracts["claim_links"], folder, run_date),
-    )
-    _run_once(
-        spark,
-        f"{output}/quality",
-        [bound],
-        lambda folder: run_quality_job(read_table(spark, table("bind", BOUND_OUTPUT), BOUND_CLAIMS), folder),
-    )
+    key_map = partial(extracts.fingerprint, ["claim_links"])
+    legacy, current, links = run_together(spark, legacy_stage, current_stage, key_map)
+
+    def check(folder: str) -> None:
+        run_quality_job(read_table(spark, table("bind", BOUND_OUTPUT), BOUND_CLAIMS), folder)
+
+    def bind_and_quality_stages() -> None:
+        stage_tables = table("legacy", LEGACY_OUTPUT), table("current", CURRENT_OUTPUT)
+        job = partial(run_bind_job, spark, *stage_tables, extracts["claim_links"], run_date=dates.run_date)
+        bound = _run_once(spark, f"{output}/bind", [legacy, current, links], job)
+        _run_once(spark, f"{output}/quality", [bound], check)
+
+    def review_stage() -> None:
+        job = partial(write_review_reports, extracts, f"{output}/current", dates=dates)
+        _run_once(spark, f"{output}/review", [current], job)
+
+    run_together(spark, bind_and_quality_stages, review_stage)
     return read_table(spark, table("quality", CHECKED_OUTPUT), CHECKED_CLAIMS)
 
 

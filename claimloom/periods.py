@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+STORED_RUN_DATE = date(2019, 12, 16)
+
 
 @dataclass(frozen=True)
 class ReportingDates:
@@ -13,14 +15,19 @@ class ReportingDates:
         legacy_end: legacy claims finalised, and payments processed, before this day count.
         cutover: first day on which payments of the current system count.
         end: last day of the period; later decisions are rolled back, later payments left out.
-        run: the day on which the current system's exports were taken.
+        run: the day on which the current system's exports were taken, unless their footers say so.
     """
 
     legacy_start: date = date(2014, 1, 1)
     legacy_end: date = date(2019, 6, 7)
     cutover: date = date(2019, 6, 8)
     end: date = date(2019, 11, 13)
-    run: date = date(2019, 12, 16)
+    run: date | None = None
+
+    @property
+    def run_date(self) -> date:
+        """The given run date, or else that of the stored extracts."""
+        return self.run or STORED_RUN_DATE
 
 
 DEFAULT_DATES = ReportingDates()

@@ -7,41 +7,51 @@ from claimloom.functions.numbers import add_up, total
 from claimloom.operators.columns import aggregate, as_source, extend, project
 from claimloom.operators.joins import join_on
 from claimloom.operators.ordering import joined_in_order
+from claimloom.plans.current.rollups import split_by_added_payment
 from claimloom.sources.storage import materialize
 
 EXTERNAL_CLAIM = ["external_claim"]
 
-# The columns of a claim that ``with_external_payments`` needs.
-PAYMENT_INPUTS = ("external_claim", "amount_paid", "sheet_paid", "first_paid", "last_paid", "processed_date")
+_EXTERNALLY_PAID = add_up("external__amount_paid", "sheet_paid")
 
 
-def with_external_payments(claims: DataFrame, totals: DataFrame) -> DataFrame:
-    """Replace every claim's ``amount_paid`` by its external total plus its hand-typed payments.
-
-    A total attaches only where a single row has its claim number, so that none is counted twice.
-    """
-    sole = aggregate(claims, EXTERNAL_CLAIM, candidates="count(*)").where("candidates = 1")
+def _beside_sole_total(claims: DataFrame, totals: DataFrame, rows: str) -> DataFrame:
+    """A total attaches only where a single row has its claim number, so that none is counted twice."""
+    sole = aggregate(claims, EXTERNAL_CLAIM, candidates=f"sum({rows})").where("candidates = 1")
     linked = as_source(totals.join(sole, EXTERNAL_CLAIM, "left_semi"), "external", EXTERNAL_CLAIM)
+    return join_on(claims, linked, EXTERNAL_CLAIM)
+
+
+def with_external_payments(claims: DataFrame, totals: DataFrame) -> DataFrame:
+    """Replace every claim's ``amount_paid`` by its hand-typed payments plus the external total that is its alone."""
     return project(
-        join_on(claims, linked, EXTERNAL_CLAIM),
+        _beside_sole_total(claims, totals, "1"),
         claims.columns,
-        amount_paid=add_up("external__amount_paid", "sheet_paid"),
+        amount_paid=_EXTERNALLY_PAID,
         first_paid="least(first_paid, external__first_paid)",
         last_paid="greatest(last_paid, external__last_paid)",
         processed_date="greatest(processed_date, external__processed_date)",
     )
 
 
-def paid_differences(claims: DataFrame, totals: DataFrame) -> DataFrame:
-    """The claims and their money before and after ``with_external_payments``, by type and ``change``."""
-    switched = with_external_payments(extend(claims, paid_before="amount_paid"), totals)
-    changes = [("amount_paid = paid_before", "same"), ("amount_paid > paid_before", "higher")]
+def paid_differences(counted: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """The claims and their money before and after ``with_external_payments``, by type and ``change``.
+
+    The claims' rows are not built. ``counted`` has each reported benefit of the fold ``members`` once, with its
+    number of ``rows``. A row's amount falls if folding added more to it than the switch gives back.
+    """
+    switched = extend(_beside_sole_total(materialize(counted), totals, "rows"), paid_after=_EXTERNALLY_PAID)
+    sides = extend(
+        split_by_added_payment(switched, members, "paid_after - amount_paid"),
+        change=first_label([("side = 0", "same"), ("side < 0", "higher")], "'lower'"),
+        repeats="rows div greatest(takes, 1)",
+    )
     return aggregate(
-        extend(switched, change=first_label(changes, "'lower'")),
+        sides,
         ["claim_type", "change"],
-        claims="count(*)",
-        paid_before=total("paid_before"),
-        paid_after=total("amount_paid"),
+        claims="sum(repeats * folds)",
+        paid_before=total(f"repeats * {add_up('folds * amount_paid', 'added_paid')}"),
+        paid_after=total("repeats * folds * paid_after"),
     )
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.periods import EXTERNAL_DATES
-from claimloom.plans.current import cases, external, payments, rollups
+from claimloom.plans.current import cases, external, payments, review, rollups
 from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize
 
 
 def system_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +47,16 @@ def external_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
 def external_payment_links(spark: SparkSession, folder: str) -> DataFrame:
     """Which external totals attach to exactly one claim, and which have to be linked by hand."""
     current = CurrentSystem(Extracts(spark, folder), EXTERNAL_DATES)
-    return external.link_states(current.claim_row_counts(), current.external_totals())
+    counted = current.with_row_counts(current.fold_members(current.unpaid_benefits(), ["external_claim"]))
+    return external.link_states(counted.select("benefit_id", "external_claim", "rows"), current.external_totals())
 
 
 def external_payment_differences(spark: SparkSession, folder: str) -> DataFrame:
     """By claim type, how the amounts paid change when the external system is the source of money."""
     current = CurrentSystem(Extracts(spark, folder), EXTERNAL_DATES)
-    claims = materialize(current.claims(columns=["claim_type", *external.PAYMENT_INPUTS]))
-    return external.paid_differences(claims, current.external_totals())
+    carried = ["claim_type", "external_claim", "amount_paid", "own_amount_paid", "sheet_paid"]
+    members = current.fold_members(current.paid_benefits(), carried)
+    return external.paid_differences(current.with_row_counts(members), members, current.external_totals())
 
 
 def benefit_claim_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +133,7 @@ def lossless_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def additional_review_list(spark: SparkSession, folder: str) -> DataFrame:
     """The core benefits that absorbed an additional amount, for claims staff to check case by case."""
-    return CurrentSystem(Extracts(spark, folder)).review_list()
+    return review.absorbing_cores(CurrentSystem(Extracts(spark, folder)).noted_folds())
 
 
 def rollup_money_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import from_source, literal, one_of
-from claimloom.functions.numbers import add_up, total
-from claimloom.operators.columns import aggregate, as_source, extend, project
+from claimloom.functions.numbers import add_up, money, total
+from claimloom.operators.columns import aggregate, as_source, extend, project, stack_rows
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import fan_out_join, join_on
+from claimloom.operators.ordering import with_running
 from claimloom.plans.current.benefits import ADDITIONAL, CONTRIBUTION
 from claimloom.plans.current.cases import CASE
 from claimloom.sources.storage import materialize
@@ -54,8 +55,11 @@ _NOTE_GROUPINGS = {
 }
 
 # The cores and folded benefits of one such group are matched with each other.
-_FOLD_GROUP = [*CASE, "category", "event_date", "outcome"]
-_FOLD_KEY = [*_FOLD_GROUP, "additional"]
+FOLD_GROUP = [*CASE, "category", "event_date", "outcome"]
+_FOLD_KEY = [*FOLD_GROUP, "additional"]
+
+# So many dollars hold at most 100,000 different amounts, which one task sorts with ease.
+_DOLLARS_PER_STRETCH = 1000
 
 
 def with_siblings(benefits: DataFrame) -> DataFrame:
@@ -125,30 +129,56 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
     """Drop the ``folded`` benefits of ``fold_contributions`` and add their amounts to the core benefits.
 
     A core takes every folded benefit with its category, event date and outcome, one row for each, named
-    in ``additional_id`` and adding that benefit's own amounts. ``carried`` names further columns to keep.
+    in ``additional_id`` and adding that benefit's own amounts, which stay as ``additional_<amount>``.
+    ``carried`` names further columns to keep.
     """
     own = [f"own_{amount}" for amount in AMOUNTS]
-    columns = dict.fromkeys(["benefit_id", *_FOLD_KEY, *AMOUNTS, *own, *carried, "folded"])
-    rows = materialize(benefits.selectExpr(*columns))
+    rows = fold_members(benefits, ["benefit_id", *AMOUNTS, *own, *carried])
     # Keyed as not additional, a folded benefit meets only the cores.
     for_cores = project(rows.where("folded"), [*_FOLD_KEY, "benefit_id", *own], additional="false")
     joined = fan_out_join(rows.where("NOT folded"), as_source(for_cores, "added", _FOLD_KEY), _FOLD_KEY)
     return extend(
         joined,
         additional_id="added__benefit_id",
-        additional_amount="added__own_benefit_amount",
+        **{f"additional_{amount}": from_source("added", f"own_{amount}") for amount in AMOUNTS},
         **{amount: add_up(amount, from_source("added", f"own_{amount}")) for amount in AMOUNTS},
     )
 
 
-def with_match_counts(benefits: DataFrame, carried: Iterable[str]) -> DataFrame:
-    """The benefits that ``fold_additional`` keeps, each once, with the number of folded ones that it ``takes``."""
-    rows = materialize(benefits.selectExpr(*_FOLD_KEY, "folded", *carried))
-    offered = aggregate(rows.where("folded"), _FOLD_GROUP, takes="count(*)")
-    kept = join_on(rows.where("NOT folded"), offered, _FOLD_GROUP)
+def fold_members(benefits: DataFrame, carried: Iterable[str]) -> DataFrame:
+    """The benefits of ``fold_contributions``, stored with ``carried`` and with what ties cores to folded benefits."""
+    return materialize(benefits.selectExpr(*dict.fromkeys([*_FOLD_KEY, "folded", *carried])))
+
+
+def with_match_counts(members: DataFrame) -> DataFrame:
+    """The ``fold_members`` that ``fold_additional`` keeps, each once, with the number of folded ones it ``takes``."""
+    offered = aggregate(members.where("folded"), FOLD_GROUP, takes="count(*)")
+    kept = join_on(members.where("NOT folded"), offered, FOLD_GROUP)
     return extend(kept, takes="if(additional, 0, coalesce(takes, 0))")
 
 
+def split_by_added_payment(kept: DataFrame, members: DataFrame, limit: str) -> DataFrame:
+    """Sort each kept benefit's folded rows by whether the payment added to it is below, at or above ``limit``.
+
+    ``kept`` is from ``with_match_counts``. Each gets a row per ``side`` (-1, 0 or 1) that occurs, with the number of
+    ``folds`` and their ``added_paid``. A benefit that takes nothing has one fold, which adds 0. The limits are
+    placed among the group's sorted payments, so the rows are never built.
+    """
+    point = [*FOLD_GROUP, "amount"]
+    asking = materialize(extend(kept, amount=limit))
+    offers = members.where("folded").selectExpr(*FOLD_GROUP, "own_amount_paid AS amount", "true AS offered")
+    points = aggregate(stack_rows([offers, asking.where("takes > 0").select(*point)]), point, equal="count(offered)")
+    sums = {"up_to": "equal", "paid": money("equal * amount")}
+    running = with_running(points, FOLD_GROUP, "amount", _DOLLARS_PER_STRETCH, "sum", **sums)
+    totals = aggregate(offers, FOLD_GROUP, all_paid="sum(amount)")
+    placed = join_on(join_on(asking.where("takes > 0"), running, point), totals, FOLD_GROUP)
+    below, at, above = map(money, ("paid - equal * amount", "equal * amount", "all_paid - paid"))
+    sides = f"-1, up_to - equal, {below}, 0, equal, {at}, 1, takes - up_to, {above}"
+    taking = placed.selectExpr(*kept.columns, f"stack(3, {sides}) AS (side, folds, added_paid)").where("folds > 0")
+    alone = asking.where("takes = 0").selectExpr(*kept.columns, "-int(sign(amount)) AS side", "1L AS folds")
+    return extend(stack_rows([taking, alone]), added_paid=add_up("added_paid"))
+
+
 def fold_losslessly(benefits: DataFrame) -> DataFrame:
     """Fold by the same ties, but so that each benefit is counted in exactly one row.
 
@@ -190,6 +220,6 @@ def money_differences(siblings: DataFrame) -> DataFrame:
             f" + sum(if(folded, {added}, 0)) * count_if({_IS_CORE})"
             f" + sum(if(additional AND NOT contribution AND NOT folded, {whole}, 0))"
         )
-    groups = aggregate(_taking_contributions(siblings), _FOLD_GROUP, **sums)
+    groups = aggregate(_taking_contributions(siblings), FOLD_GROUP, **sums)
     per_case = {name: f"sum({name})" if name.startswith("rows") else total(name) for name in sums}
     return aggregate(groups, CASE, **per_case).where("paid_before != paid_after OR amount_before != amount_after")

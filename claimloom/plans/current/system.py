@@ -13,16 +13,11 @@ from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current import cases, external, payments, rollups
 from claimloom.plans.current.benefits import as_at, group_benefits, reportable
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.schemas import CURRENT_CLAIMS, DERIVED_BENEFITS
+from claimloom.sources.schemas import CURRENT_CLAIMS, DERIVED_BENEFITS, FOLDED_BENEFITS
 from claimloom.sources.storage import materialize
 
 CURRENT_TABLES = ("benefits", "payment_lines", "payment_headers", "case_records", "lookup_sheets")
 
-REVIEW_COLUMNS = (
-    "benefit_id", "additional_id", "case_number", "category", "event_date", "benefit_name", "core_amount",
-    "additional_amount", "total_amount", "status", "closed_reason", "outcome", "rollup_notes",
-)
-
 _SCOPE_COLUMNS = ("case_type", "case_status", "notified_date")
 
 
@@ -87,44 +82,43 @@ class CurrentSystem:
         """Rows that know their siblings, with the notes on what folding may get wrong."""
         return rollups.with_rollup_notes(rows, cases.repeated_cases(self.extracts["case_records"]))
 
-    def review_list(self) -> DataFrame:
-        """The core benefits that absorbed an additional amount, case by case."""
-        carried = ["benefit_name", "status", "closed_reason", *rollups.NOTE_FACTS]
-        absorbing = self.noted(self.folded(self.paid_benefits(), carried).where("additional_amount > 0"))
-        listed = project(absorbing, REVIEW_COLUMNS, core_amount="own_benefit_amount", total_amount="benefit_amount")
-        return listed.orderBy("case_number", "category", "event_date", "benefit_id", "additional_id")
+    def noted_folds(self, paid: DataFrame | None = None) -> DataFrame:
+        """The ``folded`` rows of ``paid_benefits``, with their notes and the parts that their amounts are made of."""
+        paid = self.paid_benefits() if paid is None else paid
+        carried = [*(name for name in FOLDED_BENEFITS.names if name in paid.columns), *rollups.NOTE_FACTS]
+        return self.noted(self.folded(paid, carried)).selectExpr(*FOLDED_BENEFITS.names)
 
-    def claims(self, paid: DataFrame | None = None, columns: Iterable[str] = CURRENT_CLAIMS.names) -> DataFrame:
-        """The finished current claims table, or some ``columns`` of it, from ``paid_benefits``.
+    def claims(self, folds: DataFrame | None = None) -> DataFrame:
+        """The finished current claims table, from ``folds`` if the ``noted_folds`` have been stored already.
 
         Benefits are folded before the reportable ones are picked, since any sibling can contribute.
         """
-        paid = self.paid_benefits() if paid is None else paid
-        wanted = [*columns, *_SCOPE_COLUMNS]
-        carried = [*(name for name in wanted if name in paid.columns), *rollups.NOTE_FACTS]
-        rows = self._detailed(self.noted(self._reportable(self.folded(paid, carried))))
+        rows = self._detailed(self.reportable(self.noted_folds() if folds is None else folds))
         # Repeated case details copy the additional benefit too, and each copy of the core takes them all.
         repeated = repeat_rows(rows, "if(additional_id IS NULL, 1, copies)")
-        return project(repeated, columns, run_date=literal(self.dates.run))
+        return project(repeated, CURRENT_CLAIMS.names, run_date=literal(self.dates.run_date))
+
+    def fold_members(self, paid: DataFrame, carried: Iterable[str]) -> DataFrame:
+        """The benefits of ``with_contributions``, stored with ``carried`` and all that ``with_row_counts`` needs."""
+        return rollups.fold_members(self.with_contributions(paid), ["benefit_id", *_SCOPE_COLUMNS, *carried])
 
-    def claim_row_counts(self) -> DataFrame:
-        """Each benefit of ``claims`` with its external claim number and its ``rows`` there, which are not built."""
-        carried = ["benefit_id", "external_claim", *_SCOPE_COLUMNS]
-        kept = self._reportable(rollups.with_match_counts(self.with_contributions(self.unpaid_benefits()), carried))
+    def with_row_counts(self, members: DataFrame) -> DataFrame:
+        """Each of ``fold_members`` that is in ``claims``, with its number of ``rows`` there, which are not built."""
+        kept = self.reportable(rollups.with_match_counts(members))
         copied = join_on(kept, cases.repeated_cases(self.extracts["case_records"]), cases.CASE)
-        rows = "coalesce(copies, 1) * greatest(takes * coalesce(copies, 1), 1)"
-        return copied.selectExpr("benefit_id", "external_claim", f"{rows} AS rows")
+        return extend(copied, rows="coalesce(copies, 1) * greatest(takes * coalesce(copies, 1), 1)")
 
     def reported_benefits(self) -> DataFrame:
         """The benefits that ``claims`` has rows for, each once, without payments or case details."""
-        return self._reportable(self.with_contributions(self.unpaid_benefits()).where("NOT folded"))
+        return self.reportable(self.with_contributions(self.unpaid_benefits()).where("NOT folded"))
 
     def externally_paid(self, claims: DataFrame) -> DataFrame:
         """``claims`` with the external system's money and the fund's member details."""
         paid = external.with_external_payments(materialize(claims), self.external_totals())
         return external.with_membership(paid, cases.latest_memberships(self.extracts["case_records"]))
 
-    def _reportable(self, benefits: DataFrame) -> DataFrame:
+    def reportable(self, benefits: DataFrame) -> DataFrame:
+        """Those of ``benefits`` that count as claims on the end date."""
         return reportable(benefits, literal(self.dates.end))
 
     def _detailed(self, benefits: DataFrame) -> DataFrame:

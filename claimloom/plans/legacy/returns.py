@@ -1,12 +1,15 @@
 """Later word on legacy claims from the claims database and two regulator returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import by_priority, first_label, from_source, literal, one_of, recode
 from claimloom.functions.text import contains, mentions
-from claimloom.operators.columns import as_source, project
-from claimloom.operators.joins import fan_out_join
+from claimloom.operators.columns import aggregate, as_source, field_values, project
+from claimloom.operators.joins import fan_out_joins, join_on, matching
 from claimloom.plans.vocabulary import CLAIM_KEY, DEATH_TYPES
+from claimloom.sources.storage import materialize
 
 # Each source's status wording and the outcome it means; the first rule that holds counts. An
 # undetermined claim may have been decided since, so that wording gives no outcome. The sources
@@ -68,12 +71,34 @@ def apply_returns(claims: DataFrame, returns: DataFrame) -> DataFrame:
     A field takes the word of the highest authority that has one, and the amount paid can only rise.
     Returns add and remove no claim, but one that lists a claim twice repeats its row.
     """
-    rows = as_source(claims, "own", CLAIM_KEY)
-    for source in SOURCES:
-        word = returns.where(f"source = {literal(source)}")
-        rows = fan_out_join(rows, as_source(word, source, CLAIM_KEY), CLAIM_KEY)
+    words = [as_source(returns.where(f"source = {literal(source)}"), source, CLAIM_KEY) for source in SOURCES]
+    rows = fan_out_joins(as_source(claims, "own", CLAIM_KEY), words, CLAIM_KEY)
     ranked = [*reversed(SOURCES), "own"]
     chosen = by_priority(["own"], (name for name in claims.columns if name not in CLAIM_KEY))
     chosen |= by_priority(ranked, CORRECTED_COLUMNS)
     chosen["amount_paid"] = f"greatest({', '.join(from_source(source, 'amount_paid') for source in ranked)})"
     return project(rows, claims.columns, **chosen)
+
+
+def corrected_values(claims: DataFrame, returns: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each claim's distinct non-null ``value`` of each ``field`` after ``apply_returns``, whose rows are not built.
+
+    A source that gives a field on all its rows hides the sources below it. One with a gap lets them through.
+    """
+    ranks = {source: rank for rank, source in enumerate(SOURCES, 1)}
+    own = materialize(field_values(claims, [*CLAIM_KEY, "0 AS rank"], fields, "value"))
+    corrected = [field for field in fields if field in CORRECTED_COLUMNS]
+    ranked = [*CLAIM_KEY, f"{recode('source', ranks, 'NULL')} AS rank"]
+    given = materialize(field_values(matching(returns, own, CLAIM_KEY), ranked, corrected, "value").distinct())
+    of_field = [*CLAIM_KEY, "field"]
+    gapless = aggregate(given, [*of_field, "rank"], gaps="count_if(value IS NULL)").where("gaps = 0")
+    stated = join_on(own.unionByName(given), aggregate(gapless, of_field, hiding="max(rank)"), of_field)
+    return stated.where("value IS NOT NULL AND rank >= coalesce(hiding, 0)").select(*of_field, "value").distinct()
+
+
+def corrected_row_counts(claims: DataFrame, returns: DataFrame) -> DataFrame:
+    """The number of ``rows`` that each claim has after ``apply_returns``, which are not built."""
+    repeats = " * ".join(f"greatest(count_if(source = {literal(source)}), 1)" for source in SOURCES)
+    own = aggregate(claims, CLAIM_KEY, rows="count(*)")
+    counted = join_on(own, aggregate(returns, CLAIM_KEY, repeats=repeats), CLAIM_KEY)
+    return counted.selectExpr(*CLAIM_KEY, "rows * coalesce(repeats, 1) AS rows")

@@ -1,13 +1,16 @@
 """The legacy steps, wired to a run's extracts."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.legacy import cleaning, merging, returns
 from claimloom.plans.lookups import on_scheme_list
+from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.storage import materialize
 
 LEGACY_TABLES = ("open_claims", "closed_claims", "legacy_payments", "lookup_sheets", "claim_returns")
 
@@ -54,8 +57,9 @@ class LegacySystem:
         return cleaning.consolidate_payments(self.ledger())
 
     def reports(self) -> merging.CleanReports:
-        """All four cleaned extracts."""
-        return merging.CleanReports(self.open(), self.old(), self.closed(), self.payments())
+        """All four cleaned extracts. Merging reads the three reports several times, so they are stored."""
+        cleaned = (partial(materialize, rows) for rows in (self.open(), self.old(), self.closed()))
+        return merging.CleanReports(*run_together(self.extracts.spark, *cleaned), self.payments())
 
     def returns(self) -> DataFrame:
         """The standardised outside returns."""

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import by_priority, literal, recode
 from claimloom.functions.numbers import add_up
-from claimloom.operators.columns import as_source, extend, missing_texts_as_null, project
-from claimloom.operators.joins import fan_out_join, not_matching
+from claimloom.functions.text import missing_as_null
+from claimloom.operators.columns import as_source, extend, missing_texts_as_null, project, stack_rows
+from claimloom.operators.joins import fan_out_join, matching, not_matching
 from claimloom.plans.linking.key_map import BENEFIT
 from claimloom.plans.vocabulary import CLAIM_KEY, DEATH_TYPES, NEEDS_INVESTIGATION
 from claimloom.sources.schemas import BOUND_CLAIMS
+from claimloom.sources.storage import materialize
 
 # The current system has the later word on a migrated claim, but the legacy system saw it begin.
 CURRENT_FIRST = (
@@ -51,13 +53,25 @@ class Binding:
     def _current(self) -> DataFrame:
         return missing_texts_as_null(self.current_claims)
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        """Null matches null, so claims without a link take any rows ``without_id``. They then get a link to null."""
+        if self.without_id().isEmpty():
+            return self.links
+        unlinked = not_matching(self._legacy.selectExpr(*CLAIM_KEY).distinct(), self.links, CLAIM_KEY)
+        return stack_rows([self.links, unlinked])
+
+    def without_id(self) -> DataFrame:
+        """The current rows whose benefit id is empty or 'NA', and so is read as missing."""
+        return self.current_claims.where(f"{missing_as_null('benefit_id')} IS NULL")
+
     def migrated(self, run_date: date | None) -> DataFrame:
         """Every legacy claim, merged with each current row that a link ties it to.
 
         Links meet their benefits first. Most legacy claims have no link, and would otherwise all be
         shuffled to one task on a null benefit id.
         """
-        linked = fan_out_join(self.links, as_source(self._current, "current", BENEFIT), BENEFIT)
+        linked = materialize(fan_out_join(self._links, as_source(self._current, "current", BENEFIT), BENEFIT))
         legacy_first = by_priority(["legacy", "current"], LEGACY_FIRST)
         return project(
             fan_out_join(as_source(self._legacy, "legacy", CLAIM_KEY), linked, CLAIM_KEY),
@@ -80,8 +94,7 @@ class Binding:
 
     def current_only(self) -> DataFrame:
         """The current claims whose benefit id is on no ``migrated`` row, in the same shape."""
-        claims = self._legacy.selectExpr(*CLAIM_KEY).distinct()
-        taken = fan_out_join(claims, self.links, CLAIM_KEY)
+        taken = matching(self._links, self._legacy, CLAIM_KEY)
         return project(
             not_matching(self._current, taken, BENEFIT),
             BOUND_CLAIMS.names,

@@ -39,7 +39,7 @@ def benefit_renumbering(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_legacy_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Each legacy claim merged with its migrated benefit, with what both systems paid added up."""
-    return build_binding(Extracts(spark, folder)).migrated(DEFAULT_DATES.run)
+    return build_binding(Extracts(spark, folder)).migrated(DEFAULT_DATES.run_date)
 
 
 def current_only_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,16 +55,15 @@ def cross_system_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The fields on which the two systems disagree about a migrated claim."""
     extracts = Extracts(spark, folder)
     legacy, benefits = LegacySystem(extracts), CurrentSystem(extracts).reported_benefits()
-    claims = legacy.claims(legacy.reports().unpaid())
-    return comparisons.field_conflicts(claims, benefits, extracts["case_records"], _links(extracts))
+    claims = legacy.classified(legacy.reports().unpaid())
+    return comparisons.field_conflicts(claims, legacy.returns(), benefits, extracts["case_records"], _links(extracts))
 
 
 def cutover_double_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The current-system payments for days that the legacy system had already paid on the same claim."""
     extracts = Extracts(spark, folder)
     lines = counted_lines(CurrentSystem(extracts).system_lines(), extracts["benefits"], DEFAULT_DATES)
-    ledger = LegacySystem(extracts).ledger()
-    return comparisons.double_payments(lines, ledger, _links(extracts), DEFAULT_DATES.cutover)
+    return comparisons.double_payments(lines, LegacySystem(extracts).ledger(), _links(extracts))
 
 
 def unlinked_claim_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ SELECT coalesce(c.scheme_number, l.scheme_number) AS scheme_number,
     (coalesce(l.amount_paid, 0) + coalesce(c.amount_paid, 0))::DECIMAL(18, 2) AS amount_paid,
     list_min([l.first_paid, c.first_paid]) AS first_paid, list_max([l.last_paid, c.last_paid]) AS last_paid,
     l.processed_date, DATE '2019-12-16' AS run_date, '' AS rollup_notes
-FROM clean_claim_links k
-LEFT JOIN handed_over_current_claims c ON k.benefit_id IS NOT DISTINCT FROM c.benefit_id
-RIGHT JOIN handed_over_legacy_claims l
+FROM handed_over_legacy_claims l
+LEFT JOIN clean_claim_links k
     ON l.member_number IS NOT DISTINCT FROM k.member_number AND l.claim_type IS NOT DISTINCT FROM k.claim_type
+LEFT JOIN handed_over_current_claims c ON k.benefit_id IS NOT DISTINCT FROM c.benefit_id

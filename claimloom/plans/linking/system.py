@@ -1,5 +1,8 @@
 """Both systems' steps, wired to a run's extracts."""
 
+from pyspark.sql import DataFrame
+
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CURRENT_TABLES, CurrentSystem
 from claimloom.plans.legacy.system import LEGACY_TABLES, LegacySystem
@@ -12,12 +15,26 @@ from claimloom.sources.storage import materialize
 BOUND_TABLES = tuple(dict.fromkeys([*LEGACY_TABLES, *CURRENT_TABLES, "claim_links"]))
 
 
-def build_binding(extracts: Extracts, dates: ReportingDates = DEFAULT_DATES, scheme_list: str | None = None) -> Binding:
-    """Build both claims tables at the same time, ready to be bound; the legacy one for ``scheme_list`` only."""
+def build_binding(
+    extracts: Extracts,
+    dates: ReportingDates = DEFAULT_DATES,
+    options: StageOptions = DEFAULT_OPTIONS,
+    scheme_list: str | None = None,
+    paid: DataFrame | None = None,
+) -> Binding:
+    """Build both claims tables at the same time, ready to be bound; the legacy one for ``scheme_list`` only.
+
+    ``paid`` may give the current benefits with their payments, if these have been worked out already.
+    """
     extracts.check(BOUND_TABLES)
-    legacy, current = run_together(
-        extracts.spark,
-        lambda: materialize(LegacySystem(extracts, dates, scheme_list).claims()),
-        lambda: materialize(CurrentSystem(extracts, dates).claims()),
+    legacy = LegacySystem(extracts, dates, scheme_list)
+    current = CurrentSystem(extracts, dates, options.strip_sheet_ids)
+
+    def current_claims() -> DataFrame:
+        claims = current.claims(current.noted_folds(paid))
+        return materialize(current.externally_paid(claims) if options.external_payments else claims)
+
+    tables = run_together(
+        extracts.spark, lambda: materialize(legacy.claims(drop_excluded=options.drop_excluded)), current_claims
     )
-    return Binding(legacy, current, clean_links(extracts["claim_links"]))
+    return Binding(*tables, clean_links(extracts["claim_links"]))

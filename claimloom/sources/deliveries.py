@@ -3,6 +3,7 @@
 A delivery is a table of physical lines: ``file_name``, ``line_no`` and ``line``. The part of a file's
 name before the first '/' is its folder, which says what report it is. Each line stands alone, so a
 stray quote spoils one line and not the rest of its file, and a file of any size is split among tasks.
+Where quoted fields may hold line breaks, ``read_records`` first joins the lines of such a record into one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +17,10 @@ from claimloom.functions.logic import first_label, literal, one_of, recode
 from claimloom.functions.numbers import read_amount, read_integer
 from claimloom.functions.text import missing_as_null, without_white_space
 from claimloom.operators.columns import aggregate, extend, extend_once, project, stack_rows
+from claimloom.operators.ordering import with_running
 from claimloom.operators.picking import top_per
 from claimloom.sources.reports import DELIVERED_REPORTS, FOOTER_LINES, Report
-from claimloom.sources.schemas import DATE, INT, MONEY, REJECTED_LINES
+from claimloom.sources.schemas import BIGINT, DATE, INT, MONEY, REJECTED_LINES
 from claimloom.sources.storage import exists, materialize
 from claimloom.sources.tables import require_location
 
@@ -30,11 +32,18 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED}"|[^",]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|[^",]*+)"?+,'
+_OPENS_FIELD = rf'^(?:{_FIELD},)*+"{_QUOTED}\z'
+_CLOSES_FIELD = rf'^{_QUOTED}"(?:,{_FIELD})*+\r?\z'
+_WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+
+# Quotes further apart than this many lines are taken to be stray, and their lines are rejected.
+LONGEST_RECORD = 10_000
+LINES_PER_STRETCH = 100_000
 
 # The last digits/digits/digits that follows a space.
 _RUN_DATE = r"(?s)^.* (\d+/\d+/\d+)"
 
-_READERS = {DATE: day_first, MONEY: read_amount, INT: read_integer}
+_READERS = {DATE: day_first, MONEY: read_amount, INT: read_integer, BIGINT: "try_cast({} AS bigint)".format}
 
 
 def split_fields(line: str) -> str:
@@ -59,16 +68,18 @@ def in_folders(lines: DataFrame, *folders: str) -> DataFrame:
     return lines.where(" OR ".join(tests))
 
 
-def read_lines(spark: SparkSession, location: str, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, folder: str, line_end: str | None = None) -> DataFrame:
     """Read the text file at ``location``, or all files directly in it, as lines of ``folder``.
 
+    Files in folders named like ``scheme=7`` are read too, and have those folders in their names.
     Each split of a file numbers its own lines; a running total over the file's splits does the rest.
     """
     require_location(spark, location)
-    split = ["file_name", "_split"]
+    split, files = ["file_name", "_split"], spark.read.text(location, lineSep=line_end)
+    name = f"substring_index(_metadata.file_path, '/', -{len(files.columns)})"
     lines = materialize(
-        spark.read.text(location).selectExpr(
-            f"{literal(folder + '/')} || url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        files.selectExpr(
+            f"{literal(folder + '/')} || url_decode(replace({name}, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS _split",
             "monotonically_increasing_id() AS _serial",
             "value AS line",
@@ -80,6 +91,42 @@ def read_lines(spark: SparkSession, location: str, folder: str) -> DataFrame:
     return lines.join(shifts, split).selectExpr("file_name", "_serial + _shift AS line_no", "line")
 
 
+def read_records(spark: SparkSession, location: str, folder: str, preamble: int) -> DataFrame:
+    """``read_lines``, but a record with quoted line breaks is one line, unchanged, under its first line's number.
+
+    Lines end in a line feed, with or without a carriage return. Those that don't join into a well-formed
+    record stay as they are, and so do the first ``preamble`` ones.
+    """
+    lines, place = read_lines(spark, location, folder, "\n"), ["file_name", "line_no"]
+    unbalanced = lines.where(f"""line_no > {preamble} AND (length(line) - length(replace(line, '"'))) % 2 = 1""")
+    if not unbalanced.isEmpty():
+        members = _record_spans(unbalanced).selectExpr("*", "explode(sequence(first, last)) AS line_no")
+        text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+        joined = aggregate(lines.join(materialize(members), place), ["file_name", "first", "last"], line=text)
+        records = materialize(joined.where(f"{_WITHOUT_RETURN} RLIKE r'{_WELL_FORMED}'"))
+        taken = records.selectExpr("file_name", "explode(sequence(first, last)) AS line_no")
+        lines = lines.join(taken, place, "left_anti").union(records.select("file_name", "first", "line"))
+    return extend(lines, line=_WITHOUT_RETURN)
+
+
+def _record_spans(unbalanced: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record, from the lines with an odd number of quotes.
+
+    Such a line pairs with the next one if it can open a field and that one can close it. Where several such
+    pairs chain, every other one is a record. A line that can do neither pairs with none and spoils nothing else.
+    """
+
+    def running(rows: DataFrame, how: str, **values: str) -> DataFrame:
+        return with_running(rows, ["file_name"], "first", LINES_PER_STRETCH, how, **values)
+
+    able = f"line RLIKE r'{_OPENS_FIELD}' AS opens", f"line RLIKE r'{_CLOSES_FIELD}' AS closes"
+    counted = running(unbalanced.selectExpr("file_name", "line_no AS first", *able), "sum", nth="1")
+    closing = counted.where("closes").selectExpr("file_name", "nth - 1 AS nth", "first AS last")
+    paired = counted.join(closing, ["file_name", "nth"], "left")
+    chained = running(paired, "max", last_unpaired=f"if(opens AND last - first < {LONGEST_RECORD}, 0, nth)")
+    return chained.where("(nth - last_unpaired) % 2 = 1").select("file_name", "first", "last")
+
+
 def read_delivered_lines(spark: SparkSession, location: str, folders: Sequence[str]) -> DataFrame:
     """The lines of those of ``folders`` that were delivered to ``location``; at least one must have been."""
     delivered = [folder for folder in folders if exists(spark, f"{location}/{folder}")] or folders

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import date
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from claimloom.functions.dates import iso_date
 from claimloom.functions.logic import literal
 from claimloom.operators.columns import project, stack_rows
 from claimloom.operators.ordering import numbered
+from claimloom.periods import ReportingDates
 from claimloom.session import run_together, split_hot_joins
-from claimloom.sources.deliveries import Delivery, read_lines
+from claimloom.sources.deliveries import Delivery, read_records
 from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import (
     DATABASE_CLAIMS,
@@ -51,7 +52,8 @@ class Extracts:
             folder: holds each table as ``<name>.parquet``.
             tables: locations of tables that are stored elsewhere, by name.
             csv_reports: a CSV file, or folder of files, by name in ``REPORTS``. It takes the place of that
-                report's stored rows. Files count as delivered in the order of their names.
+                report's stored rows. Files count as delivered in the order of their names, and a quoted
+                field may hold line breaks.
             database_claims: a table written by the database import, which takes the place of the stored
                 claim returns of source 'database'.
             wordings: for a CSV report whose headers are worded differently, the column that each means,
@@ -90,11 +92,17 @@ class Extracts:
         present = [location for location in locations.values() if exists(self.spark, location)]
         return repr([locations, wordings, files_digest(self.spark, present)])
 
-    def footer_run_date(self) -> date | None:
-        """The latest run date in the footers of the benefit exports, if these are CSV files."""
+    def with_run_date(self, dates: ReportingDates) -> ReportingDates:
+        """``dates`` with the latest run date in the footers of the benefit exports, if these are CSV files.
+
+        Raises an ``InputError`` if neither such a footer nor ``dates`` gives one.
+        """
         if "benefits" not in self._csv_reports:
-            return None
-        return self._delivery("benefits").layouts.selectExpr("max(run_date)").first()[0]
+            return dates
+        run = self._delivery("benefits").layouts.selectExpr("max(run_date)").first()[0] or dates.run
+        if run is None:
+            raise InputError(f"{self._csv_reports['benefits']}: no footer has a readable run date, and none was given")
+        return replace(dates, run=run)
 
     def rejected_lines(self, tables: Iterable[str]) -> DataFrame:
         """The malformed CSV lines that were left out of ``tables``."""
@@ -124,8 +132,8 @@ class Extracts:
     def _delivery(self, name: str) -> Delivery:
         if name not in self._deliveries:
             location = self._csv_reports[name]
-            lines = read_lines(self.spark, location, name)
-            delivery = Delivery(lines, {name: REPORTS[name]}, self._wordings.get(name))
+            records = read_records(self.spark, location, name, REPORTS[name].preamble)
+            delivery = Delivery(records, {name: REPORTS[name]}, self._wordings.get(name))
             lacking = delivery.missing_columns(REPORTS[name]).first()
             if lacking:
                 raise InputError(f"{lacking.file_name} in {location}: missing columns {lacking.missing}")

@@ -129,6 +129,18 @@ DERIVED_BENEFITS = declare(
 
 CURRENT_CLAIMS = declare(**types_of(DERIVED_BENEFITS), additional_id=TEXT, rollup_notes=TEXT, run_date=DATE)
 
+# The benefits after folding and before case details repeat them ``copies`` times, with what makes up each amount.
+FOLDED_BENEFITS = declare(
+    benefit_id=TEXT, additional_id=TEXT, case_number=TEXT, policy_number=TEXT, external_claim=TEXT,
+    benefit_name=TEXT, category=TEXT, case_type=TEXT, case_status=TEXT, claim_type=TEXT, open_status=TEXT,
+    status=TEXT, outcome=TEXT, closed_reason=TEXT, closed_category=TEXT, event_date=DATE, notified_date=DATE,
+    decision_date=DATE, closed_date=DATE, benefit_end_date=DATE, benefit_period=TEXT, waiting_period=INT,
+    waiting_units=TEXT, benefit_amount=MONEY, own_benefit_amount=MONEY, additional_benefit_amount=MONEY,
+    sum_insured=MONEY, own_sum_insured=MONEY, additional_sum_insured=MONEY, amount_paid=MONEY,
+    own_amount_paid=MONEY, additional_amount_paid=MONEY, sheet_paid=MONEY, first_paid=DATE, last_paid=DATE,
+    processed_date=DATE, rollup_notes=TEXT, copies=BIGINT,
+)
+
 BOUND_CLAIMS = declare(
     scheme_number=TEXT, scheme_name=TEXT, member_number=TEXT, benefit_id=TEXT,
     legacy_claim_number=TEXT, name=TEXT, gender=TEXT, birth_date=DATE, claim_type=TEXT,

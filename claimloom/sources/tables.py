@@ -1,13 +1,13 @@
 """Typed tables and the CSV outputs written beside them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
-from claimloom.operators.columns import extend, missing_texts_as_null, project
-from claimloom.sources.schemas import TEXT, declare, types_of
-from claimloom.sources.storage import exists, names_in, reads_at_most
+from claimloom.operators.columns import extend, missing_texts_as_null, project, quoted
+from claimloom.sources.schemas import BOUND_CLAIMS, CLAIM_REGISTER, TEXT, declare, types_of
+from claimloom.sources.storage import exists, names_in
 
 # RFC 4180 with a header. Nothing is trimmed, and null is an empty field.
 CSV_OPTIONS = {
@@ -28,8 +28,6 @@ CSV_ROWS_PER_FILE = 1_000_000
 # File systems refuse long names, so a longer value names its folder by its digest.
 _LONGEST_FOLDER_VALUE = 120
 
-_SMALL_TABLE_BYTES = 8 * 1024 * 1024
-
 
 class InputError(ValueError):
     """An input is absent, or lacks a column of the needed name and type."""
@@ -71,7 +69,8 @@ def write_table(rows: DataFrame, location: str, folder_per: str | None = None) -
     if folder_per is None:
         _replacing(rows, location, []).parquet(location)
     else:
-        _replacing(_gathered(rows, folder_per), location, [folder_per]).parquet(location)
+        # Rebalancing keeps every task from writing into every folder, and still splits a frequent value.
+        _replacing(rows.hint("rebalance", folder_per), location, [folder_per]).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -82,7 +81,7 @@ def write_csv(rows: DataFrame, location: str, folders: Mapping[str, str] | None
     has a file only where there are rows: with no rows it is left empty, not stale.
     """
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    plain = project(rows, rows.columns, **{name: f"format_number({name}, '0.{'#' * 30}')" for name in doubles})
+    plain = project(rows, rows.columns, **{name: f"format_number({quoted(name)}, '0.{'#' * 30}')" for name in doubles})
     if folders:
         plain = extend(plain, **{name: folder_name(value) for name, value in folders.items()})
     writer = _replacing(plain, location, list(folders or ()))
@@ -94,18 +93,33 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
 
     Empty text and 'NA' come back null. A value that is not of its declared type fails the read.
     """
+    rows = _read_whole_csv(spark, location, lambda header: schema)
+    require_columns(location, rows.schema, schema)
+    return rows.selectExpr(*schema.names)
+
+
+def read_claims(spark: SparkSession, location: str) -> DataFrame:
+    """Read a bound table or a register, in either form, with all its columns.
+
+    A CSV file is a register if it has ``row_no``. Columns that neither table declares are text.
+    """
+    if is_csv(location):
+        return _read_whole_csv(spark, location, lambda names: CLAIM_REGISTER if "row_no" in names else BOUND_CLAIMS)
+    require_location(spark, location)
+    return spark.read.parquet(location)
+
+
+def _read_whole_csv(spark: SparkSession, location: str, types: Callable[[list[str]], StructType]) -> DataFrame:
     require_location(spark, location)
     options = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    declared = types_of(schema)
     header = spark.read.options(**options).csv(location).columns
     # A spreadsheet saves with CRLF. Spark's own guess at line ends would also alter those inside values.
     if header and header[-1].endswith("\r"):
         options["lineSep"] = "\r\n"
         header = spark.read.options(**options).csv(location).columns
+    declared = types_of(types(header))
     found = declare(**{name: declared.get(name, TEXT) for name in header})
-    require_columns(location, found, schema)
-    rows = spark.read.schema(found).options(**options).csv(location)
-    return missing_texts_as_null(rows.selectExpr(*declared))
+    return missing_texts_as_null(spark.read.schema(found).options(**options).csv(location))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -140,17 +154,6 @@ def folder_name(value: str) -> str:
         ELSE {encoded} END"""
 
 
-def _gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each value's rows together, so that not every task writes a file into every folder.
-
-    Rebalancing splits a frequent value over many tasks. It would give a small table to a single task,
-    though, where the time goes into opening the files; such a table is dealt out to all cores.
-    """
-    if reads_at_most(rows, _SMALL_TABLE_BYTES):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
-
-
 def _replacing(rows: DataFrame, location: str, folders: list[str]) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``location``, and refuses to replace anything else."""
     written = ("part-", "_", ".", *(f"{folder}=" for folder in folders))

@@ -44,10 +44,7 @@ def write_extracts(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def write_report(folder: Path, extracts: str, name: str) -> str:
-    """Write the stored rows of one report as the CSV file that its system would deliver.
-
-    Rows with a line break are left out, since a delivered line stands alone.
-    """
+    """Write the stored rows of one report as the CSV file that its system would deliver."""
     report, path = REPORTS[name], folder / f"{name}.csv"
     stored = pq.read_table(f"{extracts}/{report.table}.parquet").to_pylist()
     stored.sort(key=lambda row: row.get("row_no", 0))
@@ -56,7 +53,7 @@ def write_report(folder: Path, extracts: str, name: str) -> str:
         writer = csv.writer(file)
         writer.writerows([["Title"]] * report.preamble)
         writer.writerow(column.replace("_", " ").title() for column in report.columns)
-        writer.writerows(row for row in rows if not any("\n" in str(cell) or "\r" in str(cell) for cell in row))
+        writer.writerows(rows)
         writer.writerows([[], ["a"], ["b"], ["c"], ["Run on 20/12/2019 9:00"], ["end"]] if report.footer else [])
     return str(path)
 

@@ -12,7 +12,7 @@ from tests.helpers import assert_matches_sql, settings
 EXACT = [name for name in QUERIES if name in DEFINITIONS]
 
 
-def test_only_estimates_and_models_lack_a_definition():
+def test_only_estimates_models_and_the_comparison_of_two_runs_lack_a_definition():
     assert set(QUERIES) - set(EXACT) == {
         "approx_members_paid",
         "approx_decision_delays",
@@ -20,6 +20,7 @@ def test_only_estimates_and_models_lack_a_definition():
         "income_duration_model",
         "link_scoring_model",
         "claim_anomaly_scores",
+        "restatement_job",
     }
 
 

@@ -1,26 +1,34 @@
 """What the batch jobs write, replace, reuse and leave alone."""
 
+import csv
 import shutil
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import main
 from claimloom.definitions import definition
-from claimloom.jobs import quality
+from claimloom.jobs import current, quality
 from claimloom.jobs.bind import run_bind_job, run_scheme_list_job
-from claimloom.jobs.current import run_current_job
+from claimloom.jobs.current import ReviewError, run_current_job
 from claimloom.jobs.quality import run_tender_job
 from claimloom.jobs.refresh import run_refresh
 from claimloom.operators.columns import missing_texts_as_null
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.current.queries import additional_review_list
 from claimloom.plans.quality.checking import with_exceptions
+from claimloom.sources import storage
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.schemas import CLAIM_REGISTER
 from claimloom.sources.tables import InputError
-from tests.helpers import assert_rows, csv_rows, extract, run_sql, write_report
+from tests.helpers import assert_rows, csv_rows, extract, run_sql, write_extracts, write_report
+from tests.test_worked_audits import LOOKUPS, typed
+from tests.test_worked_examples import benefit, closed, listed
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +47,9 @@ def refreshed(spark, awkward, tmp_path_factory):
         ("legacy/clean_payments.csv", "consolidate_legacy_payments"),
         ("legacy/legacy_claims.csv", "legacy_claims_job"),
         ("current/current_claims.csv", "current_claims_job"),
-        ("current/possible_duplicate_claims.csv", "possible_duplicate_claims"),
+        ("review/possible_duplicate_claims.csv", "possible_duplicate_claims"),
+        ("review/duplicate_benefit_flags.csv", "duplicate_benefit_flags"),
+        ("review/additional_review_list.csv", "additional_review_list"),
         ("current/exceptions/unmatched_sheet_payments", "unmatched_sheet_payments"),
         ("current/exceptions/descoped_benefits_with_payment", "descoped_benefits_with_payment"),
         ("bind/bound_claims.csv", "bind_claims_job"),
@@ -47,7 +57,10 @@ def refreshed(spark, awkward, tmp_path_factory):
 )
 def test_a_refresh_delivers_each_csv_output(refreshed, awkward, location, name):
     written, expected = csv_rows(refreshed / location), run_sql(awkward, definition(name))
-    assert (list(written[0]), len(written)) == (expected.column_names, expected.num_rows)
+    assert list(written[0]) == expected.column_names
+    texts = {name: pa.array([row[name] or None for row in written], pa.string()) for name in expected.column_names}
+    wanted = [tuple(None if cell == "" else cell for cell in row.values()) for row in expected.to_pylist()]
+    assert_rows(pa.table(texts).cast(expected.schema), wanted)
 
 
 def test_unmatched_payments_have_one_folder_per_sheet(refreshed):
@@ -81,10 +94,10 @@ def test_stages_give_the_same_when_handed_over_as_csv(spark, refreshed, awkward,
 def test_a_refresh_redoes_only_what_changed_or_broke(spark, awkward, tmp_path, monkeypatch, caplog):
     inputs = shutil.copytree(awkward, tmp_path / "inputs")
 
-    def rebuilt(dates=DEFAULT_DATES):
+    def rebuilt(dates=DEFAULT_DATES, options=DEFAULT_OPTIONS):
         caplog.clear()
         with caplog.at_level("INFO", "claimloom"):
-            rows = run_refresh(Extracts(spark, str(inputs)), f"{tmp_path}/out", dates)
+            rows = run_refresh(Extracts(spark, str(inputs)), f"{tmp_path}/out", dates, options)
         return {line.rsplit("/")[-1] for line in caplog.messages if line.startswith("Building")}, rows
 
     def lose_power(*arguments):
@@ -106,7 +119,76 @@ def test_a_refresh_redoes_only_what_changed_or_broke(spark, awkward, tmp_path, m
     assert stages == {"bind", "quality"}
     assert_rows(rows, run_sql(str(inputs), definition("full_refresh_job")))
 
-    assert rebuilt(replace(DEFAULT_DATES, end=date(2019, 9, 30)))[0] == {"current", "bind", "quality"}
+    dates, from_current = replace(DEFAULT_DATES, end=date(2019, 9, 30)), {"current", "review", "bind", "quality"}
+    assert rebuilt(dates)[0] == from_current
+    assert rebuilt(dates, StageOptions(strip_sheet_ids=True))[0] == from_current
+    more = StageOptions(strip_sheet_ids=True, excluded_statuses=("Denied",), drop_excluded=True)
+    assert rebuilt(dates, more)[0] == {"legacy", *from_current}
+
+
+def test_a_failed_review_report_leaves_checked_claims_and_is_redone_alone(spark, awkward, tmp_path, caplog):
+    def too_large(benefits):
+        raise MemoryError("too large")
+
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(ReviewError, match="do not depend on it"):
+        broken.setattr(current, "possible_duplicates", too_large)
+        broken.setattr(storage, "_shared_root", lambda spark: f"{tmp_path}/scratch")
+        run_refresh(Extracts(spark, awkward), f"{tmp_path}/out")
+    assert not list((tmp_path / "scratch").iterdir())
+    checked = spark.read.parquet(f"{tmp_path}/out/quality/checked_claims.parquet").drop("reviewed_flag")
+    assert_rows(checked, run_sql(awkward, definition("full_refresh_job")))
+    caplog.clear()
+    with caplog.at_level("INFO", "claimloom"):
+        run_refresh(Extracts(spark, awkward), f"{tmp_path}/out")
+    assert [line for line in caplog.messages if line.startswith("Building")] == [f"Building {tmp_path}/out/review"]
+
+
+def test_a_benefit_without_id_goes_to_unlinked_claims_and_is_listed(spark, tmp_path):
+    tables = {"benefits": [benefit("NA", "A", "x", 1)], "payment_lines": [typed("NA", 5)], "lookup_sheets": LOOKUPS}
+    folder = write_extracts(tmp_path / "in", open_claims=[listed("1"), listed("2")], **tables)
+    checked = run_refresh(Extracts(spark, folder), f"{tmp_path}/out")
+    assert_rows(checked.select("member_number", "benefit_id", "amount_paid"), [("1", None, 5), ("2", None, 5)])
+    exceptions = csv_rows(tmp_path / "out/bind/exceptions/benefits_without_id")
+    assert [(row["benefit_id"], row["amount_paid"]) for row in exceptions] == [("NA", "5.00")]
+    main(["lineage", "--input", folder, "--output", f"{tmp_path}/lineage"])
+    assert [(row["fate"], row["bound_rows"]) for row in csv_rows(tmp_path / "lineage")] == [("id_lost", "2")]
+    main(["review", "--input", folder, "--output", f"{tmp_path}/review"])
+    assert csv_rows(tmp_path / "review") == csv_rows(tmp_path / "out/review/claims_review.csv") != []
+
+
+def test_a_scheme_list_and_a_restatement_take_every_stage_option(spark, tmp_path):
+    folder = write_extracts(
+        tmp_path / "in",
+        lookup_sheets=LOOKUPS,
+        closed_claims=[closed("1", decision="Test", scheme_number="S"), closed("2")],
+        benefits=[benefit("B1", "A", "x", 1)],
+        case_records=[{"kind": "policy", "case_number": "A", "scheme_number": "S"}],
+        payment_lines=[typed("B1 ", 5)],
+    )
+    options = ["--drop-excluded", "--strip-sheet-ids", "--excluded-status", "Approved", "--external-payments"]
+    main(["scheme-list", "trustee_review", "--input", folder, *options, "--output", str(tmp_path)])
+    for output in ("bound_claims.csv", "exceptions"):
+        rows = csv_rows(tmp_path / "list=trustee_review" / output)
+        assert [(row["benefit_id"], row["amount_paid"]) for row in rows] == [("B1", "5.00")]
+    main(["restate", "--input", folder, "--before=--drop-excluded", *options, "--output", str(tmp_path)])
+    changed = csv_rows(tmp_path / "changed_claims.csv")
+    assert [(row["benefit_id"], row["changed_columns"]) for row in changed] == [("B1", "amount_paid")]
+
+
+def test_a_register_from_csv_keeps_its_numbers_amounts_and_supplied_columns(spark, tmp_path):
+    supplied = {"row_no": 7, "benefit_amount": "0.10", "outcome": "Under Assessment", "salary": 9, "Seen By": "a, b"}
+    with (tmp_path / "register.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, dict.fromkeys([*CLAIM_REGISTER.names, *supplied]))
+        writer.writeheader()
+        writer.writerow(supplied)
+    for command in ("quality", "tender"):
+        main([command, "--claims", f"{tmp_path}/register.csv", "--output", str(tmp_path)])
+    checked = spark.read.parquet(f"{tmp_path}/checked_claims.parquet").first()
+    tendered = spark.read.parquet(f"{tmp_path}/tender_claims.parquet").first()
+    assert (checked.salary, checked["Seen By"]) == ("9", "a, b")
+    for claim in (checked, tendered):
+        assert (claim.row_no, claim.benefit_amount) == (7, Decimal("0.10"))
+        assert "Missing Salary" not in claim.tender_exceptions and "Missing Gender" in claim.tender_exceptions
 
 
 def test_a_refresh_checks_all_inputs_before_it_writes(spark, awkward, tmp_path):
@@ -128,8 +210,8 @@ def test_externally_paid_claims_from_csv_bind_without_legacy_claims(spark, sampl
     export = f"benefits={write_report(tmp_path, sample, 'benefits')}"
     main(["current", "--input", sample, "--csv", export, "--external-payments", "--output", str(tmp_path)])
     main(["legacy", "--input", empty, "--output", str(tmp_path)])
-    legacy, current = (f"{tmp_path}/{name}_claims.parquet" for name in ("legacy", "current"))
-    bound = run_bind_job(spark, legacy, current, f"{sample}/claim_links.parquet", str(tmp_path))
+    stages = (f"{tmp_path}/{name}_claims.parquet" for name in ("legacy", "current"))
+    bound = run_bind_job(spark, *stages, f"{sample}/claim_links.parquet", str(tmp_path))
     expected = run_sql(sample, definition("current_claims_external_job")).select(["benefit_id", "amount_paid"])
     assert_rows(bound.select("benefit_id", "amount_paid"), expected)
     assert_rows(bound.select("run_date").distinct(), [(date(2019, 12, 20),)])
@@ -137,10 +219,10 @@ def test_externally_paid_claims_from_csv_bind_without_legacy_claims(spark, sampl
 
 def test_a_scheme_list_leaves_other_lists_alone(spark, awkward, tmp_path):
     main(["scheme-list", "other", "--input", awkward, "--output", str(tmp_path)])
-    listed = spark.read.parquet(f"{tmp_path}/list=other/bound_claims.parquet").count()
+    claims = spark.read.parquet(f"{tmp_path}/list=other/bound_claims.parquet").count()
     assert run_scheme_list_job(Extracts(spark, awkward), "../it's unknown", str(tmp_path)).count() == 0
     assert len(list(tmp_path.iterdir())) == 2
-    assert len(csv_rows(tmp_path / "list=other")) == listed > 0
+    assert len(csv_rows(tmp_path / "list=other/bound_claims.csv")) == claims > 0
 
 
 def test_a_tender_has_one_folder_per_scheme_and_replaces_the_last(spark, tmp_path):

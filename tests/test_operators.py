@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import graph, groups, intervals, joins, ordering, picking, similarity
+from claimloom.operators import graph, groups, intervals, joins, ordering, picking, similarity, skew
 from claimloom.operators.skew import CROWDED_ROWS_SETTING, crowded_keys
 from tests.helpers import assert_rows, frame, settings
 
@@ -62,6 +62,29 @@ def test_crowded_keys_get_enough_slices(spark):
         assert_rows(crowded_keys(rows, ["key"]), [(None, 3), ("hot", 2)])
 
 
+def test_a_hot_key_is_found_in_a_tiny_file(spark, tmp_path):
+    spark.range(300_000).selectExpr("'hot' AS key").write.parquet(f"{tmp_path}/keys")
+    assert_rows(crowded_keys(spark.read.parquet(f"{tmp_path}/keys"), ["key"]), [("hot", 3)])
+
+
+def test_a_key_is_crowded_from_the_join_at_which_its_rows_multiply_too_far(spark):
+    sides = [frame(spark, f"key string, {name} int", [("a", 1), *(("hot", n % 3) for n in range(4))]) for name in "xyz"]
+    left = frame(spark, "key string", [("a",), ("hot",), ("none",)])
+    plain = joins.fan_out_joins(left, sides, ["key"])
+    with settings(spark, {CROWDED_ROWS_SETTING: 10}):
+        spread = [keys and keys.collect() for keys in skew.crowded_in_joins(sides, ["key"])]
+        assert spread == [None, [("hot", 2)], [("hot", 4)]]
+        assert_rows(joins.fan_out_joins(left, sides, ["key"]), plain)
+
+
+def test_reaching_a_limit_on_spreading_is_logged(spark, monkeypatch, caplog):
+    monkeypatch.setattr(skew, "MOST_CROWDED_KEYS", 1)
+    monkeypatch.setattr(skew, "MOST_SLICES", 2)
+    with settings(spark, {CROWDED_ROWS_SETTING: 1}):
+        assert_rows(crowded_keys(frame(spark, "key string", zip("aaabb")), ["key"]), [("a", 2)])
+    assert "Only the 1 heaviest" in caplog.text and "no more than 2 tasks" in caplog.text
+
+
 def test_picking_keeps_whole_rows(spark):
     rows = [*keyed_rows(40), ("once", 1000, None)]
     table = frame(spark, "key string, number int, value int", rows)
@@ -92,6 +115,14 @@ def test_numbering_runs_across_ranges(spark):
     assert_rows(ranked, zip(sorted(values, reverse=True), range(1, 501)))
 
 
+@pytest.mark.parametrize("how", [sum, max])
+def test_running_results_carry_across_stretches(spark, how):
+    rows = [(key, number - 500, number % 13) for key, number, _ in keyed_rows(200)]
+    expected = [(*row, how(value for key, at, value in rows if key == row[0] and at <= row[1])) for row in rows]
+    table = frame(spark, "key string, place int, value int", rows)
+    assert_rows(ordering.with_running(table, ["key"], "place", 60, how.__name__, so_far="value"), expected)
+
+
 def test_lists_are_joined_in_order_across_ranges(spark):
     rows = [(key, number, f"v{number % 7}") for key, number, _ in keyed_rows(300)]
     ordered = sorted(rows, key=lambda row: row[1])
@@ -119,12 +150,12 @@ def test_merged_periods_are_the_runs_of_covered_days(spark):
     assert_rows(intervals.merge_periods(table, ["key"], periods="1"), expected)
 
 
-@pytest.mark.parametrize("around", [date(2019, 6, 8), date(1950, 1, 1)])
-def test_overlap_join_finds_each_pair_once(spark, around):
+@pytest.mark.parametrize("seeds", [(3, 4), (5, 5)], ids=["different periods", "equal periods"])
+def test_overlap_join_finds_each_pair_once(spark, seeds):
     endless = [("a", date.min, date.max), (None, date.min, date.max)]
     left, right = (
         [(*period, number) for number, period in enumerate(random_periods(40, seed, [-2, 0, 13, 90]) + endless)]
-        for seed in (3, 4)
+        for seed in seeds
     )
     links = [("a", "a"), ("a", "b"), ("b", "b"), ("c", "a"), (None, None)]
     expected = [
@@ -137,7 +168,6 @@ def test_overlap_join_finds_each_pair_once(spark, around):
         frame(spark, "our_key string, start_date date, end_date date, ours int", left),
         frame(spark, "our_key string, their_key string", links),
         frame(spark, "their_key string, start_date date, end_date date, theirs int", right),
-        around,
     )
     assert_rows(pairs.select("ours", "theirs", "overlap_days"), expected)
 

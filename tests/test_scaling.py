@@ -1,6 +1,7 @@
 """What keeps the plans fast on large data: narrow scans, few shuffles, and hot keys that are spread."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -10,12 +11,18 @@ from claimloom.catalog import QUERIES
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import broadcast_if_small, fan_out_join, join_on
 from claimloom.operators.skew import CROWDED_ROWS_SETTING
+from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.current.rollups import with_siblings
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.quality.checking import with_exceptions
+from claimloom.sources import storage
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
+from claimloom.streaming.payments import batch_totals
 from tests.helpers import assert_rows, settings, write_extracts
+from tests.test_worked_audits import LOOKUPS, link, returned, typed
+from tests.test_worked_examples import benefit as worked_benefit
+from tests.test_worked_examples import listed, paid
 
 ROWS = 30_000
 
@@ -106,6 +113,39 @@ def test_scans_are_filtered_and_read_only_what_is_needed(spark, sample):
     assert "struct<benefit_id:string,business_type:string,benefit_name:string>" in plan
 
 
+def scans(spark, name, folder):
+    """How often a query reads each table, in its result's plan and in the steps that it stores."""
+    plans, store = [], storage.materialize_result
+
+    def recording(session, build):
+        plans.append(plan_of(rows := build()))
+        return store(session, lambda: rows)
+
+    with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        monkeypatch.setattr(storage, "materialize_result", recording)
+        plans.append(plan_of(QUERIES[name](spark, folder)))
+    return Counter(re.findall(r"/(\w+)\.parquet", "".join(plans)))
+
+
+def test_merging_cleans_each_report_once(spark, sample):
+    read = scans(spark, "merge_legacy_claims", sample)
+    assert (read["open_claims"], read["closed_claims"], read["legacy_payments"]) == (2, 1, 1)
+
+
+def test_crowded_cases_cause_no_further_scans(spark, sample):
+    calm = scans(spark, "rollup_contributions", sample)
+    with settings(spark, {CROWDED_ROWS_SETTING: 2}):
+        assert scans(spark, "rollup_contributions", sample) == calm
+
+
+def test_a_small_batch_shuffles_no_standing_table(spark, sample):
+    extracts = Extracts(spark, sample)
+    batch = materialize(extracts["payment_lines"].where("source = 'system'").limit(5))
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(batch_totals(batch, extracts["payment_headers"], extracts["benefits"], DEFAULT_DATES))
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan)) == plan.count("LeftSemi") == 2
+
+
 def test_steps_are_stored_in_the_session_s_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -173,3 +213,49 @@ def test_small_results_on_a_huge_group_do_not_build_its_pairs(spark, one_huge_ca
     assert_rows(result("external_payment_links", "candidates"), [(size**4,)])
     assert_rows(result("unlinked_claim_matches", "member_number", "case_number"), [("found", "C")])
     assert_rows(result("cutover_double_payments", "line_row", "overlap_days"), [(1, 2)] * size)
+
+
+def test_conflicts_on_a_claim_with_thousands_of_returns_per_source(spark, tmp_path):
+    days = {"database": date(2019, 1, 2), "regulator1": date(2019, 1, 3), "regulator2": None}
+    folder = write_extracts(
+        tmp_path,
+        lookup_sheets=LOOKUPS,
+        open_claims=[listed("1")],
+        claim_returns=[returned("1", source, event_date=day) for source, day in days.items()] * 5000,
+        benefits=[worked_benefit("B1", "A", "x", 1)],
+        claim_links=[link(1, "B1")],
+    )
+    conflict = ("1", "DII", "B1", "event_date", "2019-01-03", "2019-01-01")
+    assert_rows(QUERIES["cross_system_conflicts"](spark, folder), [conflict])
+
+
+def test_paid_differences_on_a_case_with_thousands_of_benefits_and_claimants(spark, tmp_path):
+    size = 2000
+    folder = write_extracts(
+        tmp_path,
+        benefits=[worked_benefit(f"{name}{n}", "A", name, 1) for name in ("Core", "Additional") for n in range(size)],
+        case_records=[{"kind": "claimant", "case_number": "A"}] * size,
+        payment_lines=[typed("Additional0", -1), typed("Additional1", 5000), typed("Additional2", 3)],
+    )
+    each = size**3
+    assert_rows(
+        QUERIES["external_payment_differences"](spark, folder).drop("claim_type", "paid_after"),
+        [("higher", each, -each), ("lower", 2 * each, 5003 * each), ("same", (size - 3) * each, 0)],
+    )
+
+
+def test_payments_for_neighbouring_months_are_not_compared(spark, tmp_path):
+    may = {**paid("1", 1), "start_date": "1/05/2019", "end_date": "31/05/2019"}
+    june = {"source": "system", "payment_name": "P", "benefit_id": "B1", "amount": 1, "end_date": "30/06/2019"}
+    folder = write_extracts(
+        tmp_path,
+        lookup_sheets=LOOKUPS,
+        legacy_payments=[{**may, "start_date": "29/04/2019"}, *[may] * 200_000],
+        payment_headers=[{"payment_name": "P", "status": "Released", "processed_date": "1/07/2019"}],
+        payment_lines=[
+            {**june, "start_date": "1/04/2019", "end_date": "30/04/2019"},
+            *[{**june, "start_date": "1/06/2019"}] * 200_000,
+        ],
+        claim_links=[link(1, "B1")],
+    )
+    assert_rows(QUERIES["cutover_double_payments"](spark, folder), [(1, 1, "B1", 2, 1, 1)])

@@ -2,19 +2,24 @@
 
 import csv
 import gzip
+import io
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import main
-from claimloom.jobs.loads import run_database_import, run_load_job
+from claimloom.jobs.loads import run_database_import, run_load_job, run_record_load
+from claimloom.periods import DEFAULT_DATES, ReportingDates
+from claimloom.sources import deliveries
 from claimloom.sources.database import DatabaseTable, read_database_table
-from claimloom.sources.deliveries import read_delivered_lines, read_lines
+from claimloom.sources.deliveries import read_delivered_lines, read_lines, read_records
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.reports import REPORTS
+from claimloom.sources.reports import REPORTS, Report
 from claimloom.sources.schemas import DATABASE_CLAIMS, INT, TEXT, declare
 from claimloom.sources.tables import InputError, read_csv, write_csv, write_table
 from tests.awkward import awkward_tables
@@ -48,6 +53,50 @@ def test_a_load_types_good_lines_and_sets_bad_ones_aside(spark, tmp_path):
     assert not list(output.rglob("*.csv"))
 
 
+def test_a_load_is_stored_in_file_order_however_its_lines_arrive(spark, tmp_path):
+    places = [(f"diagnosis/{name}.csv", number) for name in "abc" for number in range(1, 200)]
+    shuffled = [(*place, "Case Number") for place in Random(0).sample(places, len(places))]
+    lines = frame(spark, "file_name string, line_no long, line string", shuffled).repartition(3)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_load_job(lines, "diagnosis_exports", str(tmp_path))
+    parts = sorted(tmp_path.glob("diagnosis_exports.parquet/part-*"))
+    stored = [(row["file_name"], row["line_no"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    assert len(parts) > 1 and stored == [place for place in places if place[1] > 1]
+
+
+def test_records_with_line_breaks_stay_whole_across_splits(spark, tmp_path, monkeypatch):
+    random, content, expected = Random(0), 'a lone " in the preamble\n', []
+    for _ in range(400):
+        record = io.StringIO()
+        csv.writer(record).writerow("".join(random.choices('a,"\n\r', k=random.randrange(4))) for _ in range(3))
+        expected.append((content.count("\n") + 1, record.getvalue()[:-2]))
+        content += expected[-1][1] + random.choice(["\n", "\r\n"])
+    (tmp_path / "1.csv").write_bytes(content.encode())
+    monkeypatch.setattr(deliveries, "LINES_PER_STRETCH", 50)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_500, "spark.sql.files.openCostInBytes": 1}):
+        found = read_records(spark, str(tmp_path), "open", preamble=1)
+    assert_rows(found.where("line_no > 1").drop("file_name"), expected)
+
+
+def test_stray_quotes_beside_such_records_spoil_only_their_own_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text('Number,Text\n1,"never closed\n2,"two\n\nlines"\n3,5" nail\n4,plain\n')
+    schema = declare(number=INT, text=TEXT)
+    loaded = run_record_load(spark, f"{tmp_path}/in", Report("notes", ()), schema, "notes", f"{tmp_path}/out")
+    assert_rows(loaded.drop("file_name"), [(3, 1, 2, "two\n\nlines"), (7, 2, 4, "plain")])
+    assert sorted(row["line_no"] for row in csv_rows(tmp_path / "out")) == ["2", "6"]
+
+
+def test_an_export_without_a_run_date_needs_one_to_be_given(spark, empty, tmp_path):
+    export = Path(write_report(tmp_path, empty, "benefits"))
+    export.write_text(export.read_text().replace("20/12/2019", "Friday"))
+    extracts = Extracts(spark, empty, csv_reports={"benefits": str(export)})
+    given = ReportingDates(run=date(2020, 1, 3))
+    assert extracts.with_run_date(given) == given
+    with pytest.raises(InputError, match="no footer has a readable run date"):
+        extracts.with_run_date(DEFAULT_DATES)
+
+
 def test_every_report_reads_the_same_from_csv_as_from_its_table(spark, sample, tmp_path):
     stored = Extracts(spark, sample)
     reports = {name: write_report(tmp_path, sample, name) for name in REPORTS}
@@ -58,8 +107,7 @@ def test_every_report_reads_the_same_from_csv_as_from_its_table(spark, sample, t
     def tidied(rows):
         cells = zip(*(column.to_pylist() for column in rows.drop("row_no").toArrow().columns))
         texts = ((cell.strip(" \t") if isinstance(cell, str) else cell for cell in row) for row in cells)
-        tidy = [tuple(None if cell in ("", "NA") else cell for cell in row) for row in texts]
-        return [row for row in tidy if not any("\n" in str(cell) or "\r" in str(cell) for cell in row)]
+        return [tuple(None if cell in ("", "NA") else cell for cell in row) for row in texts]
 
     for table in tables:
         assert delivered[table].dtypes == stored[table].dtypes
