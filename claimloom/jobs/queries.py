@@ -36,7 +36,7 @@ def current_claims_job(spark: SparkSession, folder: str) -> DataFrame:
 def current_claims_external_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current claims table with the external system's money and the fund's member details."""
     output = scratch_folder(spark, "current")
-    return run_current_job(Extracts(spark, folder), output, EXTERNAL_DATES, external_payments=True)
+    return run_current_job(Extracts(spark, folder), output, EXTERNAL_DATES, StageOptions(external_payments=True))
 
 
 def bind_claims_job(spark: SparkSession, folder: str) -> DataFrame:
