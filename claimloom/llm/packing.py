@@ -1,6 +1,6 @@
 """Packing tokenised documents into sequences of a fixed length, with little padding and few cuts.
 
-Each task packs its own documents as they arrive, so nothing is shuffled. It follows the Sum-of-Squares rule
+Each task packs its own documents one by one, so nothing is shuffled. It follows the Sum-of-Squares rule
 of Csirik, Johnson, Kenyon, Orlin, Shor and Weber, "On the Sum-of-Squares algorithm for bin packing" (2006):
 count the open windows at each fill level, and put a document where the sum of the squared counts ends up
 lowest. That keeps gaps of many sizes on offer, so that most windows are closed by a document that fits exactly.
@@ -9,11 +9,11 @@ lowest. That keeps gaps of many sizes on offer, so that most windows are closed
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,8 @@ def pack_documents(
 
     The columns are ``doc_id``, ``doc_tokens``, ``start`` (the document's tokens before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset`` within that sequence.
-    Sequence ids are unique but not consecutive, and depend on how ``docs`` is partitioned and ordered.
+    Sequence ids are unique but not consecutive. A partition's documents are taken in the order of their ids,
+    so a task that is run again after a lost executor lays them out the same way.
 
     A document is cut where it is longer than a sequence. Others are cut only when a task closes its last
     windows, and only until padding is at most the share ``max_padding``, or less than one sequence per task.
@@ -72,8 +73,10 @@ def pack_documents(
         yield packer.close()
 
     def pack(batches):
-        sequence_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for windows in filter(None, filled_windows(batches)):
+        if (first := next(batches, None)) is None:
+            return
+        sequence_id = first["partition"][0].as_py() * _SEQUENCES_PER_TASK
+        for windows in filter(None, filled_windows(chain([first], batches))):
             rows = []
             for window in windows:
                 offset = 0
@@ -83,8 +86,9 @@ def pack_documents(
                 sequence_id += 1
             yield list(zip(*rows))
 
+    ordered = docs.select(F.col("doc_id").cast("long"), whole_text()).sortWithinPartitions("doc_id", "text")
     return map_slices(
-        docs.select(F.col("doc_id").cast("long"), whole_text()),
+        ordered.withColumn("partition", F.spark_partition_id()),
         pack,
         "doc_id long, doc_tokens long, start long, length long, ids binary, sequence_id long, offset long",
     )

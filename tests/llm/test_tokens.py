@@ -18,6 +18,7 @@ from claimloom.llm.hash_table import HashTable
 from claimloom.llm.packing import SumOfSquaresPacker, pack_documents
 from claimloom.llm.pre_tokens import FOLDER_VARIABLE, TokenizerFile
 from claimloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts, packed_sequences
+from claimloom.llm.tasks import stored
 from claimloom.llm.token_counts import count_tokens, frequent_lengths
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts
@@ -106,7 +107,8 @@ def assert_laid_out(pieces, size):
 
 
 def test_packed_pieces_give_back_every_document(spark):
-    pieces = pack_documents(documents(spark, TEXTS, 3), PACKING_TOKENIZER, 2, sequence_tokens=64).toArrow().to_pylist()
+    packed = pack_documents(documents(spark, TEXTS, 3), PACKING_TOKENIZER, 2, sequence_tokens=64)
+    pieces = packed.coalesce(1).toArrow().to_pylist()
     assert_laid_out(pieces, 64)
     rebuilt = [[] for _ in TEXTS]
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
@@ -115,6 +117,12 @@ def test_packed_pieces_give_back_every_document(spark):
     assert rebuilt == [[*ids, 2] for ids in library_ids(PACKING_TOKENIZER, TEXTS)]
 
 
+def test_the_layout_does_not_depend_on_the_order_within_a_partition(spark):
+    docs = documents(spark, TEXTS[:300], 1)
+    reordered = docs.sortWithinPartitions("text")
+    assert_rows(*(pack_documents(stored(rows), PACKING_TOKENIZER, 2, sequence_tokens=64) for rows in (docs, reordered)))
+
+
 def test_the_packing_query_covers_all_tokens_with_few_cuts(spark, sample):
     tokens = [np.array([*ids, 2], "<u4") for ids in library_ids(PACKING_TOKENIZER, stored_texts(sample))]
     pieces = packed_sequences(spark, sample).toArrow().to_pylist()
