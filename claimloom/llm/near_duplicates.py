@@ -20,6 +20,7 @@ from claimloom.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from claimloom.llm.tasks import Columns, map_groups, stored, whole_text, with_computed
 from claimloom.operators.columns import aggregate, extend, stack_rows
 from claimloom.operators.graph import tie_edges, with_cluster_id
+from claimloom.operators.joins import join_on
 from claimloom.session import split_hot_joins
 
 # A pair at 75% shares none of 48 bands of 4 values about once in 80 million, and more similar pairs far less often.
@@ -56,7 +57,7 @@ def near_duplicate_groups(
     pairs = _pivot_pairs(aggregate(linkable, ["digest"], doc_id="min(doc_id)", buckets="any_value(buckets)"))
 
     paired = pairs.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct()
-    sets = texts.join(paired, "doc_id", "left_semi").distinct()
+    sets = texts.join(paired.hint("merge"), "doc_id", "left_semi").distinct()
     sets = with_computed(sets, partial(_as_lists, shingle_words), "shingles array<long>", F.col("text"))
     sets = stored(sets.drop("text"))
     checked = stored(_compared(pairs, sets, min_percent))
@@ -72,7 +73,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
     dropped = near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _joined(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Both sides grow with the corpus, so neither is broadcast. Each gets its own shuffle, where hot keys are split."""
+    return join_on(rows, others.hint("merge"), [key], how)
 
 
 def _sketch(shingle_words: int, bands: int, band_values: int, texts: pa.Array) -> Columns:
@@ -96,16 +102,17 @@ def _pivot_pairs(representatives: DataFrame) -> DataFrame:
     """
     entries = stored(representatives.select("doc_id", "buckets")).selectExpr("doc_id", "explode(buckets) AS bucket")
     sizes = aggregate(entries, ["bucket"], members="count(*)").where("members > 1")
-    sharing = aggregate(entries.join(sizes, "bucket"), ["doc_id"], company="sum(members)", shared="collect_set(bucket)")
+    shared = _joined(entries, sizes, "bucket")
+    sharing = aggregate(shared, ["doc_id"], company="sum(members)", shared="collect_set(bucket)")
     members = stored(sharing).selectExpr("doc_id", "company", "explode(shared) AS bucket")
     pivots = aggregate(members, ["bucket"], best="max(struct(company, doc_id))")
-    pairs = members.join(pivots, "bucket").selectExpr("doc_id", "best.doc_id AS pivot", "best.company")
+    pairs = _joined(members, pivots, "bucket").selectExpr("doc_id", "best.doc_id AS pivot", "best.company")
     return stored(pairs.where("doc_id != pivot").distinct())
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``pairs`` with ``linked``, which says whether their full sets are similar enough."""
-    both = pairs.join(sets, "doc_id").join(sets.selectExpr("doc_id AS pivot", "shingles AS theirs"), "pivot")
+    both = _joined(_joined(pairs, sets, "doc_id"), sets.selectExpr("doc_id AS pivot", "shingles AS theirs"), "pivot")
     similar = _similar("size(array_intersect(shingles, theirs))", "size(shingles)", "size(theirs)", min_percent)
     return both.selectExpr(*pairs.columns, f"{similar} AS linked")
 
@@ -121,20 +128,19 @@ def _links_beside_pivots(checked: DataFrame, sets: DataFrame, min_percent: int,
     shingles that two families hold can matter, and a document needs enough of those to link with anyone.
     """
     groups = aggregate(checked, ["pivot"], unsettled="count(*) > 1 AND NOT bool_and(linked)").where("unsettled")
-    members = checked.join(groups, "pivot", "left_semi")
+    members = _joined(checked, groups, "pivot", "left_semi")
     best = "max(if(linked, struct(company, pivot), NULL)).pivot"
     families = aggregate(checked, ["doc_id"], family=f"coalesce({best}, doc_id)")
     families = families.join(members.select("doc_id"), "doc_id", "left_semi")
-    held = stored(sets.join(families, "doc_id")).selectExpr(
-        "doc_id", "family", "size(shingles) AS size", "hash(shingles) AS version", "explode(shingles) AS shingle"
-    )
+    described = stored(extend(_joined(sets, families, "doc_id"), size="size(shingles)", version="hash(shingles)"))
+    held = described.selectExpr("doc_id", "family", "size", "version", "explode(shingles) AS shingle")
     common = aggregate(held, ["shingle"], across="min(family) < max(family)").where("across")
     common_parts = aggregate(
-        held.join(common, "shingle", "left_semi"), ["doc_id", "size", "version"], shingles="collect_set(shingle)"
+        _joined(held, common, "shingle", "left_semi"), ["doc_id", "size", "version"], shingles="collect_set(shingle)"
     )
     hopeful = stored(members.join(common_parts.where(f"100L * size(shingles) >= {min_percent}L * size"), "doc_id"))
     smallest = aggregate(hopeful, ["pivot"], smallest="min(size)")
-    hopeful = hopeful.join(smallest, "pivot").where(_similar("size(shingles)", "size", "smallest", min_percent))
+    hopeful = _joined(hopeful, smallest, "pivot").where(_similar("size(shingles)", "size", "smallest", min_percent))
     tiles = _tiled(hopeful, block_shingles)
     return map_groups(tiles, ["pivot", "low", "high"], partial(_link_tile, min_percent), "node long, parent long")
 
@@ -147,7 +153,7 @@ def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
 
     counts = aggregate(members, ["pivot"], loose=blocks("NOT linked"), tied=blocks("linked"), rows="count(*)")
     dealt = extend(
-        members.join(counts.where("loose > 0 AND rows > 1"), "pivot"),
+        _joined(members, counts.where("loose > 0 AND rows > 1"), "pivot"),
         block="if(linked, loose + pmod(xxhash64(doc_id), tied), pmod(xxhash64(doc_id), loose))",
     )
     met = dealt.selectExpr("*", "explode(sequence(0, if(linked, loose, loose + tied) - 1)) AS other")
