@@ -48,7 +48,10 @@ def mark_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. A match has
     the item's id, its covered share, and its tiles as word positions in item and document with their length.
     Of equally long tiles the one earliest in the item, then in the document, is laid first. Items with fewer
-    words than a tile, null ones included, match nothing, and repeated items count once.
+    words than a tile, null ones included, match nothing, and repeated items count once. Documents are searched
+    whole, and a null or empty one is not contaminated.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     blocks = ceil((items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 1) / block_bytes)

@@ -27,6 +27,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, and white space within a block becomes one space. A null or empty page,
     and one with nothing but furniture, gives the empty text. Malformed markup never fails, at any depth of
     nesting. Of nodes with equal sums the first in the page, and so the outermost, is chosen.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
 
     def extract(sources):

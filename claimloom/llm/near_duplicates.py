@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.sketches import band_keys, shingle_sets, similarity_sketches
-from claimloom.llm.tasks import Columns, map_groups, stored, whole_text, with_computed
+from claimloom.llm.tasks import Columns, map_groups, stored, stored_result, whole_text, with_computed
 from claimloom.operators.columns import aggregate, extend, stack_rows
 from claimloom.operators.graph import tie_edges, with_cluster_id
 from claimloom.operators.joins import join_on
@@ -44,11 +44,25 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept``.
 
     Two documents are linked if their sets' intersection is at least ``min_percent`` of their union. The lowest
-    id of a component is kept. Texts without words link with nothing. Rows that share an id are one document
-    with the links of all its texts. A row without an id links with nothing, has no component and is kept.
-    No other column is returned. ``block_shingles`` only shapes the work and does not change the result.
+    id of a component is kept. Texts count whole; null ones and those without words link with nothing. Rows that
+    share an id are one document with the links of all its texts. A row without an id links with nothing, has no
+    component and is kept. Other columns are ignored, and an empty table gives an empty result.
+    ``block_shingles`` shapes the work but not the result.
     """
     split_hot_joins(docs.sparkSession)
+    parameters = shingle_words, min_percent, bands, band_values, block_shingles
+    return stored_result(docs.sparkSession, partial(_groups, docs, *parameters))
+
+
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
+    dropped = near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _groups(
+    docs: DataFrame, shingle_words: int, min_percent: int, bands: int, band_values: int, block_shingles: int
+) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     sketch = partial(_sketch, shingle_words, bands, band_values)
     sketched = with_computed(texts, sketch, "n_shingles long, digest binary, buckets array<long>", F.col("text"))
@@ -70,12 +84,6 @@ def near_duplicate_groups(
     return grouped.selectExpr("doc_id", "n_shingles", "cluster_id AS component_id", "doc_id <=> cluster_id AS kept")
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id")
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
-
-
 def _joined(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Both sides grow with the corpus, so neither is broadcast. Each gets its own shuffle, where hot keys are split."""
     return join_on(rows, others.hint("merge"), [key], how)

@@ -60,7 +60,8 @@ def pack_documents(
 
     A document is cut where it is longer than a sequence. Others are cut only when a task closes its last
     windows, and only until padding is at most the share ``max_padding``, or less than one sequence per task.
-    An empty text is one piece with ``end_id`` alone. Repeated rows and null ids are packed like any other.
+    Of equally good windows the fullest is taken. A null or empty text is one piece with ``end_id`` alone.
+    Repeated rows and null ids are packed like any other. Other columns are ignored, and no rows give no pieces.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
 

@@ -47,7 +47,10 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainModel | None = None) ->
     """Add ``personal_spans``: ``kind``, ``start`` and exclusive ``end`` in code points, by ``KINDS`` and start.
 
     Every match of a pattern is listed, so spans of different patterns may overlap. The tagger adds no token
-    that lies within one. An empty text has an empty list.
+    that lies within one, and none whose likeliest labels tie with the ordinary one. Texts are searched whole,
+    and a null or empty one has an empty list.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
     model = tagger or default_tagger()
     return with_computed(docs, lambda texts: [personal_spans(texts, model)], _SPANS, whole_text())
@@ -57,6 +60,7 @@ def redact_personal_data(docs: DataFrame, tagger: SkipChainModel | None = None)
     """Add ``personal_spans`` and ``redacted_text``, in which a mark such as '[EMAIL]' stands for each span.
 
     Overlapping spans become one mark, that of the span that starts first or, of those, is longest.
+    A null text becomes the empty text. All else is as in ``find_personal_data``.
     """
     redact = partial(_redact, tagger or default_tagger())
     return with_computed(docs, redact, f"{_SPANS}, redacted_text string", whole_text())

@@ -74,7 +74,12 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality``, the probability that the text has label 1. All texts without words score alike."""
+    """Add ``quality``, the probability that the text has label 1.
+
+    Texts are pooled whole. Equal texts score alike, and so do all without words, null ones included.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts):

@@ -82,7 +82,9 @@ def apply_quality_rules(
     Words are what lies between ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in any run of three that the text has twice. ``base_failed`` marks texts that
-    are too short, empty ones included, or mostly such repeats. A rule that gives null does not reject.
+    are too short, null and empty ones included, or mostly such repeats. A rule that gives null does not reject.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
     steps = plan_cascade(docs, rules, sample_documents)
     cascade = " ".join(f"WHEN {rules[step.rule]} THEN {literal(step.rule)}" for step in steps)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.llm.arrays import changes, offsets_of
-from claimloom.sources.storage import materialize, shared_file
+from claimloom.sources.storage import materialize_result, shared_file
 
 # Texts are worked on in slices of about this size, so that the temporary arrays stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
@@ -39,13 +39,17 @@ def whole_text(name: str = "text") -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and free the shuffle files behind them, which may be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    return stored_result(rows.sparkSession, lambda: rows)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` returns, ``stored``, without the scratch tables that it needed on the way."""
+    earlier = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return materialize_result(spark, build)
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, earlier)
+        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
 
 
 def with_computed(rows: DataFrame, compute: Callable[..., Columns], columns: str, *inputs: Column) -> DataFrame:

@@ -51,7 +51,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: HashTable | Non
     """Add ``n_tokens``: the number of ids that the tokenizer gives the whole text, with no special token added.
 
     ``frequent`` is a table from ``frequent_lengths`` for the same tokenizer; by default it is made from ``docs``.
-    An empty text has 0 tokens.
+    A null or empty text has 0 tokens.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast(frequent or frequent_lengths(docs, tokenizer_path))
