@@ -1,13 +1,14 @@
 """Every query with an exact result returns the columns, types and rows of its SQL definition."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimloom.catalog import QUERIES
-from claimloom.definitions import DEFINITIONS, definition
+from claimloom.definitions import DEFINITIONS, definition, with_definitions
 from claimloom.operators.skew import CROWDED_ROWS_SETTING
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, assert_rows, run_sql, settings
 
 EXACT = [name for name in QUERIES if name in DEFINITIONS]
 
@@ -44,6 +45,34 @@ def test_query_matches_its_definition(comparisons, name, extracts):
     assert matching_rows > 0
 
 
+def test_a_restatement_compares_what_the_definitions_give_under_both_settings(spark, awkward):
+    def text(name):
+        return DEFINITIONS[name].read_text()
+
+    listed = "SELECT * FROM main.{} SEMI JOIN listed_schemes USING (scheme_number)"
+    stripped = "if(source = 'sheet', without_white_space(benefit_id), benefit_id)"
+    restated = with_definitions(
+        "SELECT * FROM scheme_list_extract_job",
+        **{table: listed.format(table) for table in ("open_claims", "closed_claims", "legacy_payments")},
+        reporting_period="SELECT DATE '2019-09-30' AS end_date",
+        payment_lines=f"SELECT * REPLACE ({stripped} AS benefit_id) FROM main.payment_lines",
+        classify_legacy_claims=text("reportable_legacy_claims"),
+        handed_over_current_claims=text("handed_over_current_claims").replace("claims_job", "claims_external_job"),
+    )
+    claims = defaultdict(lambda: ([], []))
+    for run, statement in enumerate([definition("scheme_list_extract_job"), restated]):
+        in_cents = f"SELECT * REPLACE (round(benefit_amount, 2) AS benefit_amount) FROM ({statement})"
+        for row in run_sql(awkward, in_cents).to_pylist():
+            claims[row["member_number"], row["benefit_id"], row["claim_type"]][run].append(row)
+    expected = []
+    for key, (before, after) in claims.items():
+        names = sorted([*before, *after][0])
+        changed = ",".join(name for name in names if {row[name] for row in before} != {row[name] for row in after})
+        paid = (sum(row["amount_paid"] for row in rows) for rows in (before, after))
+        expected.append((*key, len(before), len(after), *paid, changed if before and after else None))
+    assert_rows(QUERIES["restatement_job"](spark, awkward), expected)
+
+
 @pytest.mark.parametrize(
     "name", ["full_refresh_job", "tender_extract_job", "scheme_claims_experience", "claimant_clusters"]
 )
