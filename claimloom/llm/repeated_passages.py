@@ -12,7 +12,9 @@ dealt out to many small ones in such a way that equal windows always meet:
    Burrows-Wheeler transform the repeated windows are found.
 
 An anchor with too many bytes for one home is *crowded*. Its distinct runs go through the same steps with longer
-anchors, and at last with the window itself as the anchor, where equal anchors mean identical segments.
+anchors, and at last with the window itself as the anchor. No home can then be crowded, for all its segments are
+parts of one short text. That last pass indexes each text alone as well, and so need send a window only once per
+text, however often a periodic text repeats it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,13 +31,15 @@ from pyspark.sql import functions as F
 from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, text_bytes, true_runs
 from claimloom.llm.burrows_wheeler import repeated_starts
 from claimloom.llm.tasks import Columns, map_slices, stored, with_computed
-from claimloom.operators.columns import aggregate
+from claimloom.operators.columns import aggregate, extend
+from claimloom.operators.joins import join_on
 from claimloom.session import split_hot_joins
 
 MIN_LENGTH = 400
 
-# The anchors' lengths in successive passes, as shares of a window.
-ANCHOR_SHARES = (0.32, 0.9, 1.0)
+# The anchors' lengths in successive passes, as shares of a window. The middle one gives the last two passes
+# about equally many rows, which makes their sum least.
+ANCHOR_SHARES = (0.32, 0.94, 1.0)
 
 # A home gathers the anchors from this many bytes of one text, each with at most CROWDED_BYTES of runs.
 HOME_BYTES = 4096
@@ -96,11 +100,11 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
         runs,
         ["anchor"],
         shared="count(*) > 1 OR bool_or(repeats)",
-        crowded=f"sum(last - first + {length}) > {crowded_bytes}",
+        crowded=f"sum(last - first + {length}) > {crowded_bytes}" if longer else "false",
         home=f"min(shiftleft(xxhash64(key_high, key_low), 20) + first div {HOME_BYTES})",
     )
     routes = aggregate(
-        runs.join(anchors.where("shared"), "anchor"),
+        join_on(runs, anchors.where("shared"), ["anchor"], "inner"),
         _KEY,
         routes="sort_array(collect_set(struct(first, last, if(crowded, anchor, home) AS home, crowded)))",
     )
@@ -116,19 +120,16 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
     def distinct(some: DataFrame) -> DataFrame:
         return aggregate(some, [*_KEY, "home"], copies="int(least(sum(copies), 2))", text="any_value(text, true)")
 
-    crowded = segments.where("crowded")
-    refine = bool(longer) and not crowded.isEmpty()
-    homes = distinct(segments.where("NOT crowded") if refine else segments).repartition("home")
-    found = map_slices(
-        homes.sortWithinPartitions("home"),
-        partial(_search_blocks, length),
-        "key_high long, key_low long, first int, last int",
-    )
-    if refine:
-        found = found.union(_repeated_runs(distinct(crowded).drop("home"), length, longer, crowded_bytes))
-    return segments.join(found, _KEY).selectExpr(
+    def search(by_home: DataFrame) -> DataFrame:
+        return map_slices(by_home, partial(_search_blocks, length), "key_high long, key_low long, first int, last int")
+
+    found = search(distinct(segments.where("NOT crowded")).repartition("home").sortWithinPartitions("home"))
+    if longer and not (crowded := segments.where("crowded")).isEmpty():
+        found = found.union(_repeated_runs(stored(distinct(crowded).drop("home")), length, longer, crowded_bytes))
+    placed = segments.join(found, _KEY).selectExpr(
         "owner_high AS key_high", "owner_low AS key_low", "offset + first AS first", "offset + last AS last"
     )
+    return placed if longer else placed.union(search(extend(texts, home="key_high")))
 
 
 def _anchor_runs(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -148,10 +149,12 @@ def _anchor_runs(length: int, anchor_length: int, batches: Iterator[pa.RecordBat
             last = np.append(first[1:], len(anchor)) - 1
             row = np.searchsorted(offsets, begin + first, "right") - 1
             repeats = np.logical_or.reduceat(recurs, first) | copied[row]
-            inside = begin + last + length < offsets[row + 1]
-            row, first, last = row[inside], first[inside], last[inside]
+            sent = np.flatnonzero(begin + last + length < offsets[row + 1])
+            if anchor_length == length:
+                sent = sent[np.unique(anchor[first[sent]] + row[sent], return_index=True)[1]]
+            row, first, last = row[sent], first[sent], last[sent]
             moved = begin - offsets[row]
-            yield *(batch[key].take(row) for key in _KEY), first + moved, last + moved, anchor[first], repeats[inside]
+            yield *(batch[key].take(row) for key in _KEY), first + moved, last + moved, anchor[first], repeats[sent]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
