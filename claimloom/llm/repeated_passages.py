@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, text_bytes, true_runs
 from claimloom.llm.burrows_wheeler import repeated_starts
-from claimloom.llm.tasks import Columns, map_slices, stored, with_computed
+from claimloom.llm.tasks import Columns, map_slices, stored, stored_result, with_computed
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.joins import join_on
 from claimloom.session import split_hot_joins
@@ -63,7 +63,9 @@ def remove_repeated_passages(
     Adds ``removed_spans``, the maximal removed runs as byte offsets with exclusive ends, and ``kept_bytes``.
     The latter is binary, because a cut may fall inside a character. All occurrences go, the first one too.
     They may overlap or lie in one document, but never cross from one into the next. Repeated rows are
-    copies of each other. ``crowded_bytes`` only shapes the work and does not change the result.
+    copies of each other, and a null text is empty. ``crowded_bytes`` shapes the work but not the result.
+    Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
+    Other columns pass through, unless they have the name of an added one.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
@@ -73,8 +75,12 @@ def remove_repeated_passages(
         "xxhash64(doc_id) AS key_high", f"xxhash64({text}) AS key_low", f"{text} AS text", "1 AS copies"
     )
     anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
-    found = _repeated_runs(keyed, min_length, anchor_lengths, crowded_bytes)
-    listed = stored(aggregate(found, _KEY, runs="sort_array(collect_set(struct(first, last)))"))
+
+    def runs_per_text() -> DataFrame:
+        found = _repeated_runs(keyed, min_length, anchor_lengths, crowded_bytes)
+        return aggregate(found, _KEY, runs="sort_array(collect_set(struct(first, last)))")
+
+    listed = stored_result(docs.sparkSession, runs_per_text)
     theirs = (listed["key_high"] == F.xxhash64(docs["doc_id"])) & (listed["key_low"] == F.expr(f"xxhash64({text})"))
     cut = with_computed(
         docs.join(listed, theirs, "left"),
