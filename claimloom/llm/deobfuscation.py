@@ -2,7 +2,8 @@
 
 The channel may replace a letter by a look-alike, repeat a character, or put a separator into a word. All
 texts that could have been meant form a lattice. Viterbi's algorithm finds the path through it that is
-likeliest under the channel and a character 4-gram model counted over the whole corpus.
+likeliest under the channel and a character 4-gram model counted over the whole corpus. Letters are those
+of the alphabets below U+0800, so accented Latin, Greek and Cyrillic words are restored as well.
 """
 
 from string import ascii_letters, ascii_lowercase, digits, punctuation
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.llm.arrays import byte_set, changes, ranges, text_bytes, true_runs
+from claimloom.llm.arrays import LOW_BYTES, byte_set, changes, eight_bytes, lower_ascii, ranges, text_bytes, true_runs
 from claimloom.llm.tasks import corpus_counts, whole_text, with_computed
 
 # Leetspeak: the letters that each character may stand for.
@@ -20,6 +21,9 @@ LOOK_ALIKES = {
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il",
 }
 
+# Separators that nobody sees: soft hyphen, zero-width space, non-joiner and joiner, word joiner, byte order mark.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+
 # The channel's costs, as negative log probabilities. A letter's second copy is often meant, its third hardly ever.
 LOOK_ALIKE_COST = 2.0
 SECOND_COPY_COST = 8.0
@@ -29,10 +33,13 @@ SEPARATOR_COST = 1.0
 # The model has one symbol for all that stands between words. This is the cost of its not being white space.
 PUNCTUATION_COST = 4.0
 
+# So many lone characters in a row are spelt out, and a space between them is as doubtful as any other separator.
+SPELT_OUT = 4
+
 # A lattice that never narrows to one state is decoded in consecutive stretches of this many characters.
 LONGEST_STRETCH = 64
 
-# The model's 32 symbols: 0 for anything between words, a-z, one for digits and four for bytes beyond ASCII.
+# The model's 32 symbols: 0 for anything between words, a-z, one for digits and four for characters beyond ASCII.
 ORDER = 4
 _BITS = 5
 _SYMBOLS = 1 << _BITS
@@ -43,11 +50,13 @@ _SYMBOL[list(digits.encode())] = 27
 _SYMBOL[0x80:] = 28 + np.arange(0x80) % 4
 
 _LETTER = byte_set(ascii_letters)
+_LETTER[0x80:0xC0] = True
 _LOOK_ALIKE = byte_set("".join(LOOK_ALIKES))
 _SEPARATOR = byte_set(" *-._")
 _PUNCTUATION = byte_set(punctuation)
+_INVISIBLE = np.array([int.from_bytes(character.encode(), "little") for character in INVISIBLE], np.uint64)
 
-# What a byte may be read as: itself, nothing, or up to two letters.
+# What a character may be read as: itself, nothing, or up to two letters.
 _DROPPED = -1
 _READINGS = np.array(
     [[byte, _DROPPED, *LOOK_ALIKES.get(chr(byte), "").ljust(2, "\0").encode()] for byte in range(256)], np.int16
@@ -80,10 +89,12 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     Three characters after the last choice all paths share one state, so the stretches of the lattice that
     branch are independent. They are decoded side by side, and the text between them has only one path.
     """
-    data, offsets = text_bytes(texts)
-    symbols = _SYMBOL.take(data)
-    disguised = _disguised_letters(data)
-    drop_cost = _drop_costs(data, symbols, disguised)
+    data, edges, codes, offsets = _characters(texts)
+    symbols = _SYMBOL.take(codes)
+    spelt_out = _spelt_out(codes)
+    codes[spelt_out & (codes == ord(" "))] = ord("*")
+    disguised = _disguised_letters(codes) | spelt_out & _LOOK_ALIKE.take(codes)
+    drop_cost = _drop_costs(codes, symbols, disguised)
     branching = disguised | (drop_cost > 0)
     for _ in range(ORDER - 1):
         branching[1:] |= branching[:-1].copy()
@@ -92,16 +103,37 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     text_start = offsets[np.searchsorted(offsets, start, "right") - 1]
     for back in range(ORDER - 1, 0, -1):
         context = context << _BITS | symbols.take(start - back, mode="clip") * (start - back >= text_start)
-    read = _best_paths(data, disguised, drop_cost, start, length, context, character_model)
+    read = _best_paths(codes, disguised, drop_cost, start, length, context, character_model)
     read[offsets[1:] - 1] = _DROPPED
-    dropped = read == _DROPPED
-    bounds = (offsets - np.searchsorted(np.flatnonzero(dropped), offsets)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(read[~dropped].astype(np.uint8)))
 
+    restored, replaced = data.copy(), np.flatnonzero(disguised & (read != _DROPPED))
+    restored[edges[replaced]] = read[replaced]
+    dropped = np.flatnonzero(read == _DROPPED)
+    gone = ranges(edges[dropped], edges[dropped + 1] - edges[dropped])
+    bounds = (edges[offsets] - np.searchsorted(gone, edges[offsets])).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(np.delete(restored, gone)))
 
-def _count_grams(counts: np.ndarray, texts: pa.Array) -> None:
+
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, the edges of the characters in them, a one-byte code for each, and the texts' offsets in those.
+
+    ASCII is its own code, and an invisible separator has that of '*'. Any other character keeps its lowest
+    six bits, on top of 0x80 if it is a letter and of 0xC0 if not.
+    """
     data, offsets = text_bytes(texts)
-    symbols = _SYMBOL.take(data).astype(np.int32)
+    edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    codes = data[edges[:-1]]
+    wide = np.flatnonzero(codes >= 0x80)
+    start, end = edges[wide], edges[wide + 1]
+    letter = (end - start == 2) & (codes[wide] > 0xC2)
+    codes[wide] = np.where(letter, data[end - 1], data[end - 1] | 0xC0)
+    codes[wide[np.isin(eight_bytes(data)[start] & LOW_BYTES[end - start], _INVISIBLE)]] = ord("*")
+    return data, edges, codes, np.searchsorted(edges, offsets)
+
+
+def _count_grams(counts: np.ndarray, texts: pa.Array) -> None:
+    _, _, codes, offsets = _characters(texts)
+    symbols = _SYMBOL.take(codes).astype(np.int32)
     grams = symbols.copy()
     for back in range(1, ORDER):
         grams[back:] |= symbols[:-back] << _BITS * back
@@ -115,35 +147,47 @@ def _lone(solid: np.ndarray) -> np.ndarray:
     return solid & ~np.roll(solid, 1) & ~np.roll(solid, -1)
 
 
-def _disguised_letters(data: np.ndarray) -> np.ndarray:
+def _spelt_out(codes: np.ndarray) -> np.ndarray:
+    """Long runs of lone letters and look-alikes with one separator between each two. A run needs a letter."""
+    letter = _LETTER.take(codes)
+    lone = _lone(letter | _LOOK_ALIKE.take(codes))
+    start, end = true_runs(lone | _SEPARATOR.take(codes) & np.roll(lone, 1) & np.roll(lone, -1))
+    letters = np.flatnonzero(lone & letter)
+    chosen = (end - start >= 2 * SPELT_OUT - 1) & (np.searchsorted(letters, start) < np.searchsorted(letters, end))
+    spelt_out = np.zeros(len(codes), bool)
+    spelt_out[ranges(start[chosen], (end - start)[chosen])] = True
+    return spelt_out
+
+
+def _disguised_letters(codes: np.ndarray) -> np.ndarray:
     """Look-alikes in a run that touches a letter, or spaced out beside a lone one. Numbers stay numbers."""
-    letter, alike = _LETTER.take(data), _LOOK_ALIKE.take(data)
+    letter, alike = _LETTER.take(codes), _LOOK_ALIKE.take(codes)
     start, end = true_runs(alike)
     touching = letter[start - 1] | letter[end]
     lone = _lone(letter | alike)
     for gap, beyond in ((start - 1, start - 2), (end, end + 1)):
-        beside = _SEPARATOR[data[gap]] & lone.take(beyond, mode="wrap") & letter.take(beyond, mode="wrap")
+        beside = _SEPARATOR[codes[gap]] & lone.take(beyond, mode="wrap") & letter.take(beyond, mode="wrap")
         touching |= lone[start] & beside
-    disguised = np.zeros(len(data), bool)
+    disguised = np.zeros(len(codes), bool)
     disguised[ranges(start[touching], (end - start)[touching])] = True
     # Exclamation marks that end a word are punctuation.
-    start, end = true_runs(data == ord("!"))
+    start, end = true_runs(codes == ord("!"))
     final = ~letter[end] & ~alike[end]
     disguised[ranges(start[final], (end - start)[final])] = False
     return disguised
 
 
-def _drop_costs(data: np.ndarray, symbols: np.ndarray, disguised: np.ndarray) -> np.ndarray:
-    """What it costs to read each byte as inserted by the channel; 0 where it cannot have been."""
-    cost = np.zeros(len(data), np.float32)
-    letter = (symbols - np.uint8(1) < len(ascii_lowercase)) | disguised
-    copies = np.flatnonzero(letter & (data == np.roll(data, 1)))
-    in_long_run = (data[copies] == data[copies - 2]) | (data[copies] == data[copies + 1])
+def _drop_costs(codes: np.ndarray, symbols: np.ndarray, disguised: np.ndarray) -> np.ndarray:
+    """What it costs to read each character as inserted by the channel; 0 where it cannot have been."""
+    cost = np.zeros(len(codes), np.float32)
+    letter, lowered = _LETTER.take(codes) | disguised, lower_ascii(codes)
+    copies = np.flatnonzero(letter & (lowered == np.roll(lowered, 1)))
+    in_long_run = (lowered[copies] == lowered[copies - 2]) | (lowered[copies] == lowered[copies + 1])
     cost[copies] = np.where(in_long_run, FURTHER_COPY_COST, SECOND_COPY_COST)
-    separator = np.roll(letter, 1) & np.roll(letter, -1) & _SEPARATOR.take(data)
+    separator = np.roll(letter, 1) & np.roll(letter, -1) & _SEPARATOR.take(codes)
     # A space is in doubt only between two lone characters.
     lone = _lone((symbols > 0) | disguised)
-    cost[separator & ((data != ord(" ")) | np.roll(lone, 1) & np.roll(lone, -1))] = SEPARATOR_COST
+    cost[separator & ((codes != ord(" ")) | np.roll(lone, 1) & np.roll(lone, -1))] = SEPARATOR_COST
     return cost
 
 
@@ -159,7 +203,7 @@ def _stretches(branching: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _best_paths(
-    data: np.ndarray,
+    codes: np.ndarray,
     disguised: np.ndarray,
     drop_cost: np.ndarray,
     start: np.ndarray,
@@ -167,18 +211,18 @@ def _best_paths(
     context: np.ndarray,
     character_model: np.ndarray,
 ) -> np.ndarray:
-    """What each byte is read as on the cheapest path through its stretch. A state is the last three symbols."""
+    """What each character is read as on the cheapest path through its stretch. A state is the last three symbols."""
     stretch, state, cost = np.arange(len(start)), context, np.zeros(len(start), np.float32)
     going = np.arange(len(start))
     trellis = []
     while len(going):
         at = start[stretch[going]] + len(trellis)
-        readings = _READINGS.take(data[at], axis=0)
+        readings = _READINGS.take(codes[at], axis=0)
         channel = np.zeros(readings.shape, np.float32)
         channel[:, 1] = drop_cost[at]
         channel[:, 2:] = LOOK_ALIKE_COST * (disguised[at, None] & (readings[:, 2:] > 0))
         possible = channel > 0
-        possible[:, 0], channel[:, 0] = True, PUNCTUATION_COST * _PUNCTUATION.take(data[at])
+        possible[:, 0], channel[:, 0] = True, PUNCTUATION_COST * _PUNCTUATION.take(codes[at])
         arc = np.flatnonzero(possible)
         parent, read = going[arc // readings.shape[1]], readings.take(arc)
         gram, emits = state[parent] << _BITS | _SYMBOL.take(read), read != _DROPPED
@@ -189,7 +233,7 @@ def _best_paths(
         stretch, state, cost = stretch[best], state[best], cost[best]
         trellis.append((start[stretch] + len(trellis), read[best], parent[best], np.flatnonzero(ends[best])))
         going = np.flatnonzero(~ends[best])
-    decoded, path = data.astype(np.int16), going
+    decoded, path = codes.astype(np.int16), going
     for at, read, parent, ended in reversed(trellis):
         path = np.concatenate([path, ended])
         decoded[at[path]] = read[path]

@@ -1,5 +1,7 @@
 """Restoring disguised words and scoring toxicity. The insulting and disguised texts are made up for these tests."""
 
+import re
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -9,7 +11,7 @@ import pytest
 
 from claimloom.llm import deobfuscation
 from claimloom.llm.deobfuscation import restore
-from claimloom.llm.queries import read_corpus_table, toxicity_scores
+from claimloom.llm.queries import DECISION_THRESHOLD, TOXICITY_HELD_OUT, read_corpus_table, toxicity_scores
 from claimloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import by_id, documents, prose, write_corpus
@@ -20,6 +22,16 @@ TEXTS = [
     for row in range(300)
 ]
 
+LEETSPEAK = str.maketrans("oieast", "013457")
+DISGUISES = {
+    "leetspeak": lambda word: word.translate(LEETSPEAK),
+    "spaces": " ".join,
+    "dots": ".".join,
+    "zero-width spaces": "\u200b".join,
+    "repetition": lambda word: word[:2] + word[1] * 3 + word[2:],
+    "spaced leetspeak": lambda word: " ".join(word.translate(LEETSPEAK)),
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -36,6 +48,10 @@ def model(spark):
         ("c.l.o.w.n, s-t-u-p-i-d", "clown, stupid"),
         ("stuuuuupid clowwwn", "stupid clown"),
         ("l 0 s 3 r", "loser"),
+        ("mun 1 d 1 0 7 sha", "mun idiot sha"),
+        ("stuUuUpid", "stupid"),
+        ("id\u200biot clo\u00adwn", "idiot clown"),
+        ("mun 1 2 3 4 5 sha 中中中 😀😀😀", "mun 1 2 3 4 5 sha 中中中 😀😀😀"),
         ("Tel ko 2019, 3.14 and 100$ éñu.", "Tel ko 2019, 3.14 and 100$ éñu."),
         ("", ""),
     ],
@@ -44,6 +60,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, disguised, mea
     assert restore(pa.array([disguised]), model.character_model).to_pylist() == [meant]
 
 
+@pytest.mark.parametrize("disguise", DISGUISES)
+def test_letters_beyond_ascii_are_restored(spark, disguise):
+    meant = ["crétin", "blödmann", "дурак"]
+    character_model = deobfuscation.fit_character_model(documents(spark, [*TEXTS, *meant * 40]))
+    assert restore(pa.array(map(DISGUISES[disguise], meant)), character_model).to_pylist() == meant
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths():
     random = np.random.default_rng(0)
     costs = random.uniform(0, 12, 32**4).astype(np.float32)
@@ -98,6 +121,25 @@ def test_held_out_documents_are_classified_well(spark, large_sample):
     assert precision > 0.97 and recall > 0.97
 
 
+def test_held_out_documents_are_still_caught_with_their_insults_disguised(spark, large_sample):
+    docs, labels = (read_corpus_table(spark, large_sample, name) for name in ("documents", "labels"))
+    fitted = fit_toxicity(docs, labels.where(f"NOT {TOXICITY_HELD_OUT}"))
+    readable = docs.join(labels, "doc_id").where("quality = 1").selectExpr("text", "toxic", TOXICITY_HELD_OUT).collect()
+    uses = [Counter(), Counter()]
+    for text, toxic, _ in readable:
+        uses[toxic].update(set(re.findall(r"\w{4,}", text)))
+    insults = {word for word, times in uses[1].items() if times > 1 + 2 * uses[0][word]}
+    texts = [
+        re.sub(r"\w+", lambda word: disguise(word[0]) if word[0] in insults else word[0], text)
+        for disguise in DISGUISES.values()
+        for text, toxic, held_out in readable
+        if toxic and held_out
+    ]
+    scores = np.reshape(by_id(score_toxicity(documents(spark, texts), fitted), "toxicity"), (len(DISGUISES), -1))
+    recall = dict(zip(DISGUISES, (scores >= DECISION_THRESHOLD).mean(axis=1)))
+    assert min(recall.values()) > 0.9, recall
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     labels = [(row, 1, int(row % 5 == 0)) for row in range(60)]
     first = toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("true"), TEXTS[:60], labels)).toArrow()
