@@ -28,6 +28,10 @@ _TASKS_PER_SUBTOTAL = 256
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch on its way to Python exists several times outside the heap, and Spark's own limit on it is far higher.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * SLICE_BYTES
+
 # The values of an output's columns, in the order in which they were declared.
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -137,6 +141,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepared(spark: SparkSession, columns: str) -> StructType:
     _send_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     return StructType.fromDDL(columns)
 
 
