@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from claimloom.llm.markup import END, START, markup_events
 
 # Elements that start a new block of text. All others continue the block they stand in.
 BLOCKS = frozenset(
@@ -55,22 +56,26 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The page's nodes in document order, beginning with its body. Formatting such as ``<b>`` makes no node."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for kind, value, attributes in markup_events(html):
+        if kind == START:
+            builder.start_tag(value, attributes)
+        elif kind == END:
+            builder.end_tag(value)
+        else:
+            builder.add_text(value)
     builder.end_block()
     return builder.nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body", -1)]
         # Per open element: its tag, the node that takes its text, whether that is unread, and whether it is a link.
         self._open = [("body", 0, False, False)]
         self._open_tags = Counter()
         self._parts, self._link_chars, self._links = [], 0, 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, named: dict[str, str]):
         if tag in ("html", "head", "body"):
             return
         block = tag in BLOCKS
@@ -82,7 +87,6 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        named = {name: value or "" for name, value in attrs}
         furniture = tag in FURNITURE or bool(named) and _marks_furniture(named)
         unread = unread or tag in UNREAD or bool(named) and _is_hidden(named) or furniture and not block
         if block and not unread:
@@ -94,22 +98,18 @@ class _TreeBuilder(HTMLParser):
             self._open.append((tag, node, unread, linked or tag == "a" and "href" in named))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str):
         if self._open_tags[tag]:
             while self._end_element() != tag:
                 pass
 
-    def handle_data(self, data):
+    def add_text(self, data: str):
         _, _, unread, linked = self._open[-1]
         if not unread:
             self._parts.append(data)
             if linked:
                 self._link_chars += len(" ".join(data.split()))
 
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do; the base class raises an error on names it does not know."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self):
         """Make a node of the text gathered since the last block boundary."""
         if self._parts and (text := " ".join("".join(self._parts).split())):

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from math import e, log
 
 import pyarrow.parquet as pq
@@ -51,6 +52,11 @@ PAGES = {
         [A],
     ),
     "stray and missing end tags": (f"</p></div><div><p><b>{A}</i><p>{B}</b></span>", [A, B]),
+    "quotes and self-closing tags": (
+        f"""<ARTICLE><svg/><P title='a > b' CLASS = "x">{A} 1 < 2<p><a href=/to/>it</a> {B}<p CLASS=ad>Buy""",
+        [f"{A} 1 < 2", f"it {B}"],
+    ),
+    "references of thousands of digits": (f"<p>x &#{'9' * 5000}; &#{'0' * 5000}65;", ["x \ufffd A"]),
     "deep nesting": ("<div>" * 5000 + A, [A]),
     "plain text": ("just  text", ["just text"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{A}</footer>", []),
@@ -63,6 +69,13 @@ def test_the_article_is_found(case):
     assert main_text(page) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<!--x", "</", "<?", "<script>"])
+def test_markup_that_never_ends_is_read_once(unfinished):
+    started = time.process_time()
+    assert main_text(f"<p>{A}{unfinished * 200_000}") == A
+    assert time.process_time() - started < 5
+
+
 def test_composite_density_follows_its_formula():
     body = Node("body", -1, chars=1000, link_chars=100)
     mixed = Node("div", 0, chars=200, link_chars=40, tags=5, links=2)
