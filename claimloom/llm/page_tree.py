@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import takewhile
 
 from claimloom.llm.markup import END, START, markup_events
 
@@ -23,10 +24,13 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 # Words in a class or id that mark furniture.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# After one of these, a name says what an element has or is about, not what it is: 'has-comments', 'tag-social'.
+QUALIFIERS = frozenset("category has no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _IMPLIED_ENDS = {"a": {"a"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}}
@@ -73,6 +77,7 @@ class _TreeBuilder:
         # Per open element: its tag, the node that takes its text, whether that is unread, and whether it is a link.
         self._open = [("body", 0, False, False)]
         self._open_tags = Counter()
+        self._article_has_paragraph = False
         self._parts, self._link_chars, self._links = [], 0, 0
 
     def start_tag(self, tag: str, named: dict[str, str]):
@@ -87,10 +92,15 @@ class _TreeBuilder:
             self.end_block()
         if tag in VOID:
             return
-        furniture = tag in FURNITURE or bool(named) and _marks_furniture(named)
+        if tag == "p" and self._open_tags["article"] == 1:
+            self._article_has_paragraph = True
+        elif not self._open_tags["article"]:
+            self._article_has_paragraph = False
+        furniture = self._is_furniture(tag, named)
         unread = unread or tag in UNREAD or bool(named) and _is_hidden(named) or furniture and not block
         if block and not unread:
-            self.nodes.append(Node(tag, node, furniture, tag == "article" or named.get("itemprop") == "articleBody"))
+            role = "main" if named.get("role") == "main" else tag
+            self.nodes.append(Node(role, node, furniture, tag == "article" or named.get("itemprop") == "articleBody"))
             node = len(self.nodes) - 1
         self._links += tag == "a" and not unread
         # Formatting is often left open or closed out of order, and must not end the blocks around it.
@@ -117,6 +127,12 @@ class _TreeBuilder:
             self.nodes.append(Node(TEXT, self._open[-1][1], False, False, text, *counts))
         self._parts, self._link_chars, self._links = [], 0, 0
 
+    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
+        """An article within another one's text is a comment or a teaser. In a listing, classes only colour the code."""
+        if tag in FURNITURE or tag == "article" and self._article_has_paragraph:
+            return True
+        return bool(named) and not self._open_tags["pre"] and _marks_furniture(tag, named)
+
     def _end_element(self) -> str:
         tag, _, unread, _ = self._open[-1]
         if tag in BLOCKS and not unread:
@@ -126,9 +142,16 @@ class _TreeBuilder:
         return tag
 
 
-def _marks_furniture(attributes: dict[str, str]) -> bool:
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return attributes.get("role") in FURNITURE_ROLES or any(word.lower() in FURNITURE_NAMES for word in words)
+def _marks_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    # A heading's id is usually made from its text.
+    keys = ("class", "itemprop") if tag in _HEADINGS else ("class", "itemprop", "id")
+    names = (name for key in keys for name in attributes.get(key, "").split())
+    return attributes.get("role") in FURNITURE_ROLES or any(map(_names_furniture, names))
+
+
+def _names_furniture(name: str) -> bool:
+    words = map(str.lower, _NAME_WORD.findall(name))
+    return not FURNITURE_NAMES.isdisjoint(takewhile(lambda word: word not in QUALIFIERS, words))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -42,6 +42,26 @@ PAGES = {
         f'<form><div class="with-sidebar">{LINKS}<h1>Title</h1><div><p>{A}<p>{B}</div></div></form>',
         ["Title", A, B],
     ),
+    "names that only describe the article": (
+        f'{LINKS}<div class="layout no-sidebar"><article class="post has-comments tag-social"><h2>Head</h2><p>{A}'
+        f'</article></div><div id="comments"><p>{B}<p>{C}</div>',
+        ["Head", A],
+    ),
+    "a main part known by its role": (f'<form>{LINKS}<div role="main"><h2>Head</h2><p>{A}</div></form>', ["Head", A]),
+    "comments as articles within the article": (
+        f"<article><h1>Title</h1><p>{A}<section><article><p>{B}</article><article><p>{C}</article></section></article>",
+        ["Title", A],
+    ),
+    "an article that only wraps others": (f"<article><article><p>{A}</article><article><p>{B}</article>", [A, B]),
+    "comments and adverts under other names": (
+        f'<div><h1>Title</h1><p>{A}</p><ins class="adsbygoogle">Buy</ins><div itemprop="comment">{D}</div></div>'
+        f'<ol class="commentlist"><li><p>{B}<li><p>{C}</ol>',
+        ["Title", A],
+    ),
+    "anchors of headings and coloured code": (
+        f'<article><h2 id="social-history">Head</h2><p>{A}<pre><span class="comment">note</span> code</pre></article>',
+        ["Head", A, "note code"],
+    ),
     "references, inline markup and white space": (
         "<article><p> a&amp;b \n &lt;p&gt;\t&#233;&#x1F600; un<b>bro</b>ken <a href=x>link</a><br>next"
         "<ul><li>x<li>y</ul>",
