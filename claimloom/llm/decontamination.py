@@ -3,13 +3,16 @@
 Greedy string tiling covers an item with the longest passages that it shares with a document, using no word
 of either twice (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993).
 The corpus is never shuffled: its *seeds*, the runs of words as long as the shortest tile, are joined
-with a broadcast index of the benchmark's seeds, and only pairs that could reach the threshold are tiled.
+with a broadcast index of the benchmark's seeds, and only pairs that could reach the threshold are tiled,
+on the stretches that their shared seeds cover.
 """
 
 import heapq
 from collections import defaultdict
 from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,9 @@ BLOCK_BYTES = 16 * 1024 * 1024
 # A seed that more items share than this, such as the wording of an instruction, is not looked up where it need not be.
 COMMON_SEED = 32
 
+# Stands between the stretches of an excerpt, so that no tile reaches from one into the next.
+_NO_WORD = 0
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<item: int, doc: int, words: int>>>>"
@@ -107,11 +113,13 @@ class SeedIndex:
         """For each text, the id, coverage and tiles of the items that it covers enough."""
         words, bounds = word_hashes(texts)
         found = [[] for _ in range(len(texts))]
-        for row, item in self._candidates(words, bounds):
-            own = self._words[self._bounds[item] : self._bounds[item + 1]]
-            tiles = greedy_tiles(own, words[bounds[row] : bounds[row + 1]], self._width)
-            if (covered := sum(length for _, _, length in tiles)) >= self._needed[item]:
-                found[row].append((self._ids[item], covered / len(own), tiles))
+        for row, pairs in groupby(self._candidates(words, bounds), itemgetter(0)):
+            doc = SeededDocument(words[bounds[row] : bounds[row + 1]], self._width)
+            for _, item in pairs:
+                own = self._words[self._bounds[item] : self._bounds[item + 1]]
+                tiles = doc.tiles(own)
+                if (covered := sum(length for _, _, length in tiles)) >= self._needed[item]:
+                    found[row].append((self._ids[item], covered / len(own), tiles))
         return found
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
@@ -132,6 +140,26 @@ class SeedIndex:
         return list(zip(row[enough].tolist(), item[enough].tolist()))
 
 
+class SeededDocument:
+    """A document's word hashes with its seeds in sorted order, so that it is not read again for every item."""
+
+    def __init__(self, words: np.ndarray, min_tile_words: int):
+        seeds = _running_hashes(words, min_tile_words)
+        self._words, self._width, self._places = words, min_tile_words, np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """The ``greedy_tiles`` of ``item`` and the whole document. Only words under a shared seed can be in one."""
+        wanted = np.unique(_running_hashes(item, self._width))
+        first, last = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        shared = np.sort(self._places[ranges(first, last - first)])
+        more = _newly_covered(shared, self._width)
+        covered = ranges(shared + self._width - more, more)
+        gaps = np.flatnonzero(np.diff(covered) > 1) + 1
+        excerpt, origin = np.insert(self._words[covered], gaps, _NO_WORD), np.insert(covered, gaps, -1)
+        return [(here, int(origin[there]), length) for here, there, length in greedy_tiles(item, excerpt, self._width)]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words in lower case, and the offsets between texts."""
     data, offsets = text_bytes(texts)
@@ -174,6 +202,8 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_words: int) -> list[tupl
         while queue:
             rank, here, there = heapq.heappop(queue)
             ours, theirs = slice(here, here - rank), slice(there, there - rank)
+            if np.count_nonzero(item_free[ours]) < search:
+                continue
             usable = item_free[ours] & doc_free[theirs] & (item[ours] == doc[theirs])
             if usable.all():
                 item_free[ours] = doc_free[theirs] = False
@@ -189,7 +219,11 @@ def _maximal_matches(
     item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, search: int
 ) -> list[tuple[int, int, int]]:
     """(-length, place in item, place in doc) of the unmarked passages of ``search`` words or more that hash alike."""
-    ours, theirs = _free_runs(item, item_free, search), _free_runs(doc, doc_free, search)
+    item_places, item_hashes = _free_runs(item, item_free, search)
+    doc_places, doc_hashes = _free_runs(doc, doc_free, search)
+    shared = np.isin(doc_hashes, item_hashes)
+    ours = dict(zip(item_places.tolist(), item_hashes.tolist()))
+    theirs = dict(zip(doc_places[shared].tolist(), doc_hashes[shared].tolist()))
     places = defaultdict(list)
     for here, value in ours.items():
         places[value].append(here)
@@ -204,8 +238,8 @@ def _maximal_matches(
     return matches
 
 
-def _free_runs(words: np.ndarray, free: np.ndarray, width: int) -> dict[int, int]:
-    """The hash of each run of ``width`` unmarked words, by its place."""
+def _free_runs(words: np.ndarray, free: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of each run of ``width`` unmarked words."""
     start, end = true_runs(free)
     place = ranges(start, np.maximum(end - start - width + 1, 0))
-    return dict(zip(place.tolist(), _running_hashes(words, width)[place].tolist()))
+    return place, _running_hashes(words, width)[place]

@@ -1,6 +1,7 @@
 """Greedy string tiling, against trying every pair of places."""
 
 import re
+import time
 from itertools import product
 from random import Random
 
@@ -10,7 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimloom.llm.arrays import mix
-from claimloom.llm.decontamination import BLOCK_BYTES, COMMON_SEED, SeedIndex, greedy_tiles, mark_contamination
+from claimloom.llm.decontamination import (
+    BLOCK_BYTES,
+    COMMON_SEED,
+    SeededDocument,
+    SeedIndex,
+    greedy_tiles,
+    mark_contamination,
+)
 from claimloom.llm.queries import benchmark_contamination
 from tests.helpers import frame
 from tests.llm.corpus import by_id, documents, prose, stored_texts, words
@@ -41,6 +49,25 @@ def test_tiles_equal_brute_force_on_repetitive_sequences():
         assert greedy_tiles(*hashed, min_words) == brute_force_tiles(item, doc, min_words)
 
 
+def test_tiles_on_the_shared_stretches_equal_brute_force_on_the_whole_document():
+    random = Random(2)
+    for _ in range(400):
+        item = random.choices(range(1, 4), k=random.randint(0, 15))
+        doc = random.choices(range(1, random.randint(4, 6)), k=random.randint(0, 60))
+        min_words = random.randint(1, 4)
+        seeded = SeededDocument(mix(np.array(doc, np.uint64)), min_words)
+        assert seeded.tiles(mix(np.array(item, np.uint64))) == brute_force_tiles(item, doc, min_words)
+
+
+def test_a_document_that_quotes_a_whole_benchmark_is_not_read_once_per_item():
+    items = [" ".join(words(seed, 40)) for seed in range(5000)]
+    index = SeedIndex(pa.table({"item_id": range(len(items)), "text": items}), 4, 0.5)
+    started = time.process_time()
+    (matches,) = index.matches(pa.array(["\n".join(items)]))
+    assert time.process_time() - started < 15
+    assert matches == [(item, 1.0, [(0, 40 * item, 40)]) for item in range(len(items))]
+
+
 def test_the_index_loses_no_match_when_items_share_an_instruction():
     random, lead = Random(1), "pick the one right answer from below".split()
     items = [lead + words(seed, random.randint(2, 14)) for seed in range(COMMON_SEED + 8)]
