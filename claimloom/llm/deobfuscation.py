@@ -12,7 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.llm.arrays import LOW_BYTES, byte_set, changes, eight_bytes, lower_ascii, ranges, text_bytes, true_runs
+from claimloom.llm.arrays import (
+    LOW_BYTES,
+    byte_set,
+    changes,
+    eight_bytes,
+    lower_ascii,
+    offsets_of,
+    ranges,
+    text_bytes,
+    true_runs,
+)
 from claimloom.llm.tasks import corpus_counts, whole_text, with_computed
 
 # Leetspeak: the letters that each character may stand for.
@@ -36,8 +46,13 @@ PUNCTUATION_COST = 4.0
 # So many lone characters in a row are spelt out, and a space between them is as doubtful as any other separator.
 SPELT_OUT = 4
 
-# A lattice that never narrows to one state is decoded in consecutive stretches of this many characters.
-LONGEST_STRETCH = 64
+# A lattice that never narrows to one state is decoded in stretches of this many characters. Each is decoded with
+# a margin on both sides, within which the surviving paths merge, so that a word is not broken where a stretch ends.
+LONGEST_STRETCH = 256
+MARGIN = 48
+
+# Stretches are decoded side by side up to about this many characters, which bounds the trellis for any text.
+TRELLIS_CHARACTERS = 1 << 16
 
 # The model's 32 symbols: 0 for anything between words, a-z, one for digits and four for characters beyond ASCII.
 ORDER = 4
@@ -98,12 +113,11 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     branching = disguised | (drop_cost > 0)
     for _ in range(ORDER - 1):
         branching[1:] |= branching[:-1].copy()
-    start, length = _stretches(branching, offsets)
-    context = np.zeros(len(start), np.int64)
-    text_start = offsets[np.searchsorted(offsets, start, "right") - 1]
-    for back in range(ORDER - 1, 0, -1):
-        context = context << _BITS | symbols.take(start - back, mode="clip") * (start - back >= text_start)
-    read = _best_paths(codes, disguised, drop_cost, start, length, context, character_model)
+    read = codes.astype(np.int16)
+    for start, first, last, end in _stretches(branching, offsets):
+        context = _states_before(start, symbols, offsets)
+        paths = _best_paths(codes, disguised, drop_cost, start, end - start, context, character_model)
+        read[ranges(first, last - first)] = paths[ranges(offsets_of(end - start)[:-1] + first - start, last - first)]
     read[offsets[1:] - 1] = _DROPPED
 
     restored, replaced = data.copy(), np.flatnonzero(disguised & (read != _DROPPED))
@@ -191,15 +205,31 @@ def _drop_costs(codes: np.ndarray, symbols: np.ndarray, disguised: np.ndarray) -
     return cost
 
 
-def _stretches(branching: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of ``branching``, cut where a text ends and where they grow too long."""
+def _stretches(branching: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The runs of ``branching``, cut where a text ends and where they grow too long, in groups that fill a trellis.
+
+    A group has four rows: where each stretch's margin starts, where it starts and ends itself, and its margin's end.
+    """
     start, end = true_runs(branching)
     between = offsets[1:-1]
     crossed = between[branching[between] & branching[between - 1]]
     start, end = np.sort(np.concatenate([start, crossed])), np.sort(np.concatenate([end, crossed]))
     parts = -((start - end) // LONGEST_STRETCH)
-    start = np.repeat(start, parts) + LONGEST_STRETCH * ranges(np.zeros_like(parts), parts)
-    return start, np.minimum(np.repeat(end, parts) - start, LONGEST_STRETCH)
+    start, end = np.repeat(start, parts), np.repeat(end, parts)
+    first = start + LONGEST_STRETCH * ranges(np.zeros_like(parts), parts)
+    last = np.minimum(first + LONGEST_STRETCH, end)
+    edges = np.stack([np.maximum(first - MARGIN, start), first, last, np.minimum(last + MARGIN, end)])
+    group = offsets_of(last - first)[:-1] // TRELLIS_CHARACTERS
+    return np.split(edges, np.flatnonzero(changes(group))[1:], axis=1)
+
+
+def _states_before(places: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The three symbols that are written before each place within its text."""
+    state = np.zeros(len(places), np.int64)
+    text_start = offsets[np.searchsorted(offsets, places, "right") - 1]
+    for back in range(ORDER - 1, 0, -1):
+        state = state << _BITS | symbols.take(places - back, mode="clip") * (places - back >= text_start)
+    return state
 
 
 def _best_paths(
@@ -211,9 +241,9 @@ def _best_paths(
     context: np.ndarray,
     character_model: np.ndarray,
 ) -> np.ndarray:
-    """What each character is read as on the cheapest path through its stretch. A state is the last three symbols."""
-    stretch, state, cost = np.arange(len(start)), context, np.zeros(len(start), np.float32)
-    going = np.arange(len(start))
+    """What the characters are read as on the cheapest path, stretch by stretch. A state is the last three symbols."""
+    stretch, state, cost = np.arange(len(start)), context, np.zeros(len(start))
+    going, bounds = np.arange(len(start)), offsets_of(length)
     trellis = []
     while len(going):
         at = start[stretch[going]] + len(trellis)
@@ -231,9 +261,9 @@ def _best_paths(
         ends = length[stretch] == len(trellis) + 1
         best = _cheapest_per_key(stretch * _CONTEXTS + state * ~ends, cost)
         stretch, state, cost = stretch[best], state[best], cost[best]
-        trellis.append((start[stretch] + len(trellis), read[best], parent[best], np.flatnonzero(ends[best])))
+        trellis.append((bounds[stretch] + len(trellis), read[best], parent[best], np.flatnonzero(ends[best])))
         going = np.flatnonzero(~ends[best])
-    decoded, path = codes.astype(np.int16), going
+    decoded, path = np.empty(bounds[-1], np.int16), going
     for at, read, parent, ended in reversed(trellis):
         path = np.concatenate([path, ended])
         decoded[at[path]] = read[path]

@@ -100,6 +100,16 @@ def test_a_text_is_restored_alike_in_any_batch_and_at_any_length(model):
     assert restored[5] == "loser " * 400
 
 
+@pytest.mark.parametrize("disguise", DISGUISES)
+def test_a_wholly_disguised_text_is_restored_as_by_one_uncut_lattice(model, monkeypatch, disguise):
+    texts = pa.array([re.sub(r"\w{2,}", lambda word: DISGUISES[disguise](word[0]), text) for text in TEXTS[:40]])
+    monkeypatch.setattr(deobfuscation, "TRELLIS_CHARACTERS", 5000)
+    in_stretches = restore(texts, model.character_model)
+    for limit in ("LONGEST_STRETCH", "TRELLIS_CHARACTERS"):
+        monkeypatch.setattr(deobfuscation, limit, 1 << 30)
+    assert in_stretches.to_pylist() == restore(texts, model.character_model).to_pylist()
+
+
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
     long = prose(1000, 30_000)
     texts = [f"{long} idiot clown", f"{long} 1d10t, c l o w n", long, prose(1001), ""]
