@@ -52,6 +52,7 @@ class BeliefPropagation:
 
     def __init__(self, graph: MentionGraph):
         self._graph = graph
+        self._of_kind = [np.flatnonzero(graph.kind == kind) for kind in range(INTRODUCED + 1)]
         self._forward, self._backward = (np.zeros((_LABELS, len(graph.kind))) for _ in range(2))
         # The mentions that hang on an introduction share one voice at it, or their mere number would decide.
         hanging = graph.kind == INTRODUCED
@@ -59,21 +60,29 @@ class BeliefPropagation:
         self._voice = 1 / np.where(hanging, followers[graph.source], 1)
 
     def run(self, model: SkipChainModel, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Go on from the present messages; return the marginals of the nodes and of the edges."""
+        """Go on from the present messages; return the marginals of the nodes, and those of the edges summed by kind."""
         graph = self._graph
         own = model.feature_weights.take(graph.features.T, axis=0).sum(axis=0).T
-        potential = np.exp(model.edge_weights).transpose(1, 2, 0).take(graph.kind, axis=2)
+        potential = np.exp(model.edge_weights)
         for sweep in range(sweeps + 1):
             belief = own + self._gathered(graph.target, self._forward) + self._gathered(graph.source, self._backward)
             at_source = _softmax(belief.take(graph.source, axis=1) - self._backward)
             at_target = _softmax(belief.take(graph.target, axis=1) - self._forward)
             if sweep < sweeps:
-                forward = np.log(np.einsum("se,ste->te", at_source, potential))
-                backward = np.log(np.einsum("te,ste->se", at_target, potential)) * self._voice
+                forward = np.log(self._passed(at_source, potential))
+                backward = np.log(self._passed(at_target, potential.mT)) * self._voice
                 self._forward += (1 - _DAMPING) * (forward - self._forward)
                 self._backward += (1 - _DAMPING) * (backward - self._backward)
-        joint = at_source[:, None] * potential * at_target
-        return _softmax(belief), joint / joint.sum(axis=(0, 1))
+        at_source /= (self._passed(at_source, potential) * at_target).sum(axis=0)
+        joint = [np.einsum("se,te->st", at_source[:, edges], at_target[:, edges]) for edges in self._of_kind]
+        return _softmax(belief), potential * joint
+
+    def _passed(self, beliefs: np.ndarray, potential: np.ndarray) -> np.ndarray:
+        """What the ``beliefs`` at one end of each edge say of the other. Edges of one kind share their potential."""
+        passed = np.empty_like(beliefs)
+        for edges, shared in zip(self._of_kind, potential):
+            passed[:, edges] = np.einsum("se,st->te", beliefs.take(edges, axis=1), shared)
+        return passed
 
     def _gathered(self, node: np.ndarray, messages: np.ndarray) -> np.ndarray:
         return np.stack([np.bincount(node, values, len(self._graph.row)) for values in messages])
@@ -90,17 +99,17 @@ def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainM
             truth[first:last][inside] = LEARNED_KINDS.index(kind) + 1
     seen_edges = np.zeros((INTRODUCED + 1, _LABELS, _LABELS))
     np.add.at(seen_edges, (graph.kind, truth[graph.source], truth[graph.target]), 1)
-    of_kind, same = np.eye(INTRODUCED + 1)[graph.kind], np.eye(_LABELS)
+    same = np.eye(_LABELS)
 
     model = SkipChainModel(np.zeros((N_FEATURES, _LABELS)), np.zeros_like(seen_edges))
     weights = model.feature_weights, model.edge_weights
     squares = [np.ones_like(weight) for weight in weights]
     propagation = BeliefPropagation(graph)
     for _ in range(_TRAINING_STEPS):
-        nodes, edges = propagation.run(model, 2)
+        nodes, expected_edges = propagation.run(model, 2)
         error = np.repeat(same[:, truth] - nodes, graph.features.shape[1], axis=1)
         feature_slope = np.stack([np.bincount(graph.features.ravel(), values, N_FEATURES) for values in error], axis=1)
-        edge_slope = seen_edges - (edges @ of_kind).transpose(2, 0, 1)
+        edge_slope = seen_edges - expected_edges
         # A chain or skip edge has one weight, for agreeing on any label.
         for kind in (CHAIN, SKIP):
             edge_slope[kind] = same * edge_slope[kind].trace()

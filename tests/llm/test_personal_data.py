@@ -92,12 +92,16 @@ def test_marginals_match_enumeration_on_a_chain_and_nearly_on_a_loop(edges, tole
     random, nodes = np.random.default_rng(1), np.arange(4)
     source, target, kind = nodes[:edges], np.roll(nodes, -1)[:edges], np.array([CHAIN, CHAIN, CHAIN, SKIP][:edges])
     model = SkipChainModel(random.normal(size=(4, 4)), random.normal(0, 0.5, (3, 4, 4)))
-    exact = np.zeros((4, 4))
+    exact, exact_edges = np.zeros((4, 4)), np.zeros((3, 4, 4))
     for labels in map(np.array, product(range(4), repeat=4)):
         on_edges = model.edge_weights[kind, labels[source], labels[target]].sum()
-        exact[labels, nodes] += np.exp(model.feature_weights[nodes, labels].sum() + on_edges)
+        weight = np.exp(model.feature_weights[nodes, labels].sum() + on_edges)
+        exact[labels, nodes] += weight
+        np.add.at(exact_edges, (kind, labels[source], labels[target]), weight)
     graph = MentionGraph(0 * nodes, nodes, nodes + 1, nodes[:, None], source, target, kind)
-    assert BeliefPropagation(graph).run(model, 40)[0] == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    of_nodes, of_edges = BeliefPropagation(graph).run(model, 40)
+    assert of_nodes == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    assert of_edges == pytest.approx(exact_edges / exact[:, 0].sum(), abs=tolerance)
 
 
 def test_a_tagger_fitted_on_a_table_labels_unseen_examples(spark):
