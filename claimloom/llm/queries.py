@@ -62,13 +62,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how much goes as part of a repeated passage, and a digest of what is left."""
+    """Per document, how much goes as part of a repeated passage, and what is left.
+
+    The digest is of the remaining bytes. In ``kept_text``, what a cut leaves of a character becomes U+FFFD.
+    """
     return remove_repeated_passages(read_corpus_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         _N_BYTES,
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "size(removed_spans) > 0 AS has_repeats",
+        "make_valid_utf8(string(kept_bytes)) AS kept_text",
     )
 
 

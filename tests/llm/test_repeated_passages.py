@@ -68,6 +68,7 @@ def test_matches_reach_the_minimum_and_stay_within_documents(spark):
 def test_the_query_equals_brute_force(spark, sample):
     expected = [
         (row, len(removed), sum(removed), sum(gone for gone, _ in groupby(removed)), sha256(kept).hexdigest())
+        + (any(removed), kept.decode(errors="replace"))
         for row, (removed, kept) in enumerate(brute_force(stored_texts(sample), 400))
     ]
     assert any(0 < row[2] < row[1] for row in expected)
