@@ -1,5 +1,6 @@
 """Vectorised steps on the bytes of a batch of texts: ragged arrays, words and their hashes."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -140,3 +141,26 @@ def cut_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[st
     """The stretches ``data[start:end]`` as texts."""
     raw = data.tobytes()
     return [raw[first:last].decode() for first, last in zip(start.tolist(), end.tolist())]
+
+
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null ``values``, one after another, and the offsets between them. The bytes are not copied."""
+    _, offsets, data = (values := values.cast(pa.binary())).buffers()
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def sliding(combine: Callable, values: np.ndarray, width: int, wanted: int) -> np.ndarray:
+    """Widen ``values``, each of which covers ``width`` positions, by doubling until each covers ``wanted``."""
+    while width < wanted:
+        step = min(width, wanted - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values

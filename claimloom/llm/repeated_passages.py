@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, text_bytes, true_runs
+from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, sliding, text_bytes, true_runs
 from claimloom.llm.burrows_wheeler import repeated_starts
 from claimloom.llm.tasks import Columns, map_slices, stored, stored_result, with_computed
 from claimloom.operators.columns import aggregate, extend
@@ -145,7 +145,7 @@ def _anchor_runs(length: int, anchor_length: int, batches: Iterator[pa.RecordBat
         copied = batch["copies"].to_numpy() > 1
         for begin in range(0, len(data) - length, _WINDOWS_PER_STEP):
             hashes = _substring_hashes(data[begin : begin + _WINDOWS_PER_STEP + length - 1], anchor_length)
-            anchor = _sliding(np.minimum, hashes, 1, length - anchor_length + 1)
+            anchor = sliding(np.minimum, hashes, 1, length - anchor_length + 1)
             opens = changes(anchor) | (anchor_length == length)
             # The anchor leaves the window and is still the lowest: it occurs there a second time.
             recurs = (hashes[: len(anchor)] == anchor) & ~np.roll(opens, -1)
@@ -165,15 +165,7 @@ def _anchor_runs(length: int, anchor_length: int, batches: Iterator[pa.RecordBat
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     values, width = (eight_bytes(data)[:-7].copy(), 8) if length >= 8 else (data.astype(np.uint64), 1)
-    return mix(_sliding(lambda left, right: mix(left) + right, values, width, length)).view(np.int64)
-
-
-def _sliding(combine, values: np.ndarray, width: int, wanted: int) -> np.ndarray:
-    """Widen ``values``, each of which covers ``width`` positions, by doubling until each covers ``wanted``."""
-    while width < wanted:
-        step = min(width, wanted - width)
-        values, width = combine(values[:-step], values[step:]), width + step
-    return values
+    return mix(sliding(lambda left, right: mix(left) + right, values, width, length)).view(np.int64)
 
 
 def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

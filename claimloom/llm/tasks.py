@@ -34,6 +34,7 @@ BATCH_BYTES = 8 * SLICE_BYTES
 
 # The values of an output's columns, in the order in which they were declared.
 Columns = Sequence[np.ndarray | pa.Array | list]
+PerTask = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 
 def whole_text(name: str = "text") -> Column:
@@ -75,18 +76,20 @@ def with_computed(rows: DataFrame, compute: Callable[..., Columns], columns: str
     return held.withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)
 
 
-def map_slices(
-    rows: DataFrame, per_task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
-) -> DataFrame:
-    """The ``columns`` that ``per_task`` yields for each task's rows, which come sliced by their column ``text``."""
+def map_batches(rows: DataFrame, per_task: PerTask, columns: str) -> DataFrame:
+    """The ``columns`` that ``per_task`` yields for each task's batches of rows."""
     schema = _prepared(rows.sparkSession, columns)
     arrow_schema = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: (_record_batch(part, arrow_schema) for part in per_task(batches)), schema)
 
-    def run(batches):
-        sliced = (batch[first:last] for batch in batches for first, last in _slices(batch["text"]))
-        return (_record_batch(part, arrow_schema) for part in per_task(sliced))
 
-    return rows.mapInArrow(run, schema)
+def map_slices(rows: DataFrame, per_task: PerTask, columns: str) -> DataFrame:
+    """``map_batches`` with the batches sliced by their column ``text``."""
+
+    def sliced(batches):
+        return per_task(batch[first:last] for batch in batches for first, last in _slices(batch["text"]))
+
+    return map_batches(rows, sliced, columns)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
@@ -139,10 +142,15 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=schema)
 
 
-def _prepared(spark: SparkSession, columns: str) -> StructType:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and bound the batches that they are sent."""
     _send_package(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
+def _prepared(spark: SparkSession, columns: str) -> StructType:
+    prepare_workers(spark)
     return StructType.fromDDL(columns)
 
 
