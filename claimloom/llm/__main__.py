@@ -15,10 +15,13 @@ QUERIES = {
         queries.toxicity_scores,
         queries.near_duplicate_components,
         queries.repeated_passage_removal,
+        queries.periodic_run_summaries,
         queries.benchmark_contamination,
         queries.personal_data_spans,
         queries.document_token_counts,
+        queries.token_round_trips,
         queries.packed_sequences,
+        queries.whitened_embeddings,
     )
 }
 

@@ -1,15 +1,18 @@
 """Each corpus operator with its production parameters, over a folder of tables.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html). Where an operator's output is as large as its input, the query gives a digest.
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Where an operator's output is as large as its
+input, the query gives a digest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm.decontamination import mark_contamination
+from claimloom.llm.encoding import decode_ids, encode_texts
 from claimloom.llm.main_text import extract_main_text
 from claimloom.llm.near_duplicates import near_duplicate_groups
 from claimloom.llm.packing import SEQUENCE_TOKENS, pack_documents
+from claimloom.llm.periodic_runs import collapse_periodic_runs, run_summaries
 from claimloom.llm.personal_data import find_personal_data
 from claimloom.llm.personal_patterns import PATTERN_KINDS
 from claimloom.llm.quality_classifier import fit_quality, score_quality
@@ -18,6 +21,7 @@ from claimloom.llm.repeated_passages import remove_repeated_passages
 from claimloom.llm.token_counts import count_tokens
 from claimloom.llm.toxicity import fit_toxicity, score_toxicity
 from claimloom.llm.training import in_fold
+from claimloom.llm.whitening import component_rows, fit_whitening, whiten
 
 # A classifier predicts label 1 from this score on.
 DECISION_THRESHOLD = 0.3
@@ -28,6 +32,7 @@ QUALITY_HELD_OUT = in_fold(0, 5)
 
 # Tokenizer files within the folder that TOKENIZER_DIR names, and the id that ends a packed document.
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+ENCODING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -123,6 +128,26 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(read_corpus_table(spark, folder, "documents")).select("doc_id", *MEASURES, "kept")
 
 
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, a digest of their ids, and one of the text that these decode to."""
+    encoded = encode_texts(read_corpus_table(spark, folder, "documents"), ENCODING_TOKENIZER)
+    return decode_ids(encoded, ENCODING_TOKENIZER).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded_text, 256) AS decoded_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's whitened value on each of the leading components."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    model = fit_whitening(vectors)
+    return component_rows(whiten(vectors, model), model, "vec_id")
+
+
+def periodic_run_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many runs of repeated words it has, the most repetitive one, and a digest of what is left."""
+    return run_summaries(collapse_periodic_runs(read_corpus_table(spark, folder, "documents")))
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed ``pieces`` with ``ids_crc32``, by which a reader can check their ids."""
     return pieces.selectExpr(
