@@ -17,7 +17,7 @@ from claimloom.plans.linking.system import BOUND_TABLES
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.storage import scratch_scope
-from claimloom.sources.tables import write_csv, write_table
+from claimloom.sources.tables import write_csv, write_exceptions, write_table
 
 RunSettings = tuple[ReportingDates, StageOptions]
 
@@ -51,5 +51,5 @@ def run_lineage_job(extracts: Extracts, output: str, dates: ReportingDates = DEF
         traced = trace_benefits(CurrentSystem(extracts, dates), legacy_rows, clean_links(extracts["claim_links"]))
         stored = write_table(traced, f"{output}/benefit_lineage.parquet")
     miscounted = stored.where("fate = 'id_lost' OR (amount_paid != 0 AND bound_rows != 1)")
-    write_csv(miscounted, f"{output}/exceptions/miscounted_benefits", {"ending": "fate"})
+    write_exceptions(miscounted, f"{output}/exceptions/miscounted_benefits", {"ending": "fate"})
     return stored

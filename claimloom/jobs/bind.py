@@ -22,7 +22,7 @@ from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import CLAIM_LINKS, CURRENT_CLAIMS, LEGACY_CLAIMS
 from claimloom.sources.storage import materialize, scratch_scope
-from claimloom.sources.tables import publish, read_published, write_csv
+from claimloom.sources.tables import publish, read_published, write_csv, write_exceptions
 
 BOUND_OUTPUT = "bound_claims"
 
@@ -110,4 +110,4 @@ def write_bound_claims(
 
 def _write_without_id(binding: Binding, output: str) -> None:
     rows = binding.without_id().select("benefit_id", "case_number", "policy_number", "benefit_name", "amount_paid")
-    write_csv(rows, f"{output}/exceptions/benefits_without_id", {"fault": "'missing_id'"})
+    write_exceptions(rows, f"{output}/exceptions/benefits_without_id", {"fault": "'missing_id'"})

@@ -16,7 +16,7 @@ from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import FOLDED_BENEFITS
 from claimloom.sources.storage import materialize, scratch_scope
-from claimloom.sources.tables import publish, write_csv, write_table
+from claimloom.sources.tables import publish, write_csv, write_exceptions, write_table
 
 CURRENT_OUTPUT = "current_claims"
 FOLDED_OUTPUT = "folded_benefits"
@@ -74,12 +74,8 @@ def write_review_reports(extracts: Extracts, claims_folder: str, output: str, da
     folds = spark.read.schema(FOLDED_BENEFITS).parquet(f"{claims_folder}/{FOLDED_OUTPUT}.parquet")
 
     def flagged() -> None:
-        flags = write_table(duplicate_flags(benefits), f"{output}/duplicate_benefit_flags.parquet")
-        run_together(
-            spark,
-            lambda: write_csv(flags, f"{output}/duplicate_benefit_flags.csv"),
-            lambda: publish(review.amounts_by_part(current.reportable(folds), flags), output, REVIEW_OUTPUT),
-        )
+        flags = publish(duplicate_flags(benefits), output, "duplicate_benefit_flags")
+        publish(review.amounts_by_part(current.reportable(folds), flags), output, REVIEW_OUTPUT)
 
     try:
         with scratch_scope():
@@ -104,10 +100,10 @@ def run_claims_review_job(extracts: Extracts, output: str, dates: ReportingDates
 
 def write_unmatched(lines: DataFrame, output: str) -> None:
     """Write the unmatched hand-typed payments, with one folder for each sheet that has any."""
-    write_csv(lines, f"{output}/exceptions/unmatched_sheet_payments", {"sheet": "sheet_name"})
+    write_exceptions(lines, f"{output}/exceptions/unmatched_sheet_payments", {"sheet": "sheet_name"})
 
 
 def write_descoped(benefits: DataFrame, output: str, end: date) -> None:
     """Write the benefits that should not exist but carry money, if there are any."""
     as_at = {"as_at": literal(end.isoformat())}
-    write_csv(benefits, f"{output}/exceptions/descoped_benefits_with_payment", as_at)
+    write_exceptions(benefits, f"{output}/exceptions/descoped_benefits_with_payment", as_at)

@@ -10,9 +10,7 @@ from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.quality.checking import with_exceptions
 from claimloom.plans.quality.summaries import ranked_messages
 from claimloom.plans.vocabulary import NEEDS_INVESTIGATION, UNDER_ASSESSMENT
-from claimloom.session import run_together
-from claimloom.sources.storage import scratch_scope
-from claimloom.sources.tables import folder_name, write_csv, write_table
+from claimloom.sources.tables import folder_name, publish, write_table
 
 CHECKED_OUTPUT = "checked_claims"
 
@@ -30,14 +28,7 @@ def run_quality_job(claims: DataFrame, output: str) -> DataFrame:
     fill in, and ``exception_counts.csv``. Returns the stored table.
     """
     checked = extend(with_exceptions(claims), reviewed_flag="string(NULL)")
-    stored = write_table(checked, f"{output}/{CHECKED_OUTPUT}.parquet")
-    with scratch_scope():
-        run_together(
-            claims.sparkSession,
-            lambda: write_csv(stored, f"{output}/{CHECKED_OUTPUT}.csv"),
-            lambda: write_csv(ranked_messages(stored), f"{output}/exception_counts.csv"),
-        )
-    return stored
+    return publish(checked, output, CHECKED_OUTPUT, exception_counts=ranked_messages)
 
 
 def run_tender_job(

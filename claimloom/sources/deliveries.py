@@ -17,8 +17,8 @@ from claimloom.functions.logic import first_label, literal, one_of, recode
 from claimloom.functions.numbers import read_amount, read_integer
 from claimloom.functions.text import missing_as_null, without_white_space
 from claimloom.operators.columns import aggregate, extend, extend_once, project, stack_rows
-from claimloom.operators.ordering import with_running
 from claimloom.operators.picking import top_per
+from claimloom.sources.records import read_lines, read_records, split_fields, unescaped
 from claimloom.sources.reports import DELIVERED_REPORTS, FOOTER_LINES, Report
 from claimloom.sources.schemas import BIGINT, DATE, INT, MONEY, REJECTED_LINES
 from claimloom.sources.storage import exists, materialize
@@ -26,38 +26,12 @@ from claimloom.sources.tables import require_location
 
 FOLDER = "substring_index(file_name, '/', 1)"
 
-# A field is free of double quotes, or wholly quoted with inner quotes doubled. The quantifiers are
-# possessive so that a line of any length is matched in one pass and without recursion.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_QUOTED}"|[^",]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|[^",]*+)"?+,'
-_OPENS_FIELD = rf'^(?:{_FIELD},)*+"{_QUOTED}\z'
-_CLOSES_FIELD = rf'^{_QUOTED}"(?:,{_FIELD})*+\r?\z'
-_WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-
-# Quotes further apart than this many lines are taken to be stray, and their lines are rejected.
-LONGEST_RECORD = 10_000
-LINES_PER_STRETCH = 100_000
-
 # The last digits/digits/digits that follows a space.
 _RUN_DATE = r"(?s)^.* (\d+/\d+/\d+)"
 
 _READERS = {DATE: day_first, MONEY: read_amount, INT: read_integer, BIGINT: "try_cast({} AS bigint)".format}
 
 
-def split_fields(line: str) -> str:
-    """SQL for the array of a line's fields, inner quotes still doubled; null if the line does not parse."""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'{_WELL_FORMED}' THEN regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}', 1)
-        END"""
-
-
-def _unescaped(field: str) -> str:
-    return f"""replace({field}, '""', '"')"""
-
-
 def _typed(text: str, kind: DataType) -> str:
     return _READERS.get(kind, missing_as_null)(text)
 
@@ -68,71 +42,25 @@ def in_folders(lines: DataFrame, *folders: str) -> DataFrame:
     return lines.where(" OR ".join(tests))
 
 
-def read_lines(spark: SparkSession, location: str, folder: str, line_end: str | None = None) -> DataFrame:
-    """Read the text file at ``location``, or all files directly in it, as lines of ``folder``.
-
-    Files in folders named like ``scheme=7`` are read too, and have those folders in their names.
-    Each split of a file numbers its own lines; a running total over the file's splits does the rest.
-    """
-    require_location(spark, location)
-    split, files = ["file_name", "_split"], spark.read.text(location, lineSep=line_end)
-    name = f"substring_index(_metadata.file_path, '/', -{len(files.columns)})"
-    lines = materialize(
-        files.selectExpr(
-            f"{literal(folder + '/')} || url_decode(replace({name}, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _serial",
-            "value AS line",
-        )
-    )
-    sizes = aggregate(lines, split, _lines="count(*)", _last="max(_serial)")
-    last_line = "sum(_lines) OVER (PARTITION BY file_name ORDER BY _split)"
-    shifts = materialize(sizes.selectExpr(*split, f"{last_line} - _last AS _shift"))
-    return lines.join(shifts, split).selectExpr("file_name", "_serial + _shift AS line_no", "line")
-
-
-def read_records(spark: SparkSession, location: str, folder: str, preamble: int) -> DataFrame:
-    """``read_lines``, but a record with quoted line breaks is one line, unchanged, under its first line's number.
-
-    Lines end in a line feed, with or without a carriage return. Those that don't join into a well-formed
-    record stay as they are, and so do the first ``preamble`` ones.
-    """
-    lines, place = read_lines(spark, location, folder, "\n"), ["file_name", "line_no"]
-    unbalanced = lines.where(f"""line_no > {preamble} AND (length(line) - length(replace(line, '"'))) % 2 = 1""")
-    if not unbalanced.isEmpty():
-        members = _record_spans(unbalanced).selectExpr("*", "explode(sequence(first, last)) AS line_no")
-        text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-        joined = aggregate(lines.join(materialize(members), place), ["file_name", "first", "last"], line=text)
-        records = materialize(joined.where(f"{_WITHOUT_RETURN} RLIKE r'{_WELL_FORMED}'"))
-        taken = records.selectExpr("file_name", "explode(sequence(first, last)) AS line_no")
-        lines = lines.join(taken, place, "left_anti").union(records.select("file_name", "first", "line"))
-    return extend(lines, line=_WITHOUT_RETURN)
-
-
-def _record_spans(unbalanced: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of each record, from the lines with an odd number of quotes.
-
-    Such a line pairs with the next one if it can open a field and that one can close it. Where several such
-    pairs chain, every other one is a record. A line that can do neither pairs with none and spoils nothing else.
-    """
-
-    def running(rows: DataFrame, how: str, **values: str) -> DataFrame:
-        return with_running(rows, ["file_name"], "first", LINES_PER_STRETCH, how, **values)
-
-    able = f"line RLIKE r'{_OPENS_FIELD}' AS opens", f"line RLIKE r'{_CLOSES_FIELD}' AS closes"
-    counted = running(unbalanced.selectExpr("file_name", "line_no AS first", *able), "sum", nth="1")
-    closing = counted.where("closes").selectExpr("file_name", "nth - 1 AS nth", "first AS last")
-    paired = counted.join(closing, ["file_name", "nth"], "left")
-    chained = running(paired, "max", last_unpaired=f"if(opens AND last - first < {LONGEST_RECORD}, 0, nth)")
-    return chained.where("(nth - last_unpaired) % 2 = 1").select("file_name", "first", "last")
-
-
 def read_delivered_lines(spark: SparkSession, location: str, folders: Sequence[str]) -> DataFrame:
     """The lines of those of ``folders`` that were delivered to ``location``; at least one must have been."""
     delivered = [folder for folder in folders if exists(spark, f"{location}/{folder}")] or folders
+    require_location(spark, f"{location}/{delivered[0]}")
     return stack_rows(read_lines(spark, f"{location}/{folder}", folder) for folder in delivered)
 
 
+def header_position(column: str, wordings: Mapping[str, str] | None = None) -> str:
+    """SQL for the index of ``column`` among a header's ``names``, which have lost their white space, or -1.
+
+    A header names the column that it spells, in any case and spacing: 'Gross Amount' is gross_amount.
+    ``wordings`` gives the column for headers that say something else.
+    """
+    meanings = {column.replace("_", ""): column}
+    meanings |= {"".join(header.lower().split()): meant for header, meant in (wordings or {}).items()}
+    names_it = one_of("lower(name)", [header for header, meant in meanings.items() if meant == column])
+    return f"int(array_position(transform(names, name -> {names_it}), true) - 1)"
+
+
 class Delivery:
     """Delivered files, separated into preamble, header, data lines and footer."""
 
@@ -144,16 +72,23 @@ class Delivery:
     ):
         """``reports`` gives the layout of each folder; files in other folders are plain CSV.
 
-        A header names the column that it spells, in any case and spacing: 'Gross Amount' is gross_amount.
-        ``wordings`` gives the column for headers that say something else.
+        ``wordings`` is as for ``header_position``.
         """
-        self._wordings = {"".join(header.lower().split()): column for header, column in (wordings or {}).items()}
+        self._wordings = wordings
         preambles = {name: report.preamble for name, report in reports.items() if report.preamble}
         self._lines = lines
         self._is_content = f"line != '' AND (line_no <= {recode(FOLDER, preambles, 'NULL')}) IS NOT TRUE"
         self._footer_folders = [name for name, report in reports.items() if report.footer]
         self._positional_folders = [name for name, report in reports.items() if report.by_position]
 
+    @classmethod
+    def of_report(
+        cls, spark: SparkSession, location: str, name: str, report: Report, wordings: Mapping[str, str] | None = None
+    ) -> "Delivery":
+        """The files of one report at ``location``, as the folder ``name``. Their quoted fields may span lines."""
+        require_location(spark, location)
+        return cls(read_records(spark, location, name, report.preamble), {name: report}, wordings)
+
     def headers(self) -> DataFrame:
         """One row per file with the ``header_no`` of its first line of content and the ``names`` on it.
 
@@ -161,7 +96,7 @@ class Delivery:
         """
         place = f"if({self._is_content}, line_no, NULL)"
         first = aggregate(self._lines, ["file_name"], header_no=f"min({place})", header=f"min_by(line, {place})")
-        names = f"transform({split_fields('header')}, name -> {without_white_space(_unescaped('name'))})"
+        names = f"transform({split_fields('header')}, name -> {without_white_space(unescaped('name'))})"
         return first.selectExpr("file_name", f"{FOLDER} AS folder", "header_no", f"{names} AS names")
 
     @cached_property
@@ -224,7 +159,7 @@ class Delivery:
         place = ["file_name", "line_no", "folder", "footer_date"]
         positions = {f"_at_{name}": self._position(name, schema.names) for name in schema.names}
         good = self.data_lines(footer_date="run_date", **positions).where("reason IS NULL")
-        texts = {name: rf"btrim({_unescaped(f'get(fields, _at_{name})')}, ' \t')" for name in schema.names}
+        texts = {name: rf"btrim({unescaped(f'get(fields, _at_{name})')}, ' \t')" for name in schema.names}
         values = {column.name: _typed(column.name, column.dataType) for column in schema}
         return project(project(good, [*place, *texts], **texts), [*place, *values], **values)
 
@@ -239,7 +174,5 @@ class Delivery:
 
     def _position(self, column: str, columns: Sequence[str]) -> str:
         """SQL over a layout for the index of the field that holds ``column``, or -1."""
-        meanings = {column.replace("_", ""): column, **self._wordings}
-        names_it = one_of("lower(name)", [header for header, meant in meanings.items() if meant == column])
-        named = f"array_position(transform(names, name -> {names_it}), true) - 1"
-        return f"if({one_of('folder', self._positional_folders)}, {columns.index(column)}, int({named}))"
+        named = header_position(column, self._wordings)
+        return f"if({one_of('folder', self._positional_folders)}, {columns.index(column)}, {named})"

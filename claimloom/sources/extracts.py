@@ -13,7 +13,7 @@ from claimloom.operators.columns import project, stack_rows
 from claimloom.operators.ordering import numbered
 from claimloom.periods import ReportingDates
 from claimloom.session import run_together, split_hot_joins
-from claimloom.sources.deliveries import Delivery, read_records
+from claimloom.sources.deliveries import Delivery
 from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import (
     DATABASE_CLAIMS,
@@ -132,8 +132,7 @@ class Extracts:
     def _delivery(self, name: str) -> Delivery:
         if name not in self._deliveries:
             location = self._csv_reports[name]
-            records = read_records(self.spark, location, name, REPORTS[name].preamble)
-            delivery = Delivery(records, {name: REPORTS[name]}, self._wordings.get(name))
+            delivery = Delivery.of_report(self.spark, location, name, REPORTS[name], self._wordings.get(name))
             lacking = delivery.missing_columns(REPORTS[name]).first()
             if lacking:
                 raise InputError(f"{lacking.file_name} in {location}: missing columns {lacking.missing}")

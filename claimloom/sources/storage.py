@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
 from uuid import uuid4
@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Asking for the sizes of more files than this costs more than it can save.
 _MOST_FILES_MEASURED = 64
@@ -34,6 +35,40 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def data_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def has_large_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file at ``location`` is more than the session lets one task read. No file is opened."""
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    return not spark.read.format("binaryFile").load(location).where(f"length > {limit}").isEmpty()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -73,16 +108,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Write a new file that all executors can reach and return its URI. It stays until the application ends."""
-    file_system, path = _resolve(spark, f"{_shared_root(spark).rstrip('/')}/claimloom-{uuid4().hex}{suffix}")
-    stream = file_system.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    location = f"{_shared_root(spark).rstrip('/')}/claimloom-{uuid4().hex}{suffix}"
+    write_file(spark, location, content)
+    file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toUri().toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, hidden folder within ``parent``, and remove it when the block ends."""
+    folder = f"{parent}/_staging-{uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that are made within the block as soon as it ends.

@@ -1,13 +1,19 @@
 """Typed tables and the CSV outputs written beside them."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from claimloom.operators.columns import extend, missing_texts_as_null, project, quoted
+from claimloom.operators.columns import aggregate, extend, missing_texts_as_null, project, quoted
+from claimloom.session import run_together
+from claimloom.sources.records import read_records, split_fields, unescaped
 from claimloom.sources.schemas import BOUND_CLAIMS, CLAIM_REGISTER, TEXT, declare, types_of
-from claimloom.sources.storage import exists, names_in
+from claimloom.sources.staging import place_for, replacing, require_only_output
+from claimloom.sources.statistics import keep_statistics, measuring
+from claimloom.sources.storage import exists, has_large_file, materialize, scratch_scope
 
 # RFC 4180 with a header. Nothing is trimmed, and null is an empty field.
 CSV_OPTIONS = {
@@ -22,8 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A CSV file with quoted line breaks is read by a single task, so no file may grow without limit.
-CSV_ROWS_PER_FILE = 1_000_000
+# Files of this many claims open in a spreadsheet, and are small enough to be read back in place, one to a task.
+CSV_ROWS_PER_FILE = 250_000
 
 # File systems refuse long names, so a longer value names its folder by its digest.
 _LONGEST_FOLDER_VALUE = 120
@@ -61,37 +67,53 @@ def read_table(
     return spark.read.schema(schema).parquet(location)
 
 
-def write_table(rows: DataFrame, location: str, folder_per: str | None = None) -> DataFrame:
-    """Store ``rows`` as Parquet in place of an earlier output, and return them as read back.
+def write_table(rows: DataFrame, location: str, folder_per: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as Parquet, and return them as read back. An earlier output stays until they are complete.
 
-    With ``folder_per``, each value of that column gets a folder of its own.
+    With ``folder_per``, each value of that column gets a folder of its own. With ``keys``, their statistics are
+    gathered on the way and kept with the table.
     """
-    if folder_per is None:
-        _replacing(rows, location, []).parquet(location)
-    else:
-        # Rebalancing keeps every task from writing into every folder, and still splits a frequent value.
-        _replacing(rows.hint("rebalance", folder_per), location, [folder_per]).parquet(location)
+    # Rebalancing keeps every task from writing into every folder, and still splits a frequent value.
+    written = rows.hint("rebalance", folder_per) if folder_per else rows
+    written, statistics = measuring(written, keys) if keys else (written, None)
+    with place_for(rows.sparkSession, location) as place:
+        written.write.parquet(place, mode="append", partitionBy=folder_per)
+        if statistics:
+            keep_statistics(rows.sparkSession, place, statistics())
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def write_csv(rows: DataFrame, location: str, folders: Mapping[str, str] | None = None) -> None:
-    """Write ``rows`` as CSV in place of an earlier output, with plain numbers and empty nulls.
+def write_csv(rows: DataFrame, location: str) -> None:
+    """Write ``rows`` as CSV, with plain numbers and empty nulls. An earlier output stays until they are complete."""
+    with place_for(rows.sparkSession, location) as place:
+        _csv_writer(rows).csv(place, mode="append")
 
-    ``folders`` names SQL expressions by whose values the files are put into folders. Such an output
-    has a file only where there are rows: with no rows it is left empty, not stale.
+
+def write_exceptions(rows: DataFrame, location: str, folders: Mapping[str, str]) -> None:
+    """Write ``rows`` as CSV, in folders by the values of the SQL expressions ``folders``.
+
+    There is a file only where there are rows, and none of an earlier run, not even a superseded one: someone
+    might act on it. The earlier files stay until the new rows have been computed.
     """
+    spark = rows.sparkSession
+    require_only_output(spark, location, folders)
+    with scratch_scope():
+        ready = materialize(rows) if exists(spark, location) else rows
+        writer = _csv_writer(extend(ready, **{name: folder_name(value) for name, value in folders.items()}))
+        writer.option("partitionOverwriteMode", "static").partitionBy(*folders).csv(location, mode="overwrite")
+
+
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
     plain = project(rows, rows.columns, **{name: f"format_number({quoted(name)}, '0.{'#' * 30}')" for name in doubles})
-    if folders:
-        plain = extend(plain, **{name: folder_name(value) for name, value in folders.items()})
-    writer = _replacing(plain, location, list(folders or ()))
-    writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(location)
+    return plain.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, found by name, from what ``write_csv`` or a spreadsheet wrote.
 
     Empty text and 'NA' come back null. A value that is not of its declared type fails the read.
+    A file of any size is read by many tasks, whether or not its quoted fields hold line breaks.
     """
     rows = _read_whole_csv(spark, location, lambda header: schema)
     require_columns(location, rows.schema, schema)
@@ -119,19 +141,49 @@ def _read_whole_csv(spark: SparkSession, location: str, types: Callable[[list[st
         header = spark.read.options(**options).csv(location).columns
     declared = types_of(types(header))
     found = declare(**{name: declared.get(name, TEXT) for name in header})
+    if has_large_file(spark, location):
+        return missing_texts_as_null(_read_in_splits(spark, location, found))
     return missing_texts_as_null(spark.read.schema(found).options(**options).csv(location))
 
 
+def _read_in_splits(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Spark's reader gives a file with line breaks in its fields to one task, so its parser gets whole records."""
+    records = read_records(spark, location, location.rstrip("/")).where("line != ''")
+    headers = materialize(aggregate(records, ["file_name"], header_no="min(line_no)", line="min_by(line, line_no)"))
+    names = F.expr(f"transform({split_fields('line')}, name -> lower({unescaped('name')}))")
+    layouts = headers.groupBy(names).agg(F.min("file_name").alias("file_name")).orderBy("file_name").take(2)
+    if len(layouts) > 1:
+        raise InputError(f"{layouts[1].file_name}: the header is not that of {layouts[0].file_name}")
+    data = records.join(headers.drop("line"), "file_name").where("line_no > header_no")
+    # Outside quotes, from_csv takes U+FEFF for a byte order mark, and U+FFFF for the end of the record.
+    all_quoted = f"""concat('"', array_join({split_fields("line")}, '","'), '"')"""
+    record = F.expr(f"if(startswith(line, '\ufeff') OR contains(line, '\uffff'), coalesce({all_quoted}, line), line)")
+    return data.select(F.inline(F.array(F.from_csv(record, schema.toDDL(), {**CSV_OPTIONS, "mode": "FAILFAST"}))))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``name.parquet`` and, from it, ``name.csv`` within ``folder``; return the stored table."""
-    stored = write_table(rows, f"{folder}/{name}.parquet")
-    write_csv(stored, f"{folder}/{name}.csv")
-    return stored
+def publish(
+    rows: DataFrame, folder: str, name: str, keys: Sequence[str] = (), **reports: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Write ``name.parquet`` and, from it, ``name.csv`` and a CSV for each of ``reports``; return the stored table.
+
+    All of them replace their earlier versions in ``folder`` together, once the last is complete.
+    ``keys`` is as for ``write_table``.
+    """
+    spark, derived = rows.sparkSession, {name: lambda table: table, **reports}
+    with replacing(spark, folder, f"{name}.parquet", *(f"{output}.csv" for output in derived)) as staging:
+        stored = write_table(rows, f"{staging}/{name}.parquet", keys=keys)
+
+        def write(output: str) -> None:
+            with scratch_scope():
+                write_csv(derived[output](stored), f"{staging}/{output}.csv")
+
+        run_together(spark, *(partial(write, output) for output in derived))
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet")
 
 
 def is_csv(location: str) -> bool:
@@ -152,13 +204,3 @@ def folder_name(value: str) -> str:
         WHEN {value} = '' THEN '(empty)'
         WHEN length({encoded}) > {_LONGEST_FOLDER_VALUE} THEN concat('(', sha2({value}, 256), ')')
         ELSE {encoded} END"""
-
-
-def _replacing(rows: DataFrame, location: str, folders: list[str]) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``location``, and refuses to replace anything else."""
-    written = ("part-", "_", ".", *(f"{folder}=" for folder in folders))
-    foreign = [name for name in names_in(rows.sparkSession, location) if not name.startswith(written)]
-    if foreign:
-        raise FileExistsError(f"{location} holds {foreign[0]}, which is not part of an earlier output")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*folders) if folders else writer

@@ -104,7 +104,7 @@ def test_a_refresh_redoes_only_what_changed_or_broke(spark, awkward, tmp_path, m
         raise OSError("stopped")
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
-        broken.setattr(quality, "write_csv", lose_power)
+        broken.setattr(quality, "ranked_messages", lose_power)
         rebuilt()
     stages, rows = rebuilt()
     assert stages == {"quality"}

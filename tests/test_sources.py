@@ -15,10 +15,11 @@ import pytest
 from claimloom.cli import main
 from claimloom.jobs.loads import run_database_import, run_load_job, run_record_load
 from claimloom.periods import DEFAULT_DATES, ReportingDates
-from claimloom.sources import deliveries
+from claimloom.sources import records
 from claimloom.sources.database import DatabaseTable, read_database_table
-from claimloom.sources.deliveries import read_delivered_lines, read_lines, read_records
+from claimloom.sources.deliveries import read_delivered_lines
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.records import read_lines, read_records
 from claimloom.sources.reports import REPORTS, Report
 from claimloom.sources.schemas import DATABASE_CLAIMS, INT, TEXT, declare
 from claimloom.sources.tables import InputError, read_csv, write_csv, write_table
@@ -72,7 +73,7 @@ def test_records_with_line_breaks_stay_whole_across_splits(spark, tmp_path, monk
         expected.append((content.count("\n") + 1, record.getvalue()[:-2]))
         content += expected[-1][1] + random.choice(["\n", "\r\n"])
     (tmp_path / "1.csv").write_bytes(content.encode())
-    monkeypatch.setattr(deliveries, "LINES_PER_STRETCH", 50)
+    monkeypatch.setattr(records, "LINES_PER_STRETCH", 50)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_500, "spark.sql.files.openCostInBytes": 1}):
         found = read_records(spark, str(tmp_path), "open", preamble=1)
     assert_rows(found.where("line_no > 1").drop("file_name"), expected)
