@@ -55,7 +55,7 @@ def header_position(column: str, wordings: Mapping[str, str] | None = None) -> s
     A header names the column that it spells, in any case and spacing: 'Gross Amount' is gross_amount.
     ``wordings`` gives the column for headers that say something else.
     """
-    meanings = {column.replace("_", ""): column}
+    meanings = dict.fromkeys([column, column.replace("_", "")], column)
     meanings |= {"".join(header.lower().split()): meant for header, meant in (wordings or {}).items()}
     names_it = one_of("lower(name)", [header for header, meant in meanings.items() if meant == column])
     return f"int(array_position(transform(names, name -> {names_it}), true) - 1)"

@@ -1,4 +1,4 @@
-"""Where a run finds its extracts: stored tables, CSV reports, an imported database table or a mix."""
+"""Where a run finds its extracts: stored tables, CSV reports, workbooks, an imported database table or a mix."""
 
 import logging
 from collections.abc import Iterable, Mapping
@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.dates import iso_date
+from claimloom.functions.dates import iso_date, sheet_date
 from claimloom.functions.logic import literal
 from claimloom.operators.columns import project, stack_rows
 from claimloom.operators.ordering import numbered
@@ -27,8 +27,9 @@ from claimloom.sources.schemas import (
 )
 from claimloom.sources.storage import exists, files_digest, materialize
 from claimloom.sources.tables import InputError, empty_table, read_table
+from claimloom.sources.workbooks import SHEET, Workbooks, Worksheets
 
-# A CSV row's row_no is its file's number times this, plus its line number.
+# A delivered row's row_no is its file's or sheet's number times this, plus its line number.
 _LINES_PER_FILE = 1 << 38
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ class Extracts:
         csv_reports: Mapping[str, str] | None = None,
         database_claims: str | None = None,
         wordings: Mapping[str, Mapping[str, str]] | None = None,
+        workbooks: Mapping[str, Workbooks] | None = None,
     ):
         """Describe where the extracts are. Nothing is read yet.
 
@@ -56,20 +58,26 @@ class Extracts:
                 field may hold line breaks.
             database_claims: a table written by the database import, which takes the place of the stored
                 claim returns of source 'database'.
-            wordings: for a CSV report whose headers are worded differently, the column that each means,
+            wordings: for a report whose headers are worded differently, the column that each means,
                 as in ``{"closed": {"Total Paid": "amount_paid"}}``.
+            workbooks: like ``csv_reports``, for reports that are kept in worksheets. Rows count as delivered
+                in the order of file name, sheet and row.
         """
         split_hot_joins(spark)
         self.spark = spark
         self._tables = {name: f"{folder}/{name}.parquet" for name in EXTRACT_SCHEMAS} | dict(tables or {})
         self._csv_reports = dict(csv_reports or {})
+        self._workbooks = dict(workbooks or {})
+        self._locations = self._csv_reports | {name: source.location for name, source in self._workbooks.items()}
         self._database_claims = database_claims
         self._wordings = dict(wordings or {})
         self._frames: dict[str, DataFrame] = {}
         self._deliveries: dict[str, Delivery] = {}
-        unknown = (self._tables.keys() - EXTRACT_SCHEMAS.keys()) | (self._csv_reports.keys() - REPORTS.keys())
+        unknown = (self._tables.keys() - EXTRACT_SCHEMAS.keys()) | (self._locations.keys() - REPORTS.keys())
         if unknown:
             raise InputError(f"unknown tables or reports: {', '.join(sorted(unknown))}")
+        if both := self._csv_reports.keys() & self._workbooks.keys():
+            raise InputError(f"given both as CSV and as a workbook: {', '.join(sorted(both))}")
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
@@ -82,15 +90,16 @@ class Extracts:
 
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A text that changes when a source of ``tables`` moves, is read differently or has a changed file."""
-        locations, wordings = {}, {}
+        locations, readings = {}, {}
         for table in tables:
             locations[table, None] = self._tables[table]
             for name in self._reports_of(table):
-                locations[table, name], wordings[name] = self._csv_reports[name], self._wordings.get(name)
+                locations[table, name] = self._locations[name]
+                readings[name] = self._wordings.get(name), self._workbooks.get(name)
             if table == "claim_returns" and self._database_claims:
                 locations[table, "database"] = self._database_claims
         present = [location for location in locations.values() if exists(self.spark, location)]
-        return repr([locations, wordings, files_digest(self.spark, present)])
+        return repr([locations, readings, files_digest(self.spark, present)])
 
     def with_run_date(self, dates: ReportingDates) -> ReportingDates:
         """``dates`` with the latest run date in the footers of the benefit exports, if these are CSV files.
@@ -106,16 +115,16 @@ class Extracts:
 
     def rejected_lines(self, tables: Iterable[str]) -> DataFrame:
         """The malformed CSV lines that were left out of ``tables``."""
-        names = [name for table in tables for name in self._reports_of(table)]
+        names = [name for table in tables for name in self._reports_of(table) if name in self._csv_reports]
         rejected = [self._delivery(name).rejected_lines() for name in names]
         return stack_rows([empty_table(self.spark, REJECTED_LINES), *rejected])
 
     def _reports_of(self, table: str) -> list[str]:
-        return [name for name in REPORTS if name in self._csv_reports and REPORTS[name].table == table]
+        return [name for name in REPORTS if name in self._locations and REPORTS[name].table == table]
 
     def _read(self, table: str) -> DataFrame:
         schema, location = EXTRACT_SCHEMAS[table], self._tables[table]
-        replacements = [(REPORTS[name].tag, self._csv_rows(name)) for name in self._reports_of(table)]
+        replacements = [(REPORTS[name].tag, self._report_rows(name)) for name in self._reports_of(table)]
         if table == "claim_returns" and self._database_claims:
             imported = read_table(self.spark, self._database_claims, DATABASE_CLAIMS)
             replacements.append(({"source": "database"}, imported))
@@ -139,19 +148,27 @@ class Extracts:
             self._deliveries[name] = delivery
         return self._deliveries[name]
 
-    def _csv_rows(self, name: str) -> DataFrame:
-        """A report's good lines, parsed once.
+    def _report_rows(self, name: str) -> DataFrame:
+        """A report's good lines or its worksheets' rows, parsed once.
 
-        Only the regulator returns have typed dates, written as ISO. A payment sheet that was saved as a file
-        of its own is named after that file.
+        Only the regulator returns have typed dates: ISO text or, in a worksheet, also a sheet date. A payment
+        sheet that does not give its name is named after its file or worksheet.
         """
-        delivery, types = self._delivery(name), types_of(REPORTS[name].schema)
+        types = types_of(REPORTS[name].schema)
         computed = {column: iso_date(column) for column, kind in types.items() if kind == DATE}
-        rows = delivery.rows(declare(**{**types, **dict.fromkeys(computed, TEXT)}))
-        files = numbered(delivery.layouts.selectExpr("file_name"), ["file_name"], "file_no")
-        computed["row_no"] = f"file_no * {_LINES_PER_FILE} + line_no"
-        computed["sheet_name"] = "coalesce(sheet_name, substring_index(file_name, '/', -1))"
-        return materialize(project(rows.join(files, "file_name"), ["row_no", *types], **computed))
+        as_delivered = declare(**{**types, **dict.fromkeys(computed, TEXT)})
+        if name in self._workbooks:
+            sheets = Worksheets(self.spark, self._workbooks[name], self._wordings.get(name))
+            sheets.require_columns(REPORTS[name].needed_columns)
+            rows, parts, own_name = sheets.rows(as_delivered), sheets.headers.select(*SHEET), "worksheet"
+            computed = {column: f"coalesce({iso}, {sheet_date(column)})" for column, iso in computed.items()}
+        else:
+            rows, parts = self._delivery(name).rows(as_delivered), self._delivery(name).layouts.select("file_name")
+            own_name = "substring_index(file_name, '/', -1)"
+        computed["row_no"] = f"part_no * {_LINES_PER_FILE} + line_no"
+        computed["sheet_name"] = f"coalesce(sheet_name, {own_name})"
+        placed = rows.join(numbered(parts, parts.columns, "part_no"), parts.columns)
+        return materialize(project(placed, ["row_no", *types], **computed))
 
 
 def _as_extract(rows: DataFrame, table: str, tag: Mapping[str, str]) -> DataFrame:

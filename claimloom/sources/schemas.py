@@ -97,6 +97,14 @@ PAYMENT_LINES = declare(
 
 CLAIM_LINKS = declare(legacy_key=TEXT, benefit_id=TEXT, new_benefit_id=TEXT)
 
+HAND_LINKS = declare(external_claim=TEXT, benefit_id=TEXT)
+
+# The columns of a hand-kept workbook of sheet or external payments.
+WORKBOOK_PAYMENTS = declare(
+    row_no=BIGINT, sheet_name=TEXT, benefit_id=TEXT, external_claim=TEXT, status=TEXT, start_date=DATE,
+    end_date=DATE, processed_date=DATE, amount=MONEY, tax=MONEY,
+)
+
 REPORT_LINES = declare(file_name=TEXT, line_no=BIGINT, line=TEXT)
 
 REJECTED_LINES = declare(file_name=TEXT, line_no=BIGINT, reason=TEXT, line=TEXT)
