@@ -14,14 +14,17 @@ from claimloom.sources.storage import materialize
 Groupings = Mapping[tuple[str, ...], Mapping[str, str]]
 
 
-def with_group_facts(rows: DataFrame, parent: Sequence[str], groupings: Groupings) -> DataFrame:
+def with_group_facts(
+    rows: DataFrame, parent: Sequence[str], groupings: Groupings, origin: DataFrame | None = None
+) -> DataFrame:
     """Add to each row aggregates over the groups it is in, all of which lie within its ``parent`` key.
 
     Ordinary parents are shuffled once, and every grouping is a window on that shuffle. A window
     would put a crowded parent into one task, so its rows are aggregated and joined back instead.
-    That reads ``rows`` once per grouping, so they are then stored first.
+    That reads ``rows`` once per grouping, so they are then stored first. The parents are counted in
+    ``origin``, if ``rows`` are those of that cheaper table with further columns.
     """
-    crowded = crowded_keys(rows, parent)
+    crowded = crowded_keys(rows if origin is None else origin, parent)
     if crowded is None:
         return _facts_by_window(rows, parent, groupings)
     rows = materialize(rows)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.columns import aggregate, extend, project, repeat_rows
-from claimloom.operators.skew import crowded_in_joins, crowded_rows
+from claimloom.operators.skew import crowded_in_joins, crowded_keys, crowded_rows
+from claimloom.sources.statistics import KeyStatistics
 from claimloom.sources.storage import materialize, reads_at_most
 
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -55,13 +56,14 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], fla
     return extend(join_on(rows, found, keys), **{flag: f"{flag} IS NOT NULL"})
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], known: KeyStatistics | None = None) -> DataFrame:
     """A left ``join_on`` whose right side may hold any number of rows for one key.
 
     Adaptive execution cannot split that side. So the right rows of a crowded key are dealt out to
     slices here, and its left rows are sent to every slice. Without crowded keys this is a plain join.
+    ``known`` may give the statistics of a stored table that holds the right side.
     """
-    return fan_out_joins(left, [right], keys)
+    return _sliced_join(left, right, crowded_keys(right, keys, known), keys)
 
 
 def fan_out_joins(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

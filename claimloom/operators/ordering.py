@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 
 from claimloom.functions.logic import literal
 from claimloom.operators.columns import aggregate, extend, stack_rows
+from claimloom.operators.joins import join_on
+from claimloom.operators.skew import crowded_keys, crowded_rows
 from claimloom.sources.storage import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -52,11 +54,35 @@ def joined_in_order(
     A long list is cut into ranges that are sorted and joined in separate tasks. The last step sees
     one finished piece per range, and so holds nothing but the text that it has to return.
     """
+    ranges = rows.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() AS _range")
+    joined = "array_join({}, {})".format
+    piece = joined(_in_order(value, order), literal(separator))
+    pieces = aggregate(ranges, [*keys, "_range"], _first=f"min({order})", _piece=piece)
+    return aggregate(pieces, keys, **{name: joined(_in_order("_piece", "_first"), literal(separator))})
 
-    def joined(text: str, position: str) -> str:
-        pieces = f"sort_array(collect_list(struct({position} AS position, {text} AS text)))"
-        return f"array_join({pieces}.text, {literal(separator)})"
 
-    ranges = rows.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() AS _range")
-    pieces = aggregate(ranges, [*keys, "_range"], _first=f"min({order})", _piece=joined(value, order))
-    return aggregate(pieces, keys, **{name: joined("_piece", "_first")})
+def listed_in_pieces(rows: DataFrame, keys: Sequence[str], value: str, order: str, per_piece: int) -> DataFrame:
+    """Each key's non-null ``value`` by ascending unique whole-number ``order``, in a form that fits any number.
+
+    A row has up to ``per_piece`` of them in the array ``listed``, its ``piece`` number from 1, and how many
+    ``values`` and ``distinct_values`` the key has in all. The rows of a crowded key are numbered stretch by
+    stretch, so that no task holds more of them than a stretch or a piece.
+    """
+    crowded, rows = crowded_keys(rows, keys), rows.select(*keys, value, order)
+    calm = rows if crowded is None else join_on(rows, crowded, keys, "left_anti")
+    cut = f"transform(sequence(1, size(whole), {per_piece}), first -> slice(whole, first, {per_piece}))"
+    counts = {"values": "bigint(size(whole))", "distinct_values": "bigint(size(array_distinct(whole)))"}
+    lists = extend(aggregate(calm, keys, whole=_in_order(value, order)), **counts)
+    pieces = lists.selectExpr(*keys, *counts, f"posexplode({cut}) AS (piece, listed)")
+    if crowded is not None:
+        many = join_on(rows, crowded, keys, "left_semi")
+        placed = with_running(many, keys, order, crowded_rows(rows.sparkSession), "sum", _place="1")
+        dealt = extend(placed, piece=f"(_place - 1) div {per_piece}")
+        totals = aggregate(many, keys, values="count(*)", distinct_values=f"count(DISTINCT {value})")
+        filled = aggregate(dealt, [*keys, "piece"], listed=_in_order(value, order))
+        pieces = stack_rows([pieces, join_on(filled, totals, keys)])
+    return extend(pieces, piece="piece + 1L")
+
+
+def _in_order(value: str, position: str) -> str:
+    return f"sort_array(collect_list(struct({position} AS position, {value} AS value))).value"

@@ -1,14 +1,20 @@
 """Finding the keys that hold more rows than one task should."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from itertools import accumulate
+from threading import Lock
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.columns import aggregate, extend, stack_rows
+from claimloom.sources.statistics import KeyStatistics
 
 # Session setting: a key with more rows than this is spread over several tasks.
 CROWDED_ROWS_SETTING = "spark.claimloom.crowdedRows"
@@ -21,17 +27,32 @@ MOST_SLICES = 10_000
 
 log = logging.getLogger(__name__)
 
+_counted_in_job: ContextVar[dict] = ContextVar("key counts of the running job")
+
+
+@contextmanager
+def counting_once() -> Iterator[None]:
+    """Within the block, and its threads, the keys of a table are counted only for the first step that asks."""
+    outer = _counted_in_job.set(_counted_in_job.get({}))
+    try:
+        yield
+    finally:
+        _counted_in_job.reset(outer)
+
 
 def crowded_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as crowded in this session."""
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], known: KeyStatistics | None = None) -> DataFrame | None:
     """The crowded values of ``keys``, each with the number of ``_slices`` to spread it over.
 
-    Returns None if there are none, so that the usual plan pays for skew with one pre-aggregated count.
+    Returns None if there are none, so that the usual plan pays for skew with one pre-aggregated count. Not even that
+    is needed if what is ``known`` of a stored table that holds ``rows`` rules them out.
     """
+    if known and known.at_most(crowded_rows(rows.sparkSession), keys):
+        return None
     return crowded_in_joins([rows], keys)[0]
 
 
@@ -47,10 +68,21 @@ def crowded_in_joins(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Da
     products = list(accumulate((f"double({name})" for name in names), "{} * {}".format))
     slices = {name: f"int(least(ceil({rows} / {limit}), {name}, {MOST_SLICES}))" for name, rows in zip(names, products)}
     crowded = aggregate(tagged, keys, **counts).where(f"{products[-1]} > {limit}").orderBy(F.expr(products[-1]).desc())
-    heaviest = extend(crowded.limit(MOST_CROWDED_KEYS), **slices).toArrow()
+    heaviest = _collected(extend(crowded.limit(MOST_CROWDED_KEYS), **slices), keys)
     if heaviest.num_rows == MOST_CROWDED_KEYS:
         log.warning("Only the %d heaviest values of %s are spread over several tasks", MOST_CROWDED_KEYS, list(keys))
     if any(pc.max(heaviest[name]).as_py() == MOST_SLICES for name in names):
         log.warning("A value of %s is spread over no more than %d tasks", list(keys), MOST_SLICES)
     spread = (heaviest.filter(pc.field(name) > 1).select([*keys, name]) for name in names)
     return [F.broadcast(spark.createDataFrame(own).toDF(*keys, "_slices")) if own.num_rows else None for own in spread]
+
+
+def _collected(heaviest: DataFrame, keys: Sequence[str]) -> pa.Table:
+    @cache
+    def count() -> pa.Table:
+        log.debug("Counting %s", ", ".join(keys))
+        return heaviest.toArrow()
+
+    lock, first_count = _counted_in_job.get({}).setdefault((heaviest.semanticHash(), *keys), (Lock(), count))
+    with lock:
+        return first_count()

@@ -164,10 +164,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_result(rows.sparkSession, lambda: rows)
 
 
-def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` what ``build`` returns, and remove the scratch tables that it needed on the way."""
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], bucket_by: str | None = None) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that it needed on the way.
+
+    With ``bucket_by``, the table has a sorted bucket of that column for each shuffle partition.
+    """
     folder = scratch_folder(spark, "step")
     with scratch_scope():
         rows = build()
+        if bucket_by:
+            return _in_buckets(rows, folder, bucket_by)
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which this session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_buckets(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Only the catalog can tell Spark that files are buckets. Once a DataFrame knows, the entry is not needed."""
+    spark, name = rows.sparkSession, f"claimloom_step_{uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), column).sortBy(column).saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -1,6 +1,6 @@
 """Typed tables and the CSV outputs written beside them."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,7 +12,7 @@ from claimloom.session import run_together
 from claimloom.sources.records import read_records, split_fields, unescaped
 from claimloom.sources.schemas import BOUND_CLAIMS, CLAIM_REGISTER, TEXT, declare, types_of
 from claimloom.sources.staging import place_for, replacing, require_only_output
-from claimloom.sources.statistics import keep_statistics, measuring
+from claimloom.sources.statistics import KeyStatistics, keep_statistics, kept_statistics, materialize_measured, measuring
 from claimloom.sources.storage import exists, has_large_file, materialize, scratch_scope
 
 # RFC 4180 with a header. Nothing is trimmed, and null is an empty field.
@@ -89,7 +89,7 @@ def write_csv(rows: DataFrame, location: str) -> None:
         _csv_writer(rows).csv(place, mode="append")
 
 
-def write_exceptions(rows: DataFrame, location: str, folders: Mapping[str, str]) -> None:
+def write_exceptions(rows: DataFrame, location: str, /, **folders: str) -> None:
     """Write ``rows`` as CSV, in folders by the values of the SQL expressions ``folders``.
 
     There is a file only where there are rows, and none of an earlier run, not even a superseded one: someone
@@ -196,6 +196,19 @@ def read_published(spark: SparkSession, location: str, schema: StructType) -> Da
     return (read_csv if is_csv(location) else read_table)(spark, location, schema)
 
 
+def read_measured(
+    spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]
+) -> tuple[DataFrame, KeyStatistics]:
+    """``read_published``, with the statistics that were kept with the table.
+
+    Without them, CSV is parsed once into a scratch table, which measures ``keys``. Parquet has its count in its footers.
+    """
+    rows = read_published(spark, location, schema)
+    if is_csv(location):
+        return materialize_measured(rows, keys)
+    return rows, kept_statistics(spark, location) or KeyStatistics(count := rows.count(), keys, count)
+
+
 def folder_name(value: str) -> str:
     """SQL for a short ASCII folder name that is different for every ``value``, null and empty included."""
     encoded = f"url_encode({value})"

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import cache
+from itertools import batched
 from random import Random
 
 import pytest
@@ -131,6 +132,18 @@ def test_lists_are_joined_in_order_across_ranges(spark):
     assert_rows(ordering.joined_in_order(table, ["key"], "text", "number", "listed"), expected)
 
 
+def test_lists_come_in_the_same_numbered_pieces_however_crowded_their_key(spark, any_crowding):
+    rows = [(key, number, f"v{number % 7}") for key, number, _ in keyed_rows(300)] + [("calm", 1000, "v")]
+    expected = []
+    for key in {*KEYS, "calm"}:
+        texts = [text for other, _, text in sorted(rows, key=lambda row: row[1]) if other == key]
+        pieces = enumerate(batched(texts, 20), 1)
+        expected += [(key, len(texts), len(set(texts)), number, ",".join(piece)) for number, piece in pieces]
+    table = frame(spark, "key string, number int, text string", rows)
+    listed = ordering.listed_in_pieces(table, ["key"], "text", "number", 20)
+    assert_rows(listed.withColumn("listed", F.array_join("listed", ",")), expected)
+
+
 def random_periods(count, seed, lengths):
     random = Random(seed)
     starts = [date(2019, 1, 1) + timedelta(random.randrange(400)) for _ in range(count)]
