@@ -1,3 +1,3 @@
 """Consolidate group-insurance claims from a legacy and a current system, and check their quality."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -5,32 +5,34 @@ import os
 import shlex
 import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from claimloom.catalog import QUERIES
-from claimloom.jobs.audits import RunSettings, run_lineage_job, run_restatement_job
+from claimloom.jobs.audits import RunSettings, run_lineage_job, run_restatement_job, run_rule_impact_job
 from claimloom.jobs.bind import run_bind_job, run_scheme_list_job
-from claimloom.jobs.current import run_claims_review_job, run_current_job
+from claimloom.jobs.current import run_claims_review_job, run_current_job, run_hand_link_job
 from claimloom.jobs.legacy import run_legacy_job
-from claimloom.jobs.loads import LOADS, run_database_import, run_load_job
+from claimloom.jobs.loads import LOADS, run_database_import, run_load_job, run_workbook_load
 from claimloom.jobs.quality import run_quality_job, run_tender_job
 from claimloom.jobs.refresh import run_refresh
 from claimloom.jobs.register import ClaimRegister
 from claimloom.models.jobs import run_decline_risk, run_income_duration, run_link_scoring
-from claimloom.options import StageOptions
+from claimloom.options import DEFAULT_RULES, RuleSettings, StageOptions
 from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES, ReportingDates
 from claimloom.session import build_session
 from claimloom.sources.database import DatabaseTable
 from claimloom.sources.deliveries import read_delivered_lines
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.reports import REPORTS
-from claimloom.sources.schemas import CLAIM_REGISTER
+from claimloom.sources.schemas import CLAIM_REGISTER, HAND_LINKS
 from claimloom.sources.tables import InputError, publish, read_claims, read_published
+from claimloom.sources.workbooks import Workbooks, Worksheets
 from claimloom.streaming import cases, payments, quality
 from claimloom.streaming.runner import read_inbox
 
@@ -46,9 +48,12 @@ STREAMS = {
     "exception_counts": (quality.exception_counts, ["claim_register"]),
 }
 
-LEGACY_SETTINGS = ("legacy-start", "legacy-end", "drop-excluded")
-CURRENT_SETTINGS = ("cutover", "end", "run", "external-payments", "excluded-status", "strip-sheet-ids")
-ALL_SETTINGS = (*LEGACY_SETTINGS, *CURRENT_SETTINGS)
+RULE_SETTINGS = ("rules", "add", "remove", "earliest-date")
+LEGACY_SETTINGS = ("legacy-start", "legacy-end", "drop-excluded", *RULE_SETTINGS)
+CURRENT_SETTINGS = ("cutover", "end", "run", "external-payments", "excluded-status", "strip-sheet-ids", *RULE_SETTINGS)
+ALL_SETTINGS = tuple(dict.fromkeys([*LEGACY_SETTINGS, *CURRENT_SETTINGS]))
+
+_DATE_OPTION = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # The settings that are not dates.
 _OPTIONS = {
@@ -56,12 +61,31 @@ _OPTIONS = {
     "external-payments": {"action": "store_true", "help": "use the external system's money"},
     "excluded-status": {"action": "append", "default": [], "help": "a status that should carry no money"},
     "strip-sheet-ids": {"action": "store_true", "help": "ignore white space in hand-typed ids"},
+    "rules": {"type": Path, "metavar": "FILE", "help": "TOML file with rule lists, or with what to add and remove"},
+}
+_LIST_EDITS = {
+    "add": f"add a text to one of the rule lists: {', '.join(RuleSettings.list_names())}",
+    "remove": "remove a text from a rule list",
 }
 
 
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
-    wordings = tomllib.loads(args.wordings.read_text(encoding="utf-8")) if args.wordings else None
-    return Extracts(spark, args.input, dict(args.table), dict(args.csv), args.database_claims, wordings)
+    books = {name: _workbooks(at, (sheet for of, sheet in args.sheet if of == name)) for name, at in args.workbook}
+    tables, reports = dict(args.table), dict(args.csv)
+    return Extracts(spark, args.input, tables, reports, args.database_claims, _toml(args.wordings), books)
+
+
+def _workbooks(location: str, sheets: Iterable[str]) -> Workbooks:
+    """One or two digits are a position, so a worksheet may be named after a year."""
+    named = tuple(int(sheet) if sheet.isdecimal() and len(sheet) < 3 else sheet for sheet in sheets)
+    return Workbooks(location, named or Workbooks.sheets)
+
+
+def _toml(path: Path | None) -> dict:
+    try:
+        return tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise InputError(f"{path}: {error}") from error
 
 
 def _dates(args: Namespace) -> ReportingDates:
@@ -72,7 +96,23 @@ def _dates(args: Namespace) -> ReportingDates:
 
 def _options(args: Namespace) -> StageOptions:
     flags = {name: getattr(args, name, False) for name in ("drop_excluded", "external_payments", "strip_sheet_ids")}
-    return StageOptions(**flags, excluded_statuses=tuple(getattr(args, "excluded_status", ())))
+    return StageOptions(**flags, excluded_statuses=tuple(getattr(args, "excluded_status", ())), rules=_rules(args))
+
+
+def _rules(args: Namespace) -> RuleSettings:
+    """The default lists, edited by the file of ``--rules`` and then by the other options."""
+    rules = _edited(DEFAULT_RULES, _toml(args.rules))
+    for how in _LIST_EDITS:
+        for name, text in getattr(args, how):
+            rules = _edited(rules, {name: {how: [text]}})
+    return replace(rules, earliest_date=args.earliest_date or rules.earliest_date)
+
+
+def _edited(rules: RuleSettings, edits: dict) -> RuleSettings:
+    try:
+        return rules.edited(**edits)
+    except ValueError as error:
+        raise InputError(str(error)) from error
 
 
 def _legacy(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +127,7 @@ def _current(spark: SparkSession, args: Namespace) -> None:
 
 def _review(spark: SparkSession, args: Namespace) -> None:
     """Write each current claim's duplicate flag and the parts of its amounts."""
-    run_claims_review_job(_extracts(spark, args), args.output, _dates(args))
+    run_claims_review_job(_extracts(spark, args), args.output, _dates(args), _options(args))
 
 
 def _bind(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +137,7 @@ def _bind(spark: SparkSession, args: Namespace) -> None:
 
 def _quality(spark: SparkSession, args: Namespace) -> None:
     """Check a claims table against all rules."""
-    run_quality_job(read_claims(spark, args.claims), args.output)
+    run_quality_job(read_claims(spark, args.claims), args.output, _rules(args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -115,14 +155,31 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     run_restatement_job(_extracts(spark, args), args.output, args.before, (_dates(args), _options(args)), args.list)
 
 
+def _impact(spark: SparkSession, args: Namespace) -> None:
+    """Show how outcomes, exceptions and money would shift under edited rule lists."""
+    proposed = _edited(_rules(args), _toml(args.edits))
+    run_rule_impact_job(_extracts(spark, args), args.output, proposed, _dates(args), _options(args))
+
+
+def _hand_link(spark: SparkSession, args: Namespace) -> None:
+    """Attach the external payments that fit several claims, through a hand-made sheet of links."""
+    if args.links.lower().endswith(".xlsx"):
+        sheets = Worksheets(spark, _workbooks(args.links, args.links_sheet))
+        sheets.require_columns(HAND_LINKS.names)
+        links = sheets.rows(HAND_LINKS)
+    else:
+        links = read_published(spark, args.links, HAND_LINKS)
+    run_hand_link_job(_extracts(spark, args), links, args.output, _dates(args), _options(args))
+
+
 def _lineage(spark: SparkSession, args: Namespace) -> None:
     """Trace every benefit from the extract to the bound table."""
-    run_lineage_job(_extracts(spark, args), args.output, _dates(args))
+    run_lineage_job(_extracts(spark, args), args.output, _dates(args), _options(args))
 
 
 def _tender(spark: SparkSession, args: Namespace) -> None:
     """Write each scheme's recent claims with their tender exceptions."""
-    run_tender_job(read_claims(spark, args.claims), args.output, _dates(args).end, args.years)
+    run_tender_job(read_claims(spark, args.claims), args.output, _dates(args).end, args.years, _rules(args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +188,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     run_load_job(read_delivered_lines(spark, args.deliveries, folders), args.name, args.output)
 
 
+def _load_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Load the worksheets of payment workbooks into a typed table."""
+    run_workbook_load(spark, _workbooks(args.workbooks, args.sheet), args.output)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries of new and corrected claims into a stored register."""
     register = ClaimRegister(spark, args.output)
@@ -151,7 +213,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     arriving = [read_inbox(spark, f"{args.inbox}/{table}", table) for table in tables]
     if build is payments.benefit_payments:
         standing = Extracts(spark, args.input or args.inbox)
-        job = build(*arriving, standing["payment_headers"], standing["benefits"], args.output, _dates(args))
+        arriving += standing["payment_headers"], standing["benefits"]
+        job = build(*arriving, args.output, _dates(args), _rules(args))
+    elif build is quality.exception_counts:
+        job = build(*arriving, args.output, _rules(args))
     else:
         job = build(*arriving, args.output)
     if args.every:
@@ -162,7 +227,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, save it and write its scores."""
-    publish(MODELS[args.name](_extracts(spark, args), args.output), args.output, "scores")
+    train = partial(run_link_scoring, rules=_rules(args)) if args.name == "link_scoring" else MODELS[args.name]
+    publish(train(_extracts(spark, args), args.output), args.output, "scores")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +249,10 @@ def _add_pairs(parser: ArgumentParser, option: str, purpose: str) -> None:
 
 def _add_settings(parser: ArgumentParser, names: Sequence[str]) -> None:
     for name in names:
-        parser.add_argument(f"--{name}", **_OPTIONS.get(name, {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}))
+        if name in _LIST_EDITS:
+            _add_pairs(parser, f"--{name}", _LIST_EDITS[name])
+        else:
+            parser.add_argument(f"--{name}", **_OPTIONS.get(name, _DATE_OPTION))
 
 
 def _settings(text: str) -> RunSettings:
@@ -197,6 +266,8 @@ def _add_extracts(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder that holds the extracts as <table>.parquet")
     _add_pairs(parser, "--table", "a table that is stored elsewhere")
     _add_pairs(parser, "--csv", f"a report to read from CSV files instead: {', '.join(REPORTS)}")
+    _add_pairs(parser, "--workbook", "one of those reports to read from .xlsx workbooks instead")
+    _add_pairs(parser, "--sheet", "a worksheet of such a report, by name or position; by default the first")
     parser.add_argument("--wordings", type=Path, help="TOML file: per report, the column that a header means")
     parser.add_argument("--database-claims", help="a table written by import-database")
 
@@ -219,8 +290,16 @@ def build_parser() -> ArgumentParser:
     command("refresh", _refresh, ALL_SETTINGS, extracts=True)
     command("legacy", _legacy, LEGACY_SETTINGS, extracts=True)
     command("current", _current, CURRENT_SETTINGS, extracts=True)
-    command("review", _review, ["cutover", "end"], extracts=True)
-    command("lineage", _lineage, ["legacy-start", "legacy-end", "cutover", "end"], extracts=True)
+    command("review", _review, ["cutover", "end", *RULE_SETTINGS], extracts=True)
+    command("lineage", _lineage, [*LEGACY_SETTINGS, "cutover", "end", "strip-sheet-ids"], extracts=True)
+
+    impact = command("impact", _impact, ALL_SETTINGS, extracts=True)
+    impact.add_argument("--edits", type=Path, required=True, help="TOML file like that of --rules: what is proposed")
+
+    linking = command("hand-link", _hand_link, ["cutover", "end", "strip-sheet-ids", *RULE_SETTINGS], extracts=True)
+    linking.set_defaults(external_payments=True)
+    linking.add_argument("--links", required=True, help="external_claim and benefit_id, as Parquet, .csv or .xlsx")
+    linking.add_argument("--links-sheet", action="append", default=[], help="their worksheet; by default the first")
 
     restate = command("restate", _restate, ALL_SETTINGS, extracts=True)
     restate.add_argument("--list", help="the name of a list of schemes; by default all schemes")
@@ -230,7 +309,7 @@ def build_parser() -> ArgumentParser:
     for table in ("--legacy-table", "--current-table", "--key-map"):
         bind.add_argument(table, required=True, help="a Parquet table, or CSV if it ends in .csv")
 
-    check, tender = command("quality", _quality), command("tender", _tender, ["end"])
+    check, tender = command("quality", _quality, RULE_SETTINGS), command("tender", _tender, ["end", *RULE_SETTINGS])
     for options in (check, tender):
         options.add_argument("--claims", required=True, help="a bound table or a register")
     tender.add_argument("--years", type=int, default=5, help="how far back decided claims are included")
@@ -242,6 +321,10 @@ def build_parser() -> ArgumentParser:
     load.add_argument("name", choices=LOADS)
     load.add_argument("--deliveries", required=True, help="folder with one folder of CSV files per report")
 
+    books = command("load-workbooks", _load_workbooks)
+    books.add_argument("--workbooks", required=True, help="an .xlsx file, or a folder of them")
+    books.add_argument("--sheet", action="append", default=[], help="a worksheet's name or position; by default 1")
+
     command("merge", _merge).add_argument("deliveries", nargs="+", help="Parquet tables, or CSV if they end in .csv")
 
     database = command("import-database", _import_database)
@@ -252,13 +335,13 @@ def build_parser() -> ArgumentParser:
     database.add_argument("--password-variable", help="the environment variable that holds the password")
     _add_pairs(database, "--property", "a connection property, such as user")
 
-    stream = command("stream", _stream, ["cutover", "end"])
+    stream = command("stream", _stream, ["cutover", "end", *RULE_SETTINGS])
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with one folder of arriving files per table")
     stream.add_argument("--input", help="folder with the extracts that stand still; by default the inbox")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
 
-    command("train", _train, extracts=True).add_argument("name", choices=MODELS)
+    command("train", _train, RULE_SETTINGS, extracts=True).add_argument("name", choices=MODELS)
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

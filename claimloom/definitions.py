@@ -2,8 +2,9 @@
 
 A definition is the file ``sql/<name>.sql`` beside the code that it describes. It may select from the
 extract tables and from other definitions. A comment ``-- with <table>: <select>`` replaces one of
-these throughout, as for another end date. The files in ``functions/sql`` are expressions, in which
-``$1`` stands for the column that they are called with.
+these throughout, as for another end date. A definition's name in braces stands for that definition with
+replacements of its own. The files in ``functions/sql`` are expressions, in which ``$1`` stands for the
+column that they are called with.
 """
 
 import re
@@ -33,7 +34,8 @@ def with_definitions(select: str, **replaced: str) -> str:
 
     collect(select)
     named = ",\n".join(f"{name} AS MATERIALIZED (\n{body}\n)" for name, body in needed.items())
-    return _expanded(f"WITH {named}\nSELECT * FROM (\n{select}\n)" if named else select)
+    statement = _expanded(f"WITH {named}\nSELECT * FROM (\n{select}\n)" if named else select)
+    return re.sub(r"(?<=FROM )\{(\w+)\}", lambda apart: f"(\n{definition(apart[1])}\n)", statement)
 
 
 def _read(path: Path) -> str:

@@ -1,11 +1,16 @@
 """Accounting for the bound table: what other settings would change in it, and what became of each benefit."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from claimloom.jobs.bind import write_bound_claims
-from claimloom.options import StageOptions
+from claimloom.jobs.current import PAID_OUTPUT
+from claimloom.jobs.quality import CHECKED_OUTPUT
+from claimloom.jobs.refresh import refresh_stages
+from claimloom.operators.skew import counting_once
+from claimloom.options import DEFAULT_OPTIONS, RuleSettings, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.returns import corrected_row_counts
@@ -14,14 +19,17 @@ from claimloom.plans.linking.comparisons import restated_claims
 from claimloom.plans.linking.key_map import clean_links
 from claimloom.plans.linking.lineage import trace_benefits
 from claimloom.plans.linking.system import BOUND_TABLES
+from claimloom.plans.quality.impact import item_shifts, measured_items
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.schemas import CHECKED_CLAIMS
 from claimloom.sources.storage import scratch_scope
-from claimloom.sources.tables import write_csv, write_exceptions, write_table
+from claimloom.sources.tables import publish, read_table, write_csv, write_exceptions, write_table
 
 RunSettings = tuple[ReportingDates, StageOptions]
 
 
+@counting_once()
 def run_restatement_job(
     extracts: Extracts, output: str, before: RunSettings, after: RunSettings, list_name: str | None = None
 ) -> DataFrame:
@@ -38,18 +46,47 @@ def run_restatement_job(
     return stored
 
 
-def run_lineage_job(extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES) -> DataFrame:
+@counting_once()
+def run_rule_impact_job(
+    extracts: Extracts,
+    output: str,
+    proposed: RuleSettings,
+    dates: ReportingDates = DEFAULT_DATES,
+    options: StageOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Show how outcomes, exceptions and money would shift if ``proposed`` took the place of the rules of ``options``.
+
+    A whole refresh goes to the folder ``before``. The stages that the change affects are then built again in
+    ``after``, which only reads the others. Writes ``rule_impact.parquet``, which it returns, and ``.csv``.
+    """
+    spark, before = extracts.spark, f"{output}/before"
+
+    def items(folder: str, chosen: StageOptions, *other_runs: str) -> DataFrame:
+        stages = refresh_stages(extracts, folder, dates, chosen, other_runs)
+        current = CurrentSystem(extracts, dates, chosen)
+        paid = current.paid_benefits(spark.read.parquet(stages["current"].table(PAID_OUTPUT)))
+        checked = read_table(spark, stages["quality"].table(CHECKED_OUTPUT), CHECKED_CLAIMS)
+        return measured_items(checked, current.descoped(paid))
+
+    shifts = item_shifts(items(before, options), items(f"{output}/after", replace(options, rules=proposed), before))
+    return publish(shifts.orderBy("measure", "item"), output, "rule_impact")
+
+
+def run_lineage_job(
+    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Trace every benefit from the extract to the bound table.
 
     Writes ``benefit_lineage.parquet``, which it returns. Benefits that lose their id, and those whose money is not
     counted exactly once, go to ``exceptions/miscounted_benefits``, in a folder for each fate that occurs.
     """
     extracts.check(BOUND_TABLES)
-    legacy = LegacySystem(extracts, dates)
+    legacy, current = LegacySystem(extracts, dates, rules=options.rules), CurrentSystem(extracts, dates, options)
     with scratch_scope():
-        legacy_rows = corrected_row_counts(legacy.classified(legacy.reports().unpaid()), legacy.returns())
-        traced = trace_benefits(CurrentSystem(extracts, dates), legacy_rows, clean_links(extracts["claim_links"]))
+        classified = legacy.classified(legacy.reports().unpaid(), options.drop_excluded)
+        legacy_rows = corrected_row_counts(classified, legacy.returns())
+        traced = trace_benefits(current, legacy_rows, clean_links(extracts["claim_links"]))
         stored = write_table(traced, f"{output}/benefit_lineage.parquet")
     miscounted = stored.where("fate = 'id_lost' OR (amount_paid != 0 AND bound_rows != 1)")
-    write_exceptions(miscounted, f"{output}/exceptions/miscounted_benefits", {"ending": "fate"})
+    write_exceptions(miscounted, f"{output}/exceptions/miscounted_benefits", ending="fate")
     return stored

@@ -12,17 +12,18 @@ from claimloom.operators.joins import matching
 from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.cases import CASE, policies
-from claimloom.plans.current.payments import descoped_with_payment
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.linking.binding import Binding, bind
-from claimloom.plans.linking.key_map import clean_links
+from claimloom.plans.linking.key_map import BENEFIT, clean_links
 from claimloom.plans.linking.system import BOUND_TABLES, build_binding
 from claimloom.plans.lookups import on_scheme_list
+from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import CLAIM_LINKS, CURRENT_CLAIMS, LEGACY_CLAIMS
+from claimloom.sources.statistics import counting, materialize_measured
 from claimloom.sources.storage import materialize, scratch_scope
-from claimloom.sources.tables import publish, read_published, write_csv, write_exceptions
+from claimloom.sources.tables import publish, read_measured, read_published, write_csv, write_exceptions
 
 BOUND_OUTPUT = "bound_claims"
 
@@ -43,23 +44,27 @@ def run_bind_job(
     rows means that repeated links multiplied claims. A benefit whose id is empty or 'NA' is merged into every
     claim without a link; such benefits are listed in ``exceptions/benefits_without_id``. Migrated rows are
     stamped with ``run_date``, by default that of the current claims. Returns the stored table.
+
+    No count costs a pass: each is kept with its input, or observed while its rows are written.
     """
-    legacy = read_published(spark, legacy_table, LEGACY_CLAIMS)
-    current = read_published(spark, current_table, CURRENT_CLAIMS)
-    links = clean_links(read_published(spark, key_map, CLAIM_LINKS) if isinstance(key_map, str) else key_map)
-    binding = Binding(legacy, current, links)
-    current_only = binding.current_only()
-    counted = {"legacy": legacy, "current": current, "link": links, "current_only": current_only}
-    stamp = run_date or current.selectExpr("max(run_date)").first()[0]
+    raw_links = read_published(spark, key_map, CLAIM_LINKS) if isinstance(key_map, str) else key_map
     with scratch_scope():
-        bound, _, *sizes = run_together(
+        (legacy, of_legacy), (current, of_current), (links, of_links) = run_together(
+            spark,
+            lambda: read_measured(spark, legacy_table, LEGACY_CLAIMS, CLAIM_KEY),
+            lambda: read_measured(spark, current_table, CURRENT_CLAIMS, BENEFIT),
+            lambda: materialize_measured(clean_links(raw_links), BENEFIT),
+        )
+        binding = Binding(legacy, current, links, of_current)
+        migrated, n_migrated = counting(binding.migrated(run_date or current.selectExpr("max(run_date)").first()[0]))
+        current_only, n_current_only = counting(binding.current_only())
+        bound, _ = run_together(
             spark,
-            lambda: publish(bind(binding.migrated(stamp), current_only), output, BOUND_OUTPUT),
+            lambda: publish(bind(migrated, current_only), output, BOUND_OUTPUT),
             lambda: _write_without_id(binding, output),
-            *(rows.count for rows in counted.values()),
         )
-    counts = dict(zip(counted, sizes), bound=bound.count())
-    counts["migrated"] = counts["bound"] - counts["current_only"]
+    counts = {"legacy": of_legacy.rows, "current": of_current.rows, "link": of_links.rows}
+    counts |= {"current_only": n_current_only(), "bound": n_migrated() + n_current_only(), "migrated": n_migrated()}
     log.info("Rows before and after linking: %s", counts)
     report = ", ".join(f"{count}L AS {name}_rows" for name, count in counts.items())
     write_csv(spark.sql(f"SELECT {report}"), f"{output}/row_counts.csv")
@@ -91,11 +96,11 @@ def write_bound_claims(
     """
     extracts.check(BOUND_TABLES)
     dates = extracts.with_run_date(dates)
-    current = CurrentSystem(extracts, dates, options.strip_sheet_ids)
+    current = CurrentSystem(extracts, dates, options)
     with scratch_scope():
         paid = current.paid_benefits(materialize(current.paid_totals()))
         binding = build_binding(extracts, dates, options, list_name, paid)
-        current_only, descoped = binding.current_only(), descoped_with_payment(paid, options.excluded_statuses)
+        current_only, descoped = binding.current_only(), current.descoped(paid)
         if list_name is not None:
             listed = partial(on_scheme_list, lookups=extracts["lookup_sheets"], list_name=list_name)
             current_only = listed(current_only)
@@ -110,4 +115,4 @@ def write_bound_claims(
 
 def _write_without_id(binding: Binding, output: str) -> None:
     rows = binding.without_id().select("benefit_id", "case_number", "policy_number", "benefit_name", "amount_paid")
-    write_exceptions(rows, f"{output}/exceptions/benefits_without_id", {"fault": "'missing_id'"})
+    write_exceptions(rows, f"{output}/exceptions/benefits_without_id", fault="'missing_id'")

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import literal
 from claimloom.jobs.loads import write_rejected_lines
+from claimloom.operators.skew import counting_once
 from claimloom.options import DEFAULT_OPTIONS, StageOptions
-from claimloom.periods import DEFAULT_DATES, ReportingDates
+from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES, ReportingDates
 from claimloom.plans.current import review
-from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates
-from claimloom.plans.current.payments import descoped_with_payment, unmatched_sheet_lines
+from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates_in_pieces
+from claimloom.plans.current.hand_links import HandLinking
+from claimloom.plans.current.payments import unmatched_sheet_lines
 from claimloom.plans.current.system import CURRENT_TABLES, CurrentSystem
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.schemas import FOLDED_BENEFITS
-from claimloom.sources.storage import materialize, scratch_scope
-from claimloom.sources.tables import publish, write_csv, write_exceptions, write_table
+from claimloom.sources.schemas import FOLDED_BENEFITS, HAND_LINKS
+from claimloom.sources.storage import scratch_scope
+from claimloom.sources.tables import publish, require_columns, write_csv, write_exceptions, write_table
 
 CURRENT_OUTPUT = "current_claims"
 FOLDED_OUTPUT = "folded_benefits"
+HAND_LINKED_OUTPUT = "hand_linked_claims"
+PAID_OUTPUT = "paid_totals"
 REVIEW_OUTPUT = "claims_review"
 
 
@@ -27,6 +31,7 @@ class ReviewError(RuntimeError):
     """The review reports could not be written. The claims tables are complete."""
 
 
+@counting_once()
 def run_current_job(
     extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -39,34 +44,35 @@ def run_current_job(
 def write_current_claims(extracts: Extracts, output: str, dates: ReportingDates, options: StageOptions) -> DataFrame:
     """Build the current claims table: Group benefits with payments and case details, folded together.
 
-    Writes ``current_claims.parquet`` and ``.csv``, ``folded_benefits.parquet``, both reports under ``exceptions``,
-    and the malformed lines of any CSV input to ``rejected_lines``. If the benefits come as CSV, their footer
-    gives the run date. Returns the stored claims table.
+    Writes ``current_claims.parquet`` and ``.csv``, ``paid_totals.parquet``, ``folded_benefits.parquet``, both
+    reports under ``exceptions``, and the malformed lines of any CSV input to ``rejected_lines``. If the benefits
+    come as CSV, their footer gives the run date. Returns the stored claims table.
     """
     extracts.check(CURRENT_TABLES)
-    current = CurrentSystem(extracts, extracts.with_run_date(dates), options.strip_sheet_ids)
+    current = CurrentSystem(extracts, extracts.with_run_date(dates), options)
 
     def claims(paid: DataFrame) -> DataFrame:
         rows = current.claims(write_table(current.noted_folds(paid), f"{output}/{FOLDED_OUTPUT}.parquet"))
         return current.externally_paid(rows) if options.external_payments else rows
 
     with scratch_scope():
-        paid = current.paid_benefits(materialize(current.paid_totals()))
+        paid = current.paid_benefits(write_table(current.paid_totals(), f"{output}/{PAID_OUTPUT}.parquet"))
         stored, *_ = run_together(
             extracts.spark,
-            lambda: publish(claims(paid), output, CURRENT_OUTPUT),
+            lambda: publish(claims(paid), output, CURRENT_OUTPUT, ["benefit_id"]),
             lambda: write_unmatched(unmatched_sheet_lines(extracts["payment_lines"], extracts["benefits"]), output),
-            lambda: write_descoped(descoped_with_payment(paid, options.excluded_statuses), output, dates.end),
+            lambda: write_descoped(current.descoped(paid), output, dates.end),
             lambda: write_rejected_lines(extracts.rejected_lines(CURRENT_TABLES), output, CURRENT_OUTPUT),
         )
     return stored
 
 
+@counting_once()
 def write_review_reports(extracts: Extracts, claims_folder: str, output: str, dates: ReportingDates) -> None:
     """Write what staff need to review the claims that were built into ``claims_folder`` with the same ``dates``.
 
     These are ``possible_duplicate_claims.csv`` and ``additional_review_list.csv``, and ``duplicate_benefit_flags``
-    and ``claims_review`` in both forms. The first lists a whole group in one text, which Spark limits to 2 GB.
+    and ``claims_review`` in both forms. In the first, a huge group has a row for each ``piece`` of its cases.
     If one report fails, the others are still written, and a ``ReviewError`` is raised.
     """
     spark, current = extracts.spark, CurrentSystem(extracts, dates)
@@ -82,28 +88,55 @@ def write_review_reports(extracts: Extracts, claims_folder: str, output: str, da
             run_together(
                 spark,
                 flagged,
-                lambda: write_csv(possible_duplicates(benefits), f"{output}/possible_duplicate_claims.csv"),
+                lambda: write_csv(possible_duplicates_in_pieces(benefits), f"{output}/possible_duplicate_claims.csv"),
                 lambda: write_csv(review.absorbing_cores(folds), f"{output}/additional_review_list.csv"),
             )
     except Exception as error:
         raise ReviewError(f"a review report in {output} failed; the claims tables do not depend on it") from error
 
 
-def run_claims_review_job(extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES) -> DataFrame:
+def run_claims_review_job(
+    extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Write only ``claims_review``: each current claim's duplicate flag, and the parts that its amounts are made of."""
     extracts.check(CURRENT_TABLES)
-    current = CurrentSystem(extracts, dates)
+    current = CurrentSystem(extracts, dates, options)
     with scratch_scope():
         rows = review.amounts_by_part(current.reportable(current.noted_folds()), duplicate_flags(current.benefits()))
         return publish(rows, output, REVIEW_OUTPUT)
 
 
+def run_hand_link_job(
+    extracts: Extracts,
+    links: DataFrame,
+    output: str,
+    dates: ReportingDates = EXTERNAL_DATES,
+    options: StageOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Complete the claims' external payments through ``links``, any sheet of ``external_claim`` and ``benefit_id``.
+
+    Writes ``hand_linked_claims.parquet``, which it returns, and ``.csv``. What is still to do goes to ``exceptions``,
+    if there is any: ``unattached_external_totals`` by reason, and the ``idle_hand_links`` that hit no claim.
+    """
+    require_columns("link sheet", links.schema, HAND_LINKS)
+    extracts.check(CURRENT_TABLES)
+    linking = HandLinking(CurrentSystem(extracts, dates, options), links)
+    with scratch_scope():
+        claims, unattached, idle = linking.claims(), linking.unattached_totals(), linking.idle_links()
+        stored, *_ = run_together(
+            extracts.spark,
+            lambda: publish(claims, output, HAND_LINKED_OUTPUT),
+            lambda: write_exceptions(unattached, f"{output}/exceptions/unattached_external_totals", fault="reason"),
+            lambda: write_exceptions(idle, f"{output}/exceptions/idle_hand_links", fault="'no_hit'"),
+        )
+    return stored
+
+
 def write_unmatched(lines: DataFrame, output: str) -> None:
     """Write the unmatched hand-typed payments, with one folder for each sheet that has any."""
-    write_exceptions(lines, f"{output}/exceptions/unmatched_sheet_payments", {"sheet": "sheet_name"})
+    write_exceptions(lines, f"{output}/exceptions/unmatched_sheet_payments", sheet="sheet_name")
 
 
 def write_descoped(benefits: DataFrame, output: str, end: date) -> None:
     """Write the benefits that should not exist but carry money, if there are any."""
-    as_at = {"as_at": literal(end.isoformat())}
-    write_exceptions(benefits, f"{output}/exceptions/descoped_benefits_with_payment", as_at)
+    write_exceptions(benefits, f"{output}/exceptions/descoped_benefits_with_payment", as_at=literal(end.isoformat()))

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from claimloom.jobs.loads import write_rejected_lines
+from claimloom.operators.buckets import KeyedTable
 from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.legacy.system import LEGACY_TABLES, LegacySystem
+from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize, scratch_scope
+from claimloom.sources.storage import scratch_scope
 from claimloom.sources.tables import publish, write_csv
 
 LEGACY_OUTPUT = "legacy_claims"
@@ -26,14 +28,14 @@ def run_legacy_job(
     """
     spark = extracts.spark
     extracts.check(LEGACY_TABLES)
-    legacy = LegacySystem(extracts, dates)
+    legacy = LegacySystem(extracts, dates, rules=options.rules)
     with scratch_scope():
-        cleaned, payments = run_together(spark, legacy.reports, lambda: materialize(legacy.payments()))
+        cleaned, payments = run_together(spark, legacy.reports, KeyedTable(legacy.payments(), CLAIM_KEY).stored)
         reports = cleaned._replace(payments=payments)
         claims, *_ = run_together(
             spark,
-            lambda: publish(legacy.claims(reports, options.drop_excluded), output, LEGACY_OUTPUT),
+            lambda: publish(legacy.claims(reports, options.drop_excluded), output, LEGACY_OUTPUT, CLAIM_KEY),
             lambda: write_rejected_lines(extracts.rejected_lines(LEGACY_TABLES), output, LEGACY_OUTPUT),
-            *(partial(write_csv, rows, f"{output}/clean_{name}.csv") for name, rows in reports._asdict().items()),
+            *(partial(write_csv, rows, f"{output}/clean_{name}.csv") for name, rows in reports.tables().items()),
         )
     return claims

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.logic import literal, one_of
 from claimloom.operators.columns import extend, project
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.quality.checking import with_exceptions
+from claimloom.plans.quality.rules import all_rules
 from claimloom.plans.quality.summaries import ranked_messages
 from claimloom.plans.vocabulary import NEEDS_INVESTIGATION, UNDER_ASSESSMENT
 from claimloom.sources.tables import folder_name, publish, write_table
@@ -21,18 +23,18 @@ TENDER_COLUMNS = (
 )
 
 
-def run_quality_job(claims: DataFrame, output: str) -> DataFrame:
+def run_quality_job(claims: DataFrame, output: str, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Check a bound table or a register against all rules.
 
     Writes ``checked_claims.parquet`` and ``.csv``, with an empty ``reviewed_flag`` for claims staff to
     fill in, and ``exception_counts.csv``. Returns the stored table.
     """
-    checked = extend(with_exceptions(claims), reviewed_flag="string(NULL)")
+    checked = extend(with_exceptions(claims, all_rules(rules)), reviewed_flag="string(NULL)")
     return publish(checked, output, CHECKED_OUTPUT, exception_counts=ranked_messages)
 
 
 def run_tender_job(
-    claims: DataFrame, output: str, end: date = DEFAULT_DATES.end, years: int = 5
+    claims: DataFrame, output: str, end: date = DEFAULT_DATES.end, years: int = 5, rules: RuleSettings = DEFAULT_RULES
 ) -> DataFrame:
     """Deliver each scheme's claims that were decided since ``years`` before ``end`` or are still undecided.
 
@@ -41,7 +43,7 @@ def run_tender_job(
     """
     undecided = one_of("outcome", [UNDER_ASSESSMENT, NEEDS_INVESTIGATION])
     since = f"add_months({literal(end)}, {-12 * years})"
-    recent = with_exceptions(claims).where(f"decision_date >= {since} OR {undecided}")
+    recent = with_exceptions(claims, all_rules(rules)).where(f"decision_date >= {since} OR {undecided}")
     columns = [name for name in TENDER_COLUMNS if name != "row_no" or name in claims.columns]
     rows = project(recent, [*columns, "scheme"], scheme=folder_name("scheme_number"))
     return write_table(rows, f"{output}/tender_claims.parquet", folder_per="scheme").drop("scheme")

@@ -4,18 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs.audits import run_lineage_job, run_restatement_job
+from claimloom.jobs.audits import run_lineage_job, run_restatement_job, run_rule_impact_job
 from claimloom.jobs.bind import run_bind_job, run_scheme_list_job
 from claimloom.jobs.current import run_claims_review_job, run_current_job, write_descoped, write_unmatched
 from claimloom.jobs.legacy import run_legacy_job
 from claimloom.jobs.loads import hand_off, run_load_job, write_rejected_lines
 from claimloom.jobs.quality import run_quality_job, run_tender_job
 from claimloom.jobs.refresh import run_refresh
-from claimloom.options import DEFAULT_OPTIONS, StageOptions
+from claimloom.options import DEFAULT_OPTIONS, DEFAULT_RULES, StageOptions
 from claimloom.periods import DEFAULT_DATES, EXTERNAL_DATES, ReportingDates
 from claimloom.plans.current.payments import descoped_with_payment, unmatched_sheet_lines
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.system import LegacySystem
+from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.session import run_together
 from claimloom.sources.deliveries import Delivery
 from claimloom.sources.extracts import Extracts
@@ -45,8 +46,8 @@ def bind_claims_job(spark: SparkSession, folder: str) -> DataFrame:
     legacy, current = f"{output}/legacy_claims.parquet", f"{output}/current_claims.parquet"
     run_together(
         spark,
-        lambda: write_table(LegacySystem(extracts).claims(), legacy),
-        lambda: write_table(CurrentSystem(extracts).claims(), current),
+        lambda: write_table(LegacySystem(extracts).claims(), legacy, keys=CLAIM_KEY),
+        lambda: write_table(CurrentSystem(extracts).claims(), current, keys=["benefit_id"]),
     )
     return run_bind_job(spark, legacy, current, extracts["claim_links"], output, DEFAULT_DATES.run)
 
@@ -73,6 +74,20 @@ def restatement_job(spark: SparkSession, folder: str, list_name: str = "trustee_
     return run_restatement_job(Extracts(spark, folder), output, (DEFAULT_DATES, DEFAULT_OPTIONS), restated, list_name)
 
 
+def rule_change_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How outcomes, exceptions and money would shift under a set of edits that touches every stage."""
+    proposed = DEFAULT_RULES.edited(
+        placeholder_names={"remove": ["bulk member 1"]},
+        valid_payment_statuses={"remove": ["Approved"]},
+        undecided_statuses={"add": ["On Hold"]},
+        descoped_reasons={"add": ["Recovered"]},
+        folded_outcomes={"remove": ["Withdraw"]},
+        undetermined_outcomes={"add": ["Transferred"]},
+        earliest_date=date(2011, 1, 1),
+    )
+    return run_rule_impact_job(Extracts(spark, folder), scratch_folder(spark, "impact"), proposed)
+
+
 def benefit_lineage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each benefit drops out on its way to the bound table, or how often its money is counted there."""
     return run_lineage_job(Extracts(spark, folder), scratch_folder(spark, "lineage"))

@@ -2,9 +2,9 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from claimloom.jobs.bind import BOUND_OUTPUT, run_bind_job
 from claimloom.jobs.current import CURRENT_OUTPUT, write_current_claims, write_review_reports
 from claimloom.jobs.legacy import LEGACY_OUTPUT, run_legacy_job
 from claimloom.jobs.quality import CHECKED_OUTPUT, run_quality_job
+from claimloom.operators.skew import counting_once
 from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CURRENT_TABLES
@@ -27,6 +28,17 @@ from claimloom.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+class FinishedStage(NamedTuple):
+    """The folder with a stage's outputs, and the digest of these and of all that they were made from."""
+
+    folder: str
+    seal: str
+
+    def table(self, name: str) -> str:
+        """The location of one of the stage's tables."""
+        return f"{self.folder}/{name}.parquet"
+
+
 def run_refresh(
     extracts: Extracts, output: str, dates: ReportingDates = DEFAULT_DATES, options: StageOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -34,63 +46,71 @@ def run_refresh(
 
     A stage is skipped if it once finished with the same parameters and input files, and its output files
     are still the ones it left. So a restart reuses finished stages, a half-written stage is never read,
-    and a changed date, option or extract redoes just the stages it affects. No stage waits for the review
+    and a changed date, option, list or extract redoes just the stages it affects. No stage waits for the review
     reports: if they fail, the claims are still checked before the error is raised. Returns the checked claims.
     """
-    spark = extracts.spark
-    extracts.check(BOUND_TABLES)
-    dates = extracts.with_run_date(dates)
+    checked = refresh_stages(extracts, output, dates, options)["quality"].table(CHECKED_OUTPUT)
+    return read_table(extracts.spark, checked, CHECKED_CLAIMS)
+
 
-    def table(stage: str, name: str) -> str:
-        return f"{output}/{stage}/{name}.parquet"
+@counting_once()
+def refresh_stages(
+    extracts: Extracts, output: str, dates: ReportingDates, options: StageOptions, other_runs: Sequence[str] = ()
+) -> dict[str, FinishedStage]:
+    """Do the work of ``run_refresh``, and return the four stages by name.
 
-    def legacy_stage() -> str:
-        depends_on = [dates.legacy_start, dates.legacy_end, options.drop_excluded, extracts.fingerprint(LEGACY_TABLES)]
+    A stage that is up to date in one of the outputs ``other_runs`` is used from there. Nothing is written to those.
+    """
+    spark, rules = extracts.spark, options.rules
+    extracts.check(BOUND_TABLES)
+    dates, run_once = extracts.with_run_date(dates), partial(_run_once, spark, [output, *other_runs])
+
+    def legacy_stage() -> FinishedStage:
+        chosen = [dates.legacy_start, dates.legacy_end, options.drop_excluded, rules.of_stage("legacy")]
         job = partial(run_legacy_job, extracts, dates=dates, options=options)
-        return _run_once(spark, f"{output}/legacy", depends_on, job)
+        return run_once("legacy", [*chosen, extracts.fingerprint(LEGACY_TABLES)], job)
 
-    def current_stage() -> str:
+    def current_stage() -> FinishedStage:
         chosen = [options.external_payments, sorted(options.excluded_statuses), options.strip_sheet_ids]
-        depends_on = [dates.cutover, dates.end, dates.run_date, *chosen, extracts.fingerprint(CURRENT_TABLES)]
+        chosen += [dates.cutover, dates.end, dates.run_date, rules.of_stage("current")]
         job = partial(write_current_claims, extracts, dates=dates, options=options)
-        return _run_once(spark, f"{output}/current", depends_on, job)
+        return run_once("current", [*chosen, extracts.fingerprint(CURRENT_TABLES)], job)
 
     # Neither of the first two stages reads the other's output.
     key_map = partial(extracts.fingerprint, ["claim_links"])
     legacy, current, links = run_together(spark, legacy_stage, current_stage, key_map)
 
-    def check(folder: str) -> None:
-        run_quality_job(read_table(spark, table("bind", BOUND_OUTPUT), BOUND_CLAIMS), folder)
-
-    def bind_and_quality_stages() -> None:
-        stage_tables = table("legacy", LEGACY_OUTPUT), table("current", CURRENT_OUTPUT)
+    def bind_and_quality_stages() -> dict[str, FinishedStage]:
+        stage_tables = legacy.table(LEGACY_OUTPUT), current.table(CURRENT_OUTPUT)
         job = partial(run_bind_job, spark, *stage_tables, extracts["claim_links"], run_date=dates.run_date)
-        bound = _run_once(spark, f"{output}/bind", [legacy, current, links], job)
-        _run_once(spark, f"{output}/quality", [bound], check)
-
-    def review_stage() -> None:
-        job = partial(write_review_reports, extracts, f"{output}/current", dates=dates)
-        _run_once(spark, f"{output}/review", [current], job)
+        bound = run_once("bind", [legacy.seal, current.seal, links], job)
+        job = partial(run_quality_job, read_table(spark, bound.table(BOUND_OUTPUT), BOUND_CLAIMS), rules=rules)
+        return {"bind": bound, "quality": run_once("quality", [bound.seal, rules.of_stage("quality")], job)}
 
-    run_together(spark, bind_and_quality_stages, review_stage)
-    return read_table(spark, table("quality", CHECKED_OUTPUT), CHECKED_CLAIMS)
+    job = partial(write_review_reports, extracts, current.folder, dates=dates)
+    last, _ = run_together(spark, bind_and_quality_stages, lambda: run_once("review", [current.seal], job))
+    return {"legacy": legacy, "current": current, **last}
 
 
-def _run_once(spark: SparkSession, folder: str, depends_on: list[Any], job: Callable[[str], Any]) -> str:
-    """Run ``job`` into ``folder`` unless that is sealed; return the seal, on which later stages depend.
+def _run_once(
+    spark: SparkSession, outputs: Sequence[str], stage: str, depends_on: list[Any], job: Callable[[str], Any]
+) -> FinishedStage:
+    """Run ``job`` into the folder ``stage`` of the first of ``outputs``, unless one of them has that folder sealed.
 
     The seal is an empty file, made last, whose name is a digest of ``depends_on`` and the folder's files.
     """
 
-    def seal() -> str:
+    def as_it_is(folder: str) -> FinishedStage:
         state = repr([__version__, depends_on, files_digest(spark, [folder])])
-        return f"{folder}/_FINISHED-{hashlib.sha256(state.encode()).hexdigest()}"
-
-    if exists(spark, folder) and exists(spark, earlier := seal()):
-        log.info("Reusing %s", folder)
-        return earlier
-    log.info("Building %s", folder)
-    job(folder)
-    finished = seal()
-    touch(spark, finished)
+        return FinishedStage(folder, f"_FINISHED-{hashlib.sha256(state.encode()).hexdigest()}")
+
+    folders = [f"{output}/{stage}" for output in outputs]
+    for earlier in (as_it_is(folder) for folder in folders if exists(spark, folder)):
+        if exists(spark, f"{earlier.folder}/{earlier.seal}"):
+            log.info("Reusing %s", earlier.folder)
+            return earlier
+    log.info("Building %s", folders[0])
+    job(folders[0])
+    finished = as_it_is(folders[0])
+    touch(spark, f"{finished.folder}/{finished.seal}")
     return finished

@@ -2,4 +2,4 @@ SELECT case_number, b.benefit_id, benefit_name, p.amount_paid, status, closed_re
 FROM benefits b
 JOIN benefit_paid_to_date p ON b.benefit_id = p.benefit_id
 WHERE p.amount_paid > 0
-    AND closed_reason IN ('Not a Legitimate Benefit', 'Duplicate Claim in the Administration System')
+    AND list_contains((SELECT descoped_reasons FROM rule_settings), closed_reason)

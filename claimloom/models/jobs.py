@@ -9,6 +9,7 @@ from claimloom.models.decline_risk import decline_risk
 from claimloom.models.income_duration import income_duration
 from claimloom.models.link_scoring import benefit_profiles, claim_profiles, likely_links
 from claimloom.models.training import Scored
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.system import LegacySystem
 from claimloom.plans.linking.key_map import clean_links
@@ -32,9 +33,9 @@ def run_income_duration(extracts: Extracts, output: str) -> DataFrame:
     return _reported(income_duration(extracts["claim_register"], f"{output}/model"), output)
 
 
-def run_link_scoring(extracts: Extracts, output: str) -> DataFrame:
+def run_link_scoring(extracts: Extracts, output: str, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Train the link model on the key map and rank benefits for the open claims that it misses."""
-    claims = materialize(claim_profiles(LegacySystem(extracts).open(), extracts["case_records"]))
+    claims = materialize(claim_profiles(LegacySystem(extracts, rules=rules).open(), extracts["case_records"]))
     benefits = benefit_profiles(CurrentSystem(extracts).benefits(), extracts["case_records"], claims)
     links = clean_links(extracts["claim_links"])
     return _reported(likely_links(claims, benefits, links, f"{output}/model"), output)

@@ -1,24 +1,123 @@
 """The choices, besides its dates, that a reporting run can make."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, fields, replace
+from datetime import date
+from typing import Any, Self
+
+from claimloom.periods import EARLIEST_PLAUSIBLE_DATE
+
+
+def _setting(stage: str, default: tuple[str, ...] | date) -> Any:
+    return field(default=default, metadata={"stage": stage})
+
+
+@dataclass(frozen=True)
+class RuleSettings:
+    """The lists that claims staff maintain, from which each stage builds its conditions. Texts compare exactly.
+
+    Attributes:
+        placeholder_names: first or last names, in any case, of legacy records that stand for no real person.
+        valid_payment_statuses: statuses of a payment that has been, or will be, made.
+        undecided_statuses: statuses that give a benefit the outcome 'Under Assessment'.
+        descoped_reasons: closed reasons of benefits that should not exist.
+        folded_outcomes: outcomes with which an additional benefit is folded into its core.
+        admit_outcomes: outcomes of a claim that is to be paid.
+        ex_gratia_outcomes: outcomes of a claim that is paid without being owed.
+        decline_outcomes: outcomes of a claim that was refused.
+        withdraw_outcomes: outcomes of a claim that was taken back.
+        undetermined_outcomes: outcomes of a claim that awaits its decision.
+        earliest_date: no claim was incurred or notified before this day.
+    """
+
+    placeholder_names: tuple[str, ...] = _setting(
+        "legacy", ("not", "use", "bulk member 1", "bulk", "member", "do not", "do not use", "not use")
+    )
+    valid_payment_statuses: tuple[str, ...] = _setting("current", ("Processed", "Approved", "Released"))
+    undecided_statuses: tuple[str, ...] = _setting(
+        "current",
+        (
+            "Pending", "Under Assessment", "Re-insurer Approval Required", "Submitted for Approval",
+            "Trustee Referral Required", "Trustee Referral Completed", "Approval Rejected",
+        ),
+    )
+    descoped_reasons: tuple[str, ...] = _setting(
+        "current", ("Not a Legitimate Benefit", "Duplicate Claim in the Administration System")
+    )
+    folded_outcomes: tuple[str, ...] = _setting("current", ("Admit", "Decline", "Withdraw"))
+    admit_outcomes: tuple[str, ...] = _setting("quality", ("Admit",))
+    ex_gratia_outcomes: tuple[str, ...] = _setting("quality", ("Ex-Gratia",))
+    decline_outcomes: tuple[str, ...] = _setting("quality", ("Decline",))
+    withdraw_outcomes: tuple[str, ...] = _setting("quality", ("Withdraw",))
+    undetermined_outcomes: tuple[str, ...] = _setting("quality", ("Open", "Pending", "Under Assessment"))
+    earliest_date: date = _setting("quality", EARLIEST_PLAUSIBLE_DATE)
+
+    def __post_init__(self):
+        if type(self.earliest_date) is not date:
+            raise ValueError(f"earliest_date must be a date, not {self.earliest_date!r}")
+        for name in self.list_names():
+            object.__setattr__(self, name, _texts(name, getattr(self, name)))
+
+    @classmethod
+    def list_names(cls) -> list[str]:
+        """The names of all settings that are lists."""
+        return [setting.name for setting in fields(cls) if isinstance(setting.default, tuple)]
+
+    @property
+    def paying_outcomes(self) -> tuple[str, ...]:
+        """The outcomes with which money is expected."""
+        return (*self.admit_outcomes, *self.ex_gratia_outcomes)
+
+    def edited(self, **edits: Iterable[str] | Mapping[str, Iterable[str]] | date) -> Self:
+        """These settings with ``edits``: each a new value or, for a list, ``{"add": [...], "remove": [...]}``.
+
+        Raises a ``ValueError`` for an unknown setting, and for removing what a list lacks: both are likely slips.
+        """
+        if unknown := edits.keys() - {setting.name for setting in fields(self)}:
+            raise ValueError(f"unknown rule settings: {', '.join(sorted(unknown))}")
+        for name, edit in edits.items():
+            if isinstance(edit, Mapping) and name in self.list_names():
+                added, removed = (_texts(name, edit.get(how, ())) for how in ("add", "remove"))
+                if edit.keys() - {"add", "remove"}:
+                    raise ValueError(f"{name} can only be edited by 'add' and 'remove'")
+                if lacking := set(removed) - set(getattr(self, name)):
+                    raise ValueError(f"{name} has no {min(lacking)!r} to remove")
+                edits[name] = [*(value for value in getattr(self, name) if value not in removed), *added]
+        return replace(self, **edits)
+
+    def of_stage(self, stage: str) -> dict[str, list[str] | date]:
+        """The settings that the stage 'legacy', 'current' or 'quality' depends on. A list's order is not one."""
+        own = {setting.name: getattr(self, setting.name) for setting in fields(self) if setting.metadata["stage"] == stage}
+        return {name: sorted(value) if isinstance(value, tuple) else value for name, value in own.items()}
+
+
+def _texts(name: str, values: Any) -> tuple[str, ...]:
+    if not isinstance(values, list | tuple | set | frozenset) or not all(isinstance(value, str) for value in values):
+        raise ValueError(f"{name} takes a list of texts, not {values!r}")
+    return tuple(dict.fromkeys(values))
+
+
+DEFAULT_RULES = RuleSettings()
 
 
 @dataclass(frozen=True)
 class StageOptions:
-    """How the legacy and the current stage treat doubtful cases.
+    """How the stages treat doubtful cases.
 
     Attributes:
         drop_excluded: drop the legacy claims that the outcome map marks 'Exclude', and keep those it lacks.
         external_payments: take the money from the external payment system instead of the current system's
             own payments, and correct member details from fund membership.
-        excluded_statuses: statuses, besides two closed reasons, with which a benefit should carry no money.
+        excluded_statuses: statuses, besides the descoped reasons, with which a benefit should carry no money.
         strip_sheet_ids: let hand-typed payments count whose benefit id has stray white space.
+        rules: the lists of names, statuses and outcomes.
     """
 
     drop_excluded: bool = False
     external_payments: bool = False
     excluded_statuses: tuple[str, ...] = ()
     strip_sheet_ids: bool = False
+    rules: RuleSettings = DEFAULT_RULES
 
 
 DEFAULT_OPTIONS = StageOptions()

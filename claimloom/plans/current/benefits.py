@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import day_first_columns
-from claimloom.functions.logic import first_label, literal, recode
+from claimloom.functions.logic import first_label, literal, one_of, recode
 from claimloom.functions.numbers import add_up
 from claimloom.functions.text import contains, mentions
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import join_on
-from claimloom.operators.ordering import joined_in_order
+from claimloom.operators.ordering import joined_in_order, listed_in_pieces
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.plans.vocabulary import INCOME, NEEDS_INVESTIGATION, UNDER_ASSESSMENT
 
 IS_GROUP = "business_type = 'Group'"
@@ -37,20 +38,13 @@ CLAIM_TYPE_PHRASES = {
 ADDITIONAL = "Additional"
 CONTRIBUTION = "Super Contribution"
 
-# The statuses of a benefit that has not been decided yet.
-UNDECIDED_STATUSES = (
-    "Pending",
-    "Under Assessment",
-    "Re-insurer Approval Required",
-    "Submitted for Approval",
-    "Trustee Referral Required",
-    "Trustee Referral Completed",
-    "Approval Rejected",
-)
-# The outcome of a benefit by its status or, once it is closed, by its closed category.
-STATUS_OUTCOMES = {"Approved": "Admit", "Denied": "Decline", **dict.fromkeys(UNDECIDED_STATUSES, UNDER_ASSESSMENT)}
+# The outcome of a decided benefit by its status or, once it is closed, by its closed category.
+STATUS_OUTCOMES = {"Approved": "Admit", "Denied": "Decline"}
 CLOSED_OUTCOMES = {"None": "Withdraw", "Approved": "Admit", "Denied": "Decline"}
 
+# So many case numbers make a text of about a megabyte.
+CASES_PER_PIECE = 100_000
+
 _COVER = ["policy_number", "claim_type"]
 
 
@@ -71,13 +65,14 @@ def group_benefits(benefits: DataFrame) -> DataFrame:
     )
 
 
-def as_at(benefits: DataFrame, day: str) -> DataFrame:
+def as_at(benefits: DataFrame, day: str, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Undo the decisions made after ``day``, an SQL expression, and add each benefit's ``outcome``."""
     too_late = f"decision_date > {day}"
     undone = {"status": "'Pending'", "closed_reason": "NULL", "closed_category": "NULL", "decision_date": "NULL"}
     restated = extend(benefits, **{name: f"if({too_late}, {value}, {name})" for name, value in undone.items()})
     when_closed = recode("closed_category", CLOSED_OUTCOMES)
-    when_open = recode("status", STATUS_OUTCOMES, otherwise=literal(NEEDS_INVESTIGATION))
+    undecided = [(one_of("status", rules.undecided_statuses), UNDER_ASSESSMENT)]
+    when_open = recode("status", STATUS_OUTCOMES, otherwise=first_label(undecided, literal(NEEDS_INVESTIGATION)))
     return extend(restated, outcome=f"if(status = 'Closed', {when_closed}, {when_open})")
 
 
@@ -94,9 +89,16 @@ def possible_duplicates(benefits: DataFrame) -> DataFrame:
     return joined_in_order(members, repeated.columns, "case_number", "row_no", "case_numbers")
 
 
+def possible_duplicates_in_pieces(benefits: DataFrame, cases_per_piece: int = CASES_PER_PIECE) -> DataFrame:
+    """``possible_duplicates`` for groups of any size: a long list of cases goes on in the next ``piece``."""
+    pieces = listed_in_pieces(benefits, _COVER, "case_number", "row_no", cases_per_piece).where("values > 1")
+    counts = "values AS benefit_count", "distinct_values AS case_count"
+    return pieces.selectExpr(*_COVER, *counts, "array_join(listed, ',') AS case_numbers", "piece")
+
+
 def duplicate_flags(benefits: DataFrame) -> DataFrame:
     """``possible_duplicates`` benefit by benefit, a form that holds groups of any size."""
     narrow = benefits.selectExpr("row_no", "benefit_id", "case_number", *_COVER)
     facts = {"benefit_count": "count(*)", "first_benefit_id": "min_by(benefit_id, row_no)"}
-    flagged = extend(with_group_facts(narrow, _COVER, {(): facts}), possible_duplicate="benefit_count > 1")
+    flagged = extend(with_group_facts(narrow, _COVER, {(): facts}, benefits), possible_duplicate="benefit_count > 1")
     return flagged.drop("row_no")

@@ -9,23 +9,20 @@ from claimloom.functions.logic import first_label, literal, one_of
 from claimloom.functions.numbers import add_up, money, strict, total
 from claimloom.functions.text import without_white_space
 from claimloom.operators.columns import aggregate, extend, extend_once, project, stack_rows
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import ReportingDates
 from claimloom.plans.current.benefits import IS_GROUP
 
-# Statuses of a payment that has been, or will be, made.
-VALID_STATUSES = ("Processed", "Approved", "Released")
+# The status of a payment that the external system has made.
 EXTERNAL_PAID_STATUS = "PAID"
 
 # What finance types on a sheet when a payment has no benefit.
 NO_BENEFIT_IDS = ("N/A", "NA")
 
-# Closed reasons of benefits that should not exist.
-DESCOPED_REASONS = ("Not a Legitimate Benefit", "Duplicate Claim in the Administration System")
-
 SHEET_LINE_COLUMNS = ("row_no", "sheet_name", "benefit_id", "start_date", "end_date", "amount")
 
 
-def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def lines_with_headers(lines: DataFrame, headers: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The system's payment lines, their missing dates filled from their payment's header.
 
     The first date text found is the one read, even if it is unreadable. A line is ``dated`` if it
@@ -33,7 +30,7 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     payments = headers.selectExpr(
         "payment_name",
-        f"{one_of('status', VALID_STATUSES)} AS valid",
+        f"{one_of('status', rules.valid_payment_statuses)} AS valid",
         "processed_date AS header_date",
         "from_date",
         "to_date",
@@ -190,9 +187,11 @@ def with_paid_to_date(benefits: DataFrame, paid: DataFrame) -> DataFrame:
     )
 
 
-def descoped_with_payment(paid: DataFrame, excluded_statuses: Collection[str] = ()) -> DataFrame:
+def descoped_with_payment(
+    paid: DataFrame, excluded_statuses: Collection[str] = (), rules: RuleSettings = DEFAULT_RULES
+) -> DataFrame:
     """The benefits that should not exist but carry money, judged before any decision is rolled back."""
-    excluded = f"{one_of('closed_reason', DESCOPED_REASONS)} OR {one_of('status', excluded_statuses)}"
+    excluded = f"{one_of('closed_reason', rules.descoped_reasons)} OR {one_of('status', excluded_statuses)}"
     return paid.where(f"amount_paid > 0 AND ({excluded})").selectExpr(
         "case_number", "benefit_id", "benefit_name", "amount_paid", "status", "closed_reason"
     )

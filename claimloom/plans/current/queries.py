@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.periods import EXTERNAL_DATES
 from claimloom.plans.current import cases, external, payments, review, rollups
-from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates
+from claimloom.plans.current.benefits import duplicate_flags, possible_duplicates, possible_duplicates_in_pieces
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.sources.extracts import Extracts
 
@@ -78,6 +78,11 @@ def possible_duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return possible_duplicates(CurrentSystem(Extracts(spark, folder)).benefits())
 
 
+def possible_duplicate_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """``possible_duplicate_claims`` with each list of cases in numbered pieces, so that a group may have any size."""
+    return possible_duplicates_in_pieces(CurrentSystem(Extracts(spark, folder)).benefits())
+
+
 def duplicate_benefit_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each Group benefit with whether its policy has others of its claim type, and the first of these."""
     return duplicate_flags(CurrentSystem(Extracts(spark, folder)).benefits())

@@ -14,8 +14,10 @@ from claimloom.operators.columns import aggregate, as_source, extend, project, s
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import fan_out_join, join_on
 from claimloom.operators.ordering import with_running
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.plans.current.benefits import ADDITIONAL, CONTRIBUTION
 from claimloom.plans.current.cases import CASE
+from claimloom.sources.statistics import materialize_measured
 from claimloom.sources.storage import materialize
 
 AMOUNTS = ("benefit_amount", "sum_insured", "amount_paid")
@@ -23,9 +25,6 @@ AMOUNTS = ("benefit_amount", "sum_insured", "amount_paid")
 # The two kinds of contribution that a case can offer, by how the benefit's name starts.
 CONTRIBUTION_KINDS = {"contribution": CONTRIBUTION, "additional_contribution": f"{ADDITIONAL} {CONTRIBUTION}"}
 
-# Only decided benefits are folded together.
-FOLDED_OUTCOMES = ("Admit", "Decline", "Withdraw")
-
 # The category of income benefits, whose contributions must have a benefit to belong to.
 INCOME_CATEGORY = "Group GSC"
 
@@ -43,7 +42,6 @@ NOTE_FACTS = ("contribution", "category", "like_benefits", "equal_amounts", "has
 _SAME_COVER = ("category", "event_date", "additional")
 _DECIDED_ALIKE = ("category", "event_date", "outcome", "decision_date")
 _IS_CORE = "NOT additional AND NOT contribution"
-_IS_FOLDABLE = f"additional AND NOT contribution AND {one_of('outcome', FOLDED_OUTCOMES)}"
 
 _NOTE_GROUPINGS = {
     _SAME_COVER: {"like_benefits": "count(*)"},
@@ -62,10 +60,15 @@ _FOLD_KEY = [*FOLD_GROUP, "additional"]
 _DOLLARS_PER_STRETCH = 1000
 
 
-def with_siblings(benefits: DataFrame) -> DataFrame:
+def _is_foldable(rules: RuleSettings) -> str:
+    return f"additional AND NOT contribution AND {one_of('outcome', rules.folded_outcomes)}"
+
+
+def with_siblings(benefits: DataFrame, rules: RuleSettings = DEFAULT_RULES, origin: DataFrame | None = None) -> DataFrame:
     """Add all that folding and its notes need to know about the other benefits of the same case.
 
     An additional benefit is ``folded`` if it was decided along with a core benefit.
+    ``origin`` is as for ``with_group_facts``.
     """
     offer = f"struct(benefit_id, {', '.join([*_SAME_COVER, *AMOUNTS])})"
     offers = {
@@ -73,8 +76,8 @@ def with_siblings(benefits: DataFrame) -> DataFrame:
         for kind, start in CONTRIBUTION_KINDS.items()
     }
     folding = {(): offers, _DECIDED_ALIKE: {"has_core": f"bool_or({_IS_CORE})"}}
-    described = with_group_facts(benefits, CASE, {**folding, **_NOTE_GROUPINGS})
-    return extend(described, folded=f"{_IS_FOLDABLE} AND has_core")
+    described = with_group_facts(benefits, CASE, {**folding, **_NOTE_GROUPINGS}, origin)
+    return extend(described, folded=f"{_is_foldable(rules)} AND has_core")
 
 
 def with_note_facts(benefits: DataFrame) -> DataFrame:
@@ -133,10 +136,10 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
     ``carried`` names further columns to keep.
     """
     own = [f"own_{amount}" for amount in AMOUNTS]
-    rows = fold_members(benefits, ["benefit_id", *AMOUNTS, *own, *carried])
+    rows, known = materialize_measured(_members(benefits, ["benefit_id", *AMOUNTS, *own, *carried]), CASE)
     # Keyed as not additional, a folded benefit meets only the cores.
     for_cores = project(rows.where("folded"), [*_FOLD_KEY, "benefit_id", *own], additional="false")
-    joined = fan_out_join(rows.where("NOT folded"), as_source(for_cores, "added", _FOLD_KEY), _FOLD_KEY)
+    joined = fan_out_join(rows.where("NOT folded"), as_source(for_cores, "added", _FOLD_KEY), _FOLD_KEY, known)
     return extend(
         joined,
         additional_id="added__benefit_id",
@@ -147,7 +150,11 @@ def fold_additional(benefits: DataFrame, carried: Iterable[str] = ()) -> DataFra
 
 def fold_members(benefits: DataFrame, carried: Iterable[str]) -> DataFrame:
     """The benefits of ``fold_contributions``, stored with ``carried`` and with what ties cores to folded benefits."""
-    return materialize(benefits.selectExpr(*dict.fromkeys([*_FOLD_KEY, "folded", *carried])))
+    return materialize(_members(benefits, carried))
+
+
+def _members(benefits: DataFrame, carried: Iterable[str]) -> DataFrame:
+    return benefits.selectExpr(*dict.fromkeys([*_FOLD_KEY, "folded", *carried]))
 
 
 def with_match_counts(members: DataFrame) -> DataFrame:
@@ -179,7 +186,7 @@ def split_by_added_payment(kept: DataFrame, members: DataFrame, limit: str) -> D
     return extend(stack_rows([taking, alone]), added_paid=add_up("added_paid"))
 
 
-def fold_losslessly(benefits: DataFrame) -> DataFrame:
+def fold_losslessly(benefits: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Fold by the same ties, but so that each benefit is counted in exactly one row.
 
     Every contribution goes to the first benefit that it fits. Every additional benefit then goes, with its
@@ -192,7 +199,7 @@ def fold_losslessly(benefits: DataFrame) -> DataFrame:
     placed = extend(
         with_group_facts(benefits, CASE, hosts),
         benefit_id="coalesce(if(contribution, first_benefit, NULL), benefit_id)",
-        core_id=f"if({_IS_FOLDABLE}, first_core, NULL)",
+        core_id=f"if({_is_foldable(rules)}, first_core, NULL)",
     )
     keys, sums = ["benefit_id", *CASE], {amount: total(amount) for amount in AMOUNTS}
     with_contributions = aggregate(placed, keys, core_id="max(core_id)", benefits="count(*)", **sums)

@@ -17,10 +17,7 @@ SELECT benefit_id,
         WHEN status = 'Denied' OR (status = 'Closed' AND closed_category = 'Denied') THEN 'Decline'
         WHEN status = 'Closed' AND closed_category = 'None' THEN 'Withdraw'
         WHEN status = 'Closed' THEN closed_category
-        WHEN status IN (
-            'Pending', 'Under Assessment', 'Re-insurer Approval Required', 'Submitted for Approval',
-            'Trustee Referral Required', 'Trustee Referral Completed', 'Approval Rejected'
-        ) THEN 'Under Assessment'
+        WHEN list_contains((SELECT undecided_statuses FROM rule_settings), status) THEN 'Under Assessment'
         ELSE 'Needs Investigation'
     END AS outcome
 FROM restated

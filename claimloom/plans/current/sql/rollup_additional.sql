@@ -5,7 +5,7 @@ WITH remaining AS (
     JOIN typed_benefits b ON r.benefit_id = b.benefit_id
 ), folded AS (
     SELECT * FROM remaining a
-    WHERE additional AND outcome IN ('Admit', 'Decline', 'Withdraw') AND EXISTS (
+    WHERE additional AND list_contains((SELECT folded_outcomes FROM rule_settings), outcome) AND EXISTS (
         SELECT 1 FROM remaining c
         WHERE NOT c.additional AND c.case_number = a.case_number AND c.outcome = a.outcome
             AND c.category IS NOT DISTINCT FROM a.category AND c.event_date IS NOT DISTINCT FROM a.event_date

@@ -9,6 +9,7 @@ from claimloom.functions.logic import literal
 from claimloom.functions.numbers import money
 from claimloom.operators.columns import extend, project, repeat_rows
 from claimloom.operators.joins import join_on
+from claimloom.options import DEFAULT_OPTIONS, StageOptions
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current import cases, external, payments, rollups
 from claimloom.plans.current.benefits import as_at, group_benefits, reportable
@@ -23,15 +24,11 @@ _SCOPE_COLUMNS = ("case_type", "case_status", "notified_date")
 
 @dataclass(frozen=True)
 class CurrentSystem:
-    """The current system as seen in ``extracts``. Each step opens only the tables it needs.
-
-    A hand-typed id with stray white space passes the check for unmatched ids, yet matches no benefit.
-    ``strip_sheet_ids`` makes such payments count.
-    """
+    """The current system as seen in ``extracts``. Each step opens only the tables it needs."""
 
     extracts: Extracts
     dates: ReportingDates = DEFAULT_DATES
-    strip_sheet_ids: bool = False
+    options: StageOptions = DEFAULT_OPTIONS
 
     def benefits(self) -> DataFrame:
         """The Group benefits as stored, typed and classified."""
@@ -39,7 +36,8 @@ class CurrentSystem:
 
     def system_lines(self) -> DataFrame:
         """The system's own payment lines with what their headers add."""
-        return payments.lines_with_headers(self.extracts["payment_lines"], self.extracts["payment_headers"])
+        lines, headers = self.extracts["payment_lines"], self.extracts["payment_headers"]
+        return payments.lines_with_headers(lines, headers, self.options.rules)
 
     def system_totals(self) -> DataFrame:
         """The valid system payments of the period per benefit id."""
@@ -51,20 +49,24 @@ class CurrentSystem:
 
     def paid_totals(self) -> DataFrame:
         """The system and sheet payments together per benefit id."""
-        sheets = payments.sheet_lines(self.extracts["payment_lines"], self.strip_sheet_ids)
+        sheets = payments.sheet_lines(self.extracts["payment_lines"], self.options.strip_sheet_ids)
         return payments.paid_totals(self.system_totals(), sheets)
 
     def paid_benefits(self, totals: DataFrame | None = None) -> DataFrame:
         """``benefits`` with their payments, from ``totals`` if the ``paid_totals`` have been stored already."""
         return payments.with_paid_to_date(self.benefits(), self.paid_totals() if totals is None else totals)
 
+    def descoped(self, paid: DataFrame) -> DataFrame:
+        """Those of ``paid_benefits`` that should not exist but carry money."""
+        return payments.descoped_with_payment(paid, self.options.excluded_statuses, self.options.rules)
+
     def unpaid_benefits(self) -> DataFrame:
         """``benefits`` with nothing paid. They fold into the same rows, and no payment has to be read."""
         return extend(self.benefits(), amount_paid=money("0"))
 
     def at_end(self, benefits: DataFrame) -> DataFrame:
         """``benefits`` as they stood on the end date, with their outcome."""
-        return as_at(benefits, literal(self.dates.end))
+        return as_at(benefits, literal(self.dates.end), self.options.rules)
 
     def derived_benefits(self) -> DataFrame:
         """Every Group benefit with outcome, payments and case details, before anything is folded."""
@@ -72,7 +74,7 @@ class CurrentSystem:
 
     def with_contributions(self, paid: DataFrame) -> DataFrame:
         """``paid_benefits`` as at the end date, with contributions folded."""
-        return rollups.fold_contributions(rollups.with_siblings(self.at_end(paid)))
+        return rollups.fold_contributions(rollups.with_siblings(self.at_end(paid), self.options.rules, self.benefits()))
 
     def folded(self, paid: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
         """``paid_benefits`` as at the end date, with contributions and additional benefits folded."""

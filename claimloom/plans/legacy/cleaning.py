@@ -9,13 +9,11 @@ from claimloom.functions.logic import literal, one_of
 from claimloom.functions.numbers import money, strict, whole_number_text
 from claimloom.operators.columns import aggregate, extend, extend_once, project
 from claimloom.operators.picking import first_per, singletons
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import ReportingDates
 from claimloom.plans.lookups import with_standard_type
 from claimloom.plans.vocabulary import CLAIM_KEY, INCOME
 
-# First or last names, in lower case, of records that stand for no real person.
-PLACEHOLDER_NAMES = ("not", "use", "bulk member 1", "bulk", "member", "do not", "do not use", "not use")
-
 # Where each claim type has its sum insured. Older reports give income by the year and lack TPD.
 SUM_INSURED = {
     INCOME: "income_sum",
@@ -48,7 +46,9 @@ def _sum_insured(amounts: dict[str, str]) -> str:
     return f"CASE claim_type {branches} ELSE 0D END"
 
 
-def clean_open(open_claims: DataFrame, lookups: DataFrame, dates: ReportingDates) -> DataFrame:
+def clean_open(
+    open_claims: DataFrame, lookups: DataFrame, dates: ReportingDates, rules: RuleSettings = DEFAULT_RULES
+) -> DataFrame:
     """Real people's claims on the last open-claims report; a claim listed twice stays twice.
 
     The report is run overnight, so one dated the day after the legacy period still belongs to it.
@@ -56,7 +56,8 @@ def clean_open(open_claims: DataFrame, lookups: DataFrame, dates: ReportingDates
     listed = extend(
         open_claims.where("layout = 'current'"), first_name="lower(first_name)", last_name="lower(last_name)"
     )
-    placeholder = " OR ".join(one_of(name, PLACEHOLDER_NAMES) for name in ("first_name", "last_name"))
+    nobodies = [name.lower() for name in rules.placeholder_names]
+    placeholder = " OR ".join(one_of(name, nobodies) for name in ("first_name", "last_name"))
     people = extend_once(listed.where(f"NOT ({placeholder})"), "run_date", day_first("run_date"))
     last_run = dates.legacy_end + timedelta(days=1)
     in_period = people.where(f"run_date BETWEEN {literal(dates.legacy_start)} AND {literal(last_run)}")

@@ -1,11 +1,13 @@
 """Merging the cleaned legacy extracts into one row per claim, and giving each claim its outcome."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from claimloom.functions.logic import by_priority, literal, one_of
+from claimloom.functions.logic import by_priority, from_source, literal, one_of
 from claimloom.functions.text import is_blank
+from claimloom.operators.buckets import KeyedTable, looked_up
 from claimloom.operators.columns import as_source, extend, project, stack_rows
 from claimloom.operators.joins import join_on, not_matching
 from claimloom.plans.lookups import sheet
@@ -39,16 +41,21 @@ MERGED_COLUMNS = [name for name in LEGACY_CLAIMS.names if name != "outcome"]
 
 
 class CleanReports(NamedTuple):
-    """The four cleaned extracts. Only ``open`` can hold a claim more than once."""
+    """The four cleaned extracts. Only ``open`` can hold a claim more than once, and so have ``crowded`` ones."""
 
     open: DataFrame
-    old: DataFrame
-    closed: DataFrame
-    payments: DataFrame
+    crowded: DataFrame | None
+    old: KeyedTable
+    closed: KeyedTable
+    payments: KeyedTable
 
     def unpaid(self) -> "CleanReports":
         """The same claims without the ledger, by far the largest extract, for uses that need no money."""
-        return self._replace(payments=self.payments.limit(0))
+        return self._replace(payments=KeyedTable(self.payments.rows.limit(0), CLAIM_KEY))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of each extract, by name."""
+        return {"open": self.open, "old": self.old.rows, "closed": self.closed.rows, "payments": self.payments.rows}
 
 
 def combine_open(open_claims: DataFrame, old_claims: DataFrame) -> DataFrame:
@@ -61,14 +68,14 @@ def side_by_side(reports: CleanReports) -> DataFrame:
     """Every listed or closed claim beside what each source says of it. Payments alone make no claim.
 
     The claims are gathered first and every source is looked up. Unlike a full join this can be split on
-    a hot key, and all lookups share one shuffle of the claims.
+    a hot key, and it keeps the partitioning, so the extracts that are stored in buckets are not shuffled.
     """
-    listed = as_source(combine_open(reports.open, reports.old), "open", CLAIM_KEY)
-    never_listed = not_matching(reports.closed, stack_rows([reports.open, reports.old]), CLAIM_KEY)
-    claims = stack_rows([listed, never_listed.selectExpr(*CLAIM_KEY)])
-    for source, rows in {"closed": reports.closed, "ledger": reports.payments, "old": reports.old}.items():
-        claims = join_on(claims, as_source(rows, source, CLAIM_KEY), CLAIM_KEY)
-    return claims
+    listed = as_source(extend(reports.open, status="'Open'"), "open", CLAIM_KEY)
+    gone = reports.old.without(reports.open).renamed(partial(from_source, "open"))
+    never_listed = reports.closed.without(reports.open).without(reports.old).keys_only()
+    sources = {"closed": reports.closed, "ledger": reports.payments, "old": reports.old}
+    tables = [table.renamed(partial(from_source, source)) for source, table in sources.items()]
+    return looked_up(listed, reports.crowded, [gone, never_listed], tables)
 
 
 def merge_reports(reports: CleanReports) -> DataFrame:

@@ -15,7 +15,4 @@ FROM open_claims o
 LEFT JOIN claim_type_map m ON o.claim_type IS NOT DISTINCT FROM m.raw_type
 WHERE layout = 'current'
     AND day_first(o.run_date) BETWEEN DATE '2014-01-01' AND DATE '2019-06-08'
-    AND NOT list_has_any(
-        [lower(o.first_name), lower(o.last_name)],
-        ['not', 'use', 'bulk member 1', 'bulk', 'member', 'do not', 'do not use', 'not use']
-    )
+    AND NOT list_has_any([lower(o.first_name), lower(o.last_name)], (SELECT placeholder_names FROM rule_settings))

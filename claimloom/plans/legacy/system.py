@@ -1,16 +1,19 @@
 """The legacy steps, wired to a run's extracts."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from claimloom.operators.buckets import KeyedTable
+from claimloom.operators.skew import crowded_keys
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.legacy import cleaning, merging, returns
 from claimloom.plans.lookups import on_scheme_list
+from claimloom.plans.vocabulary import CLAIM_KEY
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
-from claimloom.sources.storage import materialize
+from claimloom.sources.statistics import materialize_measured
 
 LEGACY_TABLES = ("open_claims", "closed_claims", "legacy_payments", "lookup_sheets", "claim_returns")
 
@@ -26,6 +29,7 @@ class LegacySystem:
     extracts: Extracts
     dates: ReportingDates = DEFAULT_DATES
     scheme_list: str | None = None
+    rules: RuleSettings = DEFAULT_RULES
 
     @property
     def lookups(self) -> DataFrame:
@@ -34,7 +38,7 @@ class LegacySystem:
 
     def open(self) -> DataFrame:
         """The cleaned open-claims report."""
-        return cleaning.clean_open(self._in_scope("open_claims"), self.lookups, self.dates)
+        return cleaning.clean_open(self._in_scope("open_claims"), self.lookups, self.dates, self.rules)
 
     def old(self) -> DataFrame:
         """Each claim's first listing on the older open-claims reports."""
@@ -58,8 +62,11 @@ class LegacySystem:
 
     def reports(self) -> merging.CleanReports:
         """All four cleaned extracts. Merging reads the three reports several times, so they are stored."""
-        cleaned = (partial(materialize, rows) for rows in (self.open(), self.old(), self.closed()))
-        return merging.CleanReports(*run_together(self.extracts.spark, *cleaned), self.payments())
+        old, closed, payments = (KeyedTable(rows, CLAIM_KEY) for rows in (self.old(), self.closed(), self.payments()))
+        (listed, known), *stored = run_together(
+            self.extracts.spark, lambda: materialize_measured(self.open(), CLAIM_KEY), old.stored, closed.stored
+        )
+        return merging.CleanReports(listed, crowded_keys(listed, CLAIM_KEY, known), *stored, payments)
 
     def returns(self) -> DataFrame:
         """The standardised outside returns."""

@@ -14,7 +14,7 @@ from claimloom.operators.joins import fan_out_join, matching, not_matching
 from claimloom.plans.linking.key_map import BENEFIT
 from claimloom.plans.vocabulary import CLAIM_KEY, DEATH_TYPES, NEEDS_INVESTIGATION
 from claimloom.sources.schemas import BOUND_CLAIMS
-from claimloom.sources.storage import materialize
+from claimloom.sources.statistics import KeyStatistics, materialize_measured
 
 # The current system has the later word on a migrated claim, but the legacy system saw it begin.
 CURRENT_FIRST = (
@@ -38,12 +38,13 @@ class Binding:
     """The legacy and current claims tables, and the cleaned links between them.
 
     Empty text and 'NA' in either table are read as null, so the result is the same whether the tables
-    were handed over typed or as CSV.
+    were handed over typed or as CSV. ``current_statistics`` may spare a count of the benefit ids.
     """
 
     legacy_claims: DataFrame
     current_claims: DataFrame
     links: DataFrame
+    current_statistics: KeyStatistics | None = None
 
     @cached_property
     def _legacy(self) -> DataFrame:
@@ -71,10 +72,12 @@ class Binding:
         Links meet their benefits first. Most legacy claims have no link, and would otherwise all be
         shuffled to one task on a null benefit id.
         """
-        linked = materialize(fan_out_join(self._links, as_source(self._current, "current", BENEFIT), BENEFIT))
+        benefits = as_source(self._current, "current", BENEFIT)
+        linked = fan_out_join(self._links, benefits, BENEFIT, self.current_statistics)
+        linked, known = materialize_measured(linked, CLAIM_KEY)
         legacy_first = by_priority(["legacy", "current"], LEGACY_FIRST)
         return project(
-            fan_out_join(as_source(self._legacy, "legacy", CLAIM_KEY), linked, CLAIM_KEY),
+            fan_out_join(as_source(self._legacy, "legacy", CLAIM_KEY), linked, CLAIM_KEY, known),
             BOUND_CLAIMS.names,
             **by_priority(["current", "legacy"], CURRENT_FIRST),
             **by_priority(["legacy"], LEGACY_ONLY),

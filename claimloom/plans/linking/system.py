@@ -27,8 +27,8 @@ def build_binding(
     ``paid`` may give the current benefits with their payments, if these have been worked out already.
     """
     extracts.check(BOUND_TABLES)
-    legacy = LegacySystem(extracts, dates, scheme_list)
-    current = CurrentSystem(extracts, dates, options.strip_sheet_ids)
+    legacy = LegacySystem(extracts, dates, scheme_list, options.rules)
+    current = CurrentSystem(extracts, dates, options)
 
     def current_claims() -> DataFrame:
         claims = current.claims(current.noted_folds(paid))

@@ -19,17 +19,17 @@ def missing_value_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of the rules that hold an outcome against its decision date and sum insured."""
-    return findings(_register(spark, folder), rules.OUTCOME_RULES)
+    return findings(_register(spark, folder), rules.outcome_rules())
 
 
 def payment_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of the rules that hold payments against the outcome and sum insured."""
-    return findings(_register(spark, folder), rules.PAYMENT_RULES)
+    return findings(_register(spark, folder), rules.payment_rules())
 
 
 def date_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of the rules on the order and plausibility of dates."""
-    return findings(_register(spark, folder), rules.DATE_RULES)
+    return findings(_register(spark, folder), rules.date_rules())
 
 
 def benefit_period_overrun(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from claimloom.functions.logic import literal, one_of
 from claimloom.functions.text import contains, is_blank, mentions
-from claimloom.periods import EARLIEST_PLAUSIBLE_DATE
-from claimloom.plans.vocabulary import ADMITTED, DECLINED, INCOME, NEEDS_INVESTIGATION, UNDETERMINED, WITHDRAWN
+from claimloom.options import DEFAULT_RULES, RuleSettings
+from claimloom.plans.vocabulary import INCOME, NEEDS_INVESTIGATION
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,8 @@ TENDER_ONLY = "false"
 
 IS_INCOME = f"claim_type = {literal(INCOME)}"
 _IS_LUMP_SUM = f"claim_type != {literal(INCOME)}"
-_IS_UNDETERMINED = one_of("outcome", UNDETERMINED)
 # A sum insured may be held as a double; it is compared with payments to the cent.
 _OVERPAID_BY = "(amount_paid - try_cast(benefit_amount AS decimal(20,2)))"
-_EARLIEST = literal(EARLIEST_PLAUSIBLE_DATE)
 
 MISSING_VALUE_RULES = (
     Rule(1, "Missing Claim Number", "coalesce(benefit_id, member_number) IS NULL"),
@@ -58,64 +56,80 @@ MISSING_VALUE_RULES = (
     Rule(19, "Missing Source of Claim", is_blank("cause")),
 )
 
-OUTCOME_RULES = (
-    Rule(
-        13,
-        "Decision Date without Outcome",
-        f"decision_date IS NOT NULL AND (outcome IS NULL OR {_IS_UNDETERMINED})",
-    ),
-    Rule(
-        14,
-        "Outcome without Decision Date",
-        f"decision_date IS NULL AND outcome != {literal(NEEDS_INVESTIGATION)} AND NOT {_IS_UNDETERMINED}",
-    ),
-    Rule(
-        17,
-        "Claim Outcome Requires Investigation",
-        contains("outcome", "Contradictory Outcome", "CHECK RULE", NEEDS_INVESTIGATION),
-    ),
-    Rule(18, "No claim Outcome", "coalesce(outcome, '0') = '0'"),
-    Rule(24, "Missing Sum Insured", f"coalesce(benefit_amount < 0, true) AND NOT {_IS_UNDETERMINED}"),
-)
 
-PAYMENT_RULES = (
-    Rule(15, "Missing Payment Start Date", f"{IS_INCOME} AND amount_paid > 0 AND first_paid IS NULL"),
-    Rule(16, "Missing Payment End Date", f"{IS_INCOME} AND amount_paid > 0 AND last_paid IS NULL"),
-    Rule(20, "Admit no Payment", f"{one_of('outcome', ADMITTED)} AND amount_paid IS NULL", _IS_LUMP_SUM),
-    Rule(
-        21,
-        "Non-Admit with Payment",
-        f"{one_of('outcome', [*DECLINED, *WITHDRAWN, *UNDETERMINED])} AND amount_paid != 0",
-    ),
-    Rule(
-        22,
-        "Amount Paid over SI",
-        f"{_IS_LUMP_SUM} AND amount_paid != 0 AND {_OVERPAID_BY} > 0",
-        f"{_OVERPAID_BY} > 1",
-    ),
-    Rule(
-        23,
-        "Amount Paid under SI",
-        f"{_IS_LUMP_SUM} AND amount_paid != 0 AND {_OVERPAID_BY} < 0",
-        f"{_OVERPAID_BY} < -1",
-    ),
-)
+def outcome_rules(settings: RuleSettings = DEFAULT_RULES) -> tuple[Rule, ...]:
+    """The rules that hold an outcome against its decision date and sum insured."""
+    undetermined = one_of("outcome", settings.undetermined_outcomes)
+    return (
+        Rule(
+            13,
+            "Decision Date without Outcome",
+            f"decision_date IS NOT NULL AND (outcome IS NULL OR {undetermined})",
+        ),
+        Rule(
+            14,
+            "Outcome without Decision Date",
+            f"decision_date IS NULL AND outcome != {literal(NEEDS_INVESTIGATION)} AND NOT {undetermined}",
+        ),
+        Rule(
+            17,
+            "Claim Outcome Requires Investigation",
+            contains("outcome", "Contradictory Outcome", "CHECK RULE", NEEDS_INVESTIGATION),
+        ),
+        Rule(18, "No claim Outcome", "coalesce(outcome, '0') = '0'"),
+        Rule(24, "Missing Sum Insured", f"coalesce(benefit_amount < 0, true) AND NOT {undetermined}"),
+    )
+
+
+def payment_rules(settings: RuleSettings = DEFAULT_RULES) -> tuple[Rule, ...]:
+    """The rules that hold payments against the outcome and sum insured."""
+    paying = one_of("outcome", settings.paying_outcomes)
+    not_paying = [*settings.decline_outcomes, *settings.withdraw_outcomes, *settings.undetermined_outcomes]
+    return (
+        Rule(15, "Missing Payment Start Date", f"{IS_INCOME} AND amount_paid > 0 AND first_paid IS NULL"),
+        Rule(16, "Missing Payment End Date", f"{IS_INCOME} AND amount_paid > 0 AND last_paid IS NULL"),
+        Rule(20, "Admit no Payment", f"{paying} AND amount_paid IS NULL", _IS_LUMP_SUM),
+        Rule(21, "Non-Admit with Payment", f"{one_of('outcome', not_paying)} AND amount_paid != 0"),
+        Rule(
+            22,
+            "Amount Paid over SI",
+            f"{_IS_LUMP_SUM} AND amount_paid != 0 AND {_OVERPAID_BY} > 0",
+            f"{_OVERPAID_BY} > 1",
+        ),
+        Rule(
+            23,
+            "Amount Paid under SI",
+            f"{_IS_LUMP_SUM} AND amount_paid != 0 AND {_OVERPAID_BY} < 0",
+            f"{_OVERPAID_BY} < -1",
+        ),
+    )
+
+
+def date_rules(settings: RuleSettings = DEFAULT_RULES) -> tuple[Rule, ...]:
+    """The rules on the order and plausibility of dates."""
+    earliest = literal(settings.earliest_date)
+    return (
+        Rule(
+            25,
+            "Date Joined Fund after Date of Event",
+            f"joined_date > event_date AND {mentions('outcome', 'admit', 'investigation', 'contradictory', 'check')}",
+        ),
+        Rule(26, "Date Notified prior to Date Incurred", "notified_date < event_date", TENDER_ONLY),
+        Rule(27, "Decision Date prior to Date Notified", "decision_date < notified_date"),
+        Rule(28, "Payment Start Date prior to Date Incurred", "first_paid < event_date"),
+        Rule(30, "Incorrect Date Incurred", f"event_date < {earliest}"),
+        Rule(31, "Incorrect Date Notified", f"notified_date < {earliest}"),
+    )
 
-DATE_RULES = (
-    Rule(
-        25,
-        "Date Joined Fund after Date of Event",
-        f"joined_date > event_date AND {mentions('outcome', 'admit', 'investigation', 'contradictory', 'check')}",
-    ),
-    Rule(26, "Date Notified prior to Date Incurred", "notified_date < event_date", TENDER_ONLY),
-    Rule(27, "Decision Date prior to Date Notified", "decision_date < notified_date"),
-    Rule(28, "Payment Start Date prior to Date Incurred", "first_paid < event_date"),
-    Rule(30, "Incorrect Date Incurred", f"event_date < {_EARLIEST}"),
-    Rule(31, "Incorrect Date Notified", f"notified_date < {_EARLIEST}"),
-)
 
 OVERRUN_RULE = Rule(
     29, "Duration implied by Payment/SI longer Benefit Period over 10%", f"{IS_INCOME} AND overrun"
 )
 
-ALL_RULES = (*MISSING_VALUE_RULES, *OUTCOME_RULES, *PAYMENT_RULES, *DATE_RULES, OVERRUN_RULE)
+
+def all_rules(settings: RuleSettings = DEFAULT_RULES) -> tuple[Rule, ...]:
+    """All rules, with the outcomes and the earliest date of ``settings``."""
+    return *MISSING_VALUE_RULES, *outcome_rules(settings), *payment_rules(settings), *date_rules(settings), OVERRUN_RULE
+
+
+ALL_RULES = all_rules()

@@ -1,6 +1,6 @@
 SELECT row_no, rule_no, message, true AS in_claims_list
 FROM (
-    SELECT *, coalesce(outcome IN ('Open', 'Pending', 'Under Assessment'), false) AS undetermined
+    SELECT *, coalesce(list_contains((SELECT undetermined_outcomes FROM rule_settings), outcome), false) AS undetermined
     FROM claims_to_check
 ), LATERAL (
     VALUES

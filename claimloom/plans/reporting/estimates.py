@@ -7,7 +7,7 @@ from claimloom.functions.logic import literal
 from claimloom.functions.numbers import whole_number_text
 from claimloom.operators.columns import aggregate, extend, extend_once
 from claimloom.operators.groups import subtotals
-from claimloom.periods import EARLIEST_PLAUSIBLE_DATE
+from claimloom.options import DEFAULT_RULES, RuleSettings
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -36,9 +36,9 @@ def members_paid(legacy_payments: DataFrame) -> DataFrame:
     )
 
 
-def decision_delays(register: DataFrame) -> DataFrame:
+def decision_delays(register: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The estimated median and tail of the days from notification to decision, per claim type and year."""
-    decided = register.where(f"notified_date BETWEEN {literal(EARLIEST_PLAUSIBLE_DATE)} AND decision_date")
+    decided = register.where(f"notified_date BETWEEN {literal(rules.earliest_date)} AND decision_date")
     shares = ", ".join(map(str, DELAY_QUANTILES.values()))
     groups = aggregate(
         extend(decided, notified_year="year(notified_date)"),

@@ -6,17 +6,17 @@ from claimloom.functions.logic import one_of
 from claimloom.functions.numbers import add_up, money, total
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.groups import subtotals
-from claimloom.periods import EARLIEST_PLAUSIBLE_DATE
-from claimloom.plans.vocabulary import ADMITTED, CLAIM_KEY, DECLINED
+from claimloom.options import DEFAULT_RULES, RuleSettings
+from claimloom.plans.vocabulary import CLAIM_KEY
 
 
-def claims_experience(claims: DataFrame) -> DataFrame:
+def claims_experience(claims: DataFrame, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Counts, money and the decline rate by scheme, claim type and year incurred, with subtotals."""
     dimensions = ["scheme_number", "claim_type", "event_year"]
     counts = {
         "claims": "count(*)",
-        "admitted": f"count_if({one_of('outcome', ADMITTED)})",
-        "declined": f"count_if({one_of('outcome', DECLINED)})",
+        "admitted": f"count_if({one_of('outcome', rules.paying_outcomes)})",
+        "declined": f"count_if({one_of('outcome', rules.decline_outcomes)})",
     }
     cells = aggregate(extend(claims, event_year="year(event_date)"), dimensions, **counts, paid="sum(amount_paid)")
     sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
@@ -24,7 +24,9 @@ def claims_experience(claims: DataFrame) -> DataFrame:
     return extend(levels, decline_rate="try_divide(declined, admitted + declined)")
 
 
-def paid_triangle(ledger: DataFrame, claims: DataFrame, last_year: int) -> DataFrame:
+def paid_triangle(
+    ledger: DataFrame, claims: DataFrame, last_year: int, rules: RuleSettings = DEFAULT_RULES
+) -> DataFrame:
     """What was ``paid`` in each ``development`` year after the year incurred, and its running total.
 
     Payments on unknown claims, on claims with a placeholder date or before their claim's year are left out.
@@ -35,7 +37,7 @@ def paid_triangle(ledger: DataFrame, claims: DataFrame, last_year: int) -> DataF
     )
     incurred = aggregate(claims, CLAIM_KEY, event_year="year(min(event_date))")
     usable = yearly.join(incurred, list(CLAIM_KEY)).where(
-        f"event_year BETWEEN {EARLIEST_PLAUSIBLE_DATE.year} AND paid_year"
+        f"event_year BETWEEN {rules.earliest_date.year} AND paid_year"
     )
     # A cohort has one entry per calendar year, so its map and its window are tiny.
     cells = aggregate(usable, [*cohort, "paid_year"], paid="sum(paid)")

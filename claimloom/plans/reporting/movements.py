@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame
 from claimloom.functions.logic import first_label, literal, one_of
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import aggregate, extend
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import ReportingDates
 from claimloom.plans.current.benefits import as_at, reportable
-from claimloom.plans.vocabulary import ADMITTED, DECLINED, WITHDRAWN
 
-DECISIONS = {"admitted": ADMITTED, "declined": DECLINED, "withdrawn": WITHDRAWN}
 
-
-def outcomes_by_month_end(benefits: DataFrame, dates: ReportingDates) -> DataFrame:
+def outcomes_by_month_end(benefits: DataFrame, dates: ReportingDates, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """The reportable benefits by type and outcome at the end of each month from the cut-over's to the end's."""
     months = f"sequence({literal(dates.cutover.replace(day=1))}, {literal(dates.end)}, INTERVAL 1 MONTH)"
     restated = benefits.selectExpr("*", f"explode({months}) AS month").selectExpr("*", "last_day(month) AS as_at")
     return aggregate(
-        as_at(reportable(restated, "as_at"), "as_at"),
+        as_at(reportable(restated, "as_at"), "as_at", rules),
         ["as_at", "claim_type", "outcome"],
         benefit_count="count(*)",
         benefit_amount=total("benefit_amount"),
@@ -30,12 +28,13 @@ def _half_year(day: str) -> str:
     return f"add_months(trunc({day}, 'year'), if(month({day}) > 6, 6, 0))"
 
 
-def half_year_movements(claims: DataFrame, first: date, last: date) -> DataFrame:
+def half_year_movements(claims: DataFrame, first: date, last: date, rules: RuleSettings = DEFAULT_RULES) -> DataFrame:
     """Per claim type and half-year from ``first`` to ``last``: undecided before, notified, decided, undecided after.
 
     A claim is decided once it has a decided outcome and a decision date, but not before it was notified.
     """
-    decision = first_label((one_of("outcome", outcomes), name) for name, outcomes in DECISIONS.items())
+    groups = {"admitted": rules.paying_outcomes, "declined": rules.decline_outcomes, "withdrawn": rules.withdraw_outcomes}
+    decision = first_label((one_of("outcome", outcomes), name) for name, outcomes in groups.items())
     dated = extend(
         claims.where("notified_date IS NOT NULL"),
         notified_in=_half_year("notified_date"),

@@ -12,10 +12,6 @@ INCOME = "DII"
 # The legacy system's name for the type that the current system and one regulator call 'Death'.
 DEATH_TYPES = {"Death": "Death with TI"}
 
-# Outcomes, grouped by what they mean for the claimant.
-ADMITTED = ("Admit", "Ex-Gratia")
-DECLINED = ("Decline",)
-WITHDRAWN = ("Withdraw",)
-UNDETERMINED = ("Open", "Pending", "Under Assessment")
+# The outcomes that the stages themselves give to claims that are not decided.
 NEEDS_INVESTIGATION = "Needs Investigation"
 UNDER_ASSESSMENT = "Under Assessment"

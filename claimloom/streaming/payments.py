@@ -7,6 +7,7 @@ from claimloom.functions.logic import first_label
 from claimloom.functions.numbers import total
 from claimloom.operators.columns import aggregate, extend, extend_once, stack_rows
 from claimloom.operators.joins import matching_batch
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.payments import add_totals, lines_with_headers, system_totals
 from claimloom.sources.batches import BatchLog, UpsertTable
@@ -27,19 +28,22 @@ def benefit_payments(
     benefits: DataFrame,
     output: str,
     dates: ReportingDates = DEFAULT_DATES,
+    rules: RuleSettings = DEFAULT_RULES,
 ) -> StreamJob:
     """Keep ``benefit_totals``: the period's valid system payments per benefit, from a stream of ``lines``."""
     totals = UpsertTable(lines.sparkSession, f"{output}/benefit_totals", BENEFIT_TOTALS, ["benefit_id"])
 
     def store(arrived: DataFrame, batch: int) -> None:
-        totals.merge(batch, batch_totals(materialize(arrived), headers, benefits, dates), add_totals)
+        totals.merge(batch, batch_totals(materialize(arrived), headers, benefits, dates, rules), add_totals)
 
     return StreamJob(lines.where("source = 'system'"), "append", store, totals.read, output)
 
 
-def batch_totals(lines: DataFrame, headers: DataFrame, benefits: DataFrame, dates: ReportingDates) -> DataFrame:
+def batch_totals(
+    lines: DataFrame, headers: DataFrame, benefits: DataFrame, dates: ReportingDates, rules: RuleSettings = DEFAULT_RULES
+) -> DataFrame:
     """The totals of one stored batch of ``lines``, for which the standing tables are first cut to its keys."""
-    headed = lines_with_headers(lines, matching_batch(headers, lines, ["payment_name"]))
+    headed = lines_with_headers(lines, matching_batch(headers, lines, ["payment_name"]), rules)
     return system_totals(headed, matching_batch(benefits, lines, ["benefit_id"]), dates)
 
 

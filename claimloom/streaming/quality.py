@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from claimloom.operators.columns import aggregate, extend, extend_once
+from claimloom.options import DEFAULT_RULES, RuleSettings
 from claimloom.plans.quality.checking import with_exceptions
+from claimloom.plans.quality.rules import all_rules
 from claimloom.plans.quality.summaries import count_messages
 from claimloom.sources.batches import BatchLog, UpsertTable
 from claimloom.sources.schemas import BIGINT, DATE, TEXT, declare
@@ -17,13 +19,13 @@ def _add_counts(counts: DataFrame) -> DataFrame:
     return aggregate(counts, _KEYS, cases="sum(cases)")
 
 
-def exception_counts(register: DataFrame, output: str) -> StreamJob:
+def exception_counts(register: DataFrame, output: str, rules: RuleSettings = DEFAULT_RULES) -> StreamJob:
     """Append flagged claims to ``for_review``, and keep ``exception_counts`` per month of notification.
 
     A batch is counted from what was stored for review, so the rules run once and the two always agree.
     """
     spark = register.sparkSession
-    checked = extend_once(with_exceptions(register), "_flagged", "claims_exceptions != ''")
+    checked = extend_once(with_exceptions(register, all_rules(rules)), "_flagged", "claims_exceptions != ''")
     flagged = checked.where("_flagged").drop("_flagged")
     for_review = BatchLog(spark, f"{output}/for_review", flagged.schema)
     counts = UpsertTable(spark, f"{output}/exception_counts", MONTHLY_COUNTS, _KEYS)

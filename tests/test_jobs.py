@@ -47,7 +47,7 @@ def refreshed(spark, awkward, tmp_path_factory):
         ("legacy/clean_payments.csv", "consolidate_legacy_payments"),
         ("legacy/legacy_claims.csv", "legacy_claims_job"),
         ("current/current_claims.csv", "current_claims_job"),
-        ("review/possible_duplicate_claims.csv", "possible_duplicate_claims"),
+        ("review/possible_duplicate_claims.csv", "possible_duplicate_pieces"),
         ("review/duplicate_benefit_flags.csv", "duplicate_benefit_flags"),
         ("review/additional_review_list.csv", "additional_review_list"),
         ("current/exceptions/unmatched_sheet_payments", "unmatched_sheet_payments"),
@@ -75,6 +75,13 @@ def test_row_counts_before_and_after_linking_are_reported(refreshed, awkward):
     assert csv_rows(refreshed / "bind/row_counts.csv") == [expected]
 
 
+def test_binding_counts_its_rows_without_a_pass_of_their_own(spark, refreshed, awkward, tmp_path, monkeypatch):
+    stages = (f"{refreshed}/{name}/{name}_claims.parquet" for name in ("legacy", "current"))
+    monkeypatch.setattr(type(spark.range(1)), "count", None)
+    run_bind_job(spark, *stages, f"{awkward}/claim_links.parquet", str(tmp_path))
+    assert csv_rows(tmp_path / "row_counts.csv") == csv_rows(refreshed / "bind/row_counts.csv")
+
+
 def test_exception_counts_are_written_largest_first(refreshed):
     counts = [int(row["cases"]) for row in csv_rows(refreshed / "quality/exception_counts.csv")]
     assert len(counts) > 10 and counts == sorted(counts, reverse=True)
@@ -85,6 +92,7 @@ def test_stages_give_the_same_when_handed_over_as_csv(spark, refreshed, awkward,
     tables = ["--legacy-table", f"{refreshed}/legacy/legacy_claims.csv", "--key-map", f"{awkward}/claim_links.parquet"]
     main(["bind", *tables, "--current-table", f"{refreshed}/current/current_claims.csv", "--output", str(tmp_path)])
     assert_rows(*(spark.read.parquet(f"{folder}/bound_claims.parquet") for folder in (tmp_path, refreshed / "bind")))
+    assert csv_rows(tmp_path / "row_counts.csv") == csv_rows(refreshed / "bind/row_counts.csv")
     main(["quality", "--claims", f"{tmp_path}/bound_claims.csv", "--output", str(tmp_path)])
     handed_over = missing_texts_as_null(spark.read.parquet(f"{tmp_path}/bound_claims.parquet"))
     checked = spark.read.parquet(f"{tmp_path}/checked_claims.parquet")
@@ -131,7 +139,7 @@ def test_a_failed_review_report_leaves_checked_claims_and_is_redone_alone(spark,
         raise MemoryError("too large")
 
     with pytest.MonkeyPatch.context() as broken, pytest.raises(ReviewError, match="do not depend on it"):
-        broken.setattr(current, "possible_duplicates", too_large)
+        broken.setattr(current, "possible_duplicates_in_pieces", too_large)
         broken.setattr(storage, "_shared_root", lambda spark: f"{tmp_path}/scratch")
         run_refresh(Extracts(spark, awkward), f"{tmp_path}/out")
     assert not list((tmp_path / "scratch").iterdir())

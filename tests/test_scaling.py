@@ -8,16 +8,21 @@ from types import SimpleNamespace
 import pytest
 
 from claimloom.catalog import QUERIES
+from claimloom.operators.buckets import KeyedTable, looked_up
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import broadcast_if_small, fan_out_join, join_on
-from claimloom.operators.skew import CROWDED_ROWS_SETTING
+from claimloom.operators.skew import CROWDED_ROWS_SETTING, crowded_keys
 from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.current.rollups import with_siblings
 from claimloom.plans.current.system import CurrentSystem
+from claimloom.plans.legacy.merging import merge_reports
+from claimloom.plans.legacy.system import LegacySystem
 from claimloom.plans.quality.checking import with_exceptions
 from claimloom.sources import storage
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.statistics import kept_statistics, materialize_measured
 from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
+from claimloom.sources.tables import write_table
 from claimloom.streaming.payments import batch_totals
 from tests.helpers import assert_rows, settings, write_extracts
 from tests.test_worked_audits import LOOKUPS, link, returned, typed
@@ -117,9 +122,9 @@ def scans(spark, name, folder):
     """How often a query reads each table, in its result's plan and in the steps that it stores."""
     plans, store = [], storage.materialize_result
 
-    def recording(session, build):
+    def recording(session, build, *layout):
         plans.append(plan_of(rows := build()))
-        return store(session, lambda: rows)
+        return store(session, lambda: rows, *layout)
 
     with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         monkeypatch.setattr(storage, "materialize_result", recording)
@@ -132,6 +137,63 @@ def test_merging_cleans_each_report_once(spark, sample):
     assert (read["open_claims"], read["closed_claims"], read["legacy_payments"]) == (2, 1, 1)
 
 
+def shuffled_columns(rows):
+    """For each scan that a shuffle follows in the plan, the columns that it reads."""
+    found, waiting = [], [(rows._jdf.queryExecution().executedPlan().executedPlan(), False)]
+    while waiting:
+        node, shuffled = waiting.pop()
+        if shuffled and node.nodeName().startswith("Scan"):
+            found.append(set(node.schema().fieldNames()))
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        waiting += ((child, shuffled or node.nodeName() == "Exchange") for child in children)
+    return found
+
+
+def test_the_merge_shuffles_none_of_the_reports_that_are_stored_in_buckets(spark, sample):
+    with settings(spark, AS_IF_LARGE):
+        reports = LegacySystem(Extracts(spark, sample)).reports()
+        reports = reports._replace(payments=reports.payments.stored())
+        merged = merge_reports(reports)
+        assert plan_of(merged).count("Bucketed: true") == 6 and "Broadcast" not in plan_of(merged)
+        assert all(columns <= set(reports.open.columns) for columns in shuffled_columns(merged))
+    assert all(len(table.rows.inputFiles()) <= 24 for table in (reports.old, reports.closed, reports.payments))
+    assert not spark.catalog.listTables()
+
+
+def test_a_hot_key_is_spread_beside_buckets_and_null_still_matches_null(spark):
+    with settings(spark, AS_IF_LARGE):
+        rows = skewed(spark).selectExpr("nullif(key, 1) AS key", "value")
+        table = KeyedTable(rows.groupBy("key").count(), ["key"]).stored()
+        assert largest_share(looked_up(rows, None, [], [table])) > 0.25
+        joined = looked_up(rows, crowded_keys(rows, ["key"]), [], [table])
+        assert largest_share(joined) < 0.1
+        assert_rows(joined, join_on(rows, table.rows, ["key"]))
+
+
+def key_counts(caplog):
+    return Counter(line.removeprefix("Counting ") for line in caplog.messages if line.startswith("Counting"))
+
+
+def test_two_runs_of_one_job_count_each_table_and_key_once(spark, awkward, caplog):
+    with caplog.at_level("DEBUG", "claimloom"):
+        QUERIES["restatement_job"](spark, awkward)
+    # The benefits and the case records by case, and the returns by claim. Stored tables bring their statistics.
+    assert key_counts(caplog) == {"case_number": 2, "member_number, claim_type": 1}
+
+
+def test_kept_statistics_spare_the_count_only_where_they_rule_out_a_hot_key(spark, tmp_path, caplog):
+    location = f"{tmp_path}/table"
+    stored = write_table(skewed(spark), location, keys=["value"])
+    known = kept_statistics(spark, location)
+    assert known.rows == ROWS and 1 <= known.most_per_key <= 200
+    with settings(spark, AS_IF_LARGE), caplog.at_level("DEBUG", "claimloom"):
+        assert crowded_keys(stored, ["value", "key"], known) is None and not key_counts(caplog)
+        for doubtful in (known, materialize_measured(stored, ["key"])[1]):
+            assert_rows(crowded_keys(stored, ["key"], doubtful), [(0, 50)])
+    stored.limit(1).write.mode("append").parquet(location)
+    assert kept_statistics(spark, location) is None
+
+
 def test_crowded_cases_cause_no_further_scans(spark, sample):
     calm = scans(spark, "rollup_contributions", sample)
     with settings(spark, {CROWDED_ROWS_SETTING: 2}):

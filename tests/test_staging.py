@@ -21,7 +21,7 @@ def failing(spark):
 WRITES = {
     "table": lambda rows, folder: write_table(rows, f"{folder}/claims.parquet"),
     "csv": lambda rows, folder: write_csv(rows, f"{folder}/claims.csv"),
-    "exceptions": lambda rows, folder: write_exceptions(rows, f"{folder}/faults", {"kind": "'odd'"}),
+    "exceptions": lambda rows, folder: write_exceptions(rows, f"{folder}/faults", kind="'odd'"),
     "both forms": lambda rows, folder: publish(rows, str(folder), "claims"),
 }
 

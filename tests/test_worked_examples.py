@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from claimloom.catalog import QUERIES
+from claimloom.options import StageOptions
 from claimloom.periods import DEFAULT_DATES
 from claimloom.plans.current.payments import descoped_with_payment
 from claimloom.plans.current.system import CurrentSystem
@@ -119,7 +120,7 @@ def test_lossless_folding_keeps_every_amount(spark, folder):
 
 @pytest.mark.parametrize(("strip", "total"), [(False, 300), (True, 302)])
 def test_ids_with_white_space_count_only_on_request(spark, folder, strip, total):
-    benefits = CurrentSystem(Extracts(spark, folder), strip_sheet_ids=strip).paid_benefits()
+    benefits = CurrentSystem(Extracts(spark, folder), options=StageOptions(strip_sheet_ids=strip)).paid_benefits()
     assert benefits.where("benefit_id = 'core'").first().amount_paid == Decimal(total)
 
 
