@@ -24,7 +24,7 @@ from claimloom.sources.statistics import kept_statistics, materialize_measured
 from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
 from claimloom.sources.tables import write_table
 from claimloom.streaming.payments import batch_totals
-from tests.helpers import assert_rows, settings, write_extracts
+from tests.helpers import assert_rows, settings, shuffled_columns, write_extracts
 from tests.test_worked_audits import LOOKUPS, link, returned, typed
 from tests.test_worked_examples import benefit as worked_benefit
 from tests.test_worked_examples import listed, paid
@@ -137,18 +137,6 @@ def test_merging_cleans_each_report_once(spark, sample):
     assert (read["open_claims"], read["closed_claims"], read["legacy_payments"]) == (2, 1, 1)
 
 
-def shuffled_columns(rows):
-    """For each scan that a shuffle follows in the plan, the columns that it reads."""
-    found, waiting = [], [(rows._jdf.queryExecution().executedPlan().executedPlan(), False)]
-    while waiting:
-        node, shuffled = waiting.pop()
-        if shuffled and node.nodeName().startswith("Scan"):
-            found.append(set(node.schema().fieldNames()))
-        children = (node.children().apply(index) for index in range(node.children().size()))
-        waiting += ((child, shuffled or node.nodeName() == "Exchange") for child in children)
-    return found
-
-
 def test_the_merge_shuffles_none_of_the_reports_that_are_stored_in_buckets(spark, sample):
     with settings(spark, AS_IF_LARGE):
         reports = LegacySystem(Extracts(spark, sample)).reports()
