@@ -52,6 +52,6 @@ def half_year_movements(claims: DataFrame, first: date, last: date, rules: RuleS
         ["claim_type", "period_start"],
         opening=claims_where("notified_in < period_start AND (decision IS NULL OR decided_in >= period_start)"),
         notified=claims_where("notified_in = period_start"),
-        **{name: claims_where(f"decision = '{name}' AND decided_in = period_start") for name in DECISIONS},
+        **{name: claims_where(f"decision = '{name}' AND decided_in = period_start") for name in groups},
         closing=claims_where("notified_in <= period_start AND (decision IS NULL OR decided_in > period_start)"),
     )
