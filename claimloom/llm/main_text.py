@@ -4,17 +4,32 @@ The method is that of Sun, Song and Liao, "DOM based content extraction via text
 dense if it has many characters per tag and few of them in links. The article is the node whose children's
 densities have the highest sum. The path from there to the body sets the thresholds for further parts of the
 article: they are looked for below nodes with at least the path's lowest density, and must be nearer in density
-to the article's densest child than to that low. Whatever the markup itself declares to be furniture is left
-out first, since a long notice or comment is as dense as any article.
+to the article's densest child than to that low.
+
+Densities are computed on the whole tree. Since a long notice or comment is as dense as any article, a sum counts
+for less where the markup hints at furniture. If such a node wins all the same, the hints on its path were wrong.
+All other hints are believed, which drops the adverts and comments within the chosen subtree.
 """
 
+from collections.abc import Iterable
 from math import e, log, sqrt
 
 from pyspark.sql import DataFrame
 
-from claimloom.llm.page_tree import TEXT, Node, parse_page
+from claimloom.llm.page_tree import HEADINGS, TEXT, Hint, Node, parse_page
 from claimloom.llm.tasks import whole_text, with_computed
 
+# What a sum counts for below a hint that may be wrong, and outside the part that a page calls its main one.
+DOUBT = 0.02
+# The same below a hint on what holds the page's leading heading.
+SLIGHT_DOUBT = 0.25
+
+# The winner gives way to articles within it, or to the block under its title, that have this share of its sum.
+CLOSE_SHARE = 0.25
+
+# A detached part with fewer characters is a caption or a notice, however dense.
+PART_CHARS = 150
+
 # Within the article, a list or box with this many links and this share of its text in them is a menu.
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.7
@@ -39,18 +54,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    nodes = _without_furniture(parse_page(html))
-    for node in reversed(nodes[1:]):
-        parent = nodes[node.parent]
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + (node.tag != TEXT)
-        parent.links += node.links
-    roots = _content_roots(nodes)
-    inside = [0 in roots]
-    for index, node in enumerate(nodes[1:], 1):
-        inside.append((index in roots or inside[node.parent]) and not _is_menu(node))
-    return "\n".join(node.text for node, kept in zip(nodes, inside) if kept and node.text)
+    page = DensityTree(parse_page(html))
+    return "\n".join(node.text for node, kept in zip(page.nodes, page.content()) if kept and node.text)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -62,64 +67,120 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * log(node.chars / link_chars * tags / max(node.links, 1), log(linked + e))
 
 
-def _content_roots(nodes: list[Node]) -> set[int]:
-    """The nodes whose subtrees make up the article."""
-    density = [composite_density(node, nodes[0]) for node in nodes]
-    sums, best_below = [0.0] * len(nodes), list(range(len(nodes)))
-    for index, node in enumerate(nodes[1:], 1):
-        sums[node.parent] += density[index]
-    for index in range(len(nodes) - 1, 0, -1):
-        parent = nodes[index].parent
-        best_below[parent] = max(best_below[parent], best_below[index], key=lambda at: (sums[at], -at))
-    path = [best_below[0]]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-
-    # Where the page marks the extent of the article that density has found, headings and short parts belong to it.
-    if around := [index for index in path if nodes[index].article]:
-        return {around[-1]}
-    if path == [0] and (articles := {index for index, node in enumerate(nodes) if node.article and node.chars}):
-        return articles
-
-    threshold = min(density[index] for index in path)
-    reached = [True]
-    for index, node in enumerate(nodes[1:], 1):
-        reached.append(reached[node.parent] and density[index] >= threshold)
-    titles = [index for index, node in enumerate(nodes[: path[0]]) if node.tag == "h1" and not node.link_chars]
-    densest = max((density[index] for index, node in enumerate(nodes) if node.parent == path[0]), default=0)
-    part_threshold = sqrt(threshold * densest)
-    parts = [best for best, dense in zip(best_below, reached) if dense and density[best] >= part_threshold]
-    return {path[0], *parts, *titles[-1:]}
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """The tree without the subtrees marked as furniture.
-
-    A mark is not believed on a wrapper that holds the page's main part, or its title and most of its text,
-    as a form around a whole page does. An article's own header keeps its title.
-    """
-    chars, has_title, has_main = ([0] * len(nodes) for _ in range(3))
-    for index in range(len(nodes) - 1, 0, -1):
-        node = nodes[index]
-        has_main[index] |= node.tag == "main"
-        has_title[index] |= node.tag == "h1"
-        chars[node.parent] += chars[index] + node.chars
-        has_title[node.parent] |= has_title[index]
-        has_main[node.parent] |= has_main[index]
-
-    kept, place = [nodes[0]], {0: 0}
-    in_article, title_only = {0: False}, {0: False}
-    for index, node in enumerate(nodes[1:], 1):
-        if node.parent not in place:
-            continue
-        holds_page = node.tag != "header" and has_title[index] and 2 * chars[index] > chars[0]
-        doubtful = title_only[node.parent] or node.furniture and not (has_main[index] or holds_page)
-        if doubtful and not (in_article[node.parent] and has_title[index]):
-            continue
-        in_article[index], title_only[index] = in_article[node.parent] or node.article, doubtful and node.tag != "h1"
-        place[index], node.parent = len(kept), place[node.parent]
-        kept.append(node)
-    return kept
+class DensityTree:
+    """A page's ``nodes`` with the counts of their whole subtrees, their ``density``, and their children's ``sums``."""
+
+    def __init__(self, nodes: list[Node]):
+        for node in reversed(nodes[1:]):
+            parent = nodes[node.parent]
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.tags += node.tags + (node.tag != TEXT)
+            parent.links += node.links
+        self.nodes, self.sums = nodes, [0.0] * len(nodes)
+        self.density = [composite_density(node, nodes[0]) for node in nodes]
+        self._trust = self._trust_in_hinted()
+        for index, node in enumerate(nodes[1:], 1):
+            self.sums[node.parent] += self.density[index] * self._trust[index]
+
+    def best_path(self) -> list[int]:
+        """The nodes from that with the highest weighted sum up to the body; none if no node has any."""
+        main = self._holders(index for index, node in enumerate(self.nodes) if node.tag == "main" and node.chars)
+        weight = [1.0]
+        for index, node in enumerate(self.nodes[1:], 1):
+            beside_main = node.parent in main and index not in main and self.nodes[node.parent].tag != "main"
+            weight.append(weight[node.parent] * self._trust[index] * (DOUBT if beside_main else 1))
+        best = max(range(len(weight)), key=lambda index: weight[index] * self.sums[index])
+        return self._path(best) if weight[best] * self.sums[best] > 0 else []
+
+    def content(self) -> list[bool]:
+        """Whether each node is part of the article. Of an article's own header, only the headings are."""
+        nodes, path = self.nodes, self.best_path()
+        roots, overruled = self._roots(path) if path else set(), set(path)
+        inside, banned, in_header = [0 in roots], [False], [False]
+        for index, node in enumerate(nodes[1:], 1):
+            hinted = self._trust[index] < 1 and index not in overruled
+            own_header = node.header and inside[node.parent] and node.in_article
+            headline = in_header[node.parent] and node.tag in HEADINGS
+            in_header.append(not headline and (own_header or in_header[node.parent] and not hinted))
+            banned.append(not headline and (hinted or banned[node.parent] or _is_menu(node) and index not in overruled))
+            inside.append(not banned[index] and (headline or index in roots or inside[node.parent]))
+        return inside
+
+    def _roots(self, path: list[int]) -> set[int]:
+        """The nodes whose subtrees make up the article."""
+        nodes, best = self.nodes, path[0]
+        # Where the page marks the extent of the article that density has found, its short parts belong to it.
+        if around := [index for index in path if nodes[index].article]:
+            return {around[-1]}
+        trusted, within = set(path), {best}
+        for index, node in enumerate(nodes):
+            if self._trust[index] == 1 and node.parent in trusted:
+                trusted.add(index)
+                within.update([index] if node.parent in within else [])
+        articles = {index for index in within if nodes[index].article and not nodes[index].in_article}
+        if self._rivals(articles, best):
+            return articles
+
+        titles = sorted(index for index in trusted if nodes[index].tag == "h1" and not nodes[index].link_chars)
+        if own := [index for index in titles if index in within]:
+            titled = next((index for index in self._path(own[0]) if nodes[index].chars > nodes[own[0]].chars), best)
+            best = titled if titled in within and self._rivals({titled}, best) else best
+        return {best, *self._further_parts(best), *[index for index in titles if index < best][-1:]}
+
+    def _further_parts(self, best: int) -> list[int]:
+        nodes, density = self.nodes, self.density
+        threshold, reached = min(density[index] for index in self._path(best)), [True]
+        for index, node in enumerate(nodes[1:], 1):
+            reached.append(reached[node.parent] and density[index] >= threshold)
+        best_below = list(range(len(nodes)))
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            best_below[parent] = max(best_below[parent], best_below[index], key=lambda at: (self.sums[at], -at))
+        densest = max(density[index] for index, node in enumerate(nodes) if node.parent == best)
+        parts = {part for part, dense in zip(best_below, reached) if dense} - set(self._path(best))
+        part_threshold = sqrt(threshold * densest)
+        return [part for part in parts if density[part] >= part_threshold and nodes[part].chars >= PART_CHARS]
+
+    def _rivals(self, some: set[int], best: int) -> bool:
+        return sum(self.sums[index] for index in some) >= CLOSE_SHARE * self.sums[best]
+
+    def _trust_in_hinted(self) -> list[float]:
+        """What each node's density counts for, given its own hint.
+
+        A hint is void on a wrapper that holds the page's main part, or its title and most of its text, as a form
+        around a whole page does. It may be wrong if it is a mere name, and there is a heading or an article under it.
+        """
+        nodes = self.nodes
+        main = self._holders(index for index, node in enumerate(nodes) if node.tag == "main")
+        title = self._holders(index for index, node in enumerate(nodes) if node.tag == "h1")
+        headed = self._holders(index for index, node in enumerate(nodes) if node.tag in HEADINGS or node.article)
+        declared = [False]
+        for node in nodes[1:]:
+            declared.append(declared[node.parent] or node.hint == Hint.DECLARED and not node.in_article)
+        headings = [(node.tag, at) for at, node in enumerate(nodes) if node.tag in HEADINGS and not declared[at]]
+        leading = self._holders(index for _, index in sorted(headings)[:1])
+
+        def trust(index: int, node: Node) -> float:
+            if not node.hint or index in main or not node.header and index in title and 2 * node.chars > nodes[0].chars:
+                return 1.0
+            if node.hint == Hint.DECLARED or node.header or index not in headed:
+                return 0.0
+            return SLIGHT_DOUBT if index in leading else DOUBT
+
+        return [trust(index, node) for index, node in enumerate(nodes)]
+
+    def _holders(self, some: Iterable[int]) -> set[int]:
+        """``some`` nodes and all above them."""
+        found = set()
+        for index in some:
+            while index >= 0 and index not in found:
+                found.add(index)
+                index = self.nodes[index].parent
+        return found
+
+    def _path(self, index: int) -> list[int]:
+        return sorted(self._holders([index]), reverse=True)
 
 
 def _is_menu(node: Node) -> bool:

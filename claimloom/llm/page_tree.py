@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from itertools import takewhile
 
 from claimloom.llm.markup import END, START, markup_events
@@ -24,13 +25,21 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 # Words in a class or id that mark furniture.
 FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments footer "
+    "masthead nav navbar navigation newsletter pagination popup promo sidebar sponsored subscribe widget".split()
+)
+# Everyday words, which mark furniture only if no other kind of word follows: 'share-buttons', but not 'share-price'.
+EVERYDAY_NAMES = frozenset(
+    "advertising banner consent cookie cookies header menu modal notice related replies reply share social "
+    "sponsor".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content icons inner item items left links list main "
+    "message panel posts primary right section stories text tools top wrap wrapper".split()
 )
 # After one of these, a name says what an element has or is about, not what it is: 'has-comments', 'tag-social'.
 QUALIFIERS = frozenset("category has no tag with without".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _IMPLIED_ENDS = {"a": {"a"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "li": {"li"}}
@@ -42,14 +51,24 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 TEXT = "#text"
 
 
+class Hint(IntEnum):
+    """Whether an element is furniture by a name that its author chose, or by its tag or role."""
+
+    NONE = 0
+    NAMED = 1
+    DECLARED = 2
+
+
 @dataclass(slots=True)
 class Node:
     """An element, or with the tag ``TEXT`` one block of text. The counts are of the node alone at first."""
 
     tag: str
     parent: int
-    furniture: bool = False
+    hint: Hint = Hint.NONE
+    header: bool = False
     article: bool = False
+    in_article: bool = False
     text: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -96,11 +115,15 @@ class _TreeBuilder:
             self._article_has_paragraph = True
         elif not self._open_tags["article"]:
             self._article_has_paragraph = False
-        furniture = self._is_furniture(tag, named)
-        unread = unread or tag in UNREAD or bool(named) and _is_hidden(named) or furniture and not block
+        # In a listing, classes only colour the code.
+        marks = _furniture_words(tag, named) if named and not self._open_tags["pre"] else set()
+        hint = self._hint(tag, named, marks)
+        unread = unread or tag in UNREAD or bool(named) and _is_hidden(named) or bool(hint) and not block
         if block and not unread:
             role = "main" if named.get("role") == "main" else tag
-            self.nodes.append(Node(role, node, furniture, tag == "article" or named.get("itemprop") == "articleBody"))
+            header = tag == "header" or marks == {"header"}
+            article = tag == "article" or named.get("itemprop") == "articleBody"
+            self.nodes.append(Node(role, node, hint, header, article, self._open_tags["article"] > 0))
             node = len(self.nodes) - 1
         self._links += tag == "a" and not unread
         # Formatting is often left open or closed out of order, and must not end the blocks around it.
@@ -123,15 +146,15 @@ class _TreeBuilder:
     def end_block(self):
         """Make a node of the text gathered since the last block boundary."""
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            counts = len(text), min(self._link_chars, len(text)), self._links, self._links
-            self.nodes.append(Node(TEXT, self._open[-1][1], False, False, text, *counts))
+            linked = {"link_chars": min(self._link_chars, len(text)), "tags": self._links, "links": self._links}
+            self.nodes.append(Node(TEXT, self._open[-1][1], text=text, chars=len(text), **linked))
         self._parts, self._link_chars, self._links = [], 0, 0
 
-    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
-        """An article within another one's text is a comment or a teaser. In a listing, classes only colour the code."""
-        if tag in FURNITURE or tag == "article" and self._article_has_paragraph:
-            return True
-        return bool(named) and not self._open_tags["pre"] and _marks_furniture(tag, named)
+    def _hint(self, tag: str, named: dict[str, str], marks: set[str]) -> Hint:
+        """An article within another one's text is a comment or a teaser."""
+        if tag in FURNITURE or named.get("role") in FURNITURE_ROLES or tag == "article" and self._article_has_paragraph:
+            return Hint.DECLARED
+        return Hint.NAMED if marks else Hint.NONE
 
     def _end_element(self) -> str:
         tag, _, unread, _ = self._open[-1]
@@ -142,16 +165,15 @@ class _TreeBuilder:
         return tag
 
 
-def _marks_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    # A heading's id is usually made from its text.
-    keys = ("class", "itemprop") if tag in _HEADINGS else ("class", "itemprop", "id")
-    names = (name for key in keys for name in attributes.get(key, "").split())
-    return attributes.get("role") in FURNITURE_ROLES or any(map(_names_furniture, names))
-
-
-def _names_furniture(name: str) -> bool:
-    words = map(str.lower, _NAME_WORD.findall(name))
-    return not FURNITURE_NAMES.isdisjoint(takewhile(lambda word: word not in QUALIFIERS, words))
+def _furniture_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which an element's names mark it as furniture. A heading's id is usually made from its text."""
+    keys = ("class", "itemprop") if tag in HEADINGS else ("class", "itemprop", "id")
+    found = set()
+    for name in (name for key in keys for name in attributes.get(key, "").split()):
+        words = list(takewhile(lambda word: word not in QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
+        last = [word for word in words if word not in LAYOUT_WORDS][-1:]
+        found |= FURNITURE_NAMES.intersection(words) | EVERYDAY_NAMES.intersection(last)
+    return found
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -4,12 +4,15 @@ import html
 import re
 import time
 from math import e, log
+from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from claimloom.llm.main_text import composite_density, main_text
-from claimloom.llm.page_tree import Node
+from claimloom.llm import main_text as extraction
+from claimloom.llm.main_text import DensityTree, composite_density, main_text
+from claimloom.llm.page_tree import TEXT, Node, parse_page
 from claimloom.llm.queries import page_main_texts
 from tests.helpers import assert_rows
 from tests.llm.corpus import words
@@ -77,6 +80,31 @@ PAGES = {
         [f"{A} 1 < 2", f"it {B}"],
     ),
     "references of thousands of digits": (f"<p>x &#{'9' * 5000}; &#{'0' * 5000}65;", ["x \ufffd A"]),
+    "a layout wrapper named after its sidebar": (
+        f'{LINKS}<div class="content-sidebar-wrap"><article><h2>Head</h2><p>{A}</article>'
+        f'<div class="sidebar"><h3>About</h3><p>{B}<p>{C}</div></div><div>(c) us</div>',
+        ["Head", A],
+    ),
+    "an article that density keeps against its name": (
+        f'{LINKS}<div class="post sponsored"><h2>Head</h2><p>{A}<p>{B}<div class="ad">Buy</div></div><p>(c) us',
+        ["Head", A, B],
+    ),
+    "everyday words in names": (
+        f'<article class="post cookie-recipe"><h2>Head</h2><section id="social-impact"><p>{A}</section>'
+        '<p>closed at <span class="share-price">41.20</span> today<div class="share-buttons">Send</div></article>',
+        ["Head", A, "closed at 41.20 today"],
+    ),
+    "a teaser after text that is marked as nothing": (f"<p>{A}<p>{B}<article><p>Next</article>", [A, B, "Next"]),
+    "a headline of any rank in the article's header": (
+        f"<header><h2>Site</h2></header><article><header><h2>Headline</h2><p>By us</header><p>{A}</article>",
+        ["Headline", A],
+    ),
+    "many long comments under a heading of their own": (
+        f'<div><h2>Head</h2><p>{A}</div><div id="comments"><h2>Comments</h2>{f"<p>{B}" * 30}</div>',
+        ["Head", A],
+    ),
+    "equal sums": (f"<div>{'<p>first' * 20}</div><div>{'<p>other' * 20}</div>", ["first"] * 20),
+    "only an advert": ('<div class="ad">Buy it all now</div><article></article>', []),
     "deep nesting": ("<div>" * 5000 + A, [A]),
     "plain text": ("just  text", ["just text"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{A}</footer>", []),
@@ -103,11 +131,68 @@ def test_composite_density_follows_its_formula():
     assert composite_density(Node("p", 0, chars=40, link_chars=40, tags=2, links=2), body) == 0
 
 
-def test_the_query_returns_each_sample_page_s_article(spark, sample):
-    def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
+def random_tree(random, depth):
+    """A list of subtrees, or a block's numbers of plain and linked characters."""
+    if depth and random.random() < 0.7:
+        return [random_tree(random, depth - 1) for _ in range(random.randint(1, 4))]
+    return random.randint(1, 400), random.choice([0, 0, random.randint(1, 90)])
+
+
+def as_html(tree):
+    if isinstance(tree, list):
+        return f"<div>{''.join(map(as_html, tree))}</div>"
+    return f"<p>{'x' * tree[0]}{f'<a href=/to>{"y" * tree[1]}</a>' if tree[1] else ''}</p>"
+
+
+def recursive_counts(tree):
+    if isinstance(tree, tuple):
+        return Node("p", 0, chars=sum(tree), link_chars=tree[1], tags=int(tree[1] > 0), links=int(tree[1] > 0))
+    below = list(map(recursive_counts, tree))
+    totals = {name: sum(getattr(node, name) for node in below) for name in ("chars", "link_chars", "tags", "links")}
+    return Node("div", 0, **{**totals, "tags": totals["tags"] + len(tree)})
+
 
+def recursive_sums(tree, body):
+    """Each element's sum of its children's densities, in page order."""
+    children = tree if isinstance(tree, list) else []
+    yield sum(composite_density(recursive_counts(child), body) for child in children or [tree])
+    for child in children:
+        yield from recursive_sums(child, body)
+
+
+def test_sums_and_winner_equal_a_recursive_version_on_random_trees():
+    for seed in range(200):
+        body = [random_tree(Random(seed), 4)]
+        expected = list(recursive_sums(body, recursive_counts(body)))
+        page = DensityTree(parse_page(as_html(body[0])))
+        elements = [index for index, node in enumerate(page.nodes) if node.tag != TEXT]
+        assert [page.sums[index] for index in elements] == pytest.approx(expected)
+        assert page.best_path()[0] == elements[expected.index(max(expected))]
+
+
+def marked_article(page):
+    blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
+
+
+def without_hints(page):
+    return re.sub(r"(?<=[</])(?:article|aside|footer|header|main|nav)(?=>)", "div", re.sub(' class="[^"]*"', "", page))
+
+
+def test_the_query_returns_each_sample_page_s_article(spark, sample):
     pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
-    expected = [(page["page_id"], page["url"], article(page["html"]), len(article(page["html"]))) for page in pages]
+    expected = [(page["page_id"], page["url"], text := marked_article(page["html"]), len(text)) for page in pages]
     assert_rows(page_main_texts(spark, sample), expected)
+
+
+def test_density_finds_the_sample_articles_when_nothing_marks_them(spark, sample, tmp_path, monkeypatch):
+    pages = pq.read_table(f"{sample}/pages.parquet").sort_by("page_id")
+    articles, bare = (list(map(change, pages["html"].to_pylist())) for change in (marked_article, without_hints))
+    pq.write_table(pages.drop_columns("html").append_column("html", pa.array(bare)), tmp_path / "pages.parquet")
+
+    def exact_share(texts):
+        return sum(text == article for text, article in zip(texts, articles, strict=True)) / len(articles)
+
+    assert exact_share(page_main_texts(spark, str(tmp_path)).toArrow().sort_by("page_id")["text"].to_pylist()) >= 0.97
+    monkeypatch.setattr(extraction, "composite_density", lambda node, body: 1.0)
+    assert exact_share(map(main_text, bare)) < 0.7
