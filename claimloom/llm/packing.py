@@ -25,7 +25,7 @@ from claimloom.llm.tasks import map_slices, whole_text
 SEQUENCE_TOKENS = 4096
 MAX_PADDING = 0.001
 
-# A task closes its open windows whenever they could hold more tokens than this, which bounds its memory.
+# A task keeps no more windows open than hold this many tokens, which is 64 MB.
 OPEN_TOKENS = 1 << 24
 
 # A worker remembers the ids of this many pre-tokens, as long as they are no more than CACHED_IDS together.
@@ -58,8 +58,9 @@ def pack_documents(
     Sequence ids are unique but not consecutive. A partition's documents are taken in the order of their ids,
     so a task that is run again after a lost executor lays them out the same way.
 
-    A document is cut where it is longer than a sequence. Others are cut only when a task closes its last
-    windows, and only until padding is at most the share ``max_padding``, or less than one sequence per task.
+    A document is cut where it is longer than a sequence. Others are cut only when a window has to close before
+    it is full, and only until padding is at most the share ``max_padding``, or less than one sequence per task.
+    That happens to a task's last windows, and to its fullest one whenever more than ``OPEN_TOKENS`` would be open.
     Of equally good windows the fullest is taken. A null or empty text is one piece with ``end_id`` alone.
     Repeated rows and null ids are packed like any other. Other columns are ignored, and no rows give no pieces.
     """
@@ -106,7 +107,7 @@ class SumOfSquaresPacker:
 
     def _start_over(self) -> None:
         self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
-        self._open = self._tokens = 0
+        self._open = self._tokens = self._padding = 0
         # Per level, what the sum of squares gains when a window arrives and when one leaves.
         # Empty and full windows are not counted.
         self._arriving = np.ones(self._size + 1, np.int32)
@@ -124,8 +125,8 @@ class SumOfSquaresPacker:
             else:
                 self._put(level + len(piece.ids), window)
         self._tokens += len(ids)
-        if self._open * self._size > OPEN_TOKENS:
-            yield from self.close()
+        while self._open > max(OPEN_TOKENS // self._size, 1):
+            yield self._close_fullest()
 
     def best_level(self, length: int) -> int:
         """The level at which ``length`` tokens raise the sum of squares least, and of several the highest."""
@@ -137,20 +138,28 @@ class SumOfSquaresPacker:
         """Finish all open windows. The emptiest are taken apart, and their pieces cut to fill the widest gaps."""
         windows = [(level, window) for level in sorted(self._windows) for window in self._windows[level]]
         padding, dissolved = sum(self._size - level for level, _ in windows), 0
-        while padding >= self._size and padding > self._max_padding * self._tokens:
+        while padding >= self._size and self._padding + padding > self._max_padding * self._tokens:
             padding, dissolved = padding - self._size, dissolved + 1
         loose = [piece for _, window in windows[:dissolved] for piece in window]
         for level, window in windows[dissolved:]:
-            room = self._size - level
-            while loose and room:
-                piece = loose.pop()
-                if len(piece.ids) > room:
-                    loose.append(piece._replace(start=piece.start + room, ids=piece.ids[room:]))
-                window.append(piece._replace(ids=piece.ids[:room]))
-                room -= len(window[-1].ids)
+            _move_tokens(loose, window, self._size - level)
         self._start_over()
         return [window for _, window in windows[dissolved:]]
 
+    def _close_fullest(self) -> list[Piece]:
+        """Finish one window. Unless its gap may be padded, the emptiest windows give up what fills it."""
+        level = max(self._windows)
+        window, room = self._take(level), self._size - level
+        while room and self._open and self._padding + room > self._max_padding * self._tokens:
+            lowest = min(self._windows)
+            loose = self._take(lowest)
+            moved = _move_tokens(loose, window, room)
+            room -= moved
+            if loose:
+                self._put(lowest - moved, loose)
+        self._padding += room
+        return window
+
     def _take(self, level: int) -> list[Piece]:
         window = self._windows[level].pop()
         self._open -= 1
@@ -164,10 +173,24 @@ class SumOfSquaresPacker:
 
     def _recount(self, level: int) -> None:
         count = len(self._windows[level])
+        if not count:
+            del self._windows[level]
         self._arriving[level] = 2 * count + 1
         self._leaving[level] = 1 - 2 * count if count else self._IMPOSSIBLE
 
 
+def _move_tokens(loose: list[Piece], window: list[Piece], room: int) -> int:
+    """Move up to ``room`` tokens from the end of ``loose`` to ``window``, with one cut at most; return how many."""
+    moved = 0
+    while loose and moved < room:
+        piece, fitting = loose.pop(), room - moved
+        if len(piece.ids) > fitting:
+            loose.append(piece._replace(start=piece.start + fitting, ids=piece.ids[fitting:]))
+        window.append(piece._replace(ids=piece.ids[:fitting]))
+        moved += len(window[-1].ids)
+    return moved
+
+
 class _IdCache:
     """The ids of the pre-tokens that a worker has met, one after another in a pool."""
 

@@ -89,12 +89,19 @@ def test_each_placement_minimises_the_sum_of_squares():
         levels = after(best, length)
 
 
-def test_documents_that_never_fit_together_are_cut_in_bounded_memory(monkeypatch):
+def test_documents_that_never_fit_together_close_one_window_at_a_time_in_bounded_memory(monkeypatch):
     monkeypatch.setattr(packing, "OPEN_TOKENS", 2000)
-    packer = SumOfSquaresPacker(100, 0.01)
-    early = [window for doc_id in range(210) for window in packer.add(doc_id, np.arange(60))]
-    fills = [sum(len(piece.ids) for piece in window) for window in early + packer.close()]
-    assert len(early) >= 120 and len(fills) <= 130 and max(fills) == 100 and sum(fills) == 210 * 60
+    packer, windows = SumOfSquaresPacker(100, 0.01), []
+    for doc_id in range(210):
+        closed = list(packer.add(doc_id, np.arange(60)))
+        windows += closed
+        held = 60 * (doc_id + 1) - sum(len(piece.ids) for window in windows for piece in window)
+        assert len(closed) <= 1 and held <= 2000 and (doc_id < 20 or held > 1000)
+    windows += packer.close()
+    assert len(windows) <= 128 and max(sum(len(piece.ids) for piece in window) for window in windows) == 100
+    pieces = [piece for window in windows for piece in window]
+    placed = [(piece.doc_id, *pair) for piece in pieces for pair in enumerate(piece.ids, piece.start)]
+    assert sorted(placed) == [(doc_id, at, at) for doc_id in range(210) for at in range(60)]
 
 
 def assert_laid_out(pieces, size):
