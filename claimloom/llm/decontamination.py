@@ -1,18 +1,12 @@
 """Finding documents that contain benchmark items, even with their parts reordered or lightly edited.
 
-Greedy string tiling covers an item with the longest passages that it shares with a document, using no word
-of either twice (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993).
-The corpus is never shuffled: its *seeds*, the runs of words as long as the shortest tile, are joined
-with a broadcast index of the benchmark's seeds, and only pairs that could reach the threshold are tiled,
-on the stretches that their shared seeds cover.
+The corpus is seeded once, and its seeds are joined with the benchmark's. A benchmark of a checked, small size is
+broadcast as an index, and nothing is shuffled. Of a larger one only a bit filter of fixed size is broadcast. The
+seeds that pass it are joined in a shuffle, and just the documents that could hold an item are tiled.
 """
 
-import heapq
-from collections import defaultdict
 from functools import partial
-from itertools import groupby
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +14,51 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import changes, hash_spans, in_word, lower_case, ranges, spans_where, text_bytes, true_runs
-from claimloom.llm.hash_table import HashTable
-from claimloom.llm.tasks import Columns, whole_text, with_computed
-from claimloom.operators.columns import aggregate, extend, stack_rows
+from claimloom.llm.arrays import mix
+from claimloom.llm.tasks import Columns, map_slices, stored, stored_result, whole_text, with_computed
+from claimloom.llm.tiling import COMMON_SEED, SeedIndex, Thresholds, item_seeds, text_seeds, word_hashes
+from claimloom.operators.columns import aggregate, extend
+from claimloom.operators.joins import join_on
+from claimloom.session import split_hot_joins
 
-MIN_TILE_WORDS = 4
-MIN_COVERAGE = 0.5
+DEFAULT_THRESHOLDS = Thresholds()
 
-# The benchmark is broadcast in blocks of about this much text. Each block costs one pass over the corpus.
+# No index, broadcast or within a task, holds much more of the benchmark's text than this.
 BLOCK_BYTES = 16 * 1024 * 1024
 
-# A seed that more items share than this, such as the wording of an instruction, is not looked up where it need not be.
-COMMON_SEED = 32
+# The filter has this many cells of 64 bits, 16 MB. The fuller it gets the more seeds pass, but none is ever lost.
+FILTER_CELLS = 1 << 21
 
-# Stands between the stretches of an excerpt, so that no tile reaches from one into the next.
-_NO_WORD = 0
-
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<item: int, doc: int, words: int>>>>"
+_DOCUMENT = "struct(xxhash64(doc_id) AS id, xxhash64(text) AS content)"
 
 
 def mark_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_tile_words: int = MIN_TILE_WORDS,
-    min_coverage: float = MIN_COVERAGE,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``benchmark_matches``, the items of which tiles cover at least ``min_coverage``, and ``contaminated``.
-
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. A match has
-    the item's id, its covered share, and its tiles as word positions in item and document with their length.
-    Of equally long tiles the one earliest in the item, then in the document, is laid first. Items with fewer
-    words than a tile, null ones included, match nothing, and repeated items count once. Documents are searched
-    whole, and a null or empty one is not contaminated.
+    """Add ``benchmark_matches``, the items of which tiles cover enough, and ``contaminated``.
+
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, and single
+    characters of scripts without spaces. A match has the item's id, its covered share, and its tiles as word
+    positions in item and document with their length. Of equally long tiles the one earliest in the item, then in
+    the document, is laid first. Items without words, null ones included, match nothing, and repeated items count
+    once. Documents are searched whole, and a null or empty one is not contaminated.
+    ``block_bytes`` shapes the work but not the result.
     Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
     Other columns pass through, unless they have the name of an added one.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    spark, items = docs.sparkSession, benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     blocks = ceil((items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 1) / block_bytes)
-
-    def matched(rows: DataFrame, block: int) -> DataFrame:
-        own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(SeedIndex(own, min_tile_words, min_coverage))
-        return with_computed(rows, partial(_matches, shared), f"benchmark_matches {_MATCHES}", whole_text())
-
     if blocks == 1:
-        marked = matched(docs, 0)
+        index = spark.sparkContext.broadcast(SeedIndex(items.toArrow(), thresholds))
+        marked = with_computed(docs, partial(_matches, index), f"benchmark_matches {_MATCHES}", whole_text())
     else:
-        marked = _gathered(docs, [matched(docs.select("doc_id", "text"), block) for block in range(blocks)])
+        split_hot_joins(spark)
+        texts = docs.select(F.expr(_DOCUMENT).alias("document"), whole_text())
+        listed = stored_result(spark, lambda: _matches_by_join(texts, items, thresholds, blocks))
+        joined = docs.join(listed, F.expr(_DOCUMENT) == listed["document"], "left")
+        marked = joined.withColumn("benchmark_matches", F.coalesce(listed["matches"], F.array().cast(_MATCHES)))
+        marked = marked.drop(listed["document"], listed["matches"])
     return extend(marked, benchmark_matches="sort_array(benchmark_matches)", contaminated="size(benchmark_matches) > 0")
 
 
@@ -78,168 +66,65 @@ def _matches(index: Broadcast, texts: pa.Array) -> Columns:
     return [index.value.matches(texts)]
 
 
-def _gathered(docs: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """``docs`` with the matches that the ``passes`` found for the same id and text."""
-    key = "struct(doc_id, xxhash64(text))"
-    found = stack_rows(rows.selectExpr(f"{key} AS key", "explode(benchmark_matches) AS match") for rows in passes)
-    listed = aggregate(found, ["key"], matches="collect_set(match)")
-    joined = docs.join(listed, F.expr(key) == listed["key"], "left")
-    marked = joined.withColumn("benchmark_matches", F.coalesce(listed["matches"], F.array().cast(_MATCHES)))
-    return marked.drop(listed["key"], listed["matches"])
-
-
-class SeedIndex:
-    """The words of some benchmark items, and the places in them at which each seed starts."""
-
-    def __init__(self, items: pa.Table, min_tile_words: int, min_coverage: float):
-        self._width = min_tile_words
-        self._ids = items["item_id"].to_pylist()
-        self._words, self._bounds = word_hashes(items["text"].combine_chunks())
-        sizes = np.diff(self._bounds)
-        self._needed = np.ceil(np.round(min_coverage * sizes, 9))
-        place, item, seeds = _seeds(self._words, self._bounds, min_tile_words)
-        _, which, times = np.unique(seeds, return_inverse=True, return_counts=True)
-        common = times[which] > COMMON_SEED
-        # An item whose common seeds cannot reach the threshold alone is credited with them in every document.
-        covered = np.bincount(item[common], _newly_covered(place[common], min_tile_words), len(sizes))
-        self._credit = np.where(covered < self._needed, covered, 0)
-        indexed = np.flatnonzero(~common | (self._credit[item] == 0))
-        indexed = indexed[np.argsort(seeds[indexed])]
-        first = np.flatnonzero(changes(seeds[indexed]))
-        self._table = HashTable.of(seeds[indexed[first]], np.arange(1, len(first) + 1, dtype=np.int32), 1 << 16)
-        self._places, self._seed_bounds = place[indexed], np.append(first, len(indexed))
-
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the id, coverage and tiles of the items that it covers enough."""
-        words, bounds = word_hashes(texts)
-        found = [[] for _ in range(len(texts))]
-        for row, pairs in groupby(self._candidates(words, bounds), itemgetter(0)):
-            doc = SeededDocument(words[bounds[row] : bounds[row + 1]], self._width)
-            for _, item in pairs:
-                own = self._words[self._bounds[item] : self._bounds[item + 1]]
-                tiles = doc.tiles(own)
-                if (covered := sum(length for _, _, length in tiles)) >= self._needed[item]:
-                    found[row].append((self._ids[item], covered / len(own), tiles))
-        return found
-
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
-        """The pairs of text and item whose shared seeds cover enough. Tiles never cover more than seeds do."""
-        _, row, seeds = _seeds(words, bounds, self._width)
-        number = self._table.find(seeds)
-        hit = np.flatnonzero(number)
-        if not len(hit):
-            return []
-        row, seed = np.divmod(np.unique(row[hit] * self._table.size + number[hit] - 1), self._table.size)
-        times = self._seed_bounds[seed + 1] - self._seed_bounds[seed]
-        met = np.sort(np.repeat(row, times) * len(self._words) + self._places[ranges(self._seed_bounds[seed], times)])
-        row, place = np.divmod(met, len(self._words))
-        item = np.searchsorted(self._bounds, place, "right") - 1
-        pair = np.flatnonzero(changes(row) | changes(item))
-        covered = np.add.reduceat(_newly_covered(met, self._width), pair)
-        enough = pair[covered + self._credit[item[pair]] >= self._needed[item[pair]]]
-        return list(zip(row[enough].tolist(), item[enough].tolist()))
-
-
-class SeededDocument:
-    """A document's word hashes with its seeds in sorted order, so that it is not read again for every item."""
-
-    def __init__(self, words: np.ndarray, min_tile_words: int):
-        seeds = _running_hashes(words, min_tile_words)
-        self._words, self._width, self._places = words, min_tile_words, np.argsort(seeds)
-        self._seeds = seeds[self._places]
-
-    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
-        """The ``greedy_tiles`` of ``item`` and the whole document. Only words under a shared seed can be in one."""
-        wanted = np.unique(_running_hashes(item, self._width))
-        first, last = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
-        shared = np.sort(self._places[ranges(first, last - first)])
-        more = _newly_covered(shared, self._width)
-        covered = ranges(shared + self._width - more, more)
-        gaps = np.flatnonzero(np.diff(covered) > 1) + 1
-        excerpt, origin = np.insert(self._words[covered], gaps, _NO_WORD), np.insert(covered, gaps, -1)
-        return [(here, int(origin[there]), length) for here, there, length in greedy_tiles(item, excerpt, self._width)]
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' words in lower case, and the offsets between texts."""
-    data, offsets = text_bytes(texts)
-    words = spans_where(in_word(data), offsets)
-    return hash_spans(lower_case(data), words.start, words.end), words.bounds
-
-
-def _seeds(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The place, text number and hash of every run of ``width`` words within one text."""
-    counts = np.maximum(np.diff(bounds) - width + 1, 0)
-    place = ranges(bounds[:-1], counts)
-    return place, np.repeat(np.arange(len(counts)), counts), _running_hashes(words, width)[place]
-
-
-def _newly_covered(places: np.ndarray, width: int) -> np.ndarray:
-    """How many words each seed at the ascending ``places`` covers beyond those before it."""
-    return np.minimum(np.diff(places, prepend=-width), width)
-
-
-def _running_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The Karp-Rabin hash of every run of ``width`` words, as a difference of prefix sums."""
-    powers, inverses = (np.cumprod(np.full(len(words), factor, np.uint64)) for factor in (_BASE, _INVERSE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    runs = max(len(words) - width + 1, 0)
-    return (sums[width:] - sums[:runs]) * inverses[:runs]
-
-
-def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
-    """The tiles (place in ``item``, place in ``doc``, length) of two arrays of word hashes, longest first.
-
-    Each scan looks for unmarked matches of a search length, which starts as the whole item and is halved.
-    A match that a longer tile has partly covered goes back into the queue with what is left of it.
-    """
-    item_free, doc_free = np.ones(len(item), bool), np.ones(len(doc), bool)
-    tiles, search = [], 2 * min(len(item), len(doc))
-    while search > min_words and item_free.sum() >= min_words:
-        search = max(search // 2, min_words)
-        queue = _maximal_matches(item, item_free, doc, doc_free, search)
-        heapq.heapify(queue)
-        while queue:
-            rank, here, there = heapq.heappop(queue)
-            ours, theirs = slice(here, here - rank), slice(there, there - rank)
-            if np.count_nonzero(item_free[ours]) < search:
-                continue
-            usable = item_free[ours] & doc_free[theirs] & (item[ours] == doc[theirs])
-            if usable.all():
-                item_free[ours] = doc_free[theirs] = False
-                tiles.append((here, there, -rank))
-                continue
-            for start, end in zip(*(edges.tolist() for edges in true_runs(usable))):
-                if end - start >= search:
-                    heapq.heappush(queue, (start - end, here + start, there + start))
-    return tiles
-
-
-def _maximal_matches(
-    item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, search: int
-) -> list[tuple[int, int, int]]:
-    """(-length, place in item, place in doc) of the unmarked passages of ``search`` words or more that hash alike."""
-    item_places, item_hashes = _free_runs(item, item_free, search)
-    doc_places, doc_hashes = _free_runs(doc, doc_free, search)
-    shared = np.isin(doc_hashes, item_hashes)
-    ours = dict(zip(item_places.tolist(), item_hashes.tolist()))
-    theirs = dict(zip(doc_places[shared].tolist(), doc_hashes[shared].tolist()))
-    places = defaultdict(list)
-    for here, value in ours.items():
-        places[value].append(here)
-    matches = []
-    for there, value in theirs.items():
-        for here in places.get(value, ()):
-            if ours.get(here - 1, -1) != theirs.get(there - 1):
-                further = 1
-                while ours.get(here + further, -1) == theirs.get(there + further):
-                    further += 1
-                matches.append((1 - further - search, here, there))
-    return matches
-
-
-def _free_runs(words: np.ndarray, free: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place and hash of each run of ``width`` unmarked words."""
-    start, end = true_runs(free)
-    place = ranges(start, np.maximum(end - start - width + 1, 0))
-    return place, _running_hashes(words, width)[place]
+def _matches_by_join(texts: DataFrame, items: DataFrame, thresholds: Thresholds, blocks: int) -> DataFrame:
+    """The ``matches`` of each ``document`` that has any. It meets its candidates in one pack per block of items."""
+    items = stored(extend(items, item="monotonically_increasing_id()"))
+    paired = join_on(_candidates(texts, items, thresholds), items, ["item"], "inner")
+    dealt = extend(paired, block=f"pmod(xxhash64(item), {blocks})")
+    packs = aggregate(dealt, ["document", "block"], pack="collect_list(struct(item_id, text))")
+
+    def tile(own: pa.Array, pack: pa.Array) -> Columns:
+        indexes = (SeedIndex(pa.Table.from_struct_array(some.values), thresholds) for some in pack)
+        return [[index.matches(own[row : row + 1])[0] for row, index in enumerate(indexes)]]
+
+    met = texts.join(stored(packs), "document")
+    tiled = with_computed(met, tile, f"found {_MATCHES}", F.col("text"), F.col("pack"))
+    return aggregate(extend(tiled, found="explode(found)"), ["document"], matches="collect_set(found)")
+
+
+def _candidates(texts: DataFrame, items: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The pairs of ``document`` and ``item`` whose shared seeds would cover enough if none of them overlapped."""
+    indexed = _indexed_seeds(items, thresholds)
+    widths = {thresholds.tile_words, *indexed.selectExpr("collect_set(width)").first()[0]}
+    filled = aggregate(indexed, ["cell"], bits="bit_or(bits)").toArrow()
+    cells = np.zeros(FILTER_CELLS, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    seed_filter = texts.sparkSession.sparkContext.broadcast(cells)
+
+    def passing_seeds(batches):
+        for batch in batches:
+            _, row, seeds = text_seeds(*word_hashes(batch["text"]), widths)
+            cell, bits = _filter_places(seeds)
+            passed = np.flatnonzero(seed_filter.value[cell] & bits == bits)
+            row, seeds = np.unique([row[passed], seeds[passed].view(np.int64)], axis=1)
+            yield batch["document"].take(row), seeds
+
+    passing = map_slices(texts, passing_seeds, "document struct<id: long, content: long>, seed long")
+    shared = join_on(passing, indexed, ["seed"], "inner")
+    pairs = aggregate(shared, ["document", "item", "needed"], covered="sum(width)")
+    return pairs.where("covered >= needed").select("document", "item")
+
+
+def _indexed_seeds(items: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The items' seeds, and the words still ``needed`` of each once it is credited with its common ones."""
+
+    def seeds_of(batches):
+        for batch in batches:
+            words, bounds = word_hashes(batch["text"])
+            place, row, seeds = item_seeds(words, bounds, thresholds)
+            own = (rule(np.diff(bounds))[row] for rule in (thresholds.widths, thresholds.needed))
+            yield batch["item"].take(row), *own, place, seeds.view(np.int64), *_filter_places(seeds)
+
+    columns = "item long, width int, needed int, place long, seed long, cell int, bits long"
+    seeds = stored(map_slices(items, seeds_of, columns))
+    marked = join_on(seeds, aggregate(seeds, ["seed"], common=f"count(*) > {COMMON_SEED}"), ["seed"], "inner")
+    under = marked.where("common").selectExpr("item", "needed", "explode(sequence(place, place + width - 1)) AS word")
+    credits = aggregate(under, ["item", "needed"], credit="count(DISTINCT word)").where("credit < needed")
+    credited = join_on(marked, credits.drop("needed"), ["item"]).where("credit IS NULL OR NOT common")
+    return stored(extend(credited, needed="needed - coalesce(credit, 0)"))
+
+
+def _filter_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each seed's cell of the filter, and its three bits in that."""
+    drawn = mix(seeds).view(np.int64)
+    return (drawn >> 18) % FILTER_CELLS, 1 << (drawn & 63) | 1 << (drawn >> 6 & 63) | 1 << (drawn >> 12 & 63)

@@ -11,16 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimloom.llm.arrays import mix
-from claimloom.llm.decontamination import (
-    BLOCK_BYTES,
-    COMMON_SEED,
-    SeededDocument,
-    SeedIndex,
-    greedy_tiles,
-    mark_contamination,
-)
+from claimloom.llm.decontamination import BLOCK_BYTES, mark_contamination
 from claimloom.llm.queries import benchmark_contamination
-from tests.helpers import frame
+from claimloom.llm.tiling import COMMON_SEED, SeededDocument, SeedIndex, Thresholds, greedy_tiles
+from tests.helpers import assert_rows, frame
 from tests.llm.corpus import by_id, documents, prose, stored_texts, words
 
 
@@ -61,25 +55,49 @@ def test_tiles_on_the_shared_stretches_equal_brute_force_on_the_whole_document()
 
 def test_a_document_that_quotes_a_whole_benchmark_is_not_read_once_per_item():
     items = [" ".join(words(seed, 40)) for seed in range(5000)]
-    index = SeedIndex(pa.table({"item_id": range(len(items)), "text": items}), 4, 0.5)
+    index = SeedIndex(pa.table({"item_id": range(len(items)), "text": items}), Thresholds())
     started = time.process_time()
     (matches,) = index.matches(pa.array(["\n".join(items)]))
     assert time.process_time() - started < 15
     assert matches == [(item, 1.0, [(0, 40 * item, 40)]) for item in range(len(items))]
 
 
-def test_the_index_loses_no_match_when_items_share_an_instruction():
-    random, lead = Random(1), "pick the one right answer from below".split()
-    items = [lead + words(seed, random.randint(2, 14)) for seed in range(COMMON_SEED + 8)]
-    docs = [lead[: row % 8] + words(-row, 3) + random.choice(items)[random.randint(3, 12) :] for row in range(60)]
-    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
-    found = SeedIndex(table, 4, 0.5).matches(pa.array([" ".join(doc) for doc in docs]))
-    for doc, matches in zip(docs, found):
-        covered = [sum(length for _, _, length in brute_force_tiles(item, doc, 4)) / len(item) for item in items]
-        assert [match[:2] for match in matches] == [pair for pair in enumerate(covered) if pair[1] >= 0.5]
+def brute_force_matches(items, doc):
+    """The number and covered share of each item that the default thresholds find in ``doc``."""
+    for number, item in enumerate(items):
+        covered = sum(length for _, _, length in brute_force_tiles(item, doc, min(4, len(item)))) if item else 0
+        if covered and 2 * covered >= len(item) and (covered >= 10 or 10 * covered >= 9 * len(item)):
+            yield number, covered / len(item)
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1000], ids=["broadcast", "joined"])
+def test_no_match_is_lost_when_items_share_an_instruction(spark, block_bytes):
+    random, lead = Random(1), "pick the one right answer from the four that stand below".split()
+    items = [*(lead + words(seed, random.randint(0, 24)) for seed in range(COMMON_SEED + 8)), words(-5, 2), []]
+    docs = [lead[: row % 12] + words(-row, 3) + random.choice(items)[random.randint(3, 16) :] for row in range(60)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(map(" ".join, items))).coalesce(1)
+    marked = mark_contamination(documents(spark, map(" ".join, docs)), benchmark, block_bytes=block_bytes)
+    found = [[(match["item_id"], match["coverage"]) for match in own] for own in by_id(marked, "benchmark_matches")]
+    assert found == [list(brute_force_matches(items, doc)) for doc in docs]
     assert any(found) and not all(found)
 
 
+def test_short_and_unspaced_items_are_found_but_stock_phrases_are_not():
+    items = ["Which of the following is a mammal?", "Define entropy.", "下列哪一种动物属于哺乳动物，为什么？", "ปลาอะไร"]
+    texts = {
+        "Tell us which of the following plans you prefer.": [],
+        "Q: which of the following is a mammal": [0],
+        "We define entropy as usual": [1],
+        "Entropy: define it": [],
+        "第3题。下列哪一种动物属于哺乳动物?为什么!鲸": [2],
+        "下列哪一种颜色最好看？": [],
+        "ถามว่าปลาอะไรเอ่ย": [3],
+    }
+    index = SeedIndex(pa.table({"item_id": range(len(items)), "text": items}), Thresholds())
+    found = index.matches(pa.array(list(texts)))
+    assert [[match[0] for match in matches] for matches in found] == list(texts.values())
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 100])
 def test_reordered_and_edited_items_are_caught(spark, block_bytes):
     item, other = words(1, 20), words(2, 16)
@@ -90,25 +108,29 @@ def test_reordered_and_edited_items_are_caught(spark, block_bytes):
         " ".join(item[:10]),
         " ".join(item[:9] * 5),
         " ".join(reversed(item)),
-        "too short",
+        "two words",
     ]
-    items = frame(spark, "item_id long, text string", [(7, " ".join(item)), (3, " ".join(other)), (9, "too short")])
+    items = frame(spark, "item_id long, text string", [(7, " ".join(item)), (3, " ".join(other)), (9, "two words")])
     marked = mark_contamination(documents(spark, texts), items, block_bytes=block_bytes)
     matches = by_id(marked, "benchmark_matches")
     coverage = [[(match["item_id"], match["coverage"]) for match in own] for own in matches]
-    assert coverage == [[(7, 1.0)], [(3, 1.0), (7, 1.0)], [(7, 0.95)], [(7, 0.5)], [], [], []]
+    assert coverage == [[(7, 1.0)], [(3, 1.0), (7, 1.0)], [(7, 0.95)], [(7, 0.5)], [], [], [(9, 1.0)]]
     assert [tuple(tile.values()) for tile in matches[1][1]["tiles"]] == [(0, 14, 7), (7, 7, 7), (14, 0, 6)]
 
 
-def test_the_query_marks_the_documents_that_quote_an_item_and_no_unrelated_one(spark, sample):
+def test_the_query_equals_brute_force(spark, sample):
     def plain(text):
         return re.findall(r"\w+", text.lower())
 
-    items = [plain(text) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
-    marks = by_id(benchmark_contamination(spark, sample), "contaminated")
-    for marked, text in zip(marks, (" ".join(plain(text)) for text in stored_texts(sample)), strict=True):
-        if marked:
-            assert any(" ".join(item[at : at + 7]) in text for item in items for at in range(len(item) - 6))
-        else:
-            assert not any(" ".join(item) in text for item in items)
-    assert any(marks)
+    def runs(sequence):
+        return set(zip(sequence, sequence[1:], sequence[2:], sequence[3:]))
+
+    benchmark = pq.read_table(f"{sample}/benchmark.parquet").sort_by("item_id").to_pydict()
+    items, expected = [(item, runs(item)) for item in map(plain, benchmark["text"])], []
+    for row, doc in enumerate(map(plain, stored_texts(sample))):
+        own = runs(doc)
+        found = dict(brute_force_matches([item if seeds & own or not seeds else [] for item, seeds in items], doc))
+        listed = ",".join(str(benchmark["item_id"][number]) for number in found)
+        expected.append((row, bool(found), max(found.values(), default=0.0), listed))
+    assert any(row[1] for row in expected)
+    assert_rows(benchmark_contamination(spark, sample), expected)
