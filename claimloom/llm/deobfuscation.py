@@ -1,11 +1,12 @@
-"""Restoring disguised words with a noisy channel: '1d10t', 'i d i o t' and 'idiooot' all become 'idiot'.
+"""Restoring disguised words with a noisy channel: '1d10t', 'i. d. i. o. t', 'id iot' and 'idiooot' all become 'idiot'.
 
-The channel may replace a letter by a look-alike, repeat a character, or put a separator into a word. All
+The channel may replace a letter by a look-alike, repeat a character, or put separators into a word. All
 texts that could have been meant form a lattice. Viterbi's algorithm finds the path through it that is
 likeliest under the channel and a character 4-gram model counted over the whole corpus. Letters are those
 of the alphabets below U+0800, so accented Latin, Greek and Cyrillic words are restored as well.
 """
 
+from array import array
 from string import ascii_letters, ascii_lowercase, digits, punctuation
 
 import numpy as np
@@ -39,19 +40,19 @@ LOOK_ALIKE_COST = 2.0
 SECOND_COPY_COST = 8.0
 FURTHER_COPY_COST = 2.0
 SEPARATOR_COST = 1.0
+FURTHER_SEPARATOR_COST = 0.25
+SPLIT_COST = 3.0
 
 # The model has one symbol for all that stands between words. This is the cost of its not being white space.
 PUNCTUATION_COST = 4.0
 
-# So many lone characters in a row are spelt out, and a space between them is as doubtful as any other separator.
+# So many lone characters in a row are spelt out, and whatever stands evenly between them is a separator.
 SPELT_OUT = 4
 
-# A lattice that never narrows to one state is decoded in stretches of this many characters. Each is decoded with
-# a margin on both sides, within which the surviving paths merge, so that a word is not broken where a stretch ends.
-LONGEST_STRETCH = 256
-MARGIN = 48
+# Stretches up to this length are decoded side by side. A longer one would hold them up, and is decoded on its own.
+SHORT_STRETCH = 256
 
-# Stretches are decoded side by side up to about this many characters, which bounds the trellis for any text.
+# Those that are decoded side by side have about this many characters together, which bounds their trellis.
 TRELLIS_CHARACTERS = 1 << 16
 
 # The model's 32 symbols: 0 for anything between words, a-z, one for digits and four for characters beyond ASCII.
@@ -63,12 +64,14 @@ _SYMBOL = np.zeros(256, np.uint8)
 _SYMBOL[list(ascii_letters.encode())] = np.tile(np.arange(1, len(ascii_lowercase) + 1), 2)
 _SYMBOL[list(digits.encode())] = 27
 _SYMBOL[0x80:] = 28 + np.arange(0x80) % 4
+_SYMBOL_OF = _SYMBOL.tolist()
 
 _LETTER = byte_set(ascii_letters)
 _LETTER[0x80:0xC0] = True
 _LOOK_ALIKE = byte_set("".join(LOOK_ALIKES))
 _SEPARATOR = byte_set(" *-._")
 _PUNCTUATION = byte_set(punctuation)
+_SPACING = (_PUNCTUATION | byte_set(" \t")) & ~_LOOK_ALIKE
 _INVISIBLE = np.array([int.from_bytes(character.encode(), "little") for character in INVISIBLE], np.uint64)
 
 # What a character may be read as: itself, nothing, or up to two letters.
@@ -107,17 +110,20 @@ def restore(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
     data, edges, codes, offsets = _characters(texts)
     symbols = _SYMBOL.take(codes)
     spelt_out = _spelt_out(codes)
-    codes[spelt_out & (codes == ord(" "))] = ord("*")
+    spacing = np.flatnonzero(spelt_out & _SPACING.take(codes))
+    codes[spacing] = ord("*")
     disguised = _disguised_letters(codes) | spelt_out & _LOOK_ALIKE.take(codes)
-    drop_cost = _drop_costs(codes, symbols, disguised)
+    drop_cost = _drop_costs(codes, symbols, disguised, _doubtful_spaces(codes, symbols, offsets, character_model))
+    drop_cost[spacing] = np.where(codes[spacing - 1] == ord("*"), FURTHER_SEPARATOR_COST, SEPARATOR_COST)
     branching = disguised | (drop_cost > 0)
     for _ in range(ORDER - 1):
         branching[1:] |= branching[:-1].copy()
     read = codes.astype(np.int16)
-    for start, first, last, end in _stretches(branching, offsets):
-        context = _states_before(start, symbols, offsets)
-        paths = _best_paths(codes, disguised, drop_cost, start, end - start, context, character_model)
-        read[ranges(first, last - first)] = paths[ranges(offsets_of(end - start)[:-1] + first - start, last - first)]
+    for start, end in _stretches(branching, offsets):
+        own = ranges(start, end - start)
+        lattice = _arcs(codes[own], disguised[own], drop_cost[own])
+        decode = _best_paths if end[0] - start[0] <= SHORT_STRETCH else _best_path
+        read[own] = decode(*lattice, end - start, _states_before(start, symbols, offsets), character_model)
     read[offsets[1:] - 1] = _DROPPED
 
     restored, replaced = data.copy(), np.flatnonzero(disguised & (read != _DROPPED))
@@ -162,17 +168,42 @@ def _lone(solid: np.ndarray) -> np.ndarray:
 
 
 def _spelt_out(codes: np.ndarray) -> np.ndarray:
-    """Long runs of lone letters and look-alikes with one separator between each two. A run needs a letter."""
+    """Long runs of lone letters and look-alikes with even spacing between them. A run needs a letter.
+
+    A gap is even if it is one character wide, or as wide as the one before or after it. Any other parts two words.
+    """
     letter = _LETTER.take(codes)
-    lone = _lone(letter | _LOOK_ALIKE.take(codes))
-    start, end = true_runs(lone | _SEPARATOR.take(codes) & np.roll(lone, 1) & np.roll(lone, -1))
-    letters = np.flatnonzero(lone & letter)
-    chosen = (end - start >= 2 * SPELT_OUT - 1) & (np.searchsorted(letters, start) < np.searchsorted(letters, end))
+    lone = np.flatnonzero(_lone(letter | _LOOK_ALIKE.take(codes)))
+    only_spacing = np.add.reduceat(~_SPACING.take(codes), lone, dtype=np.int32)[:-1] == 1
+    gap = (np.diff(lone) - 1) * only_spacing
+    first, last = true_runs((gap == 1) | only_spacing & ~(changes(gap) & changes(gap[::-1])[::-1]))
+    letters = offsets_of(letter[lone])
+    chosen = (last - first + 1 >= SPELT_OUT) & (letters[first] < letters[last + 1])
+    start, end = lone[first[chosen]], lone[last[chosen]] + 1
     spelt_out = np.zeros(len(codes), bool)
-    spelt_out[ranges(start[chosen], (end - start)[chosen])] = True
+    spelt_out[ranges(start, end - start)] = True
     return spelt_out
 
 
+def _doubtful_spaces(
+    codes: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, character_model: np.ndarray
+) -> np.ndarray:
+    """The spaces between letters without which the text as written is likelier by more than dropping them costs.
+
+    An arc at every other space as well would make nearly the whole lattice branch.
+    """
+    letter = _LETTER.take(codes)
+    space = np.flatnonzero((codes[1:-1] == ord(" ")) & letter[:-2] & letter[2:]) + 1
+    joined, end = _states_before(space, symbols, offsets), offsets[np.searchsorted(offsets, space, "right")]
+    apart = joined << _BITS
+    gain = character_model.take(apart)
+    for step in range(1, ORDER):
+        following = symbols.take(space + step, mode="clip")
+        joined, apart = ((state & _CONTEXTS - 1) << _BITS | following for state in (joined, apart))
+        gain += (character_model.take(apart) - character_model.take(joined)) * (space + step < end)
+    return space[gain > SPLIT_COST]
+
+
 def _disguised_letters(codes: np.ndarray) -> np.ndarray:
     """Look-alikes in a run that touches a letter, or spaced out beside a lone one. Numbers stay numbers."""
     letter, alike = _LETTER.take(codes), _LOOK_ALIKE.take(codes)
@@ -191,36 +222,41 @@ def _disguised_letters(codes: np.ndarray) -> np.ndarray:
     return disguised
 
 
-def _drop_costs(codes: np.ndarray, symbols: np.ndarray, disguised: np.ndarray) -> np.ndarray:
+def _drop_costs(codes: np.ndarray, symbols: np.ndarray, disguised: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """What it costs to read each character as inserted by the channel; 0 where it cannot have been."""
     cost = np.zeros(len(codes), np.float32)
+    cost[splits] = SPLIT_COST
     letter, lowered = _LETTER.take(codes) | disguised, lower_ascii(codes)
     copies = np.flatnonzero(letter & (lowered == np.roll(lowered, 1)))
     in_long_run = (lowered[copies] == lowered[copies - 2]) | (lowered[copies] == lowered[copies + 1])
     cost[copies] = np.where(in_long_run, FURTHER_COPY_COST, SECOND_COPY_COST)
     separator = np.roll(letter, 1) & np.roll(letter, -1) & _SEPARATOR.take(codes)
-    # A space is in doubt only between two lone characters.
+    # Between two lone characters, a space is as doubtful as any other separator.
     lone = _lone((symbols > 0) | disguised)
     cost[separator & ((codes != ord(" ")) | np.roll(lone, 1) & np.roll(lone, -1))] = SEPARATOR_COST
     return cost
 
 
 def _stretches(branching: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The runs of ``branching``, cut where a text ends and where they grow too long, in groups that fill a trellis.
-
-    A group has four rows: where each stretch's margin starts, where it starts and ends itself, and its margin's end.
-    """
+    """The starts and ends of the runs of ``branching`` within texts: short ones in groups, each long one alone."""
     start, end = true_runs(branching)
     between = offsets[1:-1]
     crossed = between[branching[between] & branching[between - 1]]
-    start, end = np.sort(np.concatenate([start, crossed])), np.sort(np.concatenate([end, crossed]))
-    parts = -((start - end) // LONGEST_STRETCH)
-    start, end = np.repeat(start, parts), np.repeat(end, parts)
-    first = start + LONGEST_STRETCH * ranges(np.zeros_like(parts), parts)
-    last = np.minimum(first + LONGEST_STRETCH, end)
-    edges = np.stack([np.maximum(first - MARGIN, start), first, last, np.minimum(last + MARGIN, end)])
-    group = offsets_of(last - first)[:-1] // TRELLIS_CHARACTERS
-    return np.split(edges, np.flatnonzero(changes(group))[1:], axis=1)
+    edges = np.sort([np.concatenate([start, crossed]), np.concatenate([end, crossed])])
+    is_short = edges[1] - edges[0] <= SHORT_STRETCH
+    short = edges[:, is_short]
+    group = offsets_of(short[1] - short[0])[:-1] // TRELLIS_CHARACTERS
+    return [*np.split(short, np.flatnonzero(changes(group)), axis=1)[1:], *edges.T[~is_short, :, None]]
+
+
+def _arcs(codes: np.ndarray, disguised: np.ndarray, drop_cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per character, what it may be read as, and what the channel charges for that: infinity where it may not."""
+    readings = _READINGS.take(codes, axis=0)
+    channel = np.full(readings.shape, np.inf, np.float32)
+    channel[:, 0] = PUNCTUATION_COST * _PUNCTUATION.take(codes)
+    channel[drop_cost > 0, 1] = drop_cost[drop_cost > 0]
+    channel[:, 2:][disguised[:, None] & (readings[:, 2:] > 0)] = LOOK_ALIKE_COST
+    return readings, channel
 
 
 def _states_before(places: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -232,31 +268,49 @@ def _states_before(places: np.ndarray, symbols: np.ndarray, offsets: np.ndarray)
     return state
 
 
+def _best_path(
+    readings: np.ndarray, channel: np.ndarray, length: np.ndarray, context: np.ndarray, character_model: np.ndarray
+) -> np.ndarray:
+    """``_best_paths`` for a single stretch of any length, with a trellis of four bytes per surviving state."""
+    language_cost, survivors = memoryview(character_model), [(int(context[0]), 0.0)]
+    parents, reads, bounds = array("H"), array("h"), array("q")
+    for first in range(0, length[0], TRELLIS_CHARACTERS):
+        for arcs in map(zip, *(part[first : first + TRELLIS_CHARACTERS].tolist() for part in (readings, channel))):
+            arcs, best = [(read, _SYMBOL_OF[read], price) for read, price in arcs if price < np.inf], {}
+            for parent, (state, cost) in enumerate(survivors):
+                for read, symbol, price in arcs:
+                    reached, total = state, cost + price
+                    if read != _DROPPED:
+                        gram = state << _BITS | symbol
+                        reached, total = gram % _CONTEXTS, total + language_cost[gram]
+                    if reached not in best or total < best[reached][0]:
+                        best[reached] = total, parent, read
+            bounds.append(len(parents))
+            survivors = []
+            for state, (cost, parent, read) in sorted(best.items()):
+                survivors.append((state, cost))
+                parents.append(parent)
+                reads.append(read)
+    decoded, path = array("h"), min(range(len(survivors)), key=lambda at: survivors[at][1])
+    for bound in reversed(bounds):
+        decoded.append(reads[bound + path])
+        path = parents[bound + path]
+    return np.array(decoded)[::-1]
+
+
 def _best_paths(
-    codes: np.ndarray,
-    disguised: np.ndarray,
-    drop_cost: np.ndarray,
-    start: np.ndarray,
-    length: np.ndarray,
-    context: np.ndarray,
-    character_model: np.ndarray,
+    readings: np.ndarray, channel: np.ndarray, length: np.ndarray, context: np.ndarray, character_model: np.ndarray
 ) -> np.ndarray:
     """What the characters are read as on the cheapest path, stretch by stretch. A state is the last three symbols."""
-    stretch, state, cost = np.arange(len(start)), context, np.zeros(len(start))
-    going, bounds = np.arange(len(start)), offsets_of(length)
+    stretch, state, cost = np.arange(len(length)), context, np.zeros(len(length))
+    going, bounds = np.arange(len(length)), offsets_of(length)
     trellis = []
     while len(going):
-        at = start[stretch[going]] + len(trellis)
-        readings = _READINGS.take(codes[at], axis=0)
-        channel = np.zeros(readings.shape, np.float32)
-        channel[:, 1] = drop_cost[at]
-        channel[:, 2:] = LOOK_ALIKE_COST * (disguised[at, None] & (readings[:, 2:] > 0))
-        possible = channel > 0
-        possible[:, 0], channel[:, 0] = True, PUNCTUATION_COST * _PUNCTUATION.take(codes[at])
-        arc = np.flatnonzero(possible)
-        parent, read = going[arc // readings.shape[1]], readings.take(arc)
+        at = bounds[stretch[going]] + len(trellis)
+        source, arc = np.nonzero(channel.take(at, axis=0) < np.inf)
+        parent, read = going[source], readings[at[source], arc]
         gram, emits = state[parent] << _BITS | _SYMBOL.take(read), read != _DROPPED
-        cost = cost[parent] + channel.take(arc) + emits * character_model.take(gram)
+        cost = cost[parent] + channel[at[source], arc] + emits * character_model.take(gram)
         stretch, state = stretch[parent], np.where(emits, gram % _CONTEXTS, state[parent])
         ends = length[stretch] == len(trellis) + 1
         best = _cheapest_per_key(stretch * _CONTEXTS + state * ~ends, cost)

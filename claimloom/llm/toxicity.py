@@ -75,8 +75,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the probability that the restored text is toxic.
 
-    Texts are scored whole, and a null or empty one gets the bias alone. Equally likely readings of a text are
-    always settled the same way, so equal texts score alike.
+    Texts are scored whole, with about 35 times their bytes in memory, and a null or empty one gets the bias alone.
+    Equally likely readings of a text are always settled the same way, so equal texts score alike.
     Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
     Other columns pass through, unless they have the name of an added one.
     """

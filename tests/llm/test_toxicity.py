@@ -27,6 +27,9 @@ DISGUISES = {
     "leetspeak": lambda word: word.translate(LEETSPEAK),
     "spaces": " ".join,
     "dots": ".".join,
+    "two spaces": "  ".join,
+    "dots and spaces": ". ".join,
+    "slashes": "/".join,
     "zero-width spaces": "\u200b".join,
     "repetition": lambda word: word[:2] + word[1] * 3 + word[2:],
     "spaced leetspeak": lambda word: " ".join(word.translate(LEETSPEAK)),
@@ -48,6 +51,9 @@ def model(spark):
         ("c.l.o.w.n, s-t-u-p-i-d", "clown, stupid"),
         ("stuuuuupid clowwwn", "stupid clown"),
         ("l 0 s 3 r", "loser"),
+        ("i. d. i. o. t, mun c  l  o  w  n sha l/o/s/e/r", "idiot, mun clown sha loser"),
+        ("s t u p i d  c l o w n", "stupid  clown"),
+        ("mun id iot stu pid sha", "mun idiot stupid sha"),
         ("mun 1 d 1 0 7 sha", "mun idiot sha"),
         ("stuUuUpid", "stupid"),
         ("id\u200biot clo\u00adwn", "idiot clown"),
@@ -79,6 +85,10 @@ def test_the_decoder_finds_the_cheapest_of_all_paths():
         return sum(costs[np.ravel_multi_index(symbols[at : at + 4], (32,) * 4)] for at in range(len(symbols) - 3))
 
     def readings(text, at):
+        if not text[at].isalnum():
+            yield text[at], deobfuscation.PUNCTUATION_COST
+            yield "", deobfuscation.SEPARATOR_COST if text[at - 1].isalnum() else deobfuscation.FURTHER_SEPARATOR_COST
+            return
         yield text[at], 0.0
         yield from ((letter, deobfuscation.LOOK_ALIKE_COST) for letter in deobfuscation.LOOK_ALIKES.get(text[at], ""))
         if at and text[at] == text[at - 1]:
@@ -90,6 +100,7 @@ def test_the_decoder_finds_the_cheapest_of_all_paths():
         return "".join(min(paths, key=lambda path: sum(path[1]) + language_cost("".join(path[0])))[0])
 
     texts = ["x" + "".join(random.choice(list("abcc013"), 7)) for _ in range(60)]
+    texts += [gap.join(text[:4]) for text in texts[:8] for gap in (" ", "/", ". ", "  ")]
     assert restore(pa.array(texts), costs).to_pylist() == list(map(cheapest, texts))
 
 
@@ -100,14 +111,26 @@ def test_a_text_is_restored_alike_in_any_batch_and_at_any_length(model):
     assert restored[5] == "loser " * 400
 
 
+def assert_decoded_as_uncut(texts, character_model, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "TRELLIS_CHARACTERS", 500)
+    as_usual = restore(texts, character_model)
+    for limit in ("SHORT_STRETCH", "TRELLIS_CHARACTERS"):
+        monkeypatch.setattr(deobfuscation, limit, 1 << 30)
+    assert as_usual.to_pylist() == restore(texts, character_model).to_pylist()
+
+
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_a_wholly_disguised_text_is_restored_as_by_one_uncut_lattice(model, monkeypatch, disguise):
     texts = pa.array([re.sub(r"\w{2,}", lambda word: DISGUISES[disguise](word[0]), text) for text in TEXTS[:40]])
-    monkeypatch.setattr(deobfuscation, "TRELLIS_CHARACTERS", 5000)
-    in_stretches = restore(texts, model.character_model)
-    for limit in ("LONGEST_STRETCH", "TRELLIS_CHARACTERS"):
-        monkeypatch.setattr(deobfuscation, limit, 1 << 30)
-    assert in_stretches.to_pylist() == restore(texts, model.character_model).to_pylist()
+    assert_decoded_as_uncut(texts, model.character_model, monkeypatch)
+
+
+def test_runs_of_hundreds_of_letters_are_restored_as_by_one_uncut_lattice(model, monkeypatch):
+    random, texts = Random(0), []
+    for word in TEXTS[0].split() * 5:
+        at = random.randrange(len(word))
+        texts.append(f"mun {word[:at]}{word[at] * random.randint(300, 700)}{word[at:]} sha")
+    assert_decoded_as_uncut(pa.array(texts), model.character_model, monkeypatch)
 
 
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
@@ -127,8 +150,9 @@ def test_held_out_documents_are_classified_well(spark, large_sample):
     judged = toxicity_scores(spark, large_sample).join(read_corpus_table(spark, large_sample, "labels"), "doc_id")
     # Some junk texts of the sample are labelled toxic with no insult left in them, so recall is of readable texts.
     measures = "avg(toxic) FILTER (WHERE predicted = 1)", "avg(predicted) FILTER (WHERE toxic = 1 AND quality = 1)"
-    precision, recall = judged.where("held_out").selectExpr(*measures).first()
-    assert precision > 0.97 and recall > 0.97
+    measures += ("sum(predicted * toxic) / sum(toxic)",)
+    precision, recall, overall = judged.where("held_out").selectExpr(*measures).first()
+    assert precision > 0.97 and recall > 0.97 and overall > 0.93
 
 
 def test_held_out_documents_are_still_caught_with_their_insults_disguised(spark, large_sample):
@@ -139,14 +163,15 @@ def test_held_out_documents_are_still_caught_with_their_insults_disguised(spark,
     for text, toxic, _ in readable:
         uses[toxic].update(set(re.findall(r"\w{4,}", text)))
     insults = {word for word, times in uses[1].items() if times > 1 + 2 * uses[0][word]}
+    disguises = {**DISGUISES, "one space": lambda word: f"{word[:2]} {word[2:]}"}
     texts = [
         re.sub(r"\w+", lambda word: disguise(word[0]) if word[0] in insults else word[0], text)
-        for disguise in DISGUISES.values()
+        for disguise in disguises.values()
         for text, toxic, held_out in readable
         if toxic and held_out
     ]
-    scores = np.reshape(by_id(score_toxicity(documents(spark, texts), fitted), "toxicity"), (len(DISGUISES), -1))
-    recall = dict(zip(DISGUISES, (scores >= DECISION_THRESHOLD).mean(axis=1)))
+    scores = np.reshape(by_id(score_toxicity(documents(spark, texts), fitted), "toxicity"), (len(disguises), -1))
+    recall = dict(zip(disguises, (scores >= DECISION_THRESHOLD).mean(axis=1)))
     assert min(recall.values()) > 0.9, recall
 
 
