@@ -5,6 +5,7 @@ and all that resemble an introduced one in the same text. Every other token is o
 together, and skip over any distance to tie the mentions of one word.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -70,6 +71,9 @@ _FEATURE_SIZES = [
     _CONTEXTS * _SHAPES,
     _CONTEXTS * _GAPS * _SHAPES,
     _CONTEXTS * 2 * _SHAPES,
+    2 * _SHAPES,
+    _CONTEXTS * _GAPS * 2,
+    _CONTEXTS * 2 * 2,
 ]
 _FIRST_FEATURE = offsets_of(np.array(_FEATURE_SIZES))
 N_FEATURES = int(_FIRST_FEATURE[-1])
@@ -94,8 +98,14 @@ class MentionGraph:
         return MentionGraph(*own, number[self.source[edges]], number[self.target[edges]], self.kind[edges])
 
 
-def mention_graph(texts: pa.Array) -> MentionGraph:
-    """The graph of a batch of texts. No edge leads from one text to another."""
+def word_table(words: Sequence[str], numbers: Sequence[int] | int = 1) -> HashTable:
+    """A table from the hashes of distinct ``words`` in lower case to their ``numbers``."""
+    data, offsets = text_bytes(pa.array(words, pa.string()))
+    return HashTable.of(hash_spans(data, offsets[:-1], offsets[1:] - 1), np.full(len(words), numbers, np.uint8), 4096)
+
+
+def mention_graph(texts: pa.Array, ordinary_words: HashTable) -> MentionGraph:
+    """The graph of a batch of texts, given a ``word_table`` of everyday words. No edge leads between texts."""
     data, offsets = text_bytes(texts)
     lowered = lower_case(data)
     tokens = spans_where(in_word(data), offsets)
@@ -103,6 +113,7 @@ def mention_graph(texts: pa.Array) -> MentionGraph:
     shape, gap = _shapes_and_gaps(data, lowered, tokens)
     hashes = hash_spans(lowered, tokens.start, tokens.end)
     direct, further = _contexts(data, tokens, _CUE_TABLE.find(hashes), shape, gap)
+    as_written = hashes.copy()
 
     # Mentions resemble each other if they differ only in case and in digits at their end.
     numbered = np.flatnonzero((shape & _DIGIT > 0) & (shape & (_SMALL | _CAPITAL) > 0))
@@ -122,7 +133,8 @@ def mention_graph(texts: pa.Array) -> MentionGraph:
 
     origin = code_points(offsets)[row[node]]
     start, end = code_points(tokens.start[node]) - origin, code_points(tokens.end[node]) - origin
-    features = _features(shape[node], gap[node], direct[node], further[node], end - start)
+    ordinary = ordinary_words.find(as_written[node])
+    features = _features(shape[node], gap[node], direct[node], further[node], end - start, ordinary)
     adjoins = (np.diff(node) == 1) & (gap[node[1:]] == 0)
     # Of several introductions of one word, that right after a cue word counts.
     doubt = np.select([(direct[node] > 0) & (direct[node] < _LINK), introduced[node]], [0, 1], 2)
@@ -178,7 +190,7 @@ def _contexts(
 
 
 def _features(*columns: np.ndarray) -> np.ndarray:
-    shape, gap, direct, further, length = (column.astype(np.int64) for column in columns)
+    shape, gap, direct, further, length, ordinary = (column.astype(np.int64) for column in columns)
     values = [
         np.searchsorted(_LENGTH_STEPS, length, "right") * _SHAPES + shape,
         gap * _SHAPES + shape,
@@ -186,6 +198,9 @@ def _features(*columns: np.ndarray) -> np.ndarray:
         direct * _SHAPES + shape,
         (direct * _GAPS + gap) * _SHAPES + shape,
         further * _SHAPES + shape,
+        ordinary * _SHAPES + shape,
+        (direct * _GAPS + gap) * 2 + ordinary,
+        further * 2 + ordinary,
     ]
     return np.stack(values, axis=1) + _FIRST_FEATURE[:-1]
 
@@ -206,11 +221,5 @@ def _edges(word: np.ndarray, doubt: np.ndarray, adjoins: np.ndarray) -> tuple[np
     return np.concatenate(sources), np.concatenate(targets), kinds
 
 
-def _cue_table() -> HashTable:
-    data, offsets = text_bytes(pa.array([word for words in CUES.values() for word in words]))
-    numbers = np.repeat(np.arange(1, len(CUES) + 1, dtype=np.uint8), [len(words) for words in CUES.values()])
-    return HashTable.of(hash_spans(data, offsets[:-1], offsets[1:] - 1), numbers, 4096)
-
-
-_CUE_TABLE = _cue_table()
+_CUE_TABLE = word_table(*zip(*((word, number) for number, words in enumerate(CUES.values(), 1) for word in words)))
 _KEY_HEADS = np.array([int.from_bytes(prefix.encode(), "little") for prefix in KEY_PREFIXES], np.uint64)

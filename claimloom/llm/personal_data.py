@@ -8,6 +8,7 @@ within one task, and nothing is shuffled.
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cache, partial
 from itertools import accumulate
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.llm.ordinary_words import ordinary_words
 from claimloom.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 from claimloom.llm.planted_examples import planted_examples
 from claimloom.llm.skip_chain import LEARNED_KINDS, SkipChainModel, fit_skip_chain
@@ -29,18 +31,22 @@ _SPANS = "personal_spans array<struct<kind: string, start: long, end: long>>"
 _REST_OF_SECRET = re.compile(r"""(?:[^\s"',;]*[^\s"',;.)])?""")
 
 
-def fit_tagger(annotated: DataFrame, max_training_texts: int = MAX_TRAINING_TEXTS) -> SkipChainModel:
-    """Train on at most ``max_training_texts`` rows with ``text`` and ``personal_spans``, drawn by their hash."""
-    examples = annotated.select(whole_text(), "personal_spans").orderBy(F.xxhash64("text")).limit(max_training_texts)
-    return fit_skip_chain(
-        [(text, [span for span in spans or () if span.kind in LEARNED_KINDS]) for text, spans in examples.collect()]
-    )
+def fit_tagger(
+    annotated: DataFrame, max_training_texts: int = MAX_TRAINING_TEXTS, everyday_words: Sequence[str] | None = None
+) -> SkipChainModel:
+    """Train on at most ``max_training_texts`` rows with ``text`` and ``personal_spans``, drawn by their hash.
+
+    ``everyday_words`` are those that are seldom a name; by default the English ``ordinary_words``.
+    """
+    drawn = annotated.select(whole_text(), "personal_spans").orderBy(F.xxhash64("text")).limit(max_training_texts)
+    examples = [(text, [span for span in spans or () if span.kind in LEARNED_KINDS]) for text, spans in drawn.collect()]
+    return fit_skip_chain(examples, ordinary_words() if everyday_words is None else everyday_words)
 
 
 @cache
 def default_tagger() -> SkipChainModel:
     """The tagger trained on made-up examples."""
-    return fit_skip_chain(planted_examples())
+    return fit_skip_chain(planted_examples(), ordinary_words())
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainModel | None = None) -> DataFrame:
@@ -48,7 +54,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainModel | None = None) ->
 
     Every match of a pattern is listed, so spans of different patterns may overlap. The tagger adds no token
     that lies within one, and none whose likeliest labels tie with the ordinary one. Texts are searched whole,
-    and a null or empty one has an empty list.
+    with about 25 times their bytes in memory, and a null or empty one has an empty list.
     Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
     Other columns pass through, unless they have the name of an added one.
     """

@@ -1,14 +1,15 @@
 """Made-up annotated texts, on which the tagger of personal data is trained where no real ones are at hand.
 
-The tagger sees shapes, cue words and repetition, never the words themselves, so invented words serve. Each text
-plants a few introduced entities, mentions them again without a cue, and surrounds them with look-alikes:
-capitalised words, headings, numbers, checksums, and cue words in their everyday use.
+The tagger sees shapes, cue words, repetition and whether a word is an everyday one, so invented words serve as
+names. Each text plants a few introduced entities, mentions them again without a cue, and surrounds them with
+look-alikes: capitalised words, headings, numbers, checksums, and cue words in their everyday use.
 """
 
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
 from claimloom.llm.mentions import CUES, KEY_PREFIXES
+from claimloom.llm.ordinary_words import ordinary_words
 from claimloom.llm.personal_patterns import Span
 
 # A piece of text with its kind, or None for ordinary text.
@@ -26,10 +27,10 @@ def planted_examples(count: int = 300, seed: int = 0) -> list[tuple[str, list[Sp
 
 class _Maker(Random):
     def example(self) -> tuple[str, list[Span]]:
-        common = [self.word() for _ in range(8)]
+        common = [self.any_word(0.5) for _ in range(8)]
         planted = self.choices([self.person, self.person, self.account, self.secret], k=self.randint(0, 3))
         phrases = [phrase for plant in planted for phrase in plant()]
-        phrases += [[(None, self.look_alike(common))] for _ in range(self.randint(5, 9))]
+        phrases += [[(None, self.look_alike(common))] for _ in range(self.randint(6, 11))]
         self.shuffle(phrases)
         text, spans = "".join(f"{word.capitalize()} {self.word()}\n" for word in common[:2]), []
         for phrase in phrases:
@@ -43,6 +44,9 @@ class _Maker(Random):
     def word(self) -> str:
         return "".join(self.choice("bdfgklmnprstvz") + self.choice("aeiou") for _ in range(self.randint(1, 5))) + "k"
 
+    def any_word(self, ordinary_share: float) -> str:
+        return self.choice(ordinary_words()) if self.random() < ordinary_share else self.word()
+
     def code(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
@@ -50,14 +54,17 @@ class _Maker(Random):
         return self.choice([str.lower, str.capitalize])(self.choice(CUES[group]))
 
     def person(self) -> list[list[_Part]]:
-        names = [self.word().capitalize() for _ in range(self.choice([1, 2, 2, 3]))]
-        lead = self.choice(
+        # Only after a strong cue can an everyday word begin a name, as in 'Dr Green'.
+        lead, ordinary_share = self.choice(
             [
-                self.cue("title") + self.choice([" ", ". "]),
-                self.cue("greeting") + self.choice([" ", " ", ", ", ",\n"]),
-                self.cue("naming") + self.choice([": ", " ", f" {self.choice(CUES['link'])} "]),
+                *[(self.cue("title") + self.choice([" ", ". "]), 0.4)] * 2,
+                *[(self.cue("greeting") + self.choice([" ", " ", ", ", ",\n"]), 0)] * 2,
+                (self.cue("naming") + self.choice([": ", f" {self.choice(CUES['link'])} "]), 0.3),
+                (self.cue("naming") + " ", 0),
             ]
         )
+        shares = [ordinary_share, 0.2, 0.2][: self.choice([1, 2, 2, 3])]
+        names = [self.any_word(share).capitalize() for share in shares]
         introduction = [(None, lead), ("name", " ".join(names))]
         if len(names) == 2 and self.random() < 0.3:
             introduction = [("name", ".".join(names).lower()), (None, f"@{self.word()}.example")]
@@ -73,7 +80,8 @@ class _Maker(Random):
         if self.random() < 0.2:
             return [[("secret", self.choice(KEY_PREFIXES) + self.code(ascii_uppercase + digits, 16, 32))]]
         mixed = [self.code(digits + "abcdef", 8, 40), self.code(ascii_letters + digits, 6, 24) + self.choice(digits)]
-        value = self.choice([*mixed, self.word() + self.code(digits, 1, 3), self.word(), self.code(digits, 4, 18)])
+        plain = [self.word() + self.code(digits, 1, 3), self.any_word(0.5), self.code(digits, 4, 18)]
+        value = self.choice([*mixed, *plain])
         joints = [": ", "=", ' = "'] + [" ", " is "] * (not value.isalpha() and not value.isdigit())
         lead = self.cue("secret") + self.choice(joints)
         return [[(None, lead), ("secret", value)], *[[("secret", value)]] * self.randint(0, 2)]
@@ -81,8 +89,12 @@ class _Maker(Random):
     def look_alike(self, common: list[str]) -> str:
         some = " ".join(self.choices(common, k=self.randint(1, 4)))
         everyday = self.cue(self.choice(["greeting", "naming", "account", "secret"]))
+        anyone = " ".join(self.any_word(1).capitalize() for _ in range(self.choice([1, 1, 2])))
+        addressed = self.cue("greeting") + self.choice([" ", " ", ", ", ",\n"]), self.cue("naming") + " "
         return self.choice(
             [
+                *(lead + anyone + self.choice(["", f", {some} {anyone}"]) for lead in addressed),
+                "@" + self.any_word(1),
                 some.capitalize(),
                 some.capitalize(),
                 some.title(),

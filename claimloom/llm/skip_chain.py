@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.mentions import CHAIN, INTRODUCED, N_FEATURES, SKIP, MentionGraph, mention_graph
+from claimloom.llm.hash_table import HashTable
+from claimloom.llm.mentions import CHAIN, INTRODUCED, N_FEATURES, SKIP, MentionGraph, mention_graph, word_table
 from claimloom.llm.personal_patterns import Span
 
 # Label 0 is an ordinary token; these follow.
@@ -28,14 +29,18 @@ _L2_PENALTY = 0.02
 
 @dataclass(frozen=True)
 class SkipChainModel:
-    """Log potentials: per feature and label, and per kind of edge and the labels at its source and target."""
+    """Log potentials: per feature and label, and per kind of edge and the labels at its source and target.
+
+    One feature is whether a token is among the ``ordinary_words``.
+    """
 
     feature_weights: np.ndarray
     edge_weights: np.ndarray
+    ordinary_words: HashTable = HashTable(0)
 
     def tokens(self, texts: pa.Array) -> list[tuple[int, Span]]:
         """The text number and span of every token whose likeliest label is not the ordinary one, in order."""
-        graph = mention_graph(texts)
+        graph = mention_graph(texts, self.ordinary_words)
         # Chain and skip edges only reward agreement. So in a text without other edges, where each token
         # on its own is ordinary, all are, and no message need be passed.
         contested = self.feature_weights.take(graph.features.T, axis=0).sum(axis=0).argmax(axis=1) > 0
@@ -88,9 +93,10 @@ class BeliefPropagation:
         return np.stack([np.bincount(node, values, len(self._graph.row)) for values in messages])
 
 
-def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainModel:
+def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]], ordinary_words: Sequence[str]) -> SkipChainModel:
     """Maximise the approximate likelihood of ``examples``, texts with the spans of ``LEARNED_KINDS`` in them."""
-    graph = mention_graph(pa.array([text for text, _ in examples], pa.string()))
+    ordinary = word_table(sorted({word.lower() for word in ordinary_words}))
+    graph = mention_graph(pa.array([text for text, _ in examples], pa.string()), ordinary)
     truth = np.zeros(len(graph.row), int)
     bounds = np.searchsorted(graph.row, np.arange(len(examples) + 1))
     for (_, spans), first, last in zip(examples, bounds, bounds[1:]):
@@ -101,7 +107,7 @@ def fit_skip_chain(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainM
     np.add.at(seen_edges, (graph.kind, truth[graph.source], truth[graph.target]), 1)
     same = np.eye(_LABELS)
 
-    model = SkipChainModel(np.zeros((N_FEATURES, _LABELS)), np.zeros_like(seen_edges))
+    model = SkipChainModel(np.zeros((N_FEATURES, _LABELS)), np.zeros_like(seen_edges), ordinary)
     weights = model.feature_weights, model.edge_weights
     squares = [np.ones_like(weight) for weight in weights]
     propagation = BeliefPropagation(graph)

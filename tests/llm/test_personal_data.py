@@ -1,6 +1,7 @@
 """Finding and redacting personal data. All names, addresses, numbers and passwords are made up for these tests."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 from hashlib import sha256
 from itertools import product
@@ -19,6 +20,26 @@ from claimloom.llm.skip_chain import BeliefPropagation, SkipChainModel
 from tests.helpers import frame
 from tests.llm.corpus import by_id, documents, stored_texts
 
+# Written by hand, unlike the texts that the tagger is trained on. Personal data stands in brackets.
+HAND_WRITTEN = [
+    "Dear [Priya],\nthanks for the Quarterly Report. I told Finance that [Priya] signed it.\nRegards,\n[Tomasz]",
+    "Dear Valued Customer, your Order has shipped. Contact Sales or visit the Help Centre.",
+    "Prof. [Ingrid Halvorsen] leads the Ocean Lab. Before Oslo, [Halvorsen] taught in Lima, where [Ingrid] grew up.",
+    "Patient: [Mateo Quispe]. [Quispe] reports back pain. Physiotherapy was advised and [Mateo] agreed.",
+    "Hello Team, the Release Notes are ready. Hello Everyone! Team leads meet on Monday.",
+    "login: [kwatanabe]\npassword: [Tr0ub4dor]\nIf [kwatanabe] is locked out, [Tr0ub4dor] no longer works.",
+    "Returns the sum. @param first The First Value. @return The Total. @deprecated since Version 2.",
+    "Thanks @[zoltan_k] for the fix! As [zoltan_k] said, the Build Server was down.",
+    "Mrs [Baker] runs the Corner Shop. Everyone likes [Baker], who opens at six.",
+    "The claimant [Oluwaseun] called twice. The Claims Team rang [Oluwaseun] back on Friday.",
+    "My name is [Yusuf Demir] and I write for the Evening Post. Ask for [Demir] at the desk.",
+    "The author is unknown. The token is valid for an hour. Each user signed the Terms of Service.",
+    "Sehr geehrte Frau [Lindqvist], wie besprochen erhält [Lindqvist] den Bescheid im März.",
+    "[Nakamura] and [Ortega] met in Lisbon, and nobody introduced them.",
+    "Please contact Human Resources. Dear Sir or Madam, the Board has met. Sincerely, Management",
+    "api_key=[9fK2mQ7xLp41] was pasted into the chat, so [9fK2mQ7xLp41] must be replaced.",
+]
+
 
 def plainly_matched(text):
     def digits(match):
@@ -71,6 +92,9 @@ def test_long_runs_take_no_quadratic_time():
         ("My name is Émile Roux.", [("name", "Émile Roux")]),
         ("I typed hunter2, as my password is hunter2.", [("secret", "hunter2")] * 2),
         ("pwd=p@ss-w0rd! username: bob_77", [("account", "bob_77"), ("secret", "p@ss-w0rd!")]),
+        ("Hello World. World peace is the aim of the World Bank.", []),
+        ("Dear Customer, please contact Support. @param x", []),
+        ("Dr Green is in. Ask for Green.", [("name", "Green")] * 2),
         ("The password is wrong. Contact us. See the User Guide, commit 9f8d3be313175c3a.", []),
     ],
 )
@@ -78,12 +102,33 @@ def test_cues_and_distant_mentions_decide(text, expected):
     assert found(text) == expected
 
 
+def hand_written_scores(tagger):
+    """Precision and recall on ``HAND_WRITTEN``, span by span."""
+    truth, guesses = Counter(), Counter()
+    for marked in HAND_WRITTEN:
+        truth.update((marked, text) for text in re.findall(r"\[(.*?)\]", marked))
+        guesses.update((marked, text) for _, text in found(re.sub(r"[][]", "", marked), tagger))
+    return (truth & guesses).total() / guesses.total(), (truth & guesses).total() / truth.total()
+
+
+def test_hand_written_texts_are_labelled_well_and_worse_without_skip_edges():
+    precision, recall = hand_written_scores(default_tagger())
+    chain_only = default_tagger().edge_weights * (np.arange(3) == CHAIN)[:, None, None]
+    assert precision >= 0.9 and recall >= 0.8
+    assert hand_written_scores(replace(default_tagger(), edge_weights=chain_only))[1] < recall - 0.25
+
+
+def test_a_token_whose_labels_tie_is_ordinary():
+    undecided = SkipChainModel(0 * default_tagger().feature_weights, 0 * default_tagger().edge_weights)
+    assert found("Dr. Okafor met Okafor at a@b.example", undecided) == [("email", "a@b.example")]
+
+
 def test_skip_edges_carry_a_label_to_any_number_of_mentions():
     text = "Dear Maria, thanks. " + "Then Maria left. " * 300
     assert found(text) == [("name", "Maria")] * 301
     without_edges = replace(default_tagger(), edge_weights=0 * default_tagger().edge_weights)
     assert len(found(text, without_edges)) <= 1
-    graph = mention_graph(pa.array([text]))
+    graph = mention_graph(pa.array([text]), default_tagger().ordinary_words)
     assert len(graph.kind) < 3 * len(graph.row)
 
 
