@@ -4,11 +4,16 @@
 2. Representatives that agree in a band of their sketches share a bucket. Each is compared, on the full sets,
    with the bucket's most typical member, its *pivot*. That settles a group of near copies of any size.
 3. Members that their pivot does not link may still resemble other members. Counting who else holds their
-   shingles rules out nearly all of them, and the rest are compared exactly in tiles of bounded size.
-4. The confirmed links are followed to connected components.
+   shingles rules out nearly all of them. If many are left, as with pages from one template, they are dealt out
+   to random blocks, each document once, and linked within those; a few such rounds join nearly all that can be.
+4. Only members outside the largest component of their pivot are then compared with all its others, exactly,
+   in tiles of bounded size.
+5. The confirmed links are followed to connected components.
 """
 
 from functools import partial
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,12 @@ BLOCK_SHINGLES = 250_000
 _SHINGLES_PER_DOCUMENT = 500
 _COLUMNS_PER_PRODUCT = 4096
 
+# Random blocks are tried while tiles would copy a member more often than this, and the last round joined enough.
+_AFFORDABLE_COPIES = 2
+_LEAST_PROGRESS = 0.1
+
+_EDGES = "node long, parent long"
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -44,9 +55,10 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept``.
 
     Two documents are linked if their sets' intersection is at least ``min_percent`` of their union. The lowest
-    id of a component is kept. Texts count whole; null ones and those without words link with nothing. Rows that
-    share an id are one document with the links of all its texts. A row without an id links with nothing, has no
-    component and is kept. Other columns are ignored, and an empty table gives an empty result.
+    id of a component is kept. Texts count whole, with about 12 times their bytes in memory; null ones and those
+    without words link with nothing. Rows that share an id are one document with the links of all its texts. A row
+    without an id links with nothing, has no component and is kept. Other columns are ignored, and an empty table
+    gives an empty result.
     ``block_shingles`` shapes the work but not the result.
     """
     split_hot_joins(docs.sparkSession)
@@ -146,28 +158,63 @@ def _links_beside_pivots(checked: DataFrame, sets: DataFrame, min_percent: int,
     common_parts = aggregate(
         _joined(held, common, "shingle", "left_semi"), ["doc_id", "size", "version"], shingles="collect_set(shingle)"
     )
-    hopeful = stored(members.join(common_parts.where(f"100L * size(shingles) >= {min_percent}L * size"), "doc_id"))
-    smallest = aggregate(hopeful, ["pivot"], smallest="min(size)")
-    hopeful = _joined(hopeful, smallest, "pivot").where(_similar("size(shingles)", "size", "smallest", min_percent))
-    tiles = _tiled(hopeful, block_shingles)
-    return map_groups(tiles, ["pivot", "low", "high"], partial(_link_tile, min_percent), "node long, parent long")
+    parts = stored(extend(common_parts, common="size(shingles)").where(f"100L * common >= {min_percent}L * size"))
+    hopeful = members.join(parts.drop("shingles"), "doc_id")
+    hopeful = _joined(hopeful, aggregate(hopeful, ["pivot"], smallest="min(size)"), "pivot")
+    hopeful = hopeful.where(_similar("common", "size", "smallest", min_percent))
+    weighed = extend(hopeful, weight=f"common + {_SHINGLES_PER_DOCUMENT}L", cluster_id="doc_id")
+    members = stored(weighed.drop("common", "size", "smallest"))
+
+    def links_within(placed: DataFrame) -> DataFrame:
+        sent = join_on(placed, parts.hint("merge"), ["doc_id", "version"], "inner")
+        tiles = sent.selectExpr("explode(tiles) AS tile", "doc_id", "size", "shingles")
+        return map_groups(tiles, ["tile"], partial(_link_tile, min_percent), _EDGES)
+
+    to_pivots = members.where("linked").selectExpr("doc_id AS node", "pivot AS parent")
+    found, loose_before = [], inf
+    for attempt in count():
+        blocks = _block_counts(members, block_shingles)
+        copies, loose = blocks.selectExpr("sum(loose * (loose + 2 * tied)) / sum(loose + tied)", "sum(apart)").first()
+        if not copies or copies <= _AFFORDABLE_COPIES or loose > (1 - _LEAST_PROGRESS) * loose_before:
+            return stack_rows([*found, links_within(_all_tiles(members, blocks))])
+        crowding = _joined(members, blocks.where("loose > 1"), "pivot", "left_semi")
+        found.append(stored(links_within(_random_blocks(crowding, block_shingles, attempt))))
+        members, loose_before = stored(_with_components(members, stack_rows([to_pivots, *found]))), loose
+
+
+def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Per pivot with work left, its ``loose`` and ``tied`` blocks, and how many components are still ``apart``."""
 
+    def blocks(which: str) -> str:
+        return f"ceil(sum(if({which}, weight, 0)) / {block_shingles})"
 
-def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each pivot's members out to blocks, and let each block of unlinked ones meet every block in a tile."""
+    sizes = {"rows": "count(*)", "apart": "count(DISTINCT if(linked, NULL, cluster_id))"}
+    counts = aggregate(members, ["pivot"], loose=blocks("NOT linked"), tied=blocks("linked"), **sizes)
+    return counts.where("loose > 0 AND rows > 1")
 
-    def blocks(which: str) -> str:
-        return f"ceil(sum(if({which}, size(shingles) + {_SHINGLES_PER_DOCUMENT}, 0)) / {block_shingles})"
 
-    counts = aggregate(members, ["pivot"], loose=blocks("NOT linked"), tied=blocks("linked"), rows="count(*)")
-    dealt = extend(
-        _joined(members, counts.where("loose > 0 AND rows > 1"), "pivot"),
-        block="if(linked, loose + pmod(xxhash64(doc_id), tied), pmod(xxhash64(doc_id), loose))",
-    )
-    met = dealt.selectExpr("*", "explode(sequence(0, if(linked, loose, loose + tied) - 1)) AS other")
-    return met.selectExpr(
-        "pivot", "least(block, other) AS low", "greatest(block, other) AS high", "doc_id", "size", "shingles"
-    )
+def _random_blocks(members: DataFrame, block_shingles: int, attempt: int) -> DataFrame:
+    """Each document once, in one tile with others that have the same best pivot."""
+    homes = aggregate(members, ["doc_id", "version", "weight"], pivot="max(struct(company, pivot)).pivot")
+    counts = aggregate(homes, ["pivot"], blocks=f"ceil(sum(weight) / {2 * block_shingles})")
+    tile = f"xxhash64(pivot, pmod(xxhash64(doc_id, {attempt}), blocks))"
+    return _joined(homes, counts, "pivot").selectExpr("doc_id", "version", f"array({tile}) AS tiles")
+
+
+def _with_components(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """``members`` with their ``cluster_id``, of which those in the largest of their pivot's now count as ``linked``."""
+    placed = with_cluster_id(members.drop("cluster_id"), "doc_id", edges)
+    sizes = aggregate(placed, ["pivot", "cluster_id"], rows="count(*)")
+    largest = aggregate(sizes, ["pivot"], largest="max(struct(rows, cluster_id)).cluster_id")
+    return extend(_joined(placed, largest, "pivot"), linked="cluster_id = largest").drop("largest")
+
+
+def _all_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal each pivot's members out to blocks, and let each block of unlinked ones meet every block in a tile."""
+    block = "if(linked, loose + pmod(xxhash64(doc_id), tied), pmod(xxhash64(doc_id), loose))"
+    others = "sequence(0, if(linked, loose, loose + tied) - 1)"
+    tiles = f"transform({others}, other -> xxhash64(pivot, least(block, other), greatest(block, other)))"
+    return extend(_joined(members, blocks, "pivot"), block=block).selectExpr("doc_id", "version", f"{tiles} AS tiles")
 
 
 def _link_tile(min_percent: int, tile: pa.Table) -> Columns:

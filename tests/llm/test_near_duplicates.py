@@ -5,13 +5,14 @@ from random import Random
 import numpy as np
 import pytest
 
+from claimloom.llm import near_duplicates
 from claimloom.llm.arrays import mix, offsets_of
 from claimloom.llm.definitions import NEAR_DUPLICATE_COMPONENTS_SQL
 from claimloom.llm.near_duplicates import BLOCK_SHINGLES, _links_beside_pivots, near_duplicate_groups
 from claimloom.llm.queries import near_duplicate_components, read_corpus_table
 from claimloom.llm.sketches import similarity_sketches
 from tests.helpers import assert_rows, frame
-from tests.llm.corpus import ODD_TEXTS, sql_result, words, write_corpus
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, sql_result, words, write_corpus
 
 
 def sketches_of(sets, size):
@@ -72,6 +73,27 @@ def test_members_that_their_pivot_does_not_link_still_meet(spark, block_shingles
     assert {frozenset(link) for link in links.collect()} == {frozenset((low, low + 10)) for low in range(1, 11)}
 
 
+def test_pages_from_one_template_are_joined_without_tiling_them_all(spark, monkeypatch):
+    """Two pages are similar exactly if they agree in at least five of ten slots."""
+    slots = np.random.default_rng(0).integers(6, size=(900, 10))
+    slots[:8] += 6 * np.arange(1, 9)[:, None] * (np.arange(10) < 4)
+    texts = [" ".join(f"w{at}={row[at // 20]}" if at % 20 == 9 else f"w{at}" for at in range(200)) for row in slots]
+    similar, expected = (slots[:, None] == slots).sum(axis=2) >= 5, np.arange(len(slots))
+    while (expected != (lowest := np.where(similar, expected, len(slots)).min(axis=1))).any():
+        expected = lowest
+
+    sent, all_tiles = [], near_duplicates._all_tiles
+
+    def recording(members, blocks):
+        sent.append(all_tiles(members, blocks).selectExpr("sum(size(tiles))").first()[0] / members.count())
+        return all_tiles(members, blocks)
+
+    monkeypatch.setattr(near_duplicates, "_all_tiles", recording)
+    grouped = near_duplicate_groups(documents(spark, texts), block_shingles=40_000)
+    assert by_id(grouped, "component_id") == list(expected)
+    assert len(set(expected)) > 1 and sent[0] < 2
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     rows = [(1, "first"), (2, "second"), (3, "first"), (3, "second"), (None, "first")]
     assert_rows(
