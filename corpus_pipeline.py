@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the other tables.
-All but the last return the columns they were given. Null and empty texts, repeated rows and extra columns pass
-through a stage that keeps them as they are, and no documents give no sequences.
+All but the last return the columns they were given, extra ones included, whatever their names. Every stage works
+on whole texts of any length and takes a null text for an empty one. No documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +21,41 @@ from claimloom.llm.queries import (
     read_corpus_table,
     with_checksums,
 )
-from claimloom.llm.tasks import stored
+from claimloom.llm.tasks import stored_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; one exactly at the threshold stays.
+
+    Only the text decides, so repeated rows stay or go together, with or without an id, and so do all empty texts.
+    """
     model = fit_quality(docs, read_corpus_table(spark, sf_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"))
     return score_quality(_boxed(docs), model).where(f"quality >= {DECISION_THRESHOLD}").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the lowest id."""
+    """Of each group of near copies, keep the document with the lowest id.
+
+    Rows that tie for it are one document and all stay. So do rows without an id, and texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, also where it is covered just to the threshold.
+
+    Only the text decides, so repeated rows stay or go together, with or without an id. Empty texts stay.
+    """
     marked = mark_contamination(_boxed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return marked.where("NOT contaminated").select("row.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date where a text has changed."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date where a text has changed.
+
+    Every row stays, and one without personal data, such as a null text, stays as it is. Of spans that start
+    together the longest gives the mark.
+    """
     changed = F.col("row").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("redacted_text").cast(docs.schema["n_chars"].dataType))
@@ -51,7 +64,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, with their ids, in training sequences."""
+    """Tokenise the documents and place their pieces, with their ids, in training sequences.
+
+    Every row is packed, a repeated one again, and an empty text as the end id alone. Of equally good sequences
+    the fullest is taken.
+    """
     return with_checksums(pack_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT))
 
 
@@ -65,11 +82,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each is written as Parquet and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``.
+
+    Each is written as Parquet, read back for the next, and removed as soon as that one has been written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stored_result(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
