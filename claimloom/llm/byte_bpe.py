@@ -67,7 +67,7 @@ class ByteBpe:
         return binary_array(joined, np.append(start, len(joined))), bounds
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Its best pair of neighbours, and of equal ones the leftmost, is merged while any can."""
+        """The ids of each word. Its best pair, and of equal ones the leftmost, is merged until none can be."""
         data, offsets = binary_parts(words)
         sizes, listed = np.diff(offsets), pa.array(list(self._added), pa.binary())
         apart = (sizes > SHORT_WORD_BYTES) | pc.is_in(words, listed).to_numpy(zero_copy_only=False)

@@ -44,7 +44,9 @@ _PLACE_BITS = np.uint64((1 << 32) - 1)
 _RUNS = "periodic_runs array<struct<start: long, length: long, period: long>>"
 
 
-def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
+def collapse_periodic_runs(
+    docs: DataFrame, min_words: int = MIN_RUN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
     """Add ``periodic_runs``, by ``start`` and then smallest ``period``, and the ``collapsed_text``.
 
     Words are what lies between ASCII white space; they are numbered from 0 and compared exactly. A run counts if
@@ -69,13 +71,13 @@ def run_summaries(collapsed: DataFrame) -> DataFrame:
     """
     more = "best IS NULL OR run.length * best.period > best.length * run.period"
     best = f"aggregate(periodic_runs, get(periodic_runs, 0), (best, run) -> if({more}, run, best))"
-    listed = r"array_join(transform(periodic_runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    lines = r"transform(periodic_runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
     return collapsed.selectExpr("doc_id", "periodic_runs", "collapsed_text", f"{best} AS best").selectExpr(
         "doc_id",
         "bigint(size(periodic_runs)) AS n_runs",
         "best.*",
         "1000 * best.length div best.period AS exponent_milli",
-        f"sha2({listed}, 256) AS runs_sha256",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
         "sha2(collapsed_text, 256) AS collapsed_sha256",
     )
 

@@ -116,7 +116,7 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
 
 
 def component_rows(whitened: DataFrame, model: Whitening, *carried: str) -> DataFrame:
-    """One row per ``whitened`` vector and ``component``, from 1, with ``carried``, ``explained`` and the fit's error."""
+    """A row per ``whitened`` vector and ``component``, from 1, with ``carried`` and the fit's figures."""
     listed = whitened.selectExpr(*carried, "posexplode(whitened) AS (component, whitened)")
     return listed.select(
         *carried,

@@ -85,7 +85,7 @@ def test_known_words_take_their_ids_from_the_lexicon(bpe, library):
 def test_awkward_texts_get_the_ids_of_the_library_with_and_without_a_lexicon(bpe, library, seed):
     random = Random(seed)
     texts = ["".join(random.choices(PIECES, k=random.randint(0, 25))) for _ in range(1500)]
-    texts += ["".join(chr(random.choice([random.randrange(0xD800), random.randrange(0xE000, 0x33000)])) for _ in range(3000))]
+    texts += ["".join(map(chr, random.sample(points, 1500))) for points in (range(0xD800), range(0xE000, 0x33000))]
     texts += ["".join(random.choices("aetn", k=5000)), "=" * 999, " " * 777 + "x", "1" * 48, "1" * 49]
     words = bpe.words(pa.array(texts[:500]))[0].unique()
     for entries in ({}, dict(zip(words.to_pylist(), bpe.merge(words).to_pylist()))):

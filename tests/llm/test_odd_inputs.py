@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.llm.decontamination import mark_contamination
+from claimloom.llm.encoding import encode_texts
 from claimloom.llm.main_text import extract_main_text
 from claimloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from claimloom.llm.packing import pack_documents
+from claimloom.llm.periodic_runs import collapse_periodic_runs
 from claimloom.llm.personal_data import redact_personal_data
 from claimloom.llm.quality_classifier import fit_quality, score_quality
 from claimloom.llm.quality_rules import apply_quality_rules
-from claimloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from claimloom.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER, PACKING_TOKENIZER
 from claimloom.llm.repeated_passages import remove_repeated_passages
 from claimloom.llm.token_counts import count_tokens
 from claimloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,6 +44,8 @@ OPERATORS = {
     "benchmark_matches": (lambda docs: mark_contamination(docs, benchmark(docs), block_bytes=120), []),
     "n_tokens": (lambda docs: count_tokens(docs, COUNTING_TOKENIZER), 0),
     "quality": (lambda docs: score_quality(docs, fit_quality(docs, labels(docs), "mark")), None),
+    "ids": (lambda docs: encode_texts(docs, ENCODING_TOKENIZER), b""),
+    "collapsed_text": (collapse_periodic_runs, ""),
     "kept": (apply_quality_rules, False),
 }
 

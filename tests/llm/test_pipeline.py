@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimloom.llm.queries import PACKING_TOKENIZER, read_corpus_table
-from claimloom.llm.tasks import stored
+from claimloom.llm.tasks import prepare_workers, stored
+from claimloom.sources import storage
+from tests.helpers import assert_rows, frame
 from tests.llm.corpus import prose, words, write_corpus
 from tests.llm.test_tokens import library_ids
 
@@ -35,8 +37,23 @@ def test_each_stage_drops_or_changes_its_own_cases_and_nothing_else(spark, tmp_p
         docs = kept
 
 
-def test_the_sequences_hold_the_redacted_texts_that_are_left(spark, tmp_path):
+def test_empty_long_repeated_and_nameless_rows_pass_every_stage(spark, tmp_path):
+    folder = write_corpus(tmp_path, TEXTS, LABELS, [ITEM])
+    long = " ".join(prose(seed, 90) for seed in range(1000, 2000))
+    odd = [(900, ""), (901, long), (902, prose(300)), (902, prose(300)), (None, CLEAN[9])]
+    docs = frame(spark, "doc_id long, text string", [*enumerate(TEXTS), *odd, (903, f"{long} more")]).coalesce(2)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, folder))
+    sizes = (len(ids) + 1 for ids in library_ids(PACKING_TOKENIZER, [text for _, text in odd]))
+    first_pieces = docs.where("start = 0 AND (doc_id IS NULL OR doc_id >= 900)").select("doc_id", "doc_tokens")
+    assert_rows(first_pieces, [(doc_id, size) for (doc_id, _), size in zip(odd, sizes)])
+
+
+def test_the_sequences_hold_the_redacted_texts_that_are_left_and_no_other_table_is(spark, tmp_path, monkeypatch):
+    prepare_workers(spark)
+    monkeypatch.setattr(storage, "_shared_root", lambda spark: f"{tmp_path}/scratch")
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, TEXTS, LABELS, [ITEM])).toArrow().sort_by("start")
+    assert len(list((tmp_path / "scratch").iterdir())) == 1
     packed = {}
     for piece in pieces.to_pylist():
         packed.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())

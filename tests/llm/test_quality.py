@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from random import Random
+from string import ascii_uppercase, digits, punctuation
 from zlib import crc32
 
 import numpy as np
@@ -10,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from claimloom.llm import word_vectors
+from claimloom.llm.arrays import hash_spans
 from claimloom.llm.definitions import QUALITY_RULE_VERDICTS_SQL
-from claimloom.llm.quality_classifier import fit_network, fit_temperature
+from claimloom.llm.quality_classifier import fit_network, fit_quality, fit_temperature, score_quality
 from claimloom.llm.quality_rules import MEASURES, RULES, apply_quality_rules, plan_cascade
 from claimloom.llm.queries import quality_rule_verdicts, quality_scores, read_corpus_table
 from claimloom.llm.training import labelled_sample, sigmoid
@@ -42,6 +44,43 @@ def test_words_with_like_neighbours_get_like_vectors_in_any_partitioning(spark):
     assert likeness[0, 1] > 0.95 and likeness[0, 2] < 0.5
 
 
+def plain_words(text):
+    """Each word's table row, and the index vectors that it gives to the word after it and to that before it."""
+    signs = re.escape(punctuation)
+    for word in re.findall(rf"[{signs}]+|[^{signs}\x20\x09-\x0D]+", text or ""):
+        data = np.frombuffer(word.encode(), np.uint8)
+        hashed = int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
+        kind = sum(kind for kind, ends in enumerate([ascii_uppercase, digits, punctuation], 1) if word[-1] in ends)
+        sizes, index_vectors = [24576, 4096, 2048, 2048], np.zeros((2, DIMENSIONS))
+        for entry, byte in enumerate(hashed.to_bytes(8, "little")[:4]):
+            index_vectors[entry // 2, byte // 2 % DIMENSIONS] += 1 if byte % 2 else -1
+        yield sum(sizes[:kind]) + (hashed >> 32) * sizes[kind] // 2**32, *index_vectors
+
+
+def test_vectors_pooling_and_scores_equal_a_word_by_word_version(spark):
+    texts = [*ODD_TEXTS, *BREAKS_ONE_RULE.values(), *map(prose, range(20))]
+    split = [list(plain_words(text)) for text in texts]
+    sums, times = np.zeros((word_vectors.ROWS, DIMENSIONS)), np.zeros((word_vectors.ROWS, 1))
+    for own in split:
+        np.add.at(times, [row for row, _, _ in own], 1)
+        for (left, onward, _), (right, _, backward) in zip(own, own[1:]):
+            sums[right] += onward
+            sums[left] += backward
+    centred = sums - times * sums.sum(axis=0) / times.sum()
+    vectors = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-6)
+
+    docs = documents(spark, texts)
+    model = fit_quality(docs, docs.selectExpr("doc_id", f"int(doc_id >= {len(texts) - 20}) AS quality"))
+    np.testing.assert_allclose(model.word_vectors, vectors, atol=1e-5)
+    net, expected = model.network, []
+    for own in (vectors[[row for row, _, _ in own]] for own in split):
+        totals = np.r_[own.sum(axis=0), (own[1:] * own[:-1]).sum(), (own[2:] * own[:-2]).sum()]
+        inputs = (np.r_[totals / (len(own) + 16), np.log(1 + len(own))] - net.mean) / net.scale
+        hidden = [max(inputs @ weights + bias, 0) for weights, bias in zip(net.hidden_weights.T, net.hidden_bias)]
+        expected.append(1 / (1 + np.exp(-(hidden @ net.output_weights + net.output_bias.item()) / net.temperature)))
+    assert by_id(score_quality(docs, model), "quality") == pytest.approx(expected, abs=1e-4)
+
+
 def test_pooling_a_long_text_in_steps_changes_nothing(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(word_vectors.ROWS, DIMENSIONS)).astype(np.float32)
     texts = pa.array([prose(1, 100), "", "one", prose(2, 15)])
