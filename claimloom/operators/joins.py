@@ -56,7 +56,9 @@ def with_match_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], fla
     return extend(join_on(rows, found, keys), **{flag: f"{flag} IS NOT NULL"})
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], known: KeyStatistics | None = None) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], known: KeyStatistics | None = None
+) -> DataFrame:
     """A left ``join_on`` whose right side may hold any number of rows for one key.
 
     Adaptive execution cannot split that side. So the right rows of a crowded key are dealt out to

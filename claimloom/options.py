@@ -87,7 +87,7 @@ class RuleSettings:
 
     def of_stage(self, stage: str) -> dict[str, list[str] | date]:
         """The settings that the stage 'legacy', 'current' or 'quality' depends on. A list's order is not one."""
-        own = {setting.name: getattr(self, setting.name) for setting in fields(self) if setting.metadata["stage"] == stage}
+        own = {item.name: getattr(self, item.name) for item in fields(self) if item.metadata["stage"] == stage}
         return {name: sorted(value) if isinstance(value, tuple) else value for name, value in own.items()}
 
 

@@ -84,6 +84,7 @@ class HandLinking:
     def _totals(self) -> DataFrame:
         totals = self.current.external_totals()
         fits = aggregate(self._candidates, EXTERNAL_CLAIM, rows="sum(rows)", hits="count_if(hit)")
-        states = [("rows IS NULL", "unmatched"), ("rows = 1", "linked"), ("hits = 0", "unnamed"), ("hits = 1", "by_hand")]
+        states = [("rows IS NULL", "unmatched"), ("rows = 1", "linked")]
+        states += [("hits = 0", "unnamed"), ("hits = 1", "by_hand")]
         stated = extend(totals.join(fits, EXTERNAL_CLAIM, "left"), state=first_label(states, "'conflict'"))
         return materialize(stated.select(*totals.columns, "state"))

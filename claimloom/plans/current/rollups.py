@@ -64,7 +64,9 @@ def _is_foldable(rules: RuleSettings) -> str:
     return f"additional AND NOT contribution AND {one_of('outcome', rules.folded_outcomes)}"
 
 
-def with_siblings(benefits: DataFrame, rules: RuleSettings = DEFAULT_RULES, origin: DataFrame | None = None) -> DataFrame:
+def with_siblings(
+    benefits: DataFrame, rules: RuleSettings = DEFAULT_RULES, origin: DataFrame | None = None
+) -> DataFrame:
     """Add all that folding and its notes need to know about the other benefits of the same case.
 
     An additional benefit is ``folded`` if it was decided along with a core benefit.

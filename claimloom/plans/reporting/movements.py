@@ -33,7 +33,7 @@ def half_year_movements(claims: DataFrame, first: date, last: date, rules: RuleS
 
     A claim is decided once it has a decided outcome and a decision date, but not before it was notified.
     """
-    groups = {"admitted": rules.paying_outcomes, "declined": rules.decline_outcomes, "withdrawn": rules.withdraw_outcomes}
+    groups = dict(admitted=rules.paying_outcomes, declined=rules.decline_outcomes, withdrawn=rules.withdraw_outcomes)
     decision = first_label((one_of("outcome", outcomes), name) for name, outcomes in groups.items())
     dated = extend(
         claims.where("notified_date IS NOT NULL"),

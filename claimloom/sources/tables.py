@@ -12,7 +12,13 @@ from claimloom.session import run_together
 from claimloom.sources.records import read_records, split_fields, unescaped
 from claimloom.sources.schemas import BOUND_CLAIMS, CLAIM_REGISTER, TEXT, declare, types_of
 from claimloom.sources.staging import place_for, replacing, require_only_output
-from claimloom.sources.statistics import KeyStatistics, keep_statistics, kept_statistics, materialize_measured, measuring
+from claimloom.sources.statistics import (
+    KeyStatistics,
+    keep_statistics,
+    kept_statistics,
+    materialize_measured,
+    measuring,
+)
 from claimloom.sources.storage import exists, has_large_file, materialize, scratch_scope
 
 # RFC 4180 with a header. Nothing is trimmed, and null is an empty field.
@@ -201,7 +207,7 @@ def read_measured(
 ) -> tuple[DataFrame, KeyStatistics]:
     """``read_published``, with the statistics that were kept with the table.
 
-    Without them, CSV is parsed once into a scratch table, which measures ``keys``. Parquet has its count in its footers.
+    Without them, CSV is measured while it is parsed into a scratch table, and Parquet is counted by its footers.
     """
     rows = read_published(spark, location, schema)
     if is_csv(location):

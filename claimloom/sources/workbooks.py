@@ -59,7 +59,8 @@ class Worksheets:
         require_location(spark, source.location)
         unpacked = materialize(_unpacked(spark, source))
         filled = r"exists(cells, cell -> btrim(cell.value, ' \t') != '')"
-        first = {"header_no": f"min(if({filled}, line_no, NULL))", "cells": f"min_by(cells, if({filled}, line_no, NULL))"}
+        place = f"if({filled}, line_no, NULL)"
+        first = {"header_no": f"min({place})", "cells": f"min_by(cells, {place})"}
         headers = aggregate(unpacked, [*SHEET, "worksheet"], **first, fault="min(fault)")
         names = f"transform(cells, cell -> {without_white_space('cell.value')})"
         self.headers = materialize(extend(headers, names=names).drop("cells"))

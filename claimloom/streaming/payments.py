@@ -40,7 +40,11 @@ def benefit_payments(
 
 
 def batch_totals(
-    lines: DataFrame, headers: DataFrame, benefits: DataFrame, dates: ReportingDates, rules: RuleSettings = DEFAULT_RULES
+    lines: DataFrame,
+    headers: DataFrame,
+    benefits: DataFrame,
+    dates: ReportingDates,
+    rules: RuleSettings = DEFAULT_RULES,
 ) -> DataFrame:
     """The totals of one stored batch of ``lines``, for which the standing tables are first cut to its keys."""
     headed = lines_with_headers(lines, matching_batch(headers, lines, ["payment_name"]), rules)

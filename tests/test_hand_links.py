@@ -13,7 +13,7 @@ from tests.test_worked_examples import benefit
 
 
 def test_each_total_is_attached_once_or_listed_and_a_rerun_leaves_no_stale_exceptions(spark, tmp_path):
-    numbers = {"a": "sole", "b1": "hand", "b2": "hand", "c1": "both", "c2": "both", "d1": "idle", "d2": "idle", "e": None}
+    numbers = dict(a="sole", b1="hand", b2="hand", c1="both", c2="both", d1="idle", d2="idle", e=None)
     benefits = [benefit(name, name, "Life Cover", 1, external_claim=number) for name, number in numbers.items()]
     totals = {"sole": 1, "hand": 20, "both": 300, "idle": 4000, "nobody": 50000}
     folder = write_extracts(

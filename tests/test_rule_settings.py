@@ -60,9 +60,10 @@ def test_each_list_of_outcomes_reaches_its_rules(spark):
     claims = [registered("1", outcome=name, amount_paid=amount, benefit_amount=1) for name, amount in paid.items()]
     register = extract(spark, "claim_register", *claims)
     edited = DEFAULT_RULES.edited(**{f"{name}_outcomes": [name] for name in lists}, earliest_date=date.max)
-    before, after = (findings(register, all_rules(rules)).select("row_no", "rule_no") for rules in (DEFAULT_RULES, edited))
+    before, after = (findings(register, all_rules(rules)) for rules in (DEFAULT_RULES, edited))
     too_early = [(row, rule) for row in range(1, 6) for rule in (30, 31)]
-    assert_rows(after.exceptAll(before), [(1, 20), (2, 20), (3, 21), (4, 21), (5, 21), (5, 13), *too_early])
+    new = after.exceptAll(before).select("row_no", "rule_no")
+    assert_rows(new, [(1, 20), (2, 20), (3, 21), (4, 21), (5, 21), (5, 13), *too_early])
 
 
 @pytest.fixture(scope="module")
@@ -95,15 +96,17 @@ def test_the_report_shows_what_each_edit_shifts(compared):
         ("outcome", "Needs Investigation", "2", "2", "5.00", "0.00"),
         ("outcome", "Under Assessment", "0", "1", "0.00", "5.00"),
     ]
-    members = ({row["member_number"] for row in csv_rows(compared / f"out/{run}/bind/bound_claims.csv")} for run in ("before", "after"))
-    assert list(members) == [{"", "3"}, {"", "1", "2"}]
+    runs = (csv_rows(compared / f"out/{run}/quality/checked_claims.csv") for run in ("before", "after"))
+    assert [{row["member_number"] for row in rows} for rows in runs] == [{"", "3"}, {"", "1", "2"}]
 
 
 def test_an_edit_redoes_only_its_stages_and_never_touches_the_first_run(spark, compared, caplog, monkeypatch):
+    extracts = Extracts(spark, f"{compared}/in")
+
     def rebuilt(**edits):
         caplog.clear()
         with caplog.at_level("INFO", "claimloom"):
-            shifts = run_rule_impact_job(Extracts(spark, f"{compared}/in"), f"{compared}/out", DEFAULT_RULES.edited(**edits))
+            shifts = run_rule_impact_job(extracts, f"{compared}/out", DEFAULT_RULES.edited(**edits))
         return {line.partition("/out/")[2] for line in caplog.messages if line.startswith("Building")}, shifts
 
     first_run = files(compared / "out/before")

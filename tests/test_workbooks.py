@@ -12,8 +12,8 @@ import pytest
 from claimloom.cli import main
 from claimloom.functions.dates import SHEET_EPOCH
 from claimloom.jobs.loads import run_workbook_load
-from claimloom.plans.current.payments import external_totals
 from claimloom.periods import EXTERNAL_DATES
+from claimloom.plans.current.payments import external_totals
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import BIGINT, DATE, MONEY, TEXT, WORKBOOK_PAYMENTS, declare
@@ -33,7 +33,8 @@ def cell(value):
     if isinstance(value, str):
         escaped = re.sub("[\x00-\x08\x0b-\x1f]", lambda found: f"_x{ord(found[0]):04X}_", escape(value))
         return f'<c t="inlineStr"><is><t>{escaped}</t></is></c>'
-    return "<c/>" if value is None else f"<c><v>{(value - SHEET_EPOCH).days if isinstance(value, date) else value}</v></c>"
+    number = (value - SHEET_EPOCH).days if isinstance(value, date) else value
+    return "<c/>" if value is None else f"<c><v>{number}</v></c>"
 
 
 def write_workbook(path, sheets, shared="", properties=""):
@@ -94,7 +95,8 @@ def test_mixed_cells_are_typed_by_their_column(spark, tmp_path):
 
 def test_a_missing_worksheet_or_column_stops_the_load_before_it_writes(spark, tmp_path):
     def load(*sheets):
-        run_workbook_load(spark, Workbooks(f"{tmp_path}/in", sheets), f"{tmp_path}/out", declare(amount=MONEY, tax=MONEY))
+        source = Workbooks(f"{tmp_path}/in", sheets)
+        run_workbook_load(spark, source, f"{tmp_path}/out", declare(amount=MONEY, tax=MONEY))
 
     (tmp_path / "in").mkdir()
     with pytest.raises(InputError, match="there is no workbook"):
@@ -117,26 +119,27 @@ def test_a_missing_worksheet_or_column_stops_the_load_before_it_writes(spark, tm
 def test_worksheets_are_chosen_by_name_or_position_and_each_loaded_once(spark, tmp_path):
     rows = [WORKBOOK_PAYMENTS.names, [5], [5]]
     book = write_workbook(tmp_path / "a.xlsx", {"Notes": [["Read me"]], "July": rows, "2019": rows[:2]})
-    main(["load-workbooks", "--workbooks", book, "--sheet=2", "--sheet=July", "--sheet=2019", "--output", str(tmp_path)])
+    sheets = ["--sheet=2", "--sheet=July", "--sheet=2019"]
+    main(["load-workbooks", "--workbooks", book, *sheets, "--output", str(tmp_path)])
     loaded = spark.read.parquet(f"{tmp_path}/workbook_payments.parquet")
     assert_rows(loaded.select("source", "row_no"), [("July", 5), ("July", 5), ("2019", 5)])
 
 
 def test_the_hand_kept_reports_read_the_same_from_workbooks_as_from_their_tables(spark, sample, tmp_path):
     names = ["claim_types", "outcomes", "key_map", "regulator1", "sheet_payments", "external_payments", "membership"]
-    stored, sheets = {}, {}
-    for name in names:
-        rows = pq.read_table(f"{sample}/{REPORTS[name].table}.parquet").to_pylist()
-        rows = sorted((row for row in rows if REPORTS[name].tag.items() <= row.items()), key=lambda row: row.get("row_no", 0))
-        stored[name] = [[row[column] for column in REPORTS[name].columns] for row in rows]
-        sheets[name] = [REPORTS[name].columns, *stored[name]]
+
+    def rows_of(report, table):
+        own = [row for row in table.to_pylist() if report.tag.items() <= row.items()]
+        own.sort(key=lambda row: row.get("row_no", 0))
+        return [[row[column] for column in report.columns] for row in own]
+
+    stored = {name: rows_of(REPORTS[name], pq.read_table(f"{sample}/{REPORTS[name].table}.parquet")) for name in names}
+    sheets = {name: [REPORTS[name].columns, *rows] for name, rows in stored.items()}
     book = write_workbook(tmp_path / "kept.xlsx", sheets)
     extracts = Extracts(spark, sample, workbooks={name: Workbooks(book, (name,)) for name in names})
     extracts.check({REPORTS[name].table for name in names})
     for name, rows in stored.items():
-        report = REPORTS[name]
-        found = [row for row in extracts[report.table].toArrow().to_pylist() if report.tag.items() <= row.items()]
-        found = [[row[column] for column in report.columns] for row in sorted(found, key=lambda row: row.get("row_no", 0))]
+        found = rows_of(REPORTS[name], extracts[REPORTS[name].table].toArrow())
         tidied = [[value.strip(" \t") or None if isinstance(value, str) else value for value in row] for row in rows]
         tidied = [row for row in tidied if row != [None] * len(row)]
         assert_rows(found, tidied)
