@@ -143,7 +143,7 @@ def test_the_hand_kept_reports_read_the_same_from_workbooks_as_from_their_tables
         tidied = [[value.strip(" \t") or None if isinstance(value, str) else value for value in row] for row in rows]
         tidied = [row for row in tidied if row != [None] * len(row)]
         assert_rows(found, tidied)
-        assert found == tidied or "row_no" not in extracts[report.table].columns
+        assert found == tidied or "row_no" not in extracts[REPORTS[name].table].columns
 
 
 def test_payments_take_their_worksheet_s_name_and_their_date_cells_count(spark, tmp_path):
