@@ -28,9 +28,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.logic import let
 from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, sliding, text_bytes, true_runs
 from claimloom.llm.burrows_wheeler import repeated_starts
-from claimloom.llm.tasks import Columns, map_slices, stored, stored_result, with_computed
+from claimloom.llm.tasks import Columns, map_slices, stored, stored_result
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.joins import join_on
 from claimloom.session import split_hot_joins
@@ -46,7 +47,7 @@ HOME_BYTES = 4096
 CROWDED_BYTES = 128 * 1024
 
 # Homes are indexed together until they fill a block.
-BLOCK_BYTES = 768 * 1024
+BLOCK_BYTES = 384 * 1024
 
 _WINDOWS_PER_STEP = 1 << 16
 _SEGMENTS_REMEMBERED = 1 << 18
@@ -70,26 +71,17 @@ def remove_repeated_passages(
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
     split_hot_joins(docs.sparkSession)
-    text = "CAST(coalesce(string(text), '') AS binary)"
-    keyed = docs.selectExpr(
-        "xxhash64(doc_id) AS key_high", f"xxhash64({text}) AS key_low", f"{text} AS text", "1 AS copies"
-    )
+    text, boxed = "CAST(coalesce(string(row.text), '') AS binary)", docs.selectExpr("struct(*) AS row")
+    keyed = extend(boxed, key_high="xxhash64(row.doc_id)", key_low=f"xxhash64({text})", text=text, copies="1")
     anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
 
-    def runs_per_text() -> DataFrame:
-        found = _repeated_runs(keyed, min_length, anchor_lengths, crowded_bytes)
-        return aggregate(found, _KEY, runs="sort_array(collect_set(struct(first, last)))")
-
-    listed = stored_result(docs.sparkSession, runs_per_text)
-    theirs = (listed["key_high"] == F.xxhash64(docs["doc_id"])) & (listed["key_low"] == F.expr(f"xxhash64({text})"))
-    cut = with_computed(
-        docs.join(listed, theirs, "left"),
-        partial(_without_runs, min_length),
-        "removed_spans array<struct<start: long, end: long>>, kept_bytes binary",
-        F.expr(text),
-        listed["runs"],
-    )
-    return cut.drop(*(listed[name] for name in listed.columns))
+    def spans_per_text() -> DataFrame:
+        return _covered_spans(_repeated_runs(keyed.drop("row"), min_length, anchor_lengths, crowded_bytes), min_length)
+
+    listed = keyed.join(stored_result(docs.sparkSession, spans_per_text), _KEY, "left")
+    cut = extend(listed, kept_bytes=_kept_bytes(text))
+    row = F.col("row").withField("removed_spans", F.expr("coalesce(removed_spans, array())"))
+    return cut.select(row.withField("kept_bytes", F.col("kept_bytes")).alias("row")).select("row.*")
 
 
 def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:
@@ -131,7 +123,8 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
 
     found = search(distinct(segments.where("NOT crowded")).repartition("home").sortWithinPartitions("home"))
     if longer and not (crowded := segments.where("crowded")).isEmpty():
-        found = found.union(_repeated_runs(stored(distinct(crowded).drop("home")), length, longer, crowded_bytes))
+        again = stored(distinct(crowded).drop("home"))
+        found = found.union(_repeated_runs(again, length, longer, crowded_bytes))
     placed = segments.join(found, _KEY).selectExpr(
         "owner_high AS key_high", "owner_low AS key_low", "offset + first AS first", "offset + last AS last"
     )
@@ -218,16 +211,21 @@ def _search_block(length: int, segments: list[dict]) -> Columns:
     return *keys, start - offsets[owner], end - 1 - offsets[owner]
 
 
-def _without_runs(length: int, texts: pa.Array, runs: pa.Array) -> Columns:
-    """Each text's removed spans and remaining bytes, given its sorted runs of repeated windows."""
-    removed, kept = [], []
-    for text, own in zip(texts.to_pylist(), runs.to_pylist()):
-        cuts = []
-        for run in own or ():
-            if cuts and run["first"] <= cuts[-1]:
-                cuts[-1] = max(cuts[-1], run["last"] + length)
-            else:
-                cuts += run["first"], run["last"] + length
-        removed.append(list(zip(cuts[::2], cuts[1::2])))
-        kept.append(b"".join(text[start:end] for start, end in zip([0, *cuts[1::2]], [*cuts[::2], len(text)])))
-    return removed, kept
+def _covered_spans(runs: DataFrame, length: int) -> DataFrame:
+    """Per text, the ``removed_spans``: the maximal stretches that its ``runs`` of repeated windows cover.
+
+    With starts and ends sorted apart, a stretch ends wherever the next start lies beyond the end before it.
+    """
+    starts, ends = (f"sort_array(collect_list(bigint({place})))" for place in ("first", f"last + {length}"))
+    opening = "filter(starts, (start, at) -> (start <= get(ends, at - 1)) IS NOT TRUE)"
+    closing = "filter(ends, (end, at) -> (get(starts, at + 1) <= end) IS NOT TRUE)"
+    spans = f"zip_with({opening}, {closing}, (start, end) -> named_struct('start', start, 'end', end))"
+    return aggregate(runs, _KEY, starts=starts, ends=ends).selectExpr(*_KEY, f"{spans} AS removed_spans")
+
+
+def _kept_bytes(text: str) -> str:
+    """SQL for the bytes of ``text`` around its ``removed_spans``. Casting to text and back changes no byte."""
+    start = "coalesce(get(removed_spans, at - 1).end, 0)"
+    before = f"transform(removed_spans, (span, at) -> string(substring(whole, {start} + 1, span.start - {start})))"
+    joined = f"binary(array_join({before}, '')) || substring(whole, element_at(removed_spans, -1).end + 1)"
+    return f"if(removed_spans IS NULL, {text}, {let('whole', text, joined)})"
