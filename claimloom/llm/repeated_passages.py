@@ -15,6 +15,8 @@ An anchor with too many bytes for one home is *crowded*. Its distinct runs go th
 anchors, and at last with the window itself as the anchor. No home can then be crowded, for all its segments are
 parts of one short text. That last pass indexes each text alone as well, and so need send a window only once per
 text, however often a periodic text repeats it.
+
+The corpus is shuffled once, into stored buckets. The segments to cut and the spans to remove both travel to those.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.logic import let
 from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, sliding, text_bytes, true_runs
 from claimloom.llm.burrows_wheeler import repeated_starts
-from claimloom.llm.tasks import Columns, map_slices, stored, stored_result
+from claimloom.llm.tasks import Columns, map_slices, stored, stored_by, stored_result
 from claimloom.operators.columns import aggregate, extend
 from claimloom.operators.joins import join_on
 from claimloom.session import split_hot_joins
@@ -72,18 +74,28 @@ def remove_repeated_passages(
         raise ValueError("min_length must be at least 2")
     split_hot_joins(docs.sparkSession)
     text, boxed = "CAST(coalesce(string(row.text), '') AS binary)", docs.selectExpr("struct(*) AS row")
-    keyed = extend(boxed, key_high="xxhash64(row.doc_id)", key_low=f"xxhash64({text})", text=text, copies="1")
+    named = extend(boxed, key=f"struct(xxhash64(row.doc_id) AS key_high, xxhash64({text}) AS key_low)")
+    keyed = stored_by(named, "key").selectExpr("*", "key.*", f"{text} AS text", "1 AS copies")
     anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
 
     def spans_per_text() -> DataFrame:
         return _covered_spans(_repeated_runs(keyed.drop("row"), min_length, anchor_lengths, crowded_bytes), min_length)
 
-    listed = keyed.join(stored_result(docs.sparkSession, spans_per_text), _KEY, "left")
+    listed = _beside(keyed, stored_result(docs.sparkSession, spans_per_text), "left")
     cut = extend(listed, kept_bytes=_kept_bytes(text))
     row = F.col("row").withField("removed_spans", F.expr("coalesce(removed_spans, array())"))
     return cut.select(row.withField("kept_bytes", F.col("kept_bytes")).alias("row")).select("row.*")
 
 
+def _with_key(rows: DataFrame) -> DataFrame:
+    return extend(rows, key=f"struct({', '.join(_KEY)})")
+
+
+def _beside(texts: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join on the one column ``key``, by which the corpus is stored, so that only the ``others`` are shuffled."""
+    return texts.join(_with_key(others).drop(*_KEY).hint("merge"), "key", how)
+
+
 def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:
     """The ``first`` and ``last`` start of each run of repeated windows in ``texts``, which stand for ``copies``."""
     anchor_length, *longer = anchor_lengths
@@ -108,7 +120,7 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
     )
     segments = stored(
         map_slices(
-            texts.join(routes, _KEY),
+            _beside(texts, routes, "inner"),
             partial(_cut_segments, length),
             "owner_high long, owner_low long, copies int, offset int, home long, crowded boolean, "
             "key_high long, key_low long, text binary",
@@ -123,7 +135,7 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
 
     found = search(distinct(segments.where("NOT crowded")).repartition("home").sortWithinPartitions("home"))
     if longer and not (crowded := segments.where("crowded")).isEmpty():
-        again = stored(distinct(crowded).drop("home"))
+        again = _with_key(stored(distinct(crowded).drop("home")))
         found = found.union(_repeated_runs(again, length, longer, crowded_bytes))
     placed = segments.join(found, _KEY).selectExpr(
         "owner_high AS key_high", "owner_low AS key_low", "offset + first AS first", "offset + last AS last"

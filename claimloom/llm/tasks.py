@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.llm.arrays import changes, offsets_of
-from claimloom.sources.storage import materialize_result, shared_file
+from claimloom.sources.storage import materialize_result, shared_file, shuffle_partitions
 
 # Texts are worked on in slices of about this size, so that the temporary arrays stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
@@ -47,12 +47,17 @@ def stored(rows: DataFrame) -> DataFrame:
     return stored_result(rows.sparkSession, lambda: rows)
 
 
-def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def stored_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, ``stored`` in buckets of a ``key`` without hot values. No join on it shuffles them again."""
+    return stored_result(rows.sparkSession, lambda: rows.repartition(shuffle_partitions(rows.sparkSession), key), key)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame], bucket_by: str | None = None) -> DataFrame:
     """What ``build`` returns, ``stored``, without the scratch tables that it needed on the way."""
     earlier = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize_result(spark, build)
+        return materialize_result(spark, build, bucket_by)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
 

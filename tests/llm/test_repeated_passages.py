@@ -12,7 +12,7 @@ import pytest
 from claimloom.llm.burrows_wheeler import bounded_common_prefixes, sorted_rotations
 from claimloom.llm.queries import repeated_passage_removal
 from claimloom.llm.repeated_passages import CROWDED_BYTES, remove_repeated_passages
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, shuffled_columns
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts
 
 
@@ -73,3 +73,8 @@ def test_the_query_equals_brute_force(spark, sample):
     ]
     assert any(0 < row[2] < row[1] for row in expected)
     assert_rows(repeated_passage_removal(spark, sample), expected)
+
+
+def test_the_spans_travel_to_the_stored_corpus_and_not_the_other_way(spark):
+    result = remove_repeated_passages(documents(spark, ["the same", "the same"]), 5)
+    assert shuffled_columns(result) == [{"key_high", "key_low", "removed_spans"}]
