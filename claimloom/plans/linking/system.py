@@ -7,9 +7,10 @@ from claimloom.periods import DEFAULT_DATES, ReportingDates
 from claimloom.plans.current.system import CURRENT_TABLES, CurrentSystem
 from claimloom.plans.legacy.system import LEGACY_TABLES, LegacySystem
 from claimloom.plans.linking.binding import Binding
-from claimloom.plans.linking.key_map import clean_links
+from claimloom.plans.linking.key_map import BENEFIT, clean_links
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
+from claimloom.sources.statistics import KeyStatistics, materialize_measured
 from claimloom.sources.storage import materialize
 
 BOUND_TABLES = tuple(dict.fromkeys([*LEGACY_TABLES, *CURRENT_TABLES, "claim_links"]))
@@ -30,11 +31,11 @@ def build_binding(
     legacy = LegacySystem(extracts, dates, scheme_list, options.rules)
     current = CurrentSystem(extracts, dates, options)
 
-    def current_claims() -> DataFrame:
+    def current_claims() -> tuple[DataFrame, KeyStatistics]:
         claims = current.claims(current.noted_folds(paid))
-        return materialize(current.externally_paid(claims) if options.external_payments else claims)
+        return materialize_measured(current.externally_paid(claims) if options.external_payments else claims, BENEFIT)
 
-    tables = run_together(
+    legacy_claims, (claims, statistics) = run_together(
         extracts.spark, lambda: materialize(legacy.claims(drop_excluded=options.drop_excluded)), current_claims
     )
-    return Binding(*tables, clean_links(extracts["claim_links"]))
+    return Binding(legacy_claims, claims, clean_links(extracts["claim_links"]), statistics)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from claimloom.catalog import QUERIES
+from claimloom.operators import buckets
 from claimloom.operators.buckets import KeyedTable, looked_up
 from claimloom.operators.groups import with_group_facts
 from claimloom.operators.joins import broadcast_if_small, fan_out_join, join_on
@@ -127,7 +128,8 @@ def scans(spark, name, folder):
         return store(session, lambda: rows, *layout)
 
     with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        monkeypatch.setattr(storage, "materialize_result", recording)
+        for module in (storage, buckets):
+            monkeypatch.setattr(module, "materialize_result", recording)
         plans.append(plan_of(QUERIES[name](spark, folder)))
     return Counter(re.findall(r"/(\w+)\.parquet", "".join(plans)))
 
