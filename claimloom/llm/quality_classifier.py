@@ -28,7 +28,10 @@ _WEIGHT_DECAY = 1e-3
 
 @dataclass(frozen=True)
 class Network:
-    """Two layers with a rectifier between them, on standardised inputs."""
+    """Two layers with a rectifier between them, on standardised inputs.
+
+    The last input, the length, counts only up to the ``longest`` seen in training. Nothing is known beyond that.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
@@ -37,9 +40,11 @@ class Network:
     output_weights: np.ndarray
     output_bias: np.ndarray
     temperature: float = 1.0
+    longest: float = np.inf
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The calibrated log odds of label 1."""
+        inputs = np.column_stack([inputs[:, :-1], np.minimum(inputs[:, -1], self.longest)])
         hidden = np.maximum((inputs - self.mean) / self.scale @ self.hidden_weights + self.hidden_bias, 0)
         return (hidden @ self.output_weights + self.output_bias) / self.temperature
 
@@ -76,7 +81,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, the probability that the text has label 1.
 
-    Texts are pooled whole. Equal texts score alike, and so do all without words, null ones included.
+    Texts are pooled whole, and none is marked down for being longer than all labelled ones. Equal texts score
+    alike, and so do all without words, null ones included.
     Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
     Other columns pass through, unless they have the name of an added one.
     """
@@ -95,7 +101,7 @@ def fit_network(inputs: np.ndarray, label: np.ndarray) -> Network:
         prior = np.log([(ones + 1) / (len(label) - ones + 1)])
         return Network(np.zeros(1), np.ones(1), np.zeros((inputs.shape[1], 1)), np.zeros(1), np.zeros(1), prior)
     aside = np.where(label == 1, np.cumsum(label), np.cumsum(1 - label)) % CALIBRATION_EVERY == 0
-    network = _trained(inputs[~aside], label[~aside])
+    network = replace(_trained(inputs[~aside], label[~aside]), longest=inputs[:, -1].max())
     return replace(network, temperature=fit_temperature(network.logits(inputs[aside]), label[aside]))
 
 
