@@ -121,7 +121,10 @@ def _as_money(text: str) -> str:
 
 
 def _unpacked(spark: SparkSession, source: Workbooks) -> DataFrame:
-    """The rows of the chosen sheets, one more without cells for each sheet, and one for each ``fault``."""
+    """The rows of the chosen sheets, one more without cells for each sheet, and one for each ``fault``.
+
+    Workbooks in folders named like ``month=7`` are read too, and have those folders in their names.
+    """
     schema, wanted = StructType.fromDDL(_UNPACKED), source.sheets
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -148,4 +151,6 @@ def _unpacked(spark: SparkSession, source: Workbooks) -> DataFrame:
 
     # A spreadsheet program keeps a file named '~$...' beside a workbook that is open.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.[xX][lL][sS][xX]").load(source.location)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content").mapInArrow(unpack, schema)
+    folders = len(files.drop("path", "modificationTime", "length", "content").columns)
+    named = files.selectExpr(f"substring_index(path, '/', -{folders + 1}) AS file_name", "content")
+    return named.mapInArrow(unpack, schema)
