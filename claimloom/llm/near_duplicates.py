@@ -174,7 +174,7 @@ def _links_beside_pivots(checked: DataFrame, sets: DataFrame, min_percent: int,
     found, loose_before = [], inf
     for attempt in count():
         blocks = _block_counts(members, block_shingles)
-        copies, loose = blocks.selectExpr("sum(loose * (loose + 2 * tied)) / sum(loose + tied)", "sum(apart)").first()
+        copies, loose = blocks.selectExpr("sum(rows * loose + unlinked * tied) / sum(rows)", "sum(apart)").first()
         if not copies or copies <= _AFFORDABLE_COPIES or loose > (1 - _LEAST_PROGRESS) * loose_before:
             return stack_rows([*found, links_within(_all_tiles(members, blocks))])
         crowding = _joined(members, blocks.where("loose > 1"), "pivot", "left_semi")
@@ -188,7 +188,7 @@ def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
     def blocks(which: str) -> str:
         return f"ceil(sum(if({which}, weight, 0)) / {block_shingles})"
 
-    sizes = {"rows": "count(*)", "apart": "count(DISTINCT if(linked, NULL, cluster_id))"}
+    sizes = dict(rows="count(*)", unlinked="count_if(NOT linked)", apart="count(DISTINCT if(linked, NULL, cluster_id))")
     counts = aggregate(members, ["pivot"], loose=blocks("NOT linked"), tied=blocks("linked"), **sizes)
     return counts.where("loose > 0 AND rows > 1")
 
