@@ -31,6 +31,7 @@ from claimloom.sources.deliveries import read_delivered_lines
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.reports import REPORTS
 from claimloom.sources.schemas import CLAIM_REGISTER, HAND_LINKS
+from claimloom.sources.staging import earlier_versions, restore_output
 from claimloom.sources.tables import InputError, publish, read_claims, read_published
 from claimloom.sources.workbooks import Workbooks, Worksheets
 from claimloom.streaming import cases, payments, quality
@@ -236,6 +237,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     publish(QUERIES[args.name](spark, args.input), args.output, args.name)
 
 
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """List the earlier versions of an output, the latest last."""
+    for version in earlier_versions(spark, f"{args.output}/{args.name}"):
+        print(version)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier version of an output back, with those that were replaced together with it."""
+    try:
+        print("Restored", ", ".join(restore_output(spark, f"{args.output}/{args.name}", args.version)))
+    except FileNotFoundError as error:
+        raise InputError(str(error)) from error
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -343,6 +358,11 @@ def build_parser() -> ArgumentParser:
 
     command("train", _train, RULE_SETTINGS, extracts=True).add_argument("name", choices=MODELS)
 
+    versions, restore = command("versions", _versions), command("restore", _restore)
+    for options in (versions, restore):
+        options.add_argument("name", help="a table or report within the output folder, with its .parquet or .csv")
+    restore.add_argument("--version", help="one of those that 'versions' lists; by default the last")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--input", required=True, help="folder that holds the extracts as <table>.parquet")

@@ -2,10 +2,10 @@
 
 New outputs are written to a hidden folder beside the old ones, and then take their places by renaming. What they
 replace is not deleted. It goes to ``_superseded/<time>`` in the same folder, where no job and no Spark read looks,
-until its owner archives it or takes it back.
+until its owner archives it or takes it back with ``restore_output``.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -27,19 +27,56 @@ def replacing(spark: SparkSession, folder: str, *names: str) -> Iterator[str]:
         require_only_output(spark, f"{folder}/{name}")
     with temporary_folder(spark, folder) as staging:
         yield staging
-        aside = f"{folder}/{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        earlier = [(folder, aside, name) for name in names if exists(spark, f"{folder}/{name}")]
-        with ExitStack() as undo:
-            for source, target, name in [*earlier, *((staging, folder, name) for name in names)]:
-                move(spark, f"{source}/{name}", f"{target}/{name}")
-                undo.callback(move, spark, f"{target}/{name}", f"{source}/{name}")
-            undo.pop_all()
+        _exchange(spark, folder, staging, names)
+
+
+def earlier_versions(spark: SparkSession, location: str) -> list[str]:
+    """The superseded versions of the output at ``location``, in the order in which they were set aside."""
+    folder, name = _folder_and_name(location)
+    kept = f"{folder}/{SUPERSEDED}"
+    return [version for version in names_in(spark, kept) if exists(spark, f"{kept}/{version}/{name}")]
+
+
+def restore_output(spark: SparkSession, location: str, version: str | None = None) -> list[str]:
+    """Put one of the ``earlier_versions`` of an output back, by default the last, and return the names restored.
+
+    The outputs that were replaced together with it come back too, and what stood in their places is set aside in
+    turn, so a second call undoes the first. This takes back a bad delivery. It also mends a folder whose writer was
+    killed between two renamings: at whichever point that was, the outputs are again those of before that run.
+    """
+    folder, versions = _folder_and_name(location)[0], earlier_versions(spark, location)
+    if not versions:
+        raise FileNotFoundError(f"{location} has no earlier version")
+    if version and version not in versions:
+        raise FileNotFoundError(f"{location} has no version {version}, only {', '.join(versions)}")
+    chosen = f"{folder}/{SUPERSEDED}/{version or versions[-1]}"
+    names = names_in(spark, chosen)
+    for name in names:
+        require_only_output(spark, f"{folder}/{name}")
+    _exchange(spark, folder, chosen, names)
+    return names
+
+
+def _exchange(spark: SparkSession, folder: str, incoming: str, names: Sequence[str]) -> None:
+    """Set aside all of ``names`` that are in ``folder``, and only then move those in ``incoming`` there."""
+    aside = f"{folder}/{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
+    earlier = [(folder, aside, name) for name in names if exists(spark, f"{folder}/{name}")]
+    with ExitStack() as undo:
+        for source, target, name in [*earlier, *((incoming, folder, name) for name in names)]:
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+            undo.callback(move, spark, f"{target}/{name}", f"{source}/{name}")
+        undo.pop_all()
+
+
+def _folder_and_name(location: str) -> tuple[str, str]:
+    folder, _, name = (location if "/" in location.rstrip("/") else f"./{location}").rstrip("/").rpartition("/")
+    return folder, name
 
 
 @contextmanager
 def place_for(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield an empty place for the one output that is to be at ``location``: that itself, unless it is taken."""
-    folder, _, name = (location if "/" in location.rstrip("/") else f"./{location}").rstrip("/").rpartition("/")
+    folder, name = _folder_and_name(location)
     if names_in(spark, location):
         with replacing(spark, folder, name) as staging:
             yield f"{staging}/{name}"

@@ -1,10 +1,13 @@
 """Outputs replace their predecessors only when they are complete, and together."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
+from claimloom.cli import main
 from claimloom.sources import staging
-from claimloom.sources.staging import SUPERSEDED
+from claimloom.sources.staging import SUPERSEDED, restore_output
 from claimloom.sources.tables import publish, write_csv, write_exceptions, write_table
 from tests.helpers import assert_rows, csv_rows
 
@@ -67,3 +70,47 @@ def test_a_table_can_be_rebuilt_from_itself_and_its_predecessor_is_kept(spark, t
     (earlier,) = (tmp_path / SUPERSEDED).iterdir()
     assert_rows(pq.read_table(earlier / "claims.parquet"), [(0,), (1,)])
     assert len(csv_rows(earlier)) == 2
+
+
+def delivered_files(folder):
+    """The files that a reader of ``folder`` sees, by their paths within it."""
+    within = {str(path.relative_to(folder)): content for path, content in files(folder).items()}
+    return {path: content for path, content in within.items() if not path.startswith("_")}
+
+
+def test_a_folder_is_restored_wherever_its_writer_was_killed(spark, tmp_path, monkeypatch):
+    """A copy of the folder after each renaming is what a writer that was killed there leaves."""
+    output, move, left_behind = tmp_path / "output", staging.move, []
+    publish(spark.range(3), str(output), "claims")
+    delivered = delivered_files(output)
+
+    def copying(*arguments):
+        move(*arguments)
+        left_behind.append(shutil.copytree(output, tmp_path / str(len(left_behind))))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(staging, "move", copying)
+        publish(spark.range(5), str(output), "claims")
+    assert len(left_behind) == 4
+    for folder in left_behind:
+        assert delivered_files(folder) != delivered
+        restore_output(spark, f"{folder}/claims.parquet")
+        assert delivered_files(folder) == delivered
+
+
+def test_any_version_can_be_taken_back_and_none_is_lost(spark, tmp_path, capsys):
+    deliveries, named = [], ["claims.csv", "--output", str(tmp_path)]
+    for rows in (1, 2, 3):
+        publish(spark.range(rows), str(tmp_path), "claims")
+        deliveries.append(delivered_files(tmp_path))
+    contents = sorted(files(tmp_path).values())
+    main(["versions", *named])
+    first, _ = capsys.readouterr().out.split()
+    for chosen, expected in [([], 1), ([], 2), (["--version", first], 0)]:
+        main(["restore", *named, *chosen])
+        assert delivered_files(tmp_path) == deliveries[expected]
+    assert sorted(files(tmp_path).values()) == contents
+    with pytest.raises(SystemExit, match="has no version"):
+        main(["restore", *named, "--version", first])
+    with pytest.raises(SystemExit, match="has no earlier version"):
+        main(["restore", "other.csv", "--output", str(tmp_path)])
