@@ -3,6 +3,7 @@
 1. One pass sketches every document. Documents with equal sets are tied to the lowest id, which represents them.
 2. Representatives that agree in a band of their sketches share a bucket. Each is compared, on the full sets,
    with the bucket's most typical member, its *pivot*. That settles a group of near copies of any size.
+   Their texts are sifted out while the table is read again, so that the others are not shuffled.
 3. Members that their pivot does not link may still resemble other members. Counting who else holds their
    shingles rules out nearly all of them. If many are left, as with pages from one template, they are dealt out
    to random blocks, each document once, and linked within those; a few such rounds join nearly all that can be.
@@ -26,6 +27,7 @@ from claimloom.llm.tasks import Columns, map_groups, stored, stored_result, whol
 from claimloom.operators.columns import aggregate, extend, stack_rows
 from claimloom.operators.graph import tie_edges, with_cluster_id
 from claimloom.operators.joins import join_on
+from claimloom.operators.sieve import with_ids, without_ids
 from claimloom.session import split_hot_joins
 
 # A pair at 75% shares none of 48 bands of 4 values about once in 80 million, and more similar pairs far less often.
@@ -68,8 +70,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id")
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_ids(docs, near_duplicate_groups(docs, **options).where("NOT kept"), "doc_id")
 
 
 def _groups(
@@ -82,8 +83,8 @@ def _groups(
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     pairs = _pivot_pairs(aggregate(linkable, ["digest"], doc_id="min(doc_id)", buckets="any_value(buckets)"))
 
-    paired = pairs.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct()
-    sets = texts.join(paired.hint("merge"), "doc_id", "left_semi").distinct()
+    paired = stored(pairs.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct())
+    sets = with_ids(texts, paired, "doc_id").distinct()
     sets = with_computed(sets, partial(_as_lists, shingle_words), "shingles array<long>", F.col("text"))
     sets = stored(sets.drop("text"))
     checked = stored(_compared(pairs, sets, min_percent))
