@@ -18,6 +18,13 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_DOCUMENTS = 2000
 
+_VISIBLE = r"[^\x20\x09-\x0D]"
+_WITHOUT_LETTERS = r"regexp_count(' ' || array_join(words, ' '), r' [^ \p{L}]++(?![^ ])')"
+
+# Too few different words in a text are too few in its opening, which is far cheaper to ask and nearly always false.
+_FEW_DIFFERENT = "pow(size(array_distinct({})), 2) < 4 * n_words".format
+_OPENING = "slice(words, 1, int(4 * sqrt(n_words)))"
+
 # When a rule rejects, as SQL on ``text``, ``words``, ``lines`` (those with a word) and the base measures.
 RULES = {
     "symbols": "4 * n_symbols > n_words",
@@ -25,15 +32,17 @@ RULES = {
     "word_length": "word_chars NOT BETWEEN 2 * n_words AND 12 * n_words",
     "capitals": r"2L * regexp_count(text, r'\p{Lu}') > word_chars",
     "digits": "3L * regexp_count(text, '[0-9]') > word_chars",
-    "few_real_words": r"5L * size(filter(words, word -> word RLIKE r'\p{L}')) < 3 * n_words",
-    "small_vocabulary": "pow(size(array_distinct(words)), 2) < 4 * n_words",
+    "few_real_words": f"5L * {_WITHOUT_LETTERS} > 2 * n_words",
+    "small_vocabulary": f"{_FEW_DIFFERENT(_OPENING)} AND {_FEW_DIFFERENT('words')}",
     "bullet_lines": r"size(lines) > 4 AND 10L * regexp_count(text, r'(?m)^[ \t]*+[-*•] ') > 9L * size(lines)",
-    "trailing_ellipses": r"size(lines) > 4 AND 3L * regexp_count(text, r'(?m)(?:\.\.\.|…)[ \t]*+$') > size(lines)",
+    "trailing_ellipses": (
+        "size(lines) > 4 AND (contains(text, '...') OR contains(text, '…')) "
+        r"AND 3L * regexp_count(text, r'(?m)(?:\.\.\.|…)[ \t]*+$') > size(lines)"
+    ),
 }
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
-_VISIBLE = r"[^\x20\x09-\x0D]"
 _NOW = "bigint(reflect('java.lang.System', 'nanoTime'))"
 
 
@@ -120,17 +129,18 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     """Add ``starts``, the ascending places at which a run of three ``words`` begins that occurs twice.
 
     Sorting numbers is far cheaper than sorting texts. So each run becomes a number, with its hash in the upper
-    half and its place in the lower, and only runs whose hash recurs are compared as texts.
+    half and its place in the lower, and only runs whose hash recurs are compared as texts. Spark interprets a
+    lambda node by node, so the two that see every run are kept small: a number and the next one become one that
+    holds both places if they have the same hash, and else 0. The last two runs are too short to equal any other.
     """
-
-    def beside_an_equal(array: str, key: str) -> str:
-        neighbours = ", ".join(key.format(f"get({array}, i {step})") for step in ("- 1", "+ 1"))
-        return f"filter({array}, (run, i) -> {key.format('run')} IN ({neighbours}))"
-
-    places = "if(size(words) < 3, array(), sequence(0, size(words) - 3))"
-    number = "shiftleft(xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at"
-    hashed = extend(rows, numbers=f"sort_array(transform({places}, at -> {number}))")
-    suspects = f"transform({beside_an_equal('numbers', 'shiftright({}, 32)')}, run -> int(run & 2147483647))"
-    spelt = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS spelling, at)"
+    three_words = "words[at], get(words, at + 1), get(words, at + 2)"
+    number = "shiftleft(xxhash64(word, get(words, at + 1), get(words, at + 2)), 32) | at"
+    hashed = extend(rows, numbers=f"sort_array(transform(words, (word, at) -> {number}))")
+    both_places = "shiftleft(run, 32) | (numbers[i + 1] & 2147483647)"
+    pairs = f"transform(numbers, (run, i) -> if(shiftright(run ^ get(numbers, i + 1), 32) = 0, {both_places}, 0L))"
+    halves = "array(int(shiftright(pair, 32)), int(pair & 2147483647))"
+    suspects = f"array_distinct(flatten(transform(array_remove({pairs}, 0L), pair -> {halves})))"
+    spelt = f"struct(concat_ws(' ', {three_words}) AS spelling, at)"
     compared = extend(hashed, runs=f"sort_array(transform({suspects}, at -> {spelt}))")
-    return extend(compared, starts=f"sort_array({beside_an_equal('runs', '{}.spelling')}.at)")
+    repeated = "run.spelling = get(runs, i + 1).spelling OR run.spelling = get(runs, i - 1).spelling"
+    return extend(compared, starts=f"sort_array(filter(runs, (run, i) -> {repeated}).at)")

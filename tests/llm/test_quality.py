@@ -169,3 +169,22 @@ def test_the_rule_query_matches_its_sql_without_any_python(spark, sample, tmp_pa
         verdicts = quality_rule_verdicts(spark, folder)
         assert_rows(verdicts, sql_result(folder, QUALITY_RULE_VERDICTS_SQL))
     assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
+
+
+def test_repeated_words_are_exact_in_a_text_long_enough_for_hashes_to_collide(spark):
+    random = Random(2)
+    texts = [random.choices("abcdef", k=count) for count in range(40)]
+    texts.append([f"w{random.randrange(400)}" for _ in range(300_000)])
+
+    def repeated(text):
+        runs = list(zip(text, text[1:], text[2:]))
+        times = Counter(runs)
+        return len({at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(3)})
+
+    judged = apply_quality_rules(documents(spark, map(" ".join, texts)), sample_documents=0)
+    assert by_id(judged, "n_repeat_words") == list(map(repeated, texts))
+
+
+def test_a_monotonous_opening_does_not_make_a_vocabulary_small(spark):
+    text = " ".join(Random(3).choices(WORDS[:12], k=90) + words(6, 300))
+    assert by_id(apply_quality_rules(documents(spark, [text]), sample_documents=0), "kept") == [True]
