@@ -4,6 +4,9 @@ A pair's score depends only on the fields on which it agrees, and agreeing on on
 So a claim's best ``k`` benefits are always among the first ``k`` that agree with it on some set of
 fields. Looking those up for every set gives the exact best ``k`` without comparing all pairs, however
 many people share a name or a placeholder date.
+
+Every table here grows with the input, so none is broadcast. Left to itself Spark would: it judges a table by its
+compressed files, and does not see that a profile becomes a row for each of up to 31 sets of fields.
 """
 
 from itertools import combinations
@@ -52,6 +55,11 @@ _NAME = "trim(first_name || ' ' || last_name) AS name"
 _IS_HELD_OUT = f"pmod(xxhash64({', '.join(CLAIM_KEY)}), 5) = 0"
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` sort and merge, so that neither of its sides passes through the driver."""
+    return rows.hint("merge")
+
+
 def _profiles(rows: DataFrame, identity: tuple[str, ...], amount: str) -> DataFrame:
     """``identity`` and the compared fields as text; an empty text and an amount of 0 agree with nothing.
 
@@ -76,21 +84,28 @@ def claim_profiles(open_claims: DataFrame, records: DataFrame) -> DataFrame:
     naming = naming.selectExpr("legacy_claim_number AS member_number", *CASE).distinct()
     listed = open_claims.dropna(subset=CLAIM_KEY)
     listings = listed.selectExpr(*CLAIM_KEY, _NAME, "birth_date", "event_date", "sum_insured").distinct()
-    return _profiles(fan_out_join(listings, naming, ["member_number"]), CLAIM_KEY, "sum_insured")
+    return _profiles(fan_out_join(_never_broadcast(listings), naming, ["member_number"]), CLAIM_KEY, "sum_insured")
 
 
 def benefit_profiles(benefits: DataFrame, records: DataFrame, claims: DataFrame) -> DataFrame:
     """Each Group benefit with each of its case's claimants.
 
     A name or birth date that none of the profiles ``claims`` has is blanked first, which leaves a case with
-    many claimant rows only those that make a difference.
+    many claimant rows only those that make a difference. So is such a claim number, which halves the sets of
+    fields under which a benefit is looked up.
     """
     people = claimants(records).selectExpr(*CASE, _NAME, "string(birth_date) AS birth_date")
     for field in ("name", "birth_date"):
-        people = extend(with_match_flag(people, claims, [field], "sought"), **{field: f"if(sought, {field}, NULL)"})
-        people = people.drop("sought")
-    rows = fan_out_join(benefits, materialize(people.distinct()), CASE)
-    return _profiles(extend(rows, core="NOT additional AND NOT contribution"), _BENEFIT, "benefit_amount")
+        people = _only_if_sought(people, claims, field)
+    rows = fan_out_join(_never_broadcast(benefits), materialize(people.distinct()), CASE)
+    profiles = _profiles(extend(rows, core="NOT additional AND NOT contribution"), _BENEFIT, "benefit_amount")
+    return materialize(_only_if_sought(profiles, claims, "claim_number"))
+
+
+def _only_if_sought(rows: DataFrame, claims: DataFrame, field: str) -> DataFrame:
+    """Blank ``field`` where none of ``claims`` has its value."""
+    flagged = with_match_flag(rows, _never_broadcast(claims), [field], "sought")
+    return extend(flagged, **{field: f"if(sought, {field}, NULL)"}).drop("sought")
 
 
 def _blocks(profiles: DataFrame, *identity: str) -> DataFrame:
@@ -110,14 +125,14 @@ def likely_links(
     A benefit must agree on at least one field. A fifth of the linked claims is held out. Quality is the share of
     all of those whose linked benefit is ranked first, and ranked at all. ``best`` has no part in the training.
     """
-    known = complete_links(links)
+    known = _never_broadcast(complete_links(links))
     claims = materialize(with_match_flag(claims, known, CLAIM_KEY, "has_link"))
-    sought = _blocks(claims, *CLAIM_KEY, "has_link")
-    offered = materialize(matching(_blocks(benefits, *_BENEFIT), sought, _BLOCK).distinct())
+    sought = _never_broadcast(_blocks(claims, *CLAIM_KEY, "has_link"))
+    offered = _never_broadcast(materialize(matching(_blocks(benefits, *_BENEFIT), sought, _BLOCK).distinct()))
     foremost = top_per(offered, _BLOCK, _TIE_ORDER, max(best, TRAINING_RIVALS), "place")
     pairs = materialize(with_match_flag(sought.join(foremost, list(_BLOCK)).drop("shared"), known, LINK, "is_link"))
 
-    taught = matching(known, claims, CLAIM_KEY).where(f"NOT {_IS_HELD_OUT}")
+    taught = _never_broadcast(matching(known, claims, CLAIM_KEY).where(f"NOT {_IS_HELD_OUT}"))
     examples = [
         taught.join(benefits, "benefit_id").selectExpr(*LINK, "core", "0 AS agreement", "true AS is_link"),
         extend(taught.join(sought, list(CLAIM_KEY)).join(offered, ["benefit_id", *_BLOCK]), is_link="true"),

@@ -119,8 +119,8 @@ def test_scans_are_filtered_and_read_only_what_is_needed(spark, sample):
     assert "struct<benefit_id:string,business_type:string,benefit_name:string>" in plan
 
 
-def scans(spark, name, folder):
-    """How often a query reads each table, in its result's plan and in the steps that it stores."""
+def all_plans(spark, name, folder):
+    """The plans of the steps that a query stores, and that of its result."""
     plans, store = [], storage.materialize_result
 
     def recording(session, build, *layout):
@@ -131,7 +131,17 @@ def scans(spark, name, folder):
         for module in (storage, buckets):
             monkeypatch.setattr(module, "materialize_result", recording)
         plans.append(plan_of(QUERIES[name](spark, folder)))
-    return Counter(re.findall(r"/(\w+)\.parquet", "".join(plans)))
+    return "".join(plans)
+
+
+def scans(spark, name, folder):
+    """How often a query reads each table, in its result's plan and in the steps that it stores."""
+    return Counter(re.findall(r"/(\w+)\.parquet", all_plans(spark, name, folder)))
+
+
+def test_link_scoring_broadcasts_nothing_but_the_sheet_of_claim_types(spark, awkward):
+    join_keys = re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", all_plans(spark, "link_scoring_model", awkward))
+    assert join_keys == ["raw_type"]
 
 
 def test_merging_cleans_each_report_once(spark, sample):
