@@ -23,7 +23,7 @@ from claimloom.plans.quality.impact import item_shifts, measured_items
 from claimloom.session import run_together
 from claimloom.sources.extracts import Extracts
 from claimloom.sources.schemas import CHECKED_CLAIMS
-from claimloom.sources.storage import scratch_scope
+from claimloom.sources.storage import scratch_scope, sharing_steps
 from claimloom.sources.tables import publish, read_table, write_csv, write_exceptions, write_table
 
 RunSettings = tuple[ReportingDates, StageOptions]
@@ -57,7 +57,8 @@ def run_rule_impact_job(
     """Show how outcomes, exceptions and money would shift if ``proposed`` took the place of the rules of ``options``.
 
     A whole refresh goes to the folder ``before``. The stages that the change affects are then built again in
-    ``after``, which only reads the others. Writes ``rule_impact.parquet``, which it returns, and ``.csv``.
+    ``after``, which only reads the others. No rule affects the cleaning of the ledger, the closed report or the
+    older reports, so that is done once for both. Writes ``rule_impact.parquet``, which it returns, and ``.csv``.
     """
     spark, before = extracts.spark, f"{output}/before"
 
@@ -68,8 +69,10 @@ def run_rule_impact_job(
         checked = read_table(spark, stages["quality"].table(CHECKED_OUTPUT), CHECKED_CLAIMS)
         return measured_items(checked, current.descoped(paid))
 
-    shifts = item_shifts(items(before, options), items(f"{output}/after", replace(options, rules=proposed), before))
-    return publish(shifts.orderBy("measure", "item"), output, "rule_impact")
+    extracts.check(BOUND_TABLES)
+    with sharing_steps():
+        runs = items(before, options), items(f"{output}/after", replace(options, rules=proposed), before)
+    return publish(item_shifts(*runs).orderBy("measure", "item"), output, "rule_impact")
 
 
 def run_lineage_job(

@@ -6,11 +6,12 @@ also hashes like its fields, so rows that have just been grouped by the keys are
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from claimloom.operators.joins import join_on
-from claimloom.sources.storage import materialize_result, shuffle_partitions
+from claimloom.sources.storage import materialize_result, shuffle_partitions, stored_once
 
 _BUCKET_KEY = "_bucket_key"
 
@@ -24,7 +25,8 @@ class KeyedTable:
 
     def stored(self) -> "KeyedTable":
         """The table in sorted buckets, one per shuffle partition. Its last shuffle should have been by its keys."""
-        return KeyedTable(materialize_result(self.rows.sparkSession, lambda: self._keyed, _BUCKET_KEY), self.keys)
+        store = partial(materialize_result, self.rows.sparkSession, lambda: self._keyed, _BUCKET_KEY)
+        return KeyedTable(stored_once(self._keyed, store), self.keys)
 
     def without(self, others: "DataFrame | KeyedTable") -> "KeyedTable":
         """The rows whose keys are not among those of ``others``, which may have hot ones."""

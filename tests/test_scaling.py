@@ -149,6 +149,25 @@ def test_merging_cleans_each_report_once(spark, sample):
     assert (read["open_claims"], read["closed_claims"], read["legacy_payments"]) == (2, 1, 1)
 
 
+def test_both_runs_of_a_rule_impact_share_the_extracts_that_no_rule_affects(spark, awkward):
+    read = scans(spark, "rule_change_impact_job", awkward)
+    # The older reports are read once, and the open report, which has the placeholder names, once for each run.
+    assert (read["open_claims"], read["closed_claims"], read["legacy_payments"]) == (3, 1, 1)
+
+
+def test_only_equal_steps_are_shared_and_only_until_the_block_ends(spark):
+    def stored(below):
+        with scratch_scope():
+            return KeyedTable(spark.range(9).where(f"id < {below}"), ["id"]).stored().rows
+
+    with storage.sharing_steps():
+        first, other, again = stored(1), stored(2), stored(1)
+        assert first.inputFiles() == again.inputFiles()
+        assert_rows(again, [(0,)])
+        assert_rows(other, [(0,), (1,)])
+    assert not exists(spark, first.inputFiles()[0])
+
+
 def test_the_merge_shuffles_none_of_the_reports_that_are_stored_in_buckets(spark, sample):
     with settings(spark, AS_IF_LARGE):
         reports = LegacySystem(Extracts(spark, sample)).reports()
