@@ -35,13 +35,15 @@ def run_restatement_job(
 ) -> DataFrame:
     """Build the bound table of a list of schemes, or of all, under two settings and compare them claim by claim.
 
-    Each run is built afresh, into the folders ``before`` and ``after``. Writes every claim to
-    ``restatement.parquet``, which it returns, and those that differ to ``changed_claims.csv``.
+    The runs are built into the folders ``before`` and ``after``, and share only the cleaned legacy reports on which
+    their settings agree. Writes every claim to ``restatement.parquet``, which it returns, and those that differ to
+    ``changed_claims.csv``.
     """
     extracts.check(BOUND_TABLES)
     runs = {f"{output}/before": before, f"{output}/after": after}
     builds = (partial(write_bound_claims, extracts, list_name, folder, *settings) for folder, settings in runs.items())
-    stored = write_table(restated_claims(*run_together(extracts.spark, *builds)), f"{output}/restatement.parquet")
+    with sharing_steps():
+        stored = write_table(restated_claims(*run_together(extracts.spark, *builds)), f"{output}/restatement.parquet")
     write_csv(stored.where("NOT changed_columns <=> ''"), f"{output}/changed_claims.csv")
     return stored
 

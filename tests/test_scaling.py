@@ -18,6 +18,7 @@ from claimloom.plans.current.rollups import with_siblings
 from claimloom.plans.current.system import CurrentSystem
 from claimloom.plans.legacy.merging import merge_reports
 from claimloom.plans.legacy.system import LegacySystem
+from claimloom.plans.linking import comparisons
 from claimloom.plans.quality.checking import with_exceptions
 from claimloom.sources import storage
 from claimloom.sources.extracts import Extracts
@@ -25,7 +26,7 @@ from claimloom.sources.statistics import kept_statistics, materialize_measured
 from claimloom.sources.storage import CHECKPOINT_SETTING, exists, materialize, scratch_folder, scratch_scope
 from claimloom.sources.tables import write_table
 from claimloom.streaming.payments import batch_totals
-from tests.helpers import assert_rows, settings, shuffled_columns, write_extracts
+from tests.helpers import assert_rows, frame, settings, shuffled_columns, write_extracts
 from tests.test_worked_audits import LOOKUPS, link, returned, typed
 from tests.test_worked_examples import benefit as worked_benefit
 from tests.test_worked_examples import listed, paid
@@ -200,6 +201,32 @@ def test_two_runs_of_one_job_count_each_table_and_key_once(spark, awkward, caplo
     assert key_counts(caplog) == {"case_number": 2, "member_number, claim_type": 1}
 
 
+def test_a_restatement_takes_apart_only_the_claims_with_different_rows_in_one_run(spark, monkeypatch):
+    # Each claim's causes and amounts before and after, and the columns that differ.
+    claims = {
+        "same": ([("a", 1.001)], [("a", 1.002)], ""),
+        "copies": ([(None, 1.0)] * 2, [(None, 1.0)], ""),
+        None: ([(None, 1.0)], [("", None)], "benefit_amount,cause"),
+        "gone": ([("a", 1.0), ("b", 1.0)], [], None),
+        "swapped": ([("a", 1.0), ("b", 2.0)], [("a", 2.0), ("b", 1.0)], ""),
+        "grown": ([(None, 1.0)], [(None, 1.0), ("a", 1.0)], "cause"),
+    }
+    columns = "member_number string, benefit_id string, claim_type string, cause string, benefit_amount double"
+    runs = ([(name, None, "DII", *row) for name, claim in claims.items() for row in claim[run]] for run in (0, 1))
+    taken_apart, field_values = set(), comparisons.field_values
+
+    def recording(rows, *layout):
+        taken_apart.update(row.member_number for row in rows.collect())
+        return field_values(rows, *layout)
+
+    monkeypatch.setattr(comparisons, "field_values", recording)
+    assert_rows(
+        comparisons.restated_claims(*(frame(spark, columns, run).selectExpr("*", "1 AS amount_paid") for run in runs)),
+        [(name, None, "DII", *[len(old), len(new)] * 2, changed) for name, (old, new, changed) in claims.items()],
+    )
+    assert taken_apart == {"swapped", "grown"}
+
+
 def test_kept_statistics_spare_the_count_only_where_they_rule_out_a_hot_key(spark, tmp_path, caplog):
     location = f"{tmp_path}/table"
     stored = write_table(skewed(spark), location, keys=["value"])
