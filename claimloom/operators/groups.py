@@ -33,12 +33,14 @@ def with_group_facts(
 
 
 def _facts_by_window(rows: DataFrame, parent: Sequence[str], groupings: Groupings) -> DataFrame:
+    """One sort by the longest grouping also serves those that it starts with, so these are worked out first."""
+    longest = max(groupings, key=len)
     facts = [
         f"{sql} OVER (PARTITION BY {', '.join([*parent, *keys])}) AS {name}"
-        for keys, measures in groupings.items()
-        for name, sql in measures.items()
+        for keys in sorted(groupings, key=lambda keys: (keys != longest[: len(keys)], len(keys)))
+        for name, sql in groupings[keys].items()
     ]
-    return rows.repartition(*parent).selectExpr("*", *facts)
+    return rows.repartition(*parent).sortWithinPartitions(*parent, *longest).selectExpr("*", *facts)
 
 
 def _facts_by_join(rows: DataFrame, parent: Sequence[str], groupings: Groupings) -> DataFrame:

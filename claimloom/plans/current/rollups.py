@@ -38,9 +38,10 @@ ROLLUP_NOTES = {
 # The columns of ``with_siblings`` that ``with_rollup_notes`` needs.
 NOTE_FACTS = ("contribution", "category", "like_benefits", "equal_amounts", "has_dollar", "has_real_amount")
 
-# Within a case, what ties a contribution to a benefit, and an additional benefit to a core.
+# Within a case, what ties a contribution to a benefit, and an additional benefit to a core. The latter starts with
+# the event date, so that it shares a sort with the grouping by that date alone.
 _SAME_COVER = ("category", "event_date", "additional")
-_DECIDED_ALIKE = ("category", "event_date", "outcome", "decision_date")
+_DECIDED_ALIKE = ("event_date", "category", "outcome", "decision_date")
 _IS_CORE = "NOT additional AND NOT contribution"
 
 _NOTE_GROUPINGS = {

@@ -104,6 +104,12 @@ def test_all_facts_about_a_case_take_one_shuffle_and_all_rules_none(spark, sampl
     assert "Exchange" not in plan_of(with_exceptions(current.extracts["claim_register"]))
 
 
+def test_the_five_groupings_of_a_case_take_three_sorts(spark, awkward):
+    current = CurrentSystem(Extracts(spark, awkward))
+    plan = plan_of(with_siblings(current.at_end(current.unpaid_benefits())))
+    assert (plan.count("Window ["), plan.count("Sort [")) == (5, 3)
+
+
 @pytest.mark.parametrize("name", ["clean_old_claims", "latest_diagnosis", "exception_audit_sample"])
 def test_rows_are_picked_before_the_shuffle(spark, sample, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, sample)))
