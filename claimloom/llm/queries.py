@@ -36,6 +36,9 @@ ENCODING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# A repeated passage of this many words is reported even where it has too few bytes to be removed.
+PASSAGE_WORDS = 51
+
 _N_BYTES = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
 
 
@@ -70,15 +73,22 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much goes as part of a repeated passage, and what is left.
 
     The digest is of the remaining bytes. In ``kept_text``, what a cut leaves of a character becomes U+FFFD.
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, whether they go or stay.
+    ``has_repeats`` says that the document holds such a passage or has lost bytes.
     """
-    return remove_repeated_passages(read_corpus_table(spark, folder, "documents")).selectExpr(
+
+    def covered(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
+
+    return remove_repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         _N_BYTES,
-        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        f"{covered('removed_spans')} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
-        "size(removed_spans) > 0 AS has_repeats",
+        "size(removed_spans) > 0 OR size(repeated_word_spans) > 0 AS has_repeats",
         "make_valid_utf8(string(kept_bytes)) AS kept_text",
+        f"{covered('repeated_word_spans')} AS n_repeated_words",
     )
 
 

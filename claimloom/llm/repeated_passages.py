@@ -16,10 +16,12 @@ anchors, and at last with the window itself as the anchor. No home can then be c
 parts of one short text. That last pass indexes each text alone as well, and so need send a window only once per
 text, however often a periodic text repeats it.
 
+Windows of a number of words are found by the same steps, in texts that spell each word as a code of fixed width.
+
 The corpus is shuffled once, into stored buckets. The segments to cut and the spans to remove both travel to those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -31,7 +33,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.logic import let
-from claimloom.llm.arrays import changes, eight_bytes, mix, offsets_of, sliding, text_bytes, true_runs
+from claimloom.llm.arrays import (
+    binary_array,
+    changes,
+    eight_bytes,
+    hash_spans,
+    mix,
+    not_white_space,
+    offsets_of,
+    sliding,
+    spans_where,
+    text_bytes,
+    true_runs,
+)
 from claimloom.llm.burrows_wheeler import repeated_starts
 from claimloom.llm.tasks import Columns, map_slices, stored, stored_by, stored_result
 from claimloom.operators.columns import aggregate, extend
@@ -40,6 +54,9 @@ from claimloom.session import split_hot_joins
 
 MIN_LENGTH = 400
 
+# A word's code is a hash of this many bytes. Two different words share one about once in four billion times.
+_CODE_BYTES = 4
+
 # The anchors' lengths in successive passes, as shares of a window. The middle one gives the last two passes
 # about equally many rows, which makes their sum least.
 ANCHOR_SHARES = (0.32, 0.94, 1.0)
@@ -59,7 +76,7 @@ _KEY = ["key_high", "key_low"]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_length: int = MIN_LENGTH, crowded_bytes: int = CROWDED_BYTES
+    docs: DataFrame, min_length: int = MIN_LENGTH, crowded_bytes: int = CROWDED_BYTES, min_words: int | None = None
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_length`` UTF-8 bytes that also starts somewhere else.
 
@@ -69,24 +86,58 @@ def remove_repeated_passages(
     copies of each other, and a null text is empty. ``crowded_bytes`` shapes the work but not the result.
     Every row gives one row, repeated rows and null ids included, so an empty table gives an empty result.
     Other columns pass through, unless they have the name of an added one.
+
+    A repeated passage stays if its words are short or it is spaced differently each time. With ``min_words``, a
+    second search adds ``repeated_word_spans``: the maximal runs of words, numbered from 0 with exclusive ends,
+    covered by that many consecutive words that also start somewhere else. Words lie between ASCII white space.
+    These spans are judged on the input too, and do not change what is removed.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     split_hot_joins(docs.sparkSession)
     text, boxed = "CAST(coalesce(string(row.text), '') AS binary)", docs.selectExpr("struct(*) AS row")
     named = extend(boxed, key=f"struct(xxhash64(row.doc_id) AS key_high, xxhash64({text}) AS key_low)")
     keyed = stored_by(named, "key").selectExpr("*", "key.*", f"{text} AS text", "1 AS copies")
-    anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
 
-    def spans_per_text() -> DataFrame:
-        return _covered_spans(_repeated_runs(keyed.drop("row"), min_length, anchor_lengths, crowded_bytes), min_length)
+    def spans_per_text(find: Callable[[DataFrame, int, int], DataFrame], window: int) -> DataFrame:
+        return stored_result(docs.sparkSession, lambda: find(keyed.drop("row"), window, crowded_bytes))
 
-    listed = _beside(keyed, stored_result(docs.sparkSession, spans_per_text), "left")
-    cut = extend(listed, kept_bytes=_kept_bytes(text))
+    listed = _beside(keyed, spans_per_text(_byte_spans, min_length), "left")
     row = F.col("row").withField("removed_spans", F.expr("coalesce(removed_spans, array())"))
+    if min_words:
+        listed = _beside(listed, spans_per_text(_word_spans, min_words), "left")
+        row = row.withField("repeated_word_spans", F.expr("coalesce(repeated_word_spans, array())"))
+    cut = extend(listed, kept_bytes=_kept_bytes(text))
     return cut.select(row.withField("kept_bytes", F.col("kept_bytes")).alias("row")).select("row.*")
 
 
+def _byte_spans(texts: DataFrame, length: int, crowded_bytes: int) -> DataFrame:
+    runs = _repeated_runs(texts, length, _anchor_lengths(length), crowded_bytes)
+    return _covered_spans(runs, length, "removed_spans")
+
+
+def _word_spans(texts: DataFrame, words: int, crowded_bytes: int) -> DataFrame:
+    """Of the repeated windows of codes, only those that start on a code's first byte stand for whole words."""
+    length = words * _CODE_BYTES
+    runs = _repeated_runs(texts, length, _anchor_lengths(length), crowded_bytes, _in_word_codes)
+    whole = runs.selectExpr(*_KEY, f"ceil(first / {_CODE_BYTES}) AS first", f"last div {_CODE_BYTES} AS last")
+    return _covered_spans(whole.where("first <= last"), words, "repeated_word_spans")
+
+
+def _in_word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        start, end, bounds = spans_where(not_white_space(data), offsets)
+        codes = hash_spans(data, start, end).astype(f"<u{_CODE_BYTES}").view(np.uint8)
+        yield batch.drop_columns("text").append_column("text", binary_array(codes, bounds * _CODE_BYTES))
+
+
+def _anchor_lengths(length: int) -> list[int]:
+    return sorted({max(1, round(share * length)) for share in ANCHOR_SHARES})
+
+
 def _with_key(rows: DataFrame) -> DataFrame:
     return extend(rows, key=f"struct({', '.join(_KEY)})")
 
@@ -96,13 +147,18 @@ def _beside(texts: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return texts.join(_with_key(others).drop(*_KEY).hint("merge"), "key", how)
 
 
-def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int) -> DataFrame:
-    """The ``first`` and ``last`` start of each run of repeated windows in ``texts``, which stand for ``copies``."""
+def _repeated_runs(
+    texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int, spelled: Callable = iter
+) -> DataFrame:
+    """The ``first`` and ``last`` start of each run of repeated windows in ``texts``, which stand for ``copies``.
+
+    ``spelled`` rewrites a task's batches of texts as they are read, so that no second corpus is stored or shuffled.
+    """
     anchor_length, *longer = anchor_lengths
     runs = stored(
         map_slices(
             texts,
-            partial(_anchor_runs, length, anchor_length),
+            lambda batches: _anchor_runs(length, anchor_length, spelled(batches)),
             "key_high long, key_low long, first int, last int, anchor long, repeats boolean",
         )
     )
@@ -121,7 +177,7 @@ def _repeated_runs(texts: DataFrame, length: int, anchor_lengths: Sequence[int],
     segments = stored(
         map_slices(
             _beside(texts, routes, "inner"),
-            partial(_cut_segments, length),
+            lambda batches: _cut_segments(length, spelled(batches)),
             "owner_high long, owner_low long, copies int, offset int, home long, crowded boolean, "
             "key_high long, key_low long, text binary",
         )
@@ -223,8 +279,8 @@ def _search_block(length: int, segments: list[dict]) -> Columns:
     return *keys, start - offsets[owner], end - 1 - offsets[owner]
 
 
-def _covered_spans(runs: DataFrame, length: int) -> DataFrame:
-    """Per text, the ``removed_spans``: the maximal stretches that its ``runs`` of repeated windows cover.
+def _covered_spans(runs: DataFrame, length: int, name: str) -> DataFrame:
+    """Per text, the column ``name``: the maximal stretches that its ``runs`` of repeated windows cover.
 
     With starts and ends sorted apart, a stretch ends wherever the next start lies beyond the end before it.
     """
@@ -232,7 +288,7 @@ def _covered_spans(runs: DataFrame, length: int) -> DataFrame:
     opening = "filter(starts, (start, at) -> (start <= get(ends, at - 1)) IS NOT TRUE)"
     closing = "filter(ends, (end, at) -> (get(starts, at + 1) <= end) IS NOT TRUE)"
     spans = f"zip_with({opening}, {closing}, (start, end) -> named_struct('start', start, 'end', end))"
-    return aggregate(runs, _KEY, starts=starts, ends=ends).selectExpr(*_KEY, f"{spans} AS removed_spans")
+    return aggregate(runs, _KEY, starts=starts, ends=ends).selectExpr(*_KEY, f"{spans} AS {name}")
 
 
 def _kept_bytes(text: str) -> str:

@@ -13,7 +13,7 @@ from claimloom.llm.burrows_wheeler import bounded_common_prefixes, sorted_rotati
 from claimloom.llm.queries import repeated_passage_removal
 from claimloom.llm.repeated_passages import CROWDED_BYTES, remove_repeated_passages
 from tests.helpers import assert_rows, frame, shuffled_columns
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, write_corpus
 
 
 def brute_force(texts, length):
@@ -29,6 +29,15 @@ def brute_force(texts, length):
         yield removed, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def brute_force_words(texts, length):
+    """Per text, the numbers of the words that lie in a repeated window of ``length`` words."""
+    split = [(text or "").encode().split() for text in texts]
+    windows = [[b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)] for words in split]
+    times = Counter(window for of_text in windows for window in of_text)
+    for of_text in windows:
+        yield sorted({at + step for at, window in enumerate(of_text) if times[window] > 1 for step in range(length)})
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(seed):
     random = Random(seed)
@@ -65,10 +74,38 @@ def test_matches_reach_the_minimum_and_stay_within_documents(spark):
     assert_rows(result, [*changed, *((doc_id, "[]", text) for doc_id, text in rows[2:6]), *copies])
 
 
+@pytest.mark.parametrize(("length", "crowded_bytes"), [(12, CROWDED_BYTES), (12, 100)])
+def test_repeated_words_equal_brute_force_however_the_work_is_split(spark, length, crowded_bytes):
+    random = Random(length)
+
+    def part():
+        start, gap = random.randint(0, 40), random.choice([" ", "\n", " \t"])
+        return gap.join(prose(random.randrange(30)).split()[start : start + random.randint(8, 30)])
+
+    texts = [*ODD_TEXTS, *(" ".join(part() for _ in range(random.randint(1, 4))) for _ in range(60))]
+    texts += [prose(50)] * 12 + [f"{prose(51, 20_000)} {prose(0)}", "q " * length, "r " * (length + 1)]
+    result = remove_repeated_passages(documents(spark, texts, 3), crowded_bytes=crowded_bytes, min_words=length)
+    found = by_id(result, "repeated_word_spans")
+    covered = [[at for span in spans for at in range(span["start"], span["end"])] for spans in found]
+    assert covered == list(brute_force_words(texts, length))
+
+
+def test_over_fifty_repeated_words_are_reported_even_where_they_stay(spark, tmp_path):
+    short, few = (" ".join(f"{letter}{at}" for at in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    wrapped = prose(1, 90).split()
+    texts = [f"one {short} two", short, f"three {few} four", few, " ".join(wrapped), "\n".join(wrapped), prose(2), ""]
+    result = repeated_passage_removal(spark, write_corpus(tmp_path, texts))
+    counts = [51, 51, 0, 0, 90, 90, 0, 0]
+    assert by_id(result, "has_repeats") == [count > 0 for count in counts]
+    expected = [(text, 0, count) for text, count in zip(texts, counts)]
+    assert_rows(result.select("kept_text", "n_removed", "n_repeated_words"), expected)
+
+
 def test_the_query_equals_brute_force(spark, sample):
+    repeated = list(brute_force_words(stored_texts(sample), 51))
     expected = [
         (row, len(removed), sum(removed), sum(gone for gone, _ in groupby(removed)), sha256(kept).hexdigest())
-        + (any(removed), kept.decode(errors="replace"))
+        + (any(removed) or bool(repeated[row]), kept.decode(errors="replace"), len(repeated[row]))
         for row, (removed, kept) in enumerate(brute_force(stored_texts(sample), 400))
     ]
     assert any(0 < row[2] < row[1] for row in expected)
